@@ -1,0 +1,76 @@
+"""Digests and comparisons of JSON text that ignore how it is formatted.
+
+These are the library's only Python UDFs. Spark's own JSON writer has no ASCII escapes or spaced
+separators, which published digests depend on, and it keeps `1e2` and `100` apart. Both functions
+are closures over the standard library, so executors need no copy of this package.
+"""
+
+import decimal
+import hashlib
+import json
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+FINGERPRINT_LENGTH = 16
+
+
+def object_digest(text: Column) -> Column:
+    """The hex SHA-256 of a JSON object with sorted keys; null if `text` is no JSON object."""
+
+    def refuse(constant):
+        raise ValueError(f"{constant} is not JSON")
+
+    def digest(document):
+        try:
+            value = json.loads(document, parse_constant=refuse)
+            canonical = json.dumps(value, sort_keys=True)
+        except (ValueError, RecursionError):
+            return None
+        return hashlib.sha256(canonical.encode()).hexdigest() if isinstance(value, dict) else None
+
+    @F.arrow_udf("string")
+    def json_digest(documents: pa.Array) -> pa.Array:
+        distinct = documents.dictionary_encode()
+        digests = [digest(document) for document in distinct.dictionary.to_pylist()]
+        return pa.array(digests, pa.string()).take(distinct.indices)
+
+    return json_digest(text)
+
+
+def config_fingerprint(config: Column) -> Column:
+    """A short digest by which runs with equal settings can be found."""
+    return F.substring(object_digest(config), 1, FINGERPRINT_LENGTH)
+
+
+def same_json(left: Column, right: Column) -> Column:
+    """Whether two texts are equal, both null, or spellings of the same JSON value.
+
+    Only pairs that differ as text are handed to Python.
+    """
+
+    def refuse(constant):
+        raise ValueError(f"{constant} is not JSON")
+
+    def number(spelling):
+        # Tagged, because Python holds 1 and true to be equal.
+        return ("number", decimal.Decimal(spelling))
+
+    def equal(*documents):
+        try:
+            first, second = (
+                json.loads(document, parse_int=number, parse_float=number, parse_constant=refuse)
+                for document in documents
+            )
+            return first == second
+        except (ValueError, ArithmeticError, RecursionError):
+            return False
+
+    @F.arrow_udf("boolean")
+    def json_equal(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        pairs = zip(lefts.to_pylist(), rights.to_pylist())
+        return pa.array([one is not None and equal(one, other) for one, other in pairs], pa.bool_())
+
+    differ = left != right
+    return left.eqNullSafe(right) | json_equal(F.when(differ, left), F.when(differ, right))
