@@ -240,7 +240,6 @@ _RUN_PROGRESS_FIELDS = (
     Field("min_ts", "timestamp"),
     Field("max_ts", "timestamp"),
 )
-_RUN_OUTCOME_FIELDS = (Field("status"), Field("error_message"))
 
 RUN_EVENTS = TableSpec(
     "run_events",
@@ -253,7 +252,8 @@ RUN_EVENTS = TableSpec(
         Field("config", holds_json=True),
         *_RUN_PROGRESS_FIELDS,
         Field("heartbeat", "boolean"),
-        *_RUN_OUTCOME_FIELDS,
+        Field("status"),
+        Field("error_message"),
     ),
     key=("run_id", "event_id", "event_ts"),
     bookkeeping=(Field("log_version", "bigint"),),
@@ -267,9 +267,10 @@ JOB_RUNS = TableSpec(
         Field("run_id", "bigint", required=True),
         *RUN_START_FIELDS,
         Field("config_fingerprint"),
+        Field("status"),
         *_RUN_PROGRESS_FIELDS,
         Field("last_heartbeat", "timestamp"),
-        *_RUN_OUTCOME_FIELDS,
+        Field("error_message"),
         Field("started_at", "timestamp"),
         Field("completed_at", "timestamp"),
         Field("elapsed_ms", "bigint"),

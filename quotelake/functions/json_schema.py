@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterator
 from functools import reduce
 from operator import add, or_
@@ -53,7 +54,7 @@ _ASSERTIONS: dict[str, Callable[..., Column]] = {
     "exclusiveMaximum": lambda value, bound: as_number(value) < float(bound),
     "minLength": lambda value, bound: F.char_length(as_string(value)) >= int(bound),
     "maxLength": lambda value, bound: F.char_length(as_string(value)) <= int(bound),
-    "pattern": lambda value, pattern: as_string(value).rlike(str(pattern)),
+    "pattern": lambda value, pattern: as_string(value).rlike(re.compile(pattern).pattern),
     "minItems": lambda value, bound: F.array_size(as_array(value)) >= int(bound),
     "maxItems": lambda value, bound: F.array_size(as_array(value)) <= int(bound),
 }
@@ -83,7 +84,7 @@ class SchemaCheck:
         for keyword in schema:
             try:
                 found.extend(self._apply(keyword, schema, value, place, refs))
-            except (AttributeError, LookupError, TypeError, ValueError):
+            except (AttributeError, LookupError, TypeError, ValueError, re.error):
                 self.unchecked.add(keyword)
         every = F.concat(_nothing(), *(F.coalesce(some, _nothing()) for some in found))
         return F.when(value.isNull(), _nothing()).otherwise(every)
@@ -101,8 +102,9 @@ class SchemaCheck:
 
         if keyword in _ASSERTIONS:
             yield _unless(_ASSERTIONS[keyword](value, argument), place, keyword)
-        elif keyword == "required":
-            yield from (_unless(F.map_contains_key(members, name), at(name), keyword) for name in argument)
+        elif keyword == "required" and all(isinstance(name, str) for name in argument):
+            for name in argument:
+                yield _unless(F.map_contains_key(members, name), at(name), keyword)
         elif keyword == "properties":
             yield from (check(rule, members[name], at(name)) for name, rule in argument.items())
         elif keyword == "additionalProperties" and "patternProperties" not in schema:

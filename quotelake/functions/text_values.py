@@ -35,8 +35,8 @@ def spells_whole_number(text: Column) -> Column:
     return spells_integer(text) | (spells_number(text) & (digits <= F.greatest(point, F.lit(0))))
 
 
-def read_number(text: Column, data_type: str) -> Column:
-    """A spelled number as `data_type`, rounded half away from zero; null if it does not fit."""
+def read_as(text: Column, data_type: str) -> Column:
+    """Well-spelled text as `data_type`, rounded half away from zero; null if it does not fit."""
     if data_type in ("int", "bigint"):
         text = text.try_cast("decimal(38,0)")
     return text.try_cast(data_type)

@@ -6,6 +6,7 @@ A feed has the columns of its table, plus `seq`, its place in the feed, and `rec
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from quotelake.jobs.rejects import quarantine, route
 from quotelake.jobs.writes import WriteReport, apply_changes, merge_into, upsert
 from quotelake.operators import feeds, merge
 from quotelake.operators.merge import ACTION, INSERT, KEEP, UPDATE
-from quotelake.operators.ordered import keep_last
+from quotelake.operators.ordered import has_hot_group, keep_last
 from quotelake.operators.validation import check_rows, require_columns
 from quotelake.session import cached
 from quotelake.sources.store import Store
@@ -45,21 +46,23 @@ def apply_in_order(
     table: Table,
     valid: DataFrame,
     mark: Mark | None = None,
-    on_changes: Callable[[DataFrame], object] = lambda changes: None,
+    on_changes: Callable[[DataFrame], object] | None = None,
 ) -> WriteReport:
     """Apply checked deliveries as if one by one, counting and dating every real change.
 
     `on_changes` gets the deliveries that insert or update, before the table is committed.
     """
+    spec, deliveries = table.spec, valid.drop("faults", "line_text")
 
-    def write(snapshot: Snapshot, stored: DataFrame, deliveries: DataFrame) -> WriteReport:
-        with cached(merge.effective_deliveries(stored, deliveries, table.spec)) as effective:
-            actions = dict(effective.groupBy(ACTION).count().collect())
-            on_changes(effective)
-            apply_changes(snapshot, merge.net_changes(effective, table.spec), mark)
-        return WriteReport(inserted=actions.get(INSERT, 0), updated=actions.get(UPDATE, 0))
+    def write(snapshot: Snapshot, stored: DataFrame) -> WriteReport:
+        hot_keys = has_hot_group(deliveries, spec.key)
+        effective = merge.effective_deliveries(stored, deliveries, spec, hot_keys)
+        with cached(effective) if on_changes else nullcontext():
+            if on_changes:
+                on_changes(effective)
+            return apply_changes(snapshot, merge.net_changes(effective, spec), mark)
 
-    return merge_into(table, valid.drop("faults", "line_text"), write, mark)
+    return merge_into(table, deliveries.select(*spec.key).distinct(), write, mark)
 
 
 def apply_in_any_order(table: Table, valid: DataFrame, mark: Mark | None = None) -> WriteReport:

@@ -28,7 +28,7 @@ from quotelake.jobs.writes import WriteReport, rows_near, upsert
 from quotelake.operators import landing, news, validation
 from quotelake.operators.ordered import keep_last
 from quotelake.operators.tenancy import require_tenant, with_known_tenant
-from quotelake.session import cached
+from quotelake.session import cached, spread
 from quotelake.sources.csv_files import CsvFormat, read_csv_records, split_csv_lines
 from quotelake.sources.dead_letters import read_dead_letters
 from quotelake.sources.ndjson import FILE_ORDER, read_lines
@@ -62,7 +62,7 @@ def ingest_lines(
     now: Instant | None = None,
 ) -> WriteReport:
     """Load NDJSON lines, each under its own `session_tenant`."""
-    checked = validation.check_json_lines(lines, spec, store.read(TENANTS))
+    checked = validation.check_json_lines(spread(lines), spec, store.read(TENANTS))
     return _load(store, spec, checked, order, now)
 
 
@@ -114,11 +114,11 @@ def replay_lines(
     now: Instant | None = None,
 ) -> ReplayReport:
     """Load the items of dead-letter lines one by one, so that a bad item spoils no other."""
-    with cached(landing.dead_letter_records(lines)) as records:
+    with cached(landing.dead_letter_records(spread(lines))) as records:
         skipped = records.where(F.col("items").isNull()).count()
         items = landing.dead_letter_items(records)
-        report = ingest_lines(store, spec, items, order=(*order, "item"), now=now)
-    return ReplayReport(report, skipped)
+        checked = validation.check_json_lines(items, spec, store.read(TENANTS))
+        return ReplayReport(_load(store, spec, checked, (*order, "item"), now), skipped)
 
 
 def upsert_rows(
@@ -175,4 +175,5 @@ def _load(
     store: Store, spec: TableSpec, checked: DataFrame, order: Sequence[str], now: Instant | None
 ) -> WriteReport:
     write = partial(upsert_last, store.table(spec), order=order, now=now)
-    return route(checked, write, partial(quarantine, store, spec))
+    with cached(checked):
+        return route(checked, write, partial(quarantine, store, spec))

@@ -13,7 +13,7 @@ from quotelake.functions.json_values import stable_id
 from quotelake.functions.times import instant
 from quotelake.jobs.writes import WriteReport, insert_absent
 from quotelake.operators.validation import is_valid
-from quotelake.session import cached, side_by_side
+from quotelake.session import side_by_side
 from quotelake.sources.store import Store
 
 _ORIGIN = ("session_tenant", "file_path", "line_id", "item", "line_text")
@@ -24,16 +24,18 @@ def route(
     write: Callable[[DataFrame], WriteReport],
     set_aside: Callable[[DataFrame], object],
 ) -> WriteReport:
-    """Hand the valid rows to `write` and the others to `set_aside`, checking each row only once."""
-    with cached(checked) as rows:
-        submitted, accepted = rows.agg(F.count("*"), F.count_if(is_valid())).first()
-        report, _ = side_by_side(
-            rows.sparkSession,
-            [
-                lambda: write(rows.where(is_valid())) if accepted else WriteReport(),
-                lambda: set_aside(rows.where(~is_valid())) if accepted < submitted else None,
-            ],
-        )
+    """Hand the valid rows to `write` and the others to `set_aside`.
+
+    `checked` is read several times, so callers cache it if it had to be parsed from text.
+    """
+    submitted, accepted = checked.agg(F.count("*"), F.count_if(is_valid())).first()
+    report, _ = side_by_side(
+        checked.sparkSession,
+        [
+            lambda: write(checked.where(is_valid())) if accepted else WriteReport(),
+            lambda: set_aside(checked.where(~is_valid())) if accepted < submitted else None,
+        ],
+    )
     return replace(report, submitted=submitted, rejected=submitted - accepted)
 
 

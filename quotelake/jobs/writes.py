@@ -7,9 +7,8 @@ files. All that comes back from the executors is a row per chunk or per file.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,40 +52,42 @@ def rows_near(snapshot: Snapshot, incoming: DataFrame) -> DataFrame:
 
 def apply_changes(snapshot: Snapshot, changes: DataFrame, mark: Mark | None = None) -> WriteReport:
     """Commit the result of a merge operator."""
+    if not snapshot.files:
+        return _add(snapshot, changes, mark)
     table = snapshot.table
-    with cached(changes) as changes:
-        actions, replaced = Counter(), set()
-        for file, action, count in changes.groupBy(FILE, merge.ACTION).count().collect():
-            actions[action] += count
-            replaced |= {file} - {None}
+    with cached(changes):
+        tally = changes.groupBy(FILE).agg(F.count("*"), F.sum(merge.UPDATES)).collect()
+        replaced = [file for file, _, _ in tally if file]
         outdated = changes.where(F.col(FILE).isNotNull())
         neighbours = table.scan(replaced).join(outdated, list(table.spec.key), "anti")
         rows = changes.unionByName(neighbours, allowMissingColumns=True)
-        added = snapshot.write(rows) if actions else []
-    counts = {"inserted": actions[merge.INSERT], "updated": actions[merge.UPDATE]}
-    snapshot.commit(added, replaced, mark, **counts)
-    return WriteReport(**counts)
+        added = snapshot.write(rows) if tally else []
+    inserted = sum(count for file, count, _ in tally if not file)
+    updated = sum(updates for _, _, updates in tally)
+    snapshot.commit(added, replaced, mark, inserted=inserted, updated=updated)
+    return WriteReport(inserted=inserted, updated=updated)
 
 
 def merge_into(
     table: Table,
     incoming: DataFrame,
-    write: Callable[[Snapshot, DataFrame, DataFrame], WriteReport],
+    write: Callable[[Snapshot, DataFrame], WriteReport],
     mark: Mark | None = None,
 ) -> WriteReport:
-    """Call `write(snapshot, stored, incoming)` with the stored rows of the incoming keys.
+    """Call `write(snapshot, stored)` with at least the stored rows of the distinct incoming keys.
 
     A `mark` that the table has seen before is not written again.
     """
     snapshot = table.snapshot()
     if snapshot.has_applied(mark):
         return WriteReport(**snapshot.counts_at(mark))
-    if not snapshot.files:
-        return write(snapshot, table.scan([]), incoming)
-    key = list(table.spec.key)
-    with cached(incoming) as incoming:
-        stored = rows_near(snapshot, incoming).join(incoming.select(*key).distinct(), key, "semi")
-        return write(snapshot, stored, incoming)
+    if len(snapshot.files) <= 1:
+        return write(snapshot, table.scan(snapshot.files))
+    # Once cached, the batch has a known size. Spark broadcasts it only if that is small enough,
+    # and the stored rows are then searched without being shuffled.
+    with cached(incoming):
+        stored = rows_near(snapshot, incoming).join(incoming, list(table.spec.key), "semi")
+        return write(snapshot, stored)
 
 
 def upsert(
@@ -101,8 +102,8 @@ def upsert(
     """Insert or overwrite rows with distinct keys; see `merge.upsert_changes` for the options."""
     options = {"only_changed": only_changed, "only_newer": only_newer}
 
-    def write(snapshot: Snapshot, stored: DataFrame, incoming: DataFrame) -> WriteReport:
-        changes = merge.upsert_changes(stored, incoming, table.spec, instant(now), **options)
+    def write(snapshot: Snapshot, stored: DataFrame) -> WriteReport:
+        changes = merge.upsert_changes(stored, rows, table.spec, instant(now), **options)
         return apply_changes(snapshot, changes, mark)
 
     return merge_into(table, rows, write, mark)
@@ -117,18 +118,19 @@ def accumulate(
 ) -> WriteReport:
     """Combine partial aggregates with the stored ones, and let `finish` derive further columns."""
 
-    def write(snapshot: Snapshot, stored: DataFrame, incoming: DataFrame) -> WriteReport:
-        changes = merge.combined_changes(stored, incoming, table.spec, aggregates)
+    def write(snapshot: Snapshot, stored: DataFrame) -> WriteReport:
+        changes = merge.combined_changes(stored, partials, table.spec, aggregates)
         return apply_changes(snapshot, finish(changes), mark)
 
-    return merge_into(table, partials, write, mark)
+    report = merge_into(table, partials, write, mark)
+    return replace(report, submitted=report.inserted + report.updated)
 
 
 def insert_absent(table: Table, rows: DataFrame) -> WriteReport:
     """Add the rows, which have distinct keys, whose key is not stored. Stored rows never change."""
 
-    def write(snapshot: Snapshot, stored: DataFrame, incoming: DataFrame) -> WriteReport:
-        return _add(snapshot, incoming.join(stored, list(table.spec.key), "anti"))
+    def write(snapshot: Snapshot, stored: DataFrame) -> WriteReport:
+        return _add(snapshot, rows.join(stored, list(table.spec.key), "anti"))
 
     return merge_into(table, rows, write)
 
@@ -157,7 +159,11 @@ def delete_where(
 
 
 def _add(snapshot: Snapshot, rows: DataFrame, mark: Mark | None = None) -> WriteReport:
+    """Commit rows that replace none, in one pass. They are counted in the written files."""
     files = snapshot.write(rows)
-    inserted = snapshot.table.scan(files).count() if files else 0
-    snapshot.commit(files, mark=mark, inserted=inserted)
-    return WriteReport(inserted=inserted)
+    written = snapshot.table.scan(files)
+    is_merge = merge.UPDATES in rows.columns and "update_count" in written.columns
+    updates = F.zeroifnull(F.sum("update_count")) if is_merge else F.lit(0)
+    inserted, updated = written.agg(F.count("*"), updates).first()
+    snapshot.commit(files, mark=mark, inserted=inserted, updated=updated)
+    return WriteReport(inserted=inserted, updated=updated)

@@ -1,8 +1,8 @@
 """Decide what a batch does to stored rows.
 
-Each operator takes the stored rows that share a key with the batch and returns the rows to
-write, each with its `ACTION` and with the `FILE` that holds the row it replaces. Keys that need
-no write are left out, which is why a replay touches no file.
+Each operator takes a batch and stored rows, among them all that share a key with the batch. It
+returns the rows to write, each with the `FILE` of the row that it replaces, if any, and with its
+number of `UPDATES`. Keys that need no write are left out, which is why a replay touches no file.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from quotelake.functions.canonical_json import same_json
 from quotelake.operators.ordered import last_by, over_preceding, sequence_block
 from quotelake.sources.table import FILE
 
+UPDATES = "_updates"
 ACTION = "action"
 INSERT = "insert"
 UPDATE = "update"
@@ -52,7 +53,7 @@ def upsert_changes(
         action = action.when(F.col("seq") <= F.col("stored.seq"), KEEP)
     if only_changed:
         action = action.when(_has_values_of("stored", spec), CONFIRM if only_newer else KEEP)
-    confirmed, updated = F.col(ACTION) == CONFIRM, F.col(ACTION) == UPDATE
+    confirmed, updates = F.col(ACTION) == CONFIRM, (F.col(ACTION) == UPDATE).cast("int")
     return (
         paired.withColumn(ACTION, action.otherwise(UPDATE))
         .where(F.col(ACTION) != KEEP)
@@ -60,21 +61,24 @@ def upsert_changes(
             {
                 "created_at": F.coalesce("stored.created_at", F.lit(now)),
                 "updated_at": F.when(confirmed, F.col("stored.updated_at")).otherwise(now),
-                "update_count": F.zeroifnull("stored.update_count") + updated.cast("int"),
+                "update_count": F.zeroifnull("stored.update_count") + updates,
+                UPDATES: updates,
                 FILE: F.col(f"stored.{FILE}"),
             }
         )
-        .drop("stored")
+        .drop("stored", ACTION)
     )
 
 
-def effective_deliveries(stored: DataFrame, deliveries: DataFrame, spec: TableSpec) -> DataFrame:
+def effective_deliveries(
+    stored: DataFrame, deliveries: DataFrame, spec: TableSpec, hot_keys: bool = True
+) -> DataFrame:
     """The deliveries that insert or update their key when applied one by one in `seq` order.
 
     A delivery is measured against the one before it, or against the stored row if that is
     later; deliveries up to the stored `seq` were applied before. The stored row reaches its
     deliveries as the head of their sequence and not through a join, so one key may be delivered
-    any number of times.
+    any number of times. Where `hot_keys` can be ruled out, a single shuffle does.
     """
     version = F.struct("seq", *(field.name for field in spec.value_fields))
     heads = stored.select(
@@ -82,13 +86,13 @@ def effective_deliveries(stored: DataFrame, deliveries: DataFrame, spec: TableSp
         version.alias("version"),
         F.struct("created_at", "update_count", FILE).alias("stored"),
     )
+    if hot_keys:
+        deliveries = deliveries.dropDuplicates([*spec.key, "seq"])
     sequences = over_preceding(
-        deliveries.dropDuplicates([*spec.key, "seq"])
-        .withColumn("version", version)
-        .unionByName(heads, allowMissingColumns=True),
+        deliveries.withColumn("version", version).unionByName(heads, allowMissingColumns=True),
         spec.key,
         ["seq"],
-        sequence_block("seq"),
+        sequence_block("seq") if hot_keys else None,
         before=(F.max, F.col("version")),
         stored=(F.max, F.col("stored")),
     )
@@ -113,13 +117,12 @@ def net_changes(effective: DataFrame, spec: TableSpec) -> DataFrame:
         *last_by(carried, "seq"),
         F.min_by("received_at", "seq").alias("created_at"),
         F.max_by("received_at", "seq").alias("updated_at"),
-        F.count_if(F.col(ACTION) == UPDATE).alias("update_count"),
+        F.count_if(F.col(ACTION) == UPDATE).alias(UPDATES),
     )
     return folded.withColumns(
         {
-            ACTION: F.when(F.col("stored").isNull(), INSERT).otherwise(UPDATE),
             "created_at": F.coalesce("stored.created_at", "created_at"),
-            "update_count": F.zeroifnull("stored.update_count") + F.col("update_count"),
+            "update_count": F.zeroifnull("stored.update_count") + F.col(UPDATES),
             FILE: F.col(f"stored.{FILE}"),
         }
     ).drop("stored")
@@ -132,8 +135,13 @@ def combined_changes(
     return (
         stored.unionByName(partials, allowMissingColumns=True)
         .groupBy(*spec.key)
-        .agg(*aggregates, F.max(FILE).alias(FILE))
-        .withColumn(ACTION, F.when(F.col(FILE).isNull(), INSERT).otherwise(UPDATE))
+        .agg(
+            *aggregates,
+            F.max(FILE).alias(FILE),
+            F.count(FILE).alias(UPDATES),
+            F.bool_or(F.col(FILE).isNull()).alias("in_batch"),
+        )
+        .where("in_batch")
     )
 
 

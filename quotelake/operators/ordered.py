@@ -25,14 +25,25 @@ def sequence_block(sequence: str) -> Column:
     return floor_to(F.col(sequence), SEQUENCE_BLOCK)
 
 
+def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a group may be larger than both a block and a task's fair share of the rows.
+
+    Only hash buckets are counted, so hardly anything is shuffled however many groups there are.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(8 * tasks))).count()
+    fullest, total = buckets.agg(F.max("count"), F.sum("count")).first()
+    return total is not None and fullest > max(SEQUENCE_BLOCK, total / tasks)
+
+
 def over_preceding(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    block: Column,
+    block: Column | None,
     **running: tuple[Aggregate, Column],
 ) -> DataFrame:
-    """Add aggregates over the rows that precede each row in its group.
+    """Add aggregates over the rows that precede each row in its group. Null keys are equal.
 
     Each keyword names a result and gives `(F.max | F.min | F.sum, value)`. The previous row is
     the `F.max` of a struct that starts with the order; a row number is the `F.sum` of ones.
@@ -40,29 +51,32 @@ def over_preceding(
     `block` cuts a group into stretches and must not fall along `order`. Each block is totalled
     on the map side, one row per block is run through a window over the group, and the result
     seeds an ordinary window within the block. No task sees more than a block, or more than one
-    row per block. Null keys are equal.
+    row per block. Groups that are known to be small need no blocks.
     """
-    names = list(running)
-    earlier = (Window.unboundedPreceding, -1)
-    across_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)
-    within_block = (
-        Window.partitionBy(*keys, "_block").orderBy(F.desc("_seed"), *order).rowsBetween(*earlier)
-    )
     totals = {name: aggregate(name) for name, (aggregate, _) in running.items()}
+
+    def so_far(partition: Sequence[str], *ordering: Column | str) -> dict[str, Column]:
+        window = Window.partitionBy(*partition).orderBy(*ordering)
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {name: total.over(earlier) for name, total in totals.items()}
+
     values = {name: value for name, (_, value) in running.items()}
+    if block is None:
+        return rows.withColumns(values).withColumns(so_far(keys, *order))
+
+    blocks = [*keys, "_block"]
     blocked = rows.withColumns({"_block": block, "_seed": F.lit(False), **values})
     seeds = (
-        blocked.groupBy(*keys, "_block")
-        .agg(*(total.alias(name) for name, total in totals.items()))
-        .withColumns({name: total.over(across_blocks) for name, total in totals.items()})
-        .where(" OR ".join(f"{name} IS NOT NULL" for name in names))
-        .withColumn("_seed", F.lit(True))
+        blocked.groupBy(*blocks)
+        .agg(F.lit(True).alias("_seed"), *(total.alias(name) for name, total in totals.items()))
+        .withColumns(so_far(keys, "_block"))
+        .where(" OR ".join(f"{name} IS NOT NULL" for name in running))
     )
     return (
         blocked.unionByName(seeds, allowMissingColumns=True)
         # Explicit, or input that is already partitioned by the keys alone would stay that way.
-        .repartition(*keys, "_block")
-        .withColumns({name: total.over(within_block) for name, total in totals.items()})
+        .repartition(*blocks)
+        .withColumns(so_far(blocks, F.desc("_seed"), *order))
         .where(~F.col("_seed"))
         .drop("_block", "_seed")
     )

@@ -61,33 +61,39 @@ def active(
     return keep_last(recent, SIGNALS.series, "ts").select(*SIGNALS.columns)
 
 
-def metrics(signals: DataFrame, as_of: Instant | None = None, span: timedelta = DAY) -> DataFrame:
-    """Count, range and mean of each signal within `span`; a silent signal has a count of 0."""
-    return _recent_figures(
-        signals,
-        SIGNALS.series,
-        is_recent(as_of, span),
+def metric_figures() -> list[Column]:
+    """The aggregates that describe one signal."""
+    return [
         F.count("*").alias("signal_count"),
         F.min("signal_value").alias("min_value"),
         F.max("signal_value").alias("max_value"),
         F.avg("signal_value").alias("avg_value"),
         F.min("ts").alias("earliest_ts"),
         F.max("ts").alias("latest_ts"),
-    ).fillna(0, ["signal_count"])
+    ]
 
 
-def summary(signals: DataFrame, as_of: Instant | None = None, span: timedelta = DAY) -> DataFrame:
-    """Each provider's output within `span`; a silent provider has counts of 0."""
-    return _recent_figures(
-        signals,
-        ["provider"],
-        is_recent(as_of, span),
+def summary_figures() -> list[Column]:
+    """The aggregates that describe the output of one provider."""
+    return [
         F.count("*").alias("total_signals"),
         F.count_distinct("symbol").alias("unique_symbols"),
         F.count_distinct("signal_name").alias("unique_signal_types"),
         F.min("ts").alias("earliest_signal_ts"),
         F.max("ts").alias("latest_signal_ts"),
-    ).fillna(0)
+    ]
+
+
+def metrics(signals: DataFrame, as_of: Instant | None = None, span: timedelta = DAY) -> DataFrame:
+    """Count, range and mean of each signal within `span`; a silent signal has a count of 0."""
+    figures = _recent_figures(signals, SIGNALS.series, is_recent(as_of, span), metric_figures())
+    return figures.fillna({"signal_count": 0})
+
+
+def summary(signals: DataFrame, as_of: Instant | None = None, span: timedelta = DAY) -> DataFrame:
+    """Each provider's output within `span`; a silent provider has counts of 0."""
+    figures = _recent_figures(signals, ["provider"], is_recent(as_of, span), summary_figures())
+    return figures.fillna(0)
 
 
 def name_catalog(signals: DataFrame) -> DataFrame:
@@ -118,7 +124,7 @@ def daily_estimates(deliveries: DataFrame) -> DataFrame:
 
 
 def _recent_figures(
-    signals: DataFrame, keys: Sequence[str], recent: Column, *figures: Column
+    signals: DataFrame, keys: Sequence[str], recent: Column, figures: Sequence[Column]
 ) -> DataFrame:
     """Figures over the recent rows of every group. Of the history, only the keys are read."""
     groups = signals.groupBy(*keys).count().drop("count")

@@ -60,7 +60,7 @@ def feedback_events(checked: DataFrame) -> DataFrame:
         event.capacity.try_cast("bigint").alias("capacity"),
         as_text(event.level).alias("level"),
         event.ts.try_cast("double").alias("ts"),
-        F.nullif(as_string(event.reason), F.lit("")).alias("reason"),
+        _reason(event),
     )
 
 
@@ -89,29 +89,31 @@ def envelope(
     )
 
 
-def feedback_messages(events: DataFrame, sent_at: datetime, track: str = DEFAULT_TRACK) -> DataFrame:
-    """Feedback events in envelopes, keyed by coordinator. An event always gets the same id."""
-    share = F.bround(utilization(F.col("queue_size"), F.col("capacity")), 6)
-    payload = F.struct(
-        "coordinator_id", "queue_size", "capacity", "level", "ts", F.lit("store").alias("source")
-    )
+def feedback_messages(
+    checked: DataFrame, sent_at: datetime, track: str = DEFAULT_TRACK
+) -> DataFrame:
+    """The valid events in envelopes, keyed by coordinator. An event always gets the same id."""
+    event = F.col("event")
+    share = utilization(as_number(event.queue_size), as_number(event.capacity))
+    kept = ("coordinator_id", "queue_size", "capacity", "level", "ts")
     message = envelope(
-        event_id=stable_id("line_id", "coordinator_id"),
-        key=F.col("coordinator_id"),
+        event_id=stable_id("line_id", "message_key"),
+        key=F.col("message_key"),
         sent_at=sent_at,
         schema_id=FEEDBACK_SCHEMA,
         track=F.lit(track),
         headers={"utilization": F.col("utilization"), "reason": F.col("reason")},
-        payload=payload,
+        payload=F.struct(*(event[it].alias(it) for it in kept), F.lit("store").alias("source")),
     )
-    return events.withColumn("utilization", F.format_string("%.6f", share)).select(
+    described = checked.where(is_valid()).select(
         "line_id",
-        F.col("coordinator_id").alias("message_key"),
-        "level",
-        "utilization",
-        "reason",
-        message.alias("envelope"),
+        as_text(event.coordinator_id).alias("message_key"),
+        as_text(event.level).alias("level"),
+        F.format_string("%.6f", F.bround(share, 6)).alias("utilization"),
+        _reason(event),
+        event,
     )
+    return described.withColumn("envelope", message).drop("event")
 
 
 def service_health(lines: DataFrame) -> DataFrame:
@@ -137,3 +139,7 @@ def service_health(lines: DataFrame) -> DataFrame:
         F.count("*").alias("report_count"),
         F.count_if(F.col("state") == "degraded").alias("degraded_count"),
     )
+
+
+def _reason(event: Column) -> Column:
+    return F.nullif(as_string(event.reason), F.lit("")).alias("reason")

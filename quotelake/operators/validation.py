@@ -20,6 +20,8 @@ or from a landing table. Only rejected rows keep their `line_text`.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cache, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,10 +74,7 @@ def tenancy_fault() -> Column:
 def check_rows(rows: DataFrame, spec: TableSpec, *more_faults: Column) -> DataFrame:
     """Check rows whose columns have the table's types. A bad row gets its JSON as `line_text`."""
     require_columns(rows, spec.columns)
-    faults = [
-        _first_fault(field, {"required": _is_missing(field, F.col(field.name)), **_rules(field)})
-        for field in spec.fields
-    ]
+    faults = [fault for field in spec.fields for fault in _value_faults(field, F.col(field.name))]
     return (
         normalised(rows, spec)
         .withColumn("faults", fault_list(*faults, *more_faults))
@@ -89,26 +88,9 @@ def check_json_lines(lines: DataFrame, spec: TableSpec, tenants: DataFrame) -> D
     Numbers may be quoted, symbols are upper-cased and members that are no column are ignored.
     """
     line = F.col("line_text")
-    records = computed_once(
-        lines.where(~text_values.is_blank_or_comment(line)),
-        "record",
-        json_values.json_object(line, spec.columns),
-    )
-
-    def text_of(field: Field) -> Column:
-        text = json_values.as_text(F.col(f"record.{field.name}"))
-        return F.upper(text) if field.upper_case else text
-
-    def is_readable(field: Field, text: Column) -> Column:
-        quoted = json_values.is_string(F.col(f"record.{field.name}"))
-        if field.type == "string":
-            return quoted
-        beyond_double = text.endswith("Infinity") & ~quoted
-        if field.type == "bigint":
-            return text_values.spells_whole_number(text) | beyond_double
-        return text_values.spells_number(text) | beyond_double
-
-    return _check_texts(records, spec, tenants, text_of, is_readable)
+    filled = lines.where(~text_values.is_blank_or_comment(line))
+    records = computed_once(filled, "record", json_values.json_object(line, spec.columns))
+    return _check_records(records, _reading(spec, _json_member), tenants)
 
 
 def check_csv_records(records: DataFrame, spec: TableSpec, tenants: DataFrame) -> DataFrame:
@@ -116,81 +98,115 @@ def check_csv_records(records: DataFrame, spec: TableSpec, tenants: DataFrame) -
 
     A backup is restored as it stands: symbols are not upper-cased and integers have no point.
     """
+    return _check_records(records, _reading(spec, _csv_field), tenants)
+
+
+def reject_reasons(rejects: DataFrame) -> DataFrame:
+    """A row for each rejected line and distinct reason, whichever columns are at fault."""
+    reasons = F.transform("faults", lambda fault: F.substring_index(fault, ":", 1))
+    return rejects.withColumn("reason", F.explode(F.array_distinct(reasons)))
+
 
-    def is_readable(field: Field, text: Column) -> Column:
-        if field.type == "string":
-            return F.lit(True)
-        if field.type == "bigint":
-            return text_values.spells_integer(text)
-        return text_values.spells_number(text)
+def audit(rows: DataFrame, spec: TableSpec, tenants: DataFrame) -> DataFrame:
+    """Count, per rule, the rows of a fact table that break it, such as rows that were imported.
 
-    return _check_texts(
-        records, spec, tenants, lambda field: F.col(f"record.{field.name}"), is_readable
+    Of the rows that share a key, all but one count as `duplicate_key`.
+    """
+    broken = dict.fromkeys(("required", "range", "length", "case", "domain"), F.lit(False))
+    for field in spec.fields:
+        for reason, test in _value_tests(field, F.col(field.name)).items():
+            broken[reason] |= test
+    broken["unknown_tenant"] = unknown_tenant_fault().isNotNull()
+    per_key = (
+        with_known_tenant(rows, tenants)
+        .groupBy(*spec.key)
+        .agg(
+            F.count("*").alias("row_count"),
+            (F.count("*") - 1).alias("duplicate_key"),
+            *(F.count_if(test).alias(reason) for reason, test in broken.items()),
+        )
     )
+    rules = [*broken, "duplicate_key"]
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("row_count", *rules))
+    totals = per_key.agg(F.lit(spec.name).alias("table_name"), *sums)
+    return totals.unpivot(["table_name", "row_count"], rules, "rule", "violations")
 
 
-def reject_reasons(rejects: DataFrame) -> DataFrame:
-    """A row for each rejected line and distinct reason, whichever columns are at fault."""
-    reasons = F.array_distinct(F.transform("faults", lambda fault: F.substring_index(fault, ":", 1)))
-    return rejects.withColumn("reason", F.explode(reasons))
-
-
-def _check_texts(
-    records: DataFrame,
-    spec: TableSpec,
-    tenants: DataFrame,
-    text_of: Callable[[Field], Column],
-    is_readable: Callable[[Field, Column], Column],
-) -> DataFrame:
-    """Turn the text of each field into its value and its fault, one projection per step."""
-    texts, readables, values, faults = {}, {}, {}, []
+def _json_member(field: Field, member: Column, text: Column) -> tuple[Column, Column]:
+    """How to get a member's `text`, and whether that is spelled as the field's type demands."""
+    content, quoted = json_values.as_text(member), json_values.is_string(member)
+    if field.type == "string":
+        return F.upper(content) if field.upper_case else content, quoted
+    spells = text_values.spells_whole_number if field.type == "bigint" else text_values.spells_number
+    beyond_double = text.endswith("Infinity") & ~quoted
+    return content, spells(text) | beyond_double
+
+
+def _csv_field(field: Field, member: Column, text: Column) -> tuple[Column, Column]:
+    if field.type == "string":
+        return member, F.lit(True)
+    spells = text_values.spells_integer if field.type == "bigint" else text_values.spells_number
+    return member, spells(text)
+
+
+class _Reading(NamedTuple):
+    """The projections that lead from a `record` to typed values; each builds on the one before."""
+
+    texts: dict[str, Column]
+    spellings: dict[str, Column]
+    values: dict[str, Column]
+    faults: Column
+
+
+@cache
+def _reading(spec: TableSpec, read: Callable[..., tuple[Column, Column]]) -> _Reading:
+    """Built once per table and format, because a stream needs it again for every batch."""
+    texts, spellings, values, faults = {}, {}, {}, []
     for field in spec.fields:
-        text_name, readable_name = f"_text_{field.name}", f"_readable_{field.name}"
-        text, readable, value = F.col(text_name), F.col(readable_name), F.col(field.name)
-        texts[text_name] = text_of(field)
-        lost = text.isNotNull() & value.isNull()
-        rules = {"required": _is_missing(field, text), **_rules(field, unrounded=text)}
+        name = field.name
+        text, spelled, value = F.col(f"_text_{name}"), F.col(f"_spelled_{name}"), F.col(name)
+        texts[f"_text_{name}"], spelling = read(field, F.col(f"record.{name}"), text)
         if field.type in _TIME_READERS:
-            values[field.name] = _TIME_READERS[field.type](text)
-            unusable = F.when(lost, f"type:{field.name}")
+            values[name] = _TIME_READERS[field.type](text)
+            why_lost = F.lit(f"type:{name}")
         else:
-            readables[readable_name] = is_readable(field, text)
-            values[field.name] = F.when(readable, text_values.read_number(text, field.type))
-            reason = F.when(readable, f"range:{field.name}").otherwise(f"type:{field.name}")
-            unusable = F.when(lost, reason)
-        faults.append(F.coalesce(unusable, _first_fault(field, rules)))
-
-    typed = records.withColumns(texts).withColumns(readables).withColumns(values)
-    all_faults = F.when(F.col("record").isNull(), F.array(F.lit("malformed"))).otherwise(
-        fault_list(*faults, unknown_tenant_fault(), tenancy_fault())
-    )
+            spellings[f"_spelled_{name}"] = spelling
+            values[name] = F.when(spelled, text_values.read_as(text, field.type))
+            why_lost = F.when(spelled, f"range:{name}").otherwise(f"type:{name}")
+        faults += [F.when(text.isNotNull() & value.isNull(), why_lost), *_value_faults(field, text)]
+    # array_compact ends the generated stage here, which keeps its code small enough for the JIT.
+    broken = F.array_compact(F.array(*faults, unknown_tenant_fault(), tenancy_fault()))
+    all_faults = F.when(F.col("record").isNull(), F.lit(["malformed"])).otherwise(broken)
+    return _Reading(texts, spellings, values, all_faults)
+
+
+def _check_records(records: DataFrame, reading: _Reading, tenants: DataFrame) -> DataFrame:
+    typed = reduce(DataFrame.withColumns, (reading.texts, reading.spellings, reading.values), records)
     return (
         with_known_tenant(typed, tenants)
-        .withColumn("faults", all_faults)
+        .withColumn("faults", reading.faults)
         .withColumn("line_text", F.when(~is_valid(), F.col("line_text")))
-        .drop("record", "known_tenant", *texts, *readables)
+        .drop("record", "known_tenant", *reading.texts, *reading.spellings)
     )
 
 
-def _is_missing(field: Field, value: Column) -> Column:
-    return value.isNull() if field.required else F.lit(False)
-
-
-def _rules(field: Field, unrounded: Column | None = None) -> dict[str, Column]:
-    """The tests, by reason, that find a typed value at fault."""
+def _value_tests(field: Field, sent: Column) -> dict[str, Column]:
+    """By reason, what puts a field's typed value at fault; `sent` is the value before rounding."""
     value = F.col(field.name)
-    rules = {}
+    tests = {}
+    if field.required:
+        tests["required"] = sent.isNull()
     if field.bounds:
-        exact = (value if unrounded is None else unrounded).try_cast("decimal(38,30)")
-        rules["range"] = value.isNotNull() & ~exact.between(*field.bounds)
+        tests["range"] = value.isNotNull() & ~sent.try_cast("decimal(38,30)").between(*field.bounds)
     if field.max_length:
-        rules["length"] = F.char_length(value) > field.max_length
+        tests["length"] = F.char_length(value) > field.max_length
     if field.upper_case:
-        rules["case"] = value != F.upper(value)
+        tests["case"] = value != F.upper(value)
     if field.allowed:
-        rules["domain"] = ~value.isin(*field.allowed)
-    return rules
+        tests["domain"] = ~value.isin(*field.allowed)
+    return tests
 
 
-def _first_fault(field: Field, rules: dict[str, Column]) -> Column:
-    return F.coalesce(*(F.when(test, f"{reason}:{field.name}") for reason, test in rules.items()))
+def _value_faults(field: Field, sent: Column) -> list[Column]:
+    tests = _value_tests(field, sent)
+    return [F.when(test, f"{reason}:{field.name}") for reason, test in tests.items()]

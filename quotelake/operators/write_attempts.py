@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from quotelake.catalog import KINDS
 from quotelake.functions.numbers import is_finite
 from quotelake.functions.retries import RetryPolicy, sounds_transient
-from quotelake.functions.times import utc_date
+from quotelake.functions.times import MINUTE, shifted, utc_date
 from quotelake.operators.histograms import QUANTILES, cumulative_counts
+from quotelake.operators.ordered import first_places, over_preceding, sequence_block
+from quotelake.session import checkpointed
 
 # Upper bounds of the write latency histogram, in seconds.
 LATENCY_BOUNDS = (0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 1, 2.5, 5, 10)
@@ -81,6 +84,38 @@ def retry_schedule(log: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataF
     )
 
 
+def breaker_trips(log: DataFrame, threshold: int = 5, pause: timedelta = MINUTE) -> DataFrame:
+    """The outages that trip a circuit breaker: `threshold` failed attempts in a row, or more.
+
+    The circuit opens with that many failures, lets an attempt through `pause` after the last
+    one, and closes with the next success.
+    """
+    entry, failed = F.col("entry_id"), F.col("status") == "failure"
+    decided = log.where(F.col("status").isin("success", "failure"))
+    attempts = over_preceding(
+        _attempts(decided, "coordinator_id", "ts", "status"),
+        ["coordinator_id"],
+        [entry],
+        sequence_block("entry_id"),
+        last_success=(F.max, F.when(~failed, entry)),
+        last_entry=(F.max, entry),
+    )
+    follows_failure = ~F.col("last_entry").eqNullSafe(F.col("last_success"))
+    streak = F.struct("coordinator_id", "last_success")
+    streaks = checkpointed(attempts.where(failed | follows_failure).withColumn("streak", streak))
+    openings = (
+        first_places(streaks.where(failed), ["streak"], [entry], threshold)
+        .where(F.col("place") == threshold)
+        .selectExpr("streak", "entry_id", "coordinator_id", "ts AS opened_at")
+    )
+    courses = streaks.groupBy("streak").agg(
+        F.count_if(failed).alias("failure_count"),
+        shifted(F.max_by("ts", F.when(failed, entry)), pause).alias("half_open_at"),
+        F.max(F.when(~failed, F.col("ts"))).alias("closed_at"),
+    )
+    return openings.join(courses, "streak").drop("streak")
+
+
 def _attempts(log: DataFrame, *columns: str) -> DataFrame:
     """Each write entry once, narrowed to `columns` before the shuffle."""
     return log.where(F.col("op") == "write").select("entry_id", *columns).distinct()

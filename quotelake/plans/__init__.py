@@ -6,3 +6,24 @@ Keyword arguments hold the parameters of the standard run.
 
 `sql/` states the same results in DuckDB SQL, independently of the Spark code, for the tests.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """Every plan under the name of its function."""
+    areas = [it.name for it in pkgutil.iter_modules(__path__) if it.name not in ("defaults", "sql")]
+    modules = [importlib.import_module(f"{__name__}.{area}") for area in areas]
+    return {
+        name: plan
+        for module in modules
+        for name, plan in inspect.getmembers(module, inspect.isfunction)
+        if plan.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -1,4 +1,4 @@
-"""Chunk layout, compaction, retention and the removal of repeated stories."""
+"""Chunk layout, audits, compaction, retention and the removal of repeated stories."""
 
 from __future__ import annotations
 
@@ -7,11 +7,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.catalog import BARS, FACT_TABLES, NEWS, PROVIDER_BARS, SIGNALS, TableSpec
+from quotelake.catalog import BARS, FACT_TABLES, NEWS, PROVIDER_BARS, SIGNALS, TENANTS, TableSpec
 from quotelake.functions.times import Instant, chunk_start
 from quotelake.jobs import maintenance
 from quotelake.jobs.writes import insert_absent
 from quotelake.operators.content import deletion_counts
+from quotelake.operators.validation import audit
 from quotelake.plans.defaults import AS_OF, new_store, stored_provider_bars, stored_signals
 from quotelake.session import side_by_side
 from quotelake.sources.dataset import Dataset
@@ -26,6 +27,13 @@ def chunk_fact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_fact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each fact table break each of its rules, keys and tenants included."""
+    data = Dataset(spark, data_dir)
+    audits = (audit(data.read(spec), spec, data.read(TENANTS)) for spec in FACT_TABLES)
+    return reduce(DataFrame.union, audits)
+
+
 def compact_cold_chunks(spark: SparkSession, data_dir: str, *, as_of: Instant = AS_OF) -> DataFrame:
     """Store provider bars and signals, compress their old chunks, and show the sizes."""
     store = new_store(Dataset(spark, data_dir))

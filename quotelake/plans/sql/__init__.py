@@ -1,22 +1,25 @@
 """The results of the plans, stated in DuckDB SQL over views named like the dataset's tables.
 
-`NAME.sql` belongs to the plan of that name. `{{part}}` stands for the file `shared/part.sql`.
+`NAME.sql` states the whole result of the plan of that name, and `partial/NAME.sql` the columns that
+SQL can state. `{{name}}` stands for the statement of that name, from here or from `shared/`.
+The statements expect a session in UTC.
 """
 
 from __future__ import annotations
 
 import re
-from importlib.resources import files
+from pathlib import Path
 
-_FOLDER = files(__name__)
+_FOLDER = Path(__file__).parent
 
 
-def names() -> set[str]:
-    """The plans whose whole result SQL can state."""
-    return {it.name.removesuffix(".sql") for it in _FOLDER.iterdir() if it.name.endswith(".sql")}
+def names(folder: str = "") -> list[str]:
+    """The plans whose whole result is stated, or the statements in a subfolder."""
+    return sorted(path.stem for path in (_FOLDER / folder).glob("*.sql"))
 
 
 def statement(name: str) -> str:
-    """The SQL in the file `name`, with its shared parts filled in."""
-    text = _FOLDER.joinpath(f"{name}.sql").read_text(encoding="utf-8").strip()
-    return re.sub(r"\{\{(\w+)\}\}", lambda part: f"({statement(f'shared/{part[1]}')})", text)
+    """The SQL of that name, with the statements that it builds on filled in."""
+    (path,) = _FOLDER.rglob(f"{name}.sql")
+    text = path.read_text(encoding="utf-8").strip()
+    return re.sub(r"\{\{(\w+)\}\}", lambda part: f"(\n{statement(part[1])}\n)", text)

@@ -22,6 +22,7 @@ from quotelake.sources.dataset import Dataset
 from quotelake.sources.store import Store
 from quotelake.sources.table import Mark
 from quotelake.streaming import feedback, ingest, runner, views
+from quotelake.streaming.jobs import STREAM_JOBS
 from quotelake.streaming.replay import replay
 
 BATCHING = runner.Batching(every=SECOND / 4)
@@ -66,19 +67,19 @@ def stream_all_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_provider_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider bars after the live feed, with corrections applied and replays ignored."""
-    store = _stream_table(spark, data_dir, "ohlcv_feed", ingest.store_provider_bars)
+    store = _run_job(spark, data_dir, "provider_bars")
     return _contents(store, catalog.PROVIDER_BARS)
 
 
 def stream_signals_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signals after the live feed, each in its last version."""
-    store = _stream_table(spark, data_dir, "signal_feed", ingest.store_signals)
+    store = _run_job(spark, data_dir, "signals")
     return _contents(store, catalog.SIGNALS)
 
 
 def stream_signal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new and changed signals that are passed on, without repeats and identical replays."""
-    store = _stream_table(spark, data_dir, "signal_feed", ingest.store_and_pass_on_signals)
+    store = _run_job(spark, data_dir, "signal_changes")
     return ingest.signal_changes(store).drop("metadata")
 
 
@@ -86,25 +87,25 @@ def stream_active_signals(
     spark: SparkSession, data_dir: str, *, as_of: Instant = AS_OF
 ) -> DataFrame:
     """The current value of every signal, and whether it is active."""
-    store = _stream_table(spark, data_dir, "signal_feed", views.keep_current_signals)
+    store = _run_job(spark, data_dir, "current_signals")
     return views.current_signals(store, as_of)
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest-price table after the bars arrived in the order in which they were written."""
-    store = _stream_table(spark, data_dir, "bars", views.keep_latest_prices)
+    store = _run_job(spark, data_dir, "latest_prices")
     return _contents(store, catalog.LATEST_PRICES)
 
 
 def stream_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly rollup after the bars arrived in the order in which they were written."""
-    store = _stream_table(spark, data_dir, "bars", views.keep_hourly_bars)
+    store = _run_job(spark, data_dir, "hourly_bars")
     return _contents(store, catalog.HOURLY_BARS)
 
 
 def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's status, counters and heartbeat after the stream of tracker calls."""
-    store = _stream_table(spark, data_dir, "run_events", ingest.track_runs)
+    store = _run_job(spark, data_dir, "job_runs")
     return job_runs(store).select(
         "run_id",
         "job_name",
@@ -119,7 +120,7 @@ def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_backpressure_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The soft, hard and recovered events that the queue depths raise, once per crossing."""
-    store = _stream_table(spark, data_dir, "coordinator_log", views.raise_backpressure)
+    store = _run_job(spark, data_dir, "backpressure")
     return _contents(store, catalog.LEVEL_EVENTS)
 
 
@@ -127,7 +128,7 @@ def stream_publish_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The envelopes in which the valid feedback events are published."""
     data = Dataset(spark, data_dir)
     store = new_store(data)
-    _stream(store, data.landed("feedback"), "line_id", {"publish": feedback.publish})
+    _stream(store, data.landed("feedback"), "line_id", STREAM_JOBS["feedback"].sinks)
     return feedback.published(store)
 
 
@@ -143,10 +144,10 @@ def stream_feedback_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return archived.withColumnRenamed("count", "archived_events").join(levels, "coordinator_id")
 
 
-def _stream_table(spark: SparkSession, data_dir: str, table: str, sink: runner.Sink) -> Store:
-    data = Dataset(spark, data_dir)
+def _run_job(spark: SparkSession, data_dir: str, name: str) -> Store:
+    data, job = Dataset(spark, data_dir), STREAM_JOBS[name]
     store = new_store(data)
-    _stream(store, data[table], _ARRIVAL[table], {sink.__name__: sink})
+    _stream(store, data[job.source], _ARRIVAL[job.source], job.sinks)
     return store
 
 

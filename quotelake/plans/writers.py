@@ -26,6 +26,11 @@ def retry_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_attempts.retry_schedule(_log(spark, data_dir))
 
 
+def circuit_breaker_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of failed writes that open a coordinator's circuit, and when each closes again."""
+    return write_attempts.breaker_trips(_log(spark, data_dir))
+
+
 def sink_write_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write counts, success rate and mean latency per coordinator and sink."""
     return write_attempts.sink_summary(_log(spark, data_dir))

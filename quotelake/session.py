@@ -16,12 +16,22 @@ from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
+_SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # One batch of a stream generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 _WRITE_SETTINGS = {
     # Spark's default, INT96, has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Adaptive execution sizes the files and splits hot chunks, also below a cached result.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A batch is cached for two or three reads, too few to pay for encoding its columns.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
@@ -29,9 +39,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session in UTC and without the web page. Any other session works as well."""
-    builder = SparkSession.builder.appName("quotelake").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    all_settings = {**_SESSION_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("quotelake").config(map=all_settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -93,6 +102,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a scan out to all cores if it has few tasks, as that of a gzip file does."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that later filters read it and do not evaluate it again.
 

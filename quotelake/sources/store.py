@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.catalog import QUARANTINE, TableSpec
+from quotelake.catalog import QUARANTINE, TABLES, TableSpec
 from quotelake.functions.times import Instant
 from quotelake.sources.folders import Folder
 from quotelake.sources.table import Table
@@ -36,6 +36,11 @@ class Store:
         """The rows of a table, optionally only those in the time range [start, end)."""
         return self.table(spec).read(start, end)
 
+    def obsolete_files(self) -> list[str]:
+        """The paths that no table or quarantine uses any more; see `Table.obsolete_files`."""
+        tables = [open_table(spec) for spec in TABLES for open_table in (self.table, self.quarantine)]
+        return [path for table in tables for path in table.obsolete_files()]
+
     def dead_letters(self, name: str) -> Folder:
         """NDJSON files of what a stream or buffer could not write to the table `name`."""
         return Folder(self.spark, f"{self.root}/dead_letters/{name}")

@@ -15,6 +15,7 @@ from quotelake.jobs.rejects import route
 from quotelake.jobs.writes import WriteReport, accumulate
 from quotelake.operators import telemetry
 from quotelake.operators.ordered import last_by
+from quotelake.session import cached
 from quotelake.sources.store import Store
 from quotelake.sources.table import Mark
 from quotelake.streaming.ingest import dead_letter
@@ -31,8 +32,8 @@ _MESSAGE_SCHEMA = (
 def publish(store: Store, lines: DataFrame, mark: Mark) -> WriteReport:
     """Publish the valid events in envelopes, and set the others aside as dead letters."""
 
-    def write(events: DataFrame) -> WriteReport:
-        messages = telemetry.feedback_messages(events, instant())
+    def write(valid: DataFrame) -> WriteReport:
+        messages = telemetry.feedback_messages(valid, instant())
         store.topic(FEEDBACK_TOPIC).add(mark.name, messages.write.parquet)
         return WriteReport()
 
@@ -47,8 +48,8 @@ def published(store: Store) -> DataFrame:
 def archive(store: Store, lines: DataFrame, mark: Mark) -> WriteReport:
     """Keep every valid event."""
 
-    def write(events: DataFrame) -> WriteReport:
-        store.topic(ARCHIVE_TOPIC).add(mark.name, events.write.parquet)
+    def write(valid: DataFrame) -> WriteReport:
+        store.topic(ARCHIVE_TOPIC).add(mark.name, telemetry.feedback_events(valid).write.parquet)
         return WriteReport()
 
     report = _deliver(lines, write)
@@ -64,8 +65,8 @@ def keep_levels(store: Store, lines: DataFrame, mark: Mark) -> WriteReport:
     values = [*(field.name for field in FEEDBACK_LEVELS.value_fields), "line_id"]
     newest = last_by(values, F.struct("ts", "line_id"))
 
-    def write(events: DataFrame) -> WriteReport:
-        partials = events.groupBy(*FEEDBACK_LEVELS.key).agg(*newest)
+    def write(valid: DataFrame) -> WriteReport:
+        partials = telemetry.feedback_events(valid).groupBy(*FEEDBACK_LEVELS.key).agg(*newest)
         return accumulate(store.table(FEEDBACK_LEVELS), partials, newest, mark)
 
     return _deliver(lines, write)
@@ -76,5 +77,5 @@ def _deliver(
     write: Callable[[DataFrame], WriteReport],
     set_aside: Callable[[DataFrame], None] = lambda rejects: None,
 ) -> WriteReport:
-    checked = telemetry.check_feedback(lines)
-    return route(checked, lambda valid: write(telemetry.feedback_events(valid)), set_aside)
+    with cached(telemetry.check_feedback(lines.where(F.col("kind") == "feedback"))) as checked:
+        return route(checked, write, set_aside)

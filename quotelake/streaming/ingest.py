@@ -15,6 +15,7 @@ from quotelake.jobs.ledger import record_events
 from quotelake.jobs.rejects import route
 from quotelake.jobs.writes import WriteReport
 from quotelake.operators.validation import check_json_lines
+from quotelake.session import cached, spread
 from quotelake.sources.dead_letters import append_dead_letters
 from quotelake.sources.store import Store
 from quotelake.sources.table import Mark
@@ -74,9 +75,11 @@ def dead_letter(store: Store, name: str, mark: Mark, rejects: DataFrame) -> None
 def _store_lines(
     kind: str, spec: TableSpec, store: Store, lines: DataFrame, mark: Mark
 ) -> WriteReport:
-    checked = check_json_lines(lines.where(F.col("kind") == kind), spec, store.read(TENANTS))
+    own = spread(lines.where(F.col("kind") == kind))
+    checked = check_json_lines(own, spec, store.read(TENANTS))
     write = partial(upsert_last, store.table(spec), order=LANDING_ORDER, only_newer=True, mark=mark)
-    return route(checked, write, partial(dead_letter, store, spec.name, mark))
+    with cached(checked):
+        return route(checked, write, partial(dead_letter, store, spec.name, mark))
 
 
 def _store_feed(

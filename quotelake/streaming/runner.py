@@ -11,6 +11,7 @@ import logging
 import random
 import time
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 from datetime import timedelta
 from functools import partial
@@ -82,11 +83,11 @@ def start(
         # The query id lives in the checkpoint, so a stream that starts afresh gets new marks.
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         mark = Mark(query_id, batch_id)
-        with write_settings(batch.sparkSession), cached(batch) as rows:
-            writes = [
-                partial(_write, store, name, sink, partial(write, store, rows, mark), mark, retry)
-                for sink, write in sinks.items()
-            ]
+        writes = [
+            partial(_write, store, name, sink, partial(write, store, batch, mark), mark, retry)
+            for sink, write in sinks.items()
+        ]
+        with write_settings(batch.sparkSession), cached(batch) if writes[1:] else nullcontext():
             side_by_side(store.spark, writes)
 
     if batching.every is None:

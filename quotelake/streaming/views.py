@@ -1,6 +1,6 @@
 """Sinks that keep derived tables current.
 
-Each reduces its batch to one partial row per key and combines that with the stored row. The table
+Each reduces its batch to partial aggregates and combines those with the stored rows. The table
 is the only state, so no watermark is needed and no row is too late.
 """
 
@@ -33,15 +33,13 @@ INTRADAY_TIMEFRAMES = ("1s", "1m", "5m")
 def keep_latest_prices(store: Store, bars: DataFrame, mark: Mark) -> WriteReport:
     """Keep the close of each symbol's newest bar; a late bar never replaces a newer one."""
     table = store.table(LATEST_PRICES)
-    report = accumulate(table, prices.latest_prices(bars), prices.newest_close(), mark)
-    return replace(report, submitted=bars.count())
+    return accumulate(table, prices.last_closes(bars), prices.newest_close(), mark)
 
 
 def keep_hourly_bars(store: Store, bars: DataFrame, mark: Mark) -> WriteReport:
     """Add intraday bars, each of which arrives once, to the hourly rollup."""
     hours = rollups.roll_up(bars.where(F.col("timeframe").isin(*INTRADAY_TIMEFRAMES)), HOUR)
-    report = accumulate(store.table(HOURLY_BARS), hours, rollups.joined_stretches(), mark)
-    return replace(report, submitted=bars.count())
+    return accumulate(store.table(HOURLY_BARS), hours, rollups.joined_stretches(), mark)
 
 
 def keep_current_signals(store: Store, feed: DataFrame, mark: Mark) -> WriteReport:
@@ -49,8 +47,7 @@ def keep_current_signals(store: Store, feed: DataFrame, mark: Mark) -> WriteRepo
     values = [*(field.name for field in CURRENT_SIGNALS.value_fields), "seq"]
     newest = last_by(values, F.struct("ts", "seq"))
     partials = feeds.accepted(feed, SIGNALS).groupBy(*CURRENT_SIGNALS.key).agg(*newest)
-    report = accumulate(store.table(CURRENT_SIGNALS), partials, newest, mark)
-    return replace(report, submitted=feed.count())
+    return accumulate(store.table(CURRENT_SIGNALS), partials, newest, mark)
 
 
 def current_signals(
@@ -77,4 +74,4 @@ def raise_backpressure(store: Store, log: DataFrame, mark: Mark) -> WriteReport:
         mark,
         lambda queues: queues.withColumn("level", backpressure.level()),
     )
-    return replace(report, submitted=log.count())
+    return replace(report, submitted=report.inserted)
