@@ -34,6 +34,8 @@ class CsvFormat:
         return {
             "sep": self.delimiter,
             "escape": '"',
+            # Unset, this is the NUL character, which the reader then drops from quoted fields.
+            "charToEscapeQuoteEscaping": '"',
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
         }
