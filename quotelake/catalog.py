@@ -256,7 +256,7 @@ RUN_EVENTS = TableSpec(
         Field("error_message"),
     ),
     key=("run_id", "event_id", "event_ts"),
-    bookkeeping=(Field("log_version", "bigint"),),
+    bookkeeping=(Field("added_in", "bigint"),),
     time_column="event_ts",
     chunk_days=30,
 )

@@ -98,6 +98,7 @@ _KIND = _arg("kind", "kind of record", choices=list(catalog.KINDS))
 _FACT_TABLE = _arg("table", "fact table", choices=[spec.name for spec in catalog.FACT_TABLES])
 _TABLE = _arg("table", "name of the table")
 _INPUT = _arg("path", "file, folder or glob to read")
+_EXPORT = _arg("path", "new folder; gzip if it ends in .gz")
 _AS_OF = _arg("--as-of", "ISO-8601 time to take as now")
 _CSV = (
     _arg("--delimiter", "field separator", default=","),
@@ -199,14 +200,14 @@ def _plan_backfills(store, args):
     return {"queued": outbox.plan_backfills(store, bars).inserted}
 
 
-@_command(_FACT_TABLE, _arg("path", "new folder; gzip if it ends in .gz"), _TENANT, *_FILTERS)
+@_command(_FACT_TABLE, _EXPORT, _TENANT, *_FILTERS)
 def _dump_ndjson(store, args):
     """Export one tenant's rows as time-ordered NDJSON."""
     tenant, selection = _tenant(store, args), _selection(args)
     return {"bytes": export.dump_ndjson(store, args.table, args.path, tenant, selection)}
 
 
-@_command(_FACT_TABLE, _arg("path", "new folder; gzip if it ends in .gz"), _TENANT, *_FILTERS, *_CSV)
+@_command(_FACT_TABLE, _EXPORT, _TENANT, *_FILTERS, *_CSV)
 def _dump_csv(store, args):
     """Export one tenant's rows as time-ordered CSV."""
     request = (args.table, args.path, _tenant(store, args), _selection(args))
@@ -323,6 +324,12 @@ def _stream(store, args):
     return runner.totals(store)
 
 
+@_command(on_store=False)
+def _plans(spark, args):
+    """List the complete plans with their purposes."""
+    return {name: plan.__doc__ for name, plan in sorted(plans.by_name().items())}
+
+
 @_command(
     _arg("name", "name of the plan", choices=sorted(plans.by_name()), metavar="NAME"),
     _arg("data_dir", "folder of NAME.parquet tables"),

@@ -34,7 +34,8 @@ _TYPES: dict[str, Callable[[Column], Column]] = {
 
 
 def _has_type(value: Column, names: str | list[str]) -> Column:
-    return reduce(or_, (_TYPES[name](value) for name in ([names] if isinstance(names, str) else names)))
+    allowed = [names] if isinstance(names, str) else names
+    return reduce(or_, (_TYPES[name](value) for name in allowed))
 
 
 def _equals(value: Column, constant: object) -> Column:
@@ -58,7 +59,8 @@ _ASSERTIONS: dict[str, Callable[..., Column]] = {
     "minItems": lambda value, bound: F.array_size(as_array(value)) >= int(bound),
     "maxItems": lambda value, bound: F.array_size(as_array(value)) <= int(bound),
 }
-_ANNOTATIONS = {"title", "description", "default", "examples", "format", "deprecated", "definitions"}
+# Keywords that describe and assert nothing, besides those that start with `$`.
+_NOTES = {"title", "description", "default", "examples", "format", "deprecated", "definitions"}
 
 
 class SchemaCheck:
@@ -127,7 +129,7 @@ class SchemaCheck:
         elif keyword == "$ref" and argument.startswith("#/") and argument not in refs:
             target = reduce(lambda node, step: node[step], argument.split("/")[1:], self.document)
             yield self._check(target, value, place, (*refs, argument))
-        elif keyword == "$ref" or not (keyword in _ANNOTATIONS or keyword.startswith("$")):
+        elif keyword == "$ref" or not (keyword in _NOTES or keyword.startswith("$")):
             self.unchecked.add(keyword)
 
 

@@ -40,12 +40,11 @@ def record_events(store: Store, events: DataFrame) -> WriteReport:
 def record_valid_events(store: Store, events: DataFrame) -> WriteReport:
     """Like `record_events`, for calls that need no checking."""
     log, ledger = store.table(RUN_EVENTS), store.table(JOB_RUNS)
-    version = F.lit(log.snapshot().number + 1)
-    report = insert_absent(log, runs.distinct_events(events).withColumn("log_version", version))
+    report = insert_absent(log, runs.distinct_events(events))
 
     logged, folded = log.snapshot(), ledger.snapshot().position_in(RUN_EVENTS.name)
     if files := [file for file in logged.files if version_of(file) > folded]:
-        unseen = runs.fold_events(log.scan(files).where(F.col("log_version") > folded))
+        unseen = runs.fold_events(log.scan(files).where(F.col("added_in") > folded))
         mark = Mark(RUN_EVENTS.name, logged.number)
         accumulate(ledger, unseen, runs.folded_run(), mark, runs.with_derived_columns)
     return report

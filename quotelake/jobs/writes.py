@@ -127,10 +127,14 @@ def accumulate(
 
 
 def insert_absent(table: Table, rows: DataFrame) -> WriteReport:
-    """Add the rows, which have distinct keys, whose key is not stored. Stored rows never change."""
+    """Add the rows, which have distinct keys, whose key is not stored. Stored rows never change.
+
+    A table with the column `added_in` keeps there the version that added each row.
+    """
 
     def write(snapshot: Snapshot, stored: DataFrame) -> WriteReport:
-        return _add(snapshot, rows.join(stored, list(table.spec.key), "anti"))
+        absent = rows.join(stored, list(table.spec.key), "anti")
+        return _add(snapshot, absent.withColumn("added_in", F.lit(snapshot.number + 1)))
 
     return merge_into(table, rows, write)
 

@@ -304,7 +304,8 @@ def _evaluations(step: timedelta) -> Column:
 
 
 def _check(rule: Rule, holds: Column, value: Column) -> list[Column]:
-    return [F.lit(rule.alert).alias("alert"), F.col("ts"), holds.alias("holds"), value.alias("value")]
+    alert = F.lit(rule.alert).alias("alert")
+    return [alert, F.col("ts"), holds.alias("holds"), value.alias("value")]
 
 
 def _per_rule(rules: Sequence[Rule], value_of: Callable[[Rule], object]) -> Column:

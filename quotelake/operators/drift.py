@@ -56,8 +56,12 @@ def snapshots(local: DataFrame) -> DataFrame:
 
 def compare(local: DataFrame, registry: DataFrame) -> DataFrame:
     """The `snapshots` with the registry's digest and version, and with their `status`."""
-    published = registry.select("file_path", object_digest(F.col("line_text")).alias("registry_digest"))
-    versions = _folder_metadata(registry).selectExpr("folder AS track", "version AS registry_version")
+    published = (
+        registry.withColumn("folder", F.regexp_extract("file_path", _DOCUMENT_PATH, 1))
+        .withColumn("registry_digest", object_digest(F.col("line_text")))
+        .join(_folder_metadata(registry), "folder", "left")
+        .selectExpr("file_path", "registry_digest", "version AS registry_version")
+    )
     digest, registry_digest = F.col("digest"), F.col("registry_digest")
     status = (
         F.when(digest.isNull(), "unreadable")
@@ -69,7 +73,6 @@ def compare(local: DataFrame, registry: DataFrame) -> DataFrame:
         snapshots(local)
         .withColumn("file_path", F.format_string("%s/%s.json", "track", "schema_name"))
         .join(published, "file_path", "left")
-        .join(versions, "track", "left")
         .withColumn("status", status)
         .drop("file_path")
     )

@@ -49,7 +49,8 @@ def breaches(
     ttls = tenants.withColumn(
         "settings", json_object(tenant_setting("data_freshness"), members)
     ).select(F.col("id").alias("tenant_id"), F.inline(F.array(*limits)))
-    age = micros_between("latest_time", F.lit(instant(as_of))).cast("decimal(20,0)") / micros(SECOND)
+    now = F.lit(instant(as_of))
+    age = micros_between("latest_time", now).cast("decimal(20,0)") / micros(SECOND)
     return (
         stack_facts(tables)
         .groupBy("table_name", "tenant_id", "vendor", "symbol")

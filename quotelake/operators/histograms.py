@@ -12,11 +12,11 @@ QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
 def cumulative_counts(
-    rows: DataFrame, keys: Sequence[str], value: Column, bounds: Sequence[float], name: str
+    rows: DataFrame, keys: Sequence[str], value: str, bounds: Sequence[float], name: str
 ) -> DataFrame:
     """Per group and bound `le`, infinity included, the number of values that are at most `le`."""
     buckets = [
-        F.struct(F.lit(float(bound)).alias("le"), F.count_if(value <= bound).alias(name))
+        F.struct(F.lit(float(bound)).alias("le"), F.count_if(F.col(value) <= bound).alias(name))
         for bound in (*bounds, math.inf)
     ]
     counted = rows.groupBy(*keys).agg(F.array(*buckets).alias("buckets"))

@@ -39,7 +39,8 @@ def validate_events(
     verdicts = []
     for track, name, text in sorted(schemas.collect()):
         check = SchemaCheck(json.loads(text))
-        violations = F.when(event.isNull(), F.lit(["$: malformed"])).otherwise(check.violations(event))
+        malformed = F.when(event.isNull(), F.lit(["$: malformed"]))
+        violations = F.coalesce(malformed, check.violations(event))
         verdict = F.struct(
             F.lit(track).alias("track"),
             violations.alias("violations"),

@@ -168,7 +168,7 @@ def duration_metrics(runs: DataFrame) -> DataFrame:
             "seconds": F.zeroifnull("elapsed_ms") / 1000,
         }
     ).withColumn("status", F.explode(counted_as))
-    buckets = cumulative_counts(observations, labels, F.col("seconds"), DURATION_BOUNDS, "run_count")
+    buckets = cumulative_counts(observations, labels, "seconds", DURATION_BOUNDS, "run_count")
     return buckets.where((status != "started") | (F.col("le") == math.inf))
 
 

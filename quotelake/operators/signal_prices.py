@@ -28,7 +28,11 @@ def with_last_close(signals: DataFrame, bars: DataFrame, interval: str = "5min")
     timeline = signals.select(*columns).unionByName(ended, allowMissingColumns=True)
     is_signal = F.col("signal_name").isNotNull()
     carried = over_preceding(
-        timeline, _INSTRUMENT, ["ts", is_signal], bucket_start("ts", HOUR), bar=(F.max, F.col("bar"))
+        timeline,
+        _INSTRUMENT,
+        ["ts", is_signal],
+        bucket_start("ts", HOUR),
+        bar=(F.max, F.col("bar")),
     )
     return carried.where(is_signal).select(*columns, "bar.*")
 
@@ -36,11 +40,12 @@ def with_last_close(signals: DataFrame, bars: DataFrame, interval: str = "5min")
 def forward_returns(bars: DataFrame, interval: str = "5min") -> DataFrame:
     """The return from each bar's close to the next bar's, where both are finite and positive."""
     step, close = INTRADAY_STEPS[interval], F.col("close_price")
-    usable = bars.where((F.col("bar_interval") == interval) & is_finite("close_price") & (close > 0))
+    is_usable = (F.col("bar_interval") == interval) & is_finite("close_price") & (close > 0)
     nothing = F.lit(None).cast("double")
     both_ends = F.stack(F.lit(2), "ts", close, nothing, shifted("ts", -step), nothing, close)
     return (
-        usable.select(*_INSTRUMENT, both_ends.alias("bar_ts", "this_close", "next_close"))
+        bars.where(is_usable)
+        .select(*_INSTRUMENT, both_ends.alias("bar_ts", "this_close", "next_close"))
         .groupBy(*_INSTRUMENT, "bar_ts")
         .agg((F.max("next_close") / F.max("this_close") - 1).alias("next_return"))
         .where(F.col("next_return").isNotNull())
@@ -58,15 +63,19 @@ def fit_returns(
 
     The test error follows from the moments of the test pairs, so one pass does both.
     """
+    # Under a key of its own, each side gets a plain shuffle, and only then can Spark split a slot
+    # that holds a burst of signals.
+    returns = forward_returns(bars, interval).withColumn("slot", F.unix_micros("bar_ts"))
     pairs = (
         signals.where(is_finite("signal_value"))
-        .withColumn("bar_ts", bucket_start("ts", INTRADAY_STEPS[interval]))
-        .join(forward_returns(bars, interval), [*_INSTRUMENT, "bar_ts"])
+        .withColumn("slot", F.unix_micros(bucket_start("ts", INTRADAY_STEPS[interval])))
+        .join(returns, [*_INSTRUMENT, "slot"])
     )
     trains = F.col("ts") < instant(test_from)
     train_x, test_x = (F.when(side, F.col("signal_value")) for side in (trains, ~trains))
     test_y = F.when(~trains, F.col("next_return"))
-    slope, intercept = F.regr_slope("next_return", train_x), F.regr_intercept("next_return", train_x)
+    slope = F.regr_slope("next_return", train_x)
+    intercept = F.regr_intercept("next_return", train_x)
     bias = F.avg(test_y) - intercept - slope * F.avg(test_x)
     scatter = (
         F.var_pop(test_y) - 2 * slope * F.covar_pop(test_x, test_y) + slope**2 * F.var_pop(test_x)

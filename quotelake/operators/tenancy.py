@@ -68,7 +68,9 @@ def visible_rows(tables: Mapping[TableSpec, DataFrame], tenants: DataFrame) -> D
     owned = (
         stack_facts(tables)
         .groupBy("tenant_id", "table_name")
-        .agg(F.count("*").alias("visible_rows"), F.count_distinct("symbol").alias("visible_symbols"))
+        .agg(
+            F.count("*").alias("visible_rows"), F.count_distinct("symbol").alias("visible_symbols")
+        )
     )
     return (
         sessions.join(owned, ["tenant_id", "table_name"], "left")

@@ -27,11 +27,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.catalog import Field, TableSpec
-from quotelake.functions import json_values, text_values
+from quotelake.functions import json_values
+from quotelake.functions.text_values import (
+    is_blank_or_comment,
+    read_as,
+    read_date,
+    read_timestamp,
+    spells_integer,
+    spells_number,
+    spells_whole_number,
+)
 from quotelake.operators.tenancy import with_known_tenant
 from quotelake.session import computed_once
 
-_TIME_READERS = {"timestamp": text_values.read_timestamp, "date": text_values.read_date}
+_TIME_READERS = {"timestamp": read_timestamp, "date": read_date}
 
 
 def is_valid() -> Column:
@@ -88,7 +97,7 @@ def check_json_lines(lines: DataFrame, spec: TableSpec, tenants: DataFrame) -> D
     Numbers may be quoted, symbols are upper-cased and members that are no column are ignored.
     """
     line = F.col("line_text")
-    filled = lines.where(~text_values.is_blank_or_comment(line))
+    filled = lines.where(~is_blank_or_comment(line))
     records = computed_once(filled, "record", json_values.json_object(line, spec.columns))
     return _check_records(records, _reading(spec, _json_member), tenants)
 
@@ -137,7 +146,7 @@ def _json_member(field: Field, member: Column, text: Column) -> tuple[Column, Co
     content, quoted = json_values.as_text(member), json_values.is_string(member)
     if field.type == "string":
         return F.upper(content) if field.upper_case else content, quoted
-    spells = text_values.spells_whole_number if field.type == "bigint" else text_values.spells_number
+    spells = spells_whole_number if field.type == "bigint" else spells_number
     beyond_double = text.endswith("Infinity") & ~quoted
     return content, spells(text) | beyond_double
 
@@ -145,7 +154,7 @@ def _json_member(field: Field, member: Column, text: Column) -> tuple[Column, Co
 def _csv_field(field: Field, member: Column, text: Column) -> tuple[Column, Column]:
     if field.type == "string":
         return member, F.lit(True)
-    spells = text_values.spells_integer if field.type == "bigint" else text_values.spells_number
+    spells = spells_integer if field.type == "bigint" else spells_number
     return member, spells(text)
 
 
@@ -171,7 +180,7 @@ def _reading(spec: TableSpec, read: Callable[..., tuple[Column, Column]]) -> _Re
             why_lost = F.lit(f"type:{name}")
         else:
             spellings[f"_spelled_{name}"] = spelling
-            values[name] = F.when(spelled, text_values.read_as(text, field.type))
+            values[name] = F.when(spelled, read_as(text, field.type))
             why_lost = F.when(spelled, f"range:{name}").otherwise(f"type:{name}")
         faults += [F.when(text.isNotNull() & value.isNull(), why_lost), *_value_faults(field, text)]
     # array_compact ends the generated stage here, which keeps its code small enough for the JIT.
@@ -181,7 +190,8 @@ def _reading(spec: TableSpec, read: Callable[..., tuple[Column, Column]]) -> _Re
 
 
 def _check_records(records: DataFrame, reading: _Reading, tenants: DataFrame) -> DataFrame:
-    typed = reduce(DataFrame.withColumns, (reading.texts, reading.spellings, reading.values), records)
+    steps = (reading.texts, reading.spellings, reading.values)
+    typed = reduce(lambda rows, columns: rows.withColumns(columns), steps, records)
     return (
         with_known_tenant(typed, tenants)
         .withColumn("faults", reading.faults)

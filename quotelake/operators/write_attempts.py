@@ -45,7 +45,7 @@ def latency_histogram(log: DataFrame, bounds: Sequence[float] = LATENCY_BOUNDS)
     """Cumulative latency buckets per sink and UTC day."""
     timed = _attempts(log.where(is_finite("latency_s")), "sink", "ts", "latency_s")
     daily = timed.withColumn("write_day", utc_date("ts"))
-    return cumulative_counts(daily, ["sink", "write_day"], F.col("latency_s"), bounds, "write_count")
+    return cumulative_counts(daily, ["sink", "write_day"], "latency_s", bounds, "write_count")
 
 
 def latency_percentiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -1,7 +1,7 @@
 WITH settings AS (
     SELECT id AS tenant_id,
-           TRY_CAST(list_filter(api_config, lambda e: e.config_key = 'data_freshness')[1].config_value
-                    AS JSON) AS doc,
+           list_filter(api_config, lambda e: e.config_key = 'data_freshness') AS entries,
+           TRY_CAST(entries[1].config_value AS JSON) AS doc,
            unnest(['bars', 'fundamentals', 'news', 'options_snap']) AS table_name,
            unnest(['$.price_ttl', '$.fundamental_ttl', '$.news_ttl', '$.options_ttl']) AS member,
            unnest([300, 3600, 900, 600]) AS fallback

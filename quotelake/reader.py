@@ -63,14 +63,16 @@ class Reader:
     ) -> DataFrame:
         """The signals from `start` to `end`, both included, newest first."""
         last = instant(end or self.as_of)
-        chosen = signals.only(self.table(SIGNALS, start, last + MICROSECOND), provider, symbol, names)
+        rows = self.table(SIGNALS, start, last + MICROSECOND)
+        chosen = signals.only(rows, provider, symbol, names)
         return signals.latest(chosen, limit).orderBy("place")
 
     def signal_metrics(
         self, provider: str, symbol: str, name: str, span: timedelta = DAY
     ) -> DataFrame:
         """One row, with a count of 0 if the signal was silent."""
-        return signals.only(self._recent(span), provider, symbol, [name]).agg(*signals.metric_figures())
+        chosen = signals.only(self._recent(span), provider, symbol, [name])
+        return chosen.agg(*signals.metric_figures())
 
     def active_signals(self, provider: str, span: timedelta = signals.ACTIVE_SPAN) -> DataFrame:
         active = signals.active(signals.only(self._recent(span), provider), self.as_of, span)

@@ -30,6 +30,8 @@ _WRITE_SETTINGS = {
     # Adaptive execution sizes the files and splits hot chunks, also below a cached result.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A small batch can still touch many chunks, whose files one task would write one by one.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A batch is cached for two or three reads, too few to pay for encoding its columns.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }

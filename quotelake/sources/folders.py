@@ -36,6 +36,11 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._entry()))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern, without fetching the others."""
+        matches = self._fs.globStatus(self._entry(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def size(self, name: str = "") -> int:
         """The bytes of a file, or of all files below a folder."""
         return self._fs.getContentSummary(self._entry(name)).getLength()
@@ -110,9 +115,9 @@ class DataFolder(Folder):
         self._own_files.update(files)
         return files
 
-    def remove_own_files(self, keep: set[str]) -> None:
-        """Remove the files written through this object, except `keep`, and folders they empty."""
-        unwanted = self._own_files - keep
+    def remove_own_files(self, is_unwanted: Callable[[str], bool]) -> None:
+        """Remove unwanted files that were written through this object, and folders they empty."""
+        unwanted = list(filter(is_unwanted, self._own_files.copy()))
         for file in unwanted:
             self._fs.delete(self._entry(file), False)
             self._own_files.remove(file)

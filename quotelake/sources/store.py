@@ -38,7 +38,7 @@ class Store:
 
     def obsolete_files(self) -> list[str]:
         """The paths that no table or quarantine uses any more; see `Table.obsolete_files`."""
-        tables = [open_table(spec) for spec in TABLES for open_table in (self.table, self.quarantine)]
+        tables = [*map(self.table, TABLES), *map(self.quarantine, TABLES)]
         return [path for table in tables for path in table.obsolete_files()]
 
     def dead_letters(self, name: str) -> Folder:

@@ -4,7 +4,6 @@ Everything here, the broken lines included, is made up for the tests. Values are
 lists so that keys collide often, and numbers are far apart so that sequences span many blocks.
 """
 
-import json
 import math
 import random
 from datetime import date, timedelta
@@ -18,7 +17,7 @@ from quotelake.sources.dataset import SCHEMAS
 from tests.support import as_line, frame
 
 NOW = instant(AS_OF)
-TENANT_NAMES = {"a": "amber_heron", "s": "slate_heron", "j": "jade_heron", "x": "other", "e": "idle"}
+TENANT_NAMES = {"a": "amber_heron", "s": "slate_heron", "j": "jade_heron", "x": "busy", "e": "idle"}
 BOUNDARIES = [
     NOW,
     NOW + DAY,
@@ -32,6 +31,7 @@ BOUNDARIES = [
 ]
 TITLES = ['say "hi", twice', "back\\slash\\", "two\nlines\r\n", " padded\t", "", "#1", "Größe 📈"]
 BROKEN_LINES = ["", " \t", "# note", '  # {"a": 1}', "null", "[1]", '{"ts": ', '{"a": 1} x', "{}"]
+UNFIT_VALUES = [None, "n/a", "7", 7.0, 0.5, "1.00005", 1e26, -1, True, [], "x" * 60, "2025-02-30"]
 JSON_TEXTS = [
     None,
     '{"a": 1, "b": "é"}',
@@ -78,14 +78,16 @@ class _Maker(random.Random):
         }
 
     def stored(self, spec, make, count):
-        rows = [{**make(), "created_at": self.time(), "updated_at": self.time()} for _ in range(count)]
+        times = ("created_at", "updated_at")
+        rows = [make() | {name: self.time() for name in times} for _ in range(count)]
         return list({tuple(row[name] for name in spec.key): row for row in rows}.values())
 
     def bar(self):
         prices = {name: self.pick(None, 0, 1e-8, 2.5, -3, 99999999999.25) for name in PRICES}
         timeframe = self.pick("1m", "1m", "5m", "1s", "1d")
         volume = self.pick(None, 0, 7, 10**15)
-        return {"ts": self.time(), **self.owner(), "timeframe": timeframe, **prices, "volume": volume}
+        key = {"ts": self.time(), **self.owner(), "timeframe": timeframe}
+        return {**key, **prices, "volume": volume}
 
     def filing(self):
         figures = {"eps": self.pick(None, -0.0001, 2), "net_income": self.pick(None, 10**15, 0.01)}
@@ -108,7 +110,7 @@ class _Maker(random.Random):
         return {"ts": self.time(), **self.owner(), **terms, **greeks}
 
     def tenants(self):
-        limits = ['{"price_ttl": 60, "news_ttl": "5"}', '{"news_ttl": 86400, "price_ttl": 1.5}', "["]
+        limits = ['{"price_ttl":60,"news_ttl":"5"}', '{"news_ttl":86400,"price_ttl":1.5}', "["]
         entries = [{"config_key": "data_freshness", "config_value": text} for text in limits]
         configs = [entries, [None, *entries[1:]], None, entries[2:], []]
         times = {"created_at": NOW, "updated_at": NOW}
@@ -146,7 +148,7 @@ class _Maker(random.Random):
                 "load_id": self.randrange(300),
                 "bar_interval": self.pick("5min", "5min", "5min", "1min", "1h", "1d"),
                 **{name: self.mostly(1.0, math.nan, 0.0, -0.0) for name in (*PRICES, "volume")},
-                "close_price": self.mostly(self.pick(1.0, 1.25, 2.0), None, math.inf, math.nan, 0.0),
+                "close_price": self.mostly(self.pick(1, 1.25, 2), None, math.inf, math.nan, 0.0),
             }
             for seq in self.numbers(700)
         ]
@@ -169,19 +171,22 @@ class _Maker(random.Random):
         """A record that may have lost a member or have an unfit value in one."""
         record = dict(record)
         if self.random() < 0.4:
-            unfit = [None, "n/a", "7", 7.0, 0.5, "1.00005", 1e26, -1, True, [], "x" * 60, "2025-02-30"]
-            record[self.choice(list(record))] = self.choice(unfit)
+            record[self.choice(list(record))] = self.choice(UNFIT_VALUES)
         if self.random() < 0.1:
             del record[self.choice(list(record))]
         return record
 
     def csv_line(self):
-        fields = ["" if value is None else str(value) for value in self.spoiled(self.bar()).values()]
-        quoted = ('"' + it.replace('"', '""') + '"' if '"' in it or self.pick(0, 1) else it for it in fields)
+        fields = ["" if it is None else str(it) for it in self.spoiled(self.bar()).values()]
+        quoted = (
+            '"' + field.replace('"', '""') + '"' if '"' in field or self.pick(0, 1) else field
+            for field in fields
+        )
         return ",".join(quoted)
 
     def dead_letter(self):
-        items = [self.mostly(self.spoiled(self.bar()), "text", None) for _ in range(self.randrange(6))]
+        count = self.randrange(6)
+        items = [self.mostly(self.spoiled(self.bar()), "text", None) for _ in range(count)]
         error = self.pick("Read TIMEOUT", "bad row", "", "busy\nagain")
         return {"ts": self.pick(1.5, 20), "error": error, "items": items + items[:1]}
 
@@ -197,15 +202,18 @@ class _Maker(random.Random):
         }
 
     def health(self):
-        parts = [self.mostly({"state": "healthy"}, {}, None, "up", {"state": "Healthy"}) for _ in "ab"]
+        unhealthy = ({}, None, "up", {"state": "Healthy"})
+        parts = [self.mostly({"state": "healthy"}, *unhealthy) for _ in range(2)]
         return {"service": self.pick("s", "S"), "ts": self.pick(1, 2.0, 2), "components": parts}
 
     def document(self, folders):
         name = self.pick("A", "B", "C.d", "_metadata")
-        path = self.mostly(f"{self.choice(folders)}/{name}.json", "A.json", "a/b/A.json", "v1/A.txt")
+        misplaced = ("A.json", "a/b/A.json", "v1/A.txt")
+        path = self.mostly(f"{self.choice(folders)}/{name}.json", *misplaced)
         about = ['{"track": "v2", "version": "1"}', '{"track": 2, "fetched_at": "then"}', "["]
-        schemas = ['{"a": [1, 2], "b": "é"}', '{"b":"\\u00e9",\n"a":[1,2]}', '{"a": [2, 1]}', "[]", "{"]
-        return {"file_path": path, "line_text": self.choice(about if name == "_metadata" else schemas)}
+        schemas = ['{"a": [1, 2], "b": "é"}', '{"b":"\\u00e9",\n"a":[1,2]}', '{"a": [2, 1]}']
+        texts = about if name == "_metadata" else [*schemas, "[]", "{"]
+        return {"file_path": path, "line_text": self.choice(texts)}
 
     def landing_lines(self):
         makers = {

@@ -36,6 +36,7 @@ def level_moves(entries):
     return moves
 
 
+_LABELS = ("emitter", "track", "schema_name", "worker", "cause")
 # Per alert: its severity and the minutes that it waits before firing.
 _ALERTS = {
     "drift_sustained": ("warning", 5),
@@ -52,7 +53,7 @@ def alert_transitions(samples, end):
     readings = defaultdict(dict)
     for sample in samples:
         if math.isfinite(value := sample["sample_value"]):
-            labels = tuple(sample[it] for it in ("emitter", "track", "schema_name", "worker", "cause"))
+            labels = tuple(sample[label] for label in _LABELS)
             series = readings[sample["metric"], labels]
             series[sample["ts"]] = max(value, series.get(sample["ts"], value))
     history = {key: sorted(series.items()) for key, series in readings.items()}
@@ -66,7 +67,8 @@ def alert_transitions(samples, end):
         transitions.append(
             {"alert": alert, "severity": _ALERTS[alert][0]}
             | dict(zip(("emitter", "track", "schema_name"), labels))
-            | {"evaluated_at": now, "previous_state": previous, "state": state, "active_since": since}
+            | {"evaluated_at": now, "previous_state": previous, "state": state}
+            | {"active_since": since}
         )
 
     now = min(sample["ts"] for sample in samples).replace(second=0, microsecond=0)
@@ -110,4 +112,6 @@ def _holding(history, now):
                     yield "drift_sustained", labels
                 if now.timestamp() - value > 172800:
                     yield "detection_stale", labels
-    yield from (("high_drift_rate", labels) for labels, total in drifts.items() if total / 900 > 0.1)
+    for labels, total in drifts.items():
+        if total / 900 > 0.1:
+            yield "high_drift_rate", labels

@@ -11,6 +11,8 @@ from quotelake.sources.store import Store
 
 pytest.register_assert_rewrite("tests.support")
 
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -22,7 +24,7 @@ def spark():
             "spark.driver.memory": "6g",
             # Thousands of tiny jobs: small memory pages and quick compilation suit them best.
             "spark.buffer.pageSize": "1m",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
         },
     )
     session.sparkContext.setLogLevel("OFF")

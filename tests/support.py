@@ -52,7 +52,8 @@ def call(event_id, run_id, kind, **details):
 
 def frame(spark, table, records):
     """`records` as the input table of that name, or with the columns of a table spec."""
-    return from_records(spark, records, SCHEMAS[table] if isinstance(table, str) else ddl(table.fields))
+    schema = SCHEMAS[table] if isinstance(table, str) else ddl(table.fields)
+    return from_records(spark, records, schema)
 
 
 def as_line(record):
@@ -79,7 +80,10 @@ def write_lines(path, records):
 def read_parts(folder):
     """The lines of the part files below `folder`, in the order of their names."""
     parts = sorted(Path(folder).rglob("part-*"))
-    contents = (gzip.open(part).read() if part.suffix == ".gz" else part.read_bytes() for part in parts)
+    contents = (
+        gzip.decompress(part.read_bytes()) if part.suffix == ".gz" else part.read_bytes()
+        for part in parts
+    )
     return b"".join(contents).decode().splitlines()
 
 

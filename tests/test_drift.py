@@ -1,3 +1,5 @@
+"""Schema drift and registry checks. The cut-off documents are made up for the tests."""
+
 import json
 
 import pytest

@@ -79,7 +79,8 @@ def test_the_manifest_describes_the_files_of_each_tenant(filled, tmp_path):
         lines = read_parts(tmp_path / "all" / name / f"tenant={tenant}")
         assert (len(lines), sum(len(line) + 1 for line in lines)) == (row_count, byte_count)
         rows = list(map(json.loads, lines))
-        assert [(row["tenant_id"], row["ts"]) for row in rows] == sorted((tenant, it["ts"]) for it in rows)
+        in_order = sorted((tenant, row["ts"]) for row in rows)
+        assert [(row["tenant_id"], row["ts"]) for row in rows] == in_order
 
 
 def test_file_names_are_made_safe():
@@ -89,7 +90,8 @@ def test_file_names_are_made_safe():
 
 
 def test_any_text_survives_a_csv_backup(spark, store, tmp_path):
-    pieces = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "\0", "﻿", " ", "é"]
+    # Made-up titles: every short combination of the characters that trouble CSV.
+    pieces = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "\0", "\ufeff", "\u2028", "é"]
     texts = [None, "null", "\\N", "x" * 50_000]
     texts += ["".join(it) for size in range(4) for it in itertools.product(pieces, repeat=size)]
     key = {"published_at": START, "tenant_id": "t", "vendor": "v"}
@@ -101,6 +103,6 @@ def test_any_text_survives_a_csv_backup(spark, store, tmp_path):
 
 
 def test_a_value_in_the_wrong_column_is_a_mismatch(spark):
-    original, copy = (frame(spark, BARS, [bar(**{name: 2})]) for name in ("open_price", "high_price"))
+    original, copy = (frame(spark, BARS, [row]) for row in (bar(open_price=2), bar(high_price=2)))
     with pytest.raises(ContentMismatchError):
         require_same_rows(original, copy, "the copy")

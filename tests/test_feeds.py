@@ -32,8 +32,8 @@ def test_a_rerun_and_an_identical_replay_write_nothing(store):
 
 
 def test_providers_are_kept_apart(store):
-    write(store, delivery(1, provider="one", symbol="spy"), delivery(2, provider="two", symbol="SPY"))
-    assert values(store.read(PROVIDER_BARS), "provider", "symbol") == [("one", "SPY"), ("two", "SPY")]
+    write(store, delivery(1, provider="a", symbol="spy"), delivery(2, provider="b", symbol="SPY"))
+    assert values(store.read(PROVIDER_BARS), "provider", "symbol") == [("a", "SPY"), ("b", "SPY")]
 
 
 @pytest.mark.parametrize("hot_keys", [False, True])
@@ -59,7 +59,8 @@ def test_overlapping_writes_equal_one_pass_over_the_feed(store, monkeypatch, hot
 
 def test_respelled_metadata_is_no_change_but_a_null_is(store):
     def send(seq, **changes):
-        return feeds.write_signals(store, frame(store.spark, "signal_feed", [signal(seq, **changes)]))
+        feed = frame(store.spark, "signal_feed", [signal(seq, **changes)])
+        return feeds.write_signals(store, feed)
 
     send(1, score=0.9, metadata='{"a": 1, "b": 2}')
     assert send(2, score=0.9, metadata='{"b":2.0,"a":1}').updated == 0

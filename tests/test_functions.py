@@ -1,11 +1,15 @@
+"""Column functions on edge cases. The malformed texts are made up for the tests."""
+
 import hashlib
 from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from quotelake.functions import canonical_json, json_values, text_values, times
+from quotelake.functions import text_values, times
+from quotelake.functions.canonical_json import object_digest, same_json
 from quotelake.functions.json_schema import SchemaCheck
+from quotelake.functions.json_values import as_text, is_json, json_object, json_value
 from quotelake.functions.numbers import utilization
 from quotelake.functions.retries import RetryPolicy, is_transient
 from quotelake.sources.rows import from_records
@@ -34,23 +38,26 @@ def test_timestamps_are_strict_iso_8601_and_utc_by_default(evaluate):
         "2025-01-02T05:30+05:30": START,
         "2025-01-01T19:00:00.000001-0500": at(microseconds=1),
     }
-    refused = ["2025", "2025-1-2", " 2025-01-02", "2025-01-02\n", "2025-02-30", "2025-01-02T25:00", "now"]
+    refused = ["2025", "2025-1-2", " 2025-01-02", "2025-01-02\n", "now"]
+    refused += ["2025-02-30", "2025-01-02T25:00"]
     expected |= dict.fromkeys(refused)
     assert evaluate(text_values.read_timestamp, expected) == expected
 
 
 def test_whole_numbers_are_told_exactly(evaluate):
     whole = ["7", "-7", "7.0", "7.", "0.7e1", "700e-2", "1e26", "0.000", "0e-9"]
-    others = ["7.5", "7.0000000000000000000001", "75e-1", "1e-400", ".", "", " 7", "7f", "NaN", "0x7"]
+    others = ["7.5", "7.0000000000000000000001", "75e-1", "1e-400"]
+    others += [".", "", " 7", "7f", "NaN", "0x7"]
     expected = dict.fromkeys(whole, True) | dict.fromkeys(others, False)
     assert evaluate(text_values.spells_whole_number, expected) == expected
 
 
 def test_json_must_be_exactly_one_value(evaluate):
     valid = ["{}", ' {"a": [1]}\n', '{"a": 1, "a": 2}', "null", "7", '""', "[]"]
-    invalid = ["", "{} x", "{}{}", "1, 2", "{}]}", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '"\t"', "[1"]
+    invalid = ["", "{} x", "{}{}", "1, 2", "{}]}", "[1"]
+    invalid += ["{'a': 1}", '{"a": NaN}', '{"a": 1,}', '"\t"']
     expected = dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
-    assert evaluate(json_values.is_json, expected) == expected
+    assert evaluate(is_json, expected) == expected
 
 
 def test_members_keep_every_digit_and_the_last_of_a_name_counts(evaluate):
@@ -60,7 +67,7 @@ def test_members_keep_every_digit_and_the_last_of_a_name_counts(evaluate):
         '{"A": 1}': None,
         '[{"a": 1}]': None,
     }
-    found = evaluate(lambda text: json_values.as_text(json_values.json_object(text, ["a"]).a), expected)
+    found = evaluate(lambda text: as_text(json_object(text, ["a"]).a), expected)
     assert found == expected
 
 
@@ -71,7 +78,7 @@ def test_digest_is_taken_of_sorted_ascii_text(evaluate):
         '{"a": {"x": 1.5, "y": 100.0}, "b": ["\\u00E9", 1]}': digest,
         **dict.fromkeys(["[]", '{"a": NaN}', "{", None]),
     }
-    assert evaluate(canonical_json.object_digest, expected) == expected
+    assert evaluate(object_digest, expected) == expected
 
 
 def test_json_texts_are_compared_by_value(evaluate):
@@ -86,7 +93,7 @@ def test_json_texts_are_compared_by_value(evaluate):
         ("[1, 2]", "[2, 1]"): False,
         ("9007199254740993", "9007199254740992"): False,
     }
-    found = evaluate(lambda pair: canonical_json.same_json(pair[0], pair[1]), expected, "array<string>")
+    found = evaluate(lambda pair: same_json(pair[0], pair[1]), expected, "array<string>")
     assert found == expected
 
 
@@ -103,7 +110,8 @@ def test_chunks_count_backwards_from_1970_too(evaluate):
 def test_elapsed_time_is_rounded_half_away_from_zero(evaluate):
     rounded = {1499: 1, 2500: 3, -2500: -3}
     expected = {START + timedelta(microseconds=span): ms for span, ms in rounded.items()}
-    assert evaluate(lambda end: times.elapsed_ms(F.lit(START), end), expected, "timestamp") == expected
+    found = evaluate(lambda end: times.elapsed_ms(F.lit(START), end), expected, "timestamp")
+    assert found == expected
 
 
 def test_a_queue_without_capacity_is_unused(evaluate):
@@ -134,7 +142,9 @@ def test_schema_check_names_each_broken_rule(evaluate):
                 "note": {"anyOf": [{"type": "string", "maxLength": 2}, {"type": "null"}]},
                 "parts": {"type": "array", "maxItems": 2, "items": {"$ref": "#/$defs/part"}},
             },
-            "$defs": {"part": {"properties": {"state": {"enum": ["up", 1]}}, "required": ["state"]}},
+            "$defs": {
+                "part": {"properties": {"state": {"enum": ["up", 1]}}, "required": ["state"]},
+            },
         }
     )
     expected = {
@@ -149,7 +159,7 @@ def test_schema_check_names_each_broken_rule(evaluate):
             "$.size: exclusiveMinimum",
         ],
     }
-    assert evaluate(lambda text: check.violations(json_values.json_value(text)), expected) == expected
+    assert evaluate(lambda text: check.violations(json_value(text)), expected) == expected
     assert not check.unchecked
 
 
@@ -163,6 +173,6 @@ def test_schema_check_admits_what_it_cannot_check(evaluate):
             "properties": {"next": {"$ref": "#"}},
         }
     )
-    found = evaluate(lambda text: check.violations(json_values.json_value(text)), ['{"next": 1}', '"a"'])
+    found = evaluate(lambda text: check.violations(json_value(text)), ['{"next": 1}', '"a"'])
     assert list(found.values()) == [[], []]
     assert check.unchecked == {"uniqueItems", "type", "pattern", "required", "$ref"}

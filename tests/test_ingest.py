@@ -65,7 +65,8 @@ def test_options_need_a_type_and_a_date_and_a_session(tenant_store):
 
 
 def test_files_load_in_order_and_a_rerun_doubles_nothing(tenant_store, tmp_path):
-    write_lines(tmp_path / "in/1.ndjson", [bar(volume=1), "{broken", bar(volume=2), bar(symbol="b")])
+    earlier = [bar(volume=1), "{broken", bar(volume=2), bar(symbol="b")]
+    write_lines(tmp_path / "in/1.ndjson", earlier)
     write_lines(tmp_path / "in/2.ndjson.gz", ["# later", bar(symbol="B", volume=None)])
     first, second = (
         ingest.ingest_ndjson(tenant_store, "bars", tmp_path / "in", "t1", now=at(days=day))
@@ -86,7 +87,8 @@ def test_lines_keep_their_order_when_files_are_split(spark, tmp_path):
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     session.conf.set("spark.sql.files.openCostInBytes", "1")
     texts = [str(number) if number % 7 else "" for number in range(3000)]
-    for name, part in (("a.txt", texts[:1300]), ("b.gz", texts[1300:1400]), ("c.txt", texts[1400:])):
+    files = {"a.txt": texts[:1300], "b.gz": texts[1300:1400], "c.txt": texts[1400:]}
+    for name, part in files.items():
         write_lines(tmp_path / name, part)
     lines = values(read_lines(session, tmp_path), *FILE_ORDER, "line_text")
     assert [text for _, _, text in lines] == texts
@@ -157,7 +159,7 @@ def test_typed_rows_are_checked_for_tenancy_and_repeated_keys(spark, tenant_stor
 
 
 def test_an_audit_counts_the_rows_that_break_each_rule(spark, tenant_store):
-    rows = frame(spark, BARS, [bar(), bar(), bar(), bar(symbol="low", tenant_id="t9"), bar(ts=None)])
+    rows = frame(spark, BARS, [bar()] * 3 + [bar(symbol="low", tenant_id="t9"), bar(ts=None)])
     audit = validation.audit(rows, BARS, tenant_store.read(TENANTS)).where("violations > 0")
     assert dict(values(audit, "rule", "violations")) == {
         "case": 1,

@@ -1,3 +1,5 @@
+"""The run ledger and the outbox. The broken calls and payloads are made up for the tests."""
+
 import json
 
 import pytest
@@ -81,7 +83,8 @@ def test_tracked_runs_reach_the_ledger(store):
     assert (first["status"], first["rows_written"], first["rows_failed"]) == ("success", 15, 1)
     assert (first["symbols"], first["min_ts"], first["max_ts"]) == (["A"], START, at(days=2))
     assert (second["status"], second["error_message"]) == ("failure", "KeyError: 'gone'")
-    assert first["config_fingerprint"] == second["config_fingerprint"] != third["config_fingerprint"]
+    fingerprints = [run["config_fingerprint"] for run in (first, second, third)]
+    assert fingerprints[0] == fingerprints[1] != fingerprints[2]
     assert values(runs.stuck(ledger.job_runs(store)), "job_name") == ["third"]
 
 

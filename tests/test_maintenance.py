@@ -39,7 +39,8 @@ def test_compaction_sorts_cold_chunks_by_series_and_survives_a_stop(store):
     assert table.snapshot().files == before
 
     report = maintenance.compact_cold_chunks(table, as_of)
-    assert values(report, "compacted", "row_count", "segment_count") == [(False, 4, 2), (True, 4, 2)]
+    chunks = values(report, "compacted", "row_count", "segment_count")
+    assert chunks == [(False, 4, 2), (True, 4, 2)]
     (new_file,) = set(table.snapshot().files) - set(before)
     written = pq.ParquetFile(f"{table.data.path}/{new_file}")
     assert written.metadata.row_group(0).column(0).compression == "ZSTD"
@@ -87,8 +88,9 @@ def test_a_tenant_is_added_once(store):
 
 def test_collapsing_news_keeps_the_last_written_copy(spark, store):
     story = {"published_at": START, "tenant_id": "t", "vendor": "v", "title": "Up"}
-    rows = [{**story, "id": name, "updated_at": at(days=day)} for name, day in zip("abc", (2, 2, 1))]
-    rows += [{**story, "id": "d", "title": "Up "}, {**story, "id": "e", "published_at": at(days=99)}]
+    rows = [{**story, "id": it, "updated_at": at(days=day)} for it, day in zip("abc", (2, 2, 1))]
+    rows.append({**story, "id": "d", "title": "Up "})
+    rows.append({**story, "id": "e", "published_at": at(days=99)})
     insert_absent(store.table(NEWS), frame(spark, "news", rows))
     assert values(maintenance.collapse_news(store), "copy_count") == [1, 1, 3]
     assert values(store.read(NEWS), "id") == ["b", "d", "e"]
@@ -99,7 +101,8 @@ def test_a_refresh_takes_a_corrected_high_back_and_leaves_other_days(spark, stor
         upsert(store.table(BARS), frame(spark, BARS, rows), now=at(days=day))
         return rollups.refresh_daily_bars(store, store.read(BARS), at(days=day), now=at(days=day))
 
-    write(5, bar(high_price=9), bar(ts=at(hours=23), high_price=2), bar(ts=at(days=1), high_price=4))
+    later = (bar(ts=at(hours=23), high_price=2), bar(ts=at(days=1), high_price=4))
+    write(5, bar(high_price=9), *later)
     assert write(6, bar(high_price=1)).updated == 1
     assert rollups.refresh_daily_bars(store, store.read(BARS), at(days=6)).updated == 0
     assert values(store.read(DAILY_BARS), "bucket_start", "high_price", "volume", "updated_at") == [

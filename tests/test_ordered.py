@@ -18,7 +18,10 @@ few_examples = settings(max_examples=8, deadline=None, derandomize=True, databas
 
 
 @few_examples
-@given(st.lists(st.tuples(keys, amounts), min_size=20, max_size=60), st.sampled_from([1, 3, 7, None]))
+@given(
+    pairs=st.lists(st.tuples(keys, amounts), min_size=20, max_size=60),
+    width=st.sampled_from([1, 3, 7, None]),
+)
 def test_running_aggregates_do_not_depend_on_the_blocks(spark, pairs, width):
     rows = [{"key": key, "amount": amount} for key, amount in pairs]
     result = ordered.over_preceding(
@@ -38,7 +41,10 @@ def test_running_aggregates_do_not_depend_on_the_blocks(spark, pairs, width):
 
 
 @few_examples
-@given(st.dictionaries(st.tuples(keys, st.integers(-20, 20)), amounts, min_size=20), st.integers(1, 9))
+@given(
+    points=st.dictionaries(st.tuples(keys, st.integers(-20, 20)), amounts, min_size=20),
+    span=st.integers(1, 9),
+)
 def test_trailing_sum_covers_a_half_open_span(spark, points, span):
     rows = [{"key": key, "ts": at(minutes=minute), "x": x} for (key, minute), x in points.items()]
     frame = from_records(spark, rows, "key string, ts timestamp, x double")

@@ -86,7 +86,8 @@ def test_fixed_columns_equal_their_sql(results, plan):
 
 def test_exactly_the_failed_loads_have_a_message(results):
     for load in results.plan("tracked_provider_loads"):
-        assert load["error_message"] if load["status"] == "failure" else load["error_message"] is None
+        message = load["error_message"]
+        assert message if load["status"] == "failure" else message is None
 
 
 def test_each_gap_has_its_own_key(results):
@@ -115,7 +116,8 @@ def test_hot_chunks_keep_their_size(results):
 
 
 def test_distinct_counts_are_estimated_closely(results):
-    estimates = {(it["provider"], it["signal_day"]): it for it in results.plan("approx_signal_summary")}
+    summary = results.plan("approx_signal_summary")
+    estimates = {(it["provider"], it["signal_day"]): it for it in summary}
     for day in results.query(sql.statement("approx_signal_summary")):
         for what in ("symbols", "signals"):
             estimate = estimates[day["provider"], day["signal_day"]][f"approx_{what}"]

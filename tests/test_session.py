@@ -15,7 +15,8 @@ def session_on(master, checkpoint_dir=None):
 
 
 def test_scratch_space_lies_in_the_folder_that_the_cluster_names():
-    assert session.scratch_folder(session_on("yarn", "hdfs:///shared/")).startswith("hdfs:///shared/q")
+    folder = session.scratch_folder(session_on("yarn", "hdfs:///shared/"))
+    assert folder.startswith("hdfs:///shared/quotelake-")
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

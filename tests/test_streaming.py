@@ -1,4 +1,7 @@
-"""Streams: batching, retries, and that a batch counts once whatever goes wrong around it."""
+"""Streams: batching, retries, and that a batch counts once whatever goes wrong around it.
+
+The failures and the cut-off lines are made up for the tests.
+"""
 
 import json
 import random
@@ -58,7 +61,7 @@ def run(store, stream, sink, name="job", **options):
 
 
 @pytest.mark.parametrize(("max_bytes", "batches"), [(1, 3), (10_000, 1)])
-def test_batches_are_bounded_by_size_and_drained_before_stopping(store, bar_stream, max_bytes, batches):
+def test_batches_are_bounded_by_size_and_drained_on_stop(store, bar_stream, max_bytes, batches):
     batching = runner.Batching(every=SECOND / 20, max_bytes=max_bytes)
     query = runner.start(store, "job", bar_stream(batching), {"bars": count_rows}, batching)
     runner.drain(query)

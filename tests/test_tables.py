@@ -110,6 +110,15 @@ def test_files_of_earlier_runs_are_listed_but_never_removed(spark, store, table)
     assert not data_file.parent.exists() and table.read().count() == 4
 
 
+def test_files_of_a_write_under_way_are_not_obsolete(spark, table):
+    snapshot = table.snapshot()
+    files = snapshot.write(frame(spark, BARS, [bar(symbol="NEW")]))
+    table.remove_own_obsolete_files()
+    assert table.obsolete_files() == []
+    snapshot.commit(files)
+    assert table.read().count() == 7
+
+
 def test_a_store_may_have_any_path(spark, tmp_path):
     table = Store(spark, tmp_path / "a b+c%20é" / "day=1").table(BARS)
     for volume in (1, 2):
