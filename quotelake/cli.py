@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import sys
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +38,7 @@ from quotelake.sources.dataset import SCHEMAS, Dataset
 from quotelake.sources.folders import Folder
 from quotelake.sources.store import Store
 from quotelake.streaming import runner
+from quotelake.streaming.ingest import file_sink
 from quotelake.streaming.jobs import STREAM_JOBS
 
 Argument = tuple[str, dict]
@@ -112,6 +113,13 @@ _FILTERS = (
     _arg("--start", "from this ISO-8601 time"),
     _arg("--end", "up to but excluding this time"),
 )
+_WATCH = (
+    _arg("path", "folder to watch"),
+    _arg("--every", "seconds between batches", type=float, default=5),
+    _arg("--once", "write what is there, then stop", action="store_true"),
+    _arg("--max-bytes", "size of a batch", type=int, default=runner.Batching.max_bytes),
+    _arg("--max-files", "files per batch, in place of a size", type=int),
+)
 
 
 def _tenant(store: Store, args: Namespace) -> str:
@@ -126,6 +134,21 @@ def _layout(args: Namespace) -> CsvFormat:
     return CsvFormat(args.delimiter, not args.no_header, args.null)
 
 
+def _follow(
+    store: Store,
+    args: Namespace,
+    name: str,
+    schema: str,
+    file_format: str,
+    sinks: Mapping[str, runner.Sink],
+) -> DataFrame:
+    every = None if args.once else args.every * SECOND
+    batching = runner.Batching(every, args.max_bytes, args.max_files)
+    files = runner.watch(store.spark, args.path, schema, batching, file_format)
+    runner.start(store, name, files, sinks, batching).awaitTermination()
+    return runner.totals(store)
+
+
 @_command(
     _arg("name", "short name"),
     _arg("--display-name", "full name"),
@@ -308,20 +331,21 @@ def _check_drift(store, args):
 
 @_command(
     _arg("job", "streaming job", choices=list(STREAM_JOBS)),
-    _arg("path", "folder to watch"),
     _arg("--format", "format of the files", choices=["parquet", "json"], default="parquet"),
-    _arg("--every", "seconds between batches", type=float, default=5),
-    _arg("--once", "write what is there, then stop", action="store_true"),
-    _arg("--max-bytes", "size of a batch", type=int, default=runner.Batching.max_bytes),
-    _arg("--max-files", "files per batch, in place of a size", type=int),
+    *_WATCH,
 )
 def _stream(store, args):
     """Run a streaming job on the files that appear in a folder."""
-    job, every = STREAM_JOBS[args.job], None if args.once else args.every * SECOND
-    batching = runner.Batching(every, args.max_bytes, args.max_files)
-    files = runner.watch(store.spark, args.path, SCHEMAS[job.source], batching, args.format)
-    runner.start(store, args.job, files, job.sinks, batching).awaitTermination()
-    return runner.totals(store)
+    job = STREAM_JOBS[args.job]
+    return _follow(store, args, args.job, SCHEMAS[job.source], args.format, job.sinks)
+
+
+@_command(_KIND, _TENANT, *_WATCH)
+def _stream_ndjson(store, args):
+    """Check and upsert the NDJSON files that appear in a folder."""
+    tenant = _tenant(store, args)
+    sinks = {args.kind: file_sink(args.kind, tenant)}
+    return _follow(store, args, f"{args.kind}.{tenant}", "value string", "text", sinks)
 
 
 @_command(on_store=False)

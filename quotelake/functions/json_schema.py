@@ -39,6 +39,8 @@ def _has_type(value: Column, names: str | list[str]) -> Column:
 
 
 def _equals(value: Column, constant: object) -> Column:
+    if isinstance(constant, str):
+        return as_text(value).eqNullSafe(constant) & is_string(value)
     if isinstance(constant, (int, float)) and not isinstance(constant, bool):
         return as_number(value).eqNullSafe(float(constant))
     return F.to_json(value) == F.to_json(F.parse_json(F.lit(json.dumps(constant))))
@@ -59,6 +61,7 @@ _ASSERTIONS: dict[str, Callable[..., Column]] = {
     "minItems": lambda value, bound: F.array_size(as_array(value)) >= int(bound),
     "maxItems": lambda value, bound: F.array_size(as_array(value)) <= int(bound),
 }
+_ABOUT_MEMBERS = {"required", "properties", "additionalProperties"}
 # Keywords that describe and assert nothing, besides those that start with `$`.
 _NOTES = {"title", "description", "default", "examples", "format", "deprecated", "definitions"}
 
@@ -82,19 +85,26 @@ class SchemaCheck:
         """The violations at and below `place`; none if there is no value."""
         if isinstance(schema, bool):
             return _unless(F.lit(schema) | value.isNull(), place, "forbidden")
-        found = []
-        for keyword in schema:
-            try:
-                found.extend(self._apply(keyword, schema, value, place, refs))
-            except (AttributeError, LookupError, TypeError, ValueError, re.error):
-                self.unchecked.add(keyword)
-        every = F.concat(_nothing(), *(F.coalesce(some, _nothing()) for some in found))
-        return F.when(value.isNull(), _nothing()).otherwise(every)
+
+        def all_keywords(bound: Column) -> Column:
+            found = []
+            for keyword in schema:
+                try:
+                    found.extend(self._apply(keyword, schema, bound, place, refs))
+                except (AttributeError, LookupError, TypeError, ValueError, re.error):
+                    self.unchecked.add(keyword)
+            every = F.concat(_nothing(), *(F.coalesce(some, _nothing()) for some in found))
+            return F.when(bound.value.isNull(), _nothing()).otherwise(every)
+
+        # As the argument of a lambda, the value is worked out once however many keywords use it.
+        members = as_map(value if _ABOUT_MEMBERS.intersection(schema) else F.lit(None))
+        argument = F.struct(value.alias("value"), members.alias("members"))
+        return F.transform(F.array(argument), all_keywords)[0]
 
     def _apply(
-        self, keyword: str, schema: dict, value: Column, place: Column, refs: tuple
+        self, keyword: str, schema: dict, bound: Column, place: Column, refs: tuple
     ) -> Iterator[Column]:
-        argument, members = schema[keyword], as_map(value)
+        argument, value, members = schema[keyword], bound.value, bound.members
 
         def check(subschema: dict | bool, part: Column = value, where: Column = place) -> Column:
             return self._check(subschema, part, where, refs)

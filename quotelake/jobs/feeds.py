@@ -1,6 +1,7 @@
 """Write feeds of provider bars and model signals, so that a replay touches nothing.
 
-A feed has the columns of its table, plus `seq`, its place in the feed, and `received_at`.
+A feed has the columns of its table and `seq`, a number that keeps rising from write to write.
+Its `received_at`, or else the time of the write, dates the rows that it changes.
 """
 
 from __future__ import annotations
@@ -37,9 +38,13 @@ def write_signals(store: Store, feed: DataFrame) -> WriteReport:
 
 def check_feed(feed: DataFrame, spec: TableSpec) -> DataFrame:
     """The deliveries with their `faults`. A feed that lacks a column is refused."""
-    needed = [*spec.columns, "seq", "received_at"]
+    needed = [*spec.columns, "seq"]
     require_columns(feed, needed)
-    return check_rows(feed.select(*needed, *{"load_id"}.intersection(feed.columns)), spec)
+    optional = [name for name in ("received_at", "load_id") if name in feed.columns]
+    checked = check_rows(feed.select(*needed, *optional), spec)
+    if "received_at" in optional:
+        return checked
+    return checked.withColumn("received_at", F.lit(instant()))
 
 
 def apply_in_order(

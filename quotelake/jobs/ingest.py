@@ -122,7 +122,13 @@ def replay_lines(
 
 
 def upsert_rows(
-    store: Store, kind: str, rows: DataFrame, tenant: str | None, *, now: Instant | None = None
+    store: Store,
+    kind: str,
+    rows: DataFrame,
+    tenant: str | None,
+    *,
+    now: Instant | None = None,
+    mark: Mark | None = None,
 ) -> WriteReport:
     """Load rows that have the table's columns and types.
 
@@ -142,7 +148,7 @@ def upsert_rows(
         validation.unknown_tenant_fault(),
         validation.tenancy_fault(),
     )
-    return _load(store, spec, checked, ["seq"], now)
+    return _load(store, spec, checked, ["seq"], now, mark)
 
 
 def upsert_last(
@@ -172,8 +178,13 @@ def _identity(spec: TableSpec) -> tuple[str, ...]:
 
 
 def _load(
-    store: Store, spec: TableSpec, checked: DataFrame, order: Sequence[str], now: Instant | None
+    store: Store,
+    spec: TableSpec,
+    checked: DataFrame,
+    order: Sequence[str],
+    now: Instant | None,
+    mark: Mark | None = None,
 ) -> WriteReport:
-    write = partial(upsert_last, store.table(spec), order=order, now=now)
+    write = partial(upsert_last, store.table(spec), order=order, now=now, mark=mark)
     with cached(checked):
         return route(checked, write, partial(quarantine, store, spec))

@@ -31,7 +31,7 @@ def run_loads(store: Store, feed: DataFrame) -> None:
     The tracker calls follow from the feed alone, so a rerun repeats them exactly and they count
     once. A stop before the last step leaves the runs as `running`.
     """
-    require_columns(feed, ["load_id"])
+    require_columns(feed, ["load_id", "received_at"])
     checked = check_feed(feed, PROVIDER_BARS)
     with cached(_summarise(checked)) as loads:
         record_valid_events(store, _starts(loads))

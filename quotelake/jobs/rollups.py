@@ -9,7 +9,7 @@ from quotelake.catalog import BARS, DAILY_BARS
 from quotelake.functions.times import DAY, MICROSECOND, Instant, chunk_start, instant
 from quotelake.jobs.writes import WriteReport, upsert
 from quotelake.operators.rollups import bucket, roll_up
-from quotelake.operators.spans import spans_of, within
+from quotelake.operators.spans import Spans
 from quotelake.session import cached
 from quotelake.sources.store import Store
 
@@ -31,7 +31,6 @@ def refresh_daily_bars(
         return write(roll_up(bars, DAY))
     written = bars.where(F.col("updated_at") >= instant(since))
     with cached(written.select(*BARS.series, bucket(DAY)).distinct()) as touched:
-        spans = spans_of(touched, "bucket_start", chunk_start("bucket_start", BARS.chunk_days))
-        whole_days = [(first, last + DAY - MICROSECOND) for first, last in spans.values()]
-        days = roll_up(bars.where(within("ts", whole_days)), DAY)
+        spans = Spans(touched, "bucket_start", chunk_start("bucket_start", BARS.chunk_days))
+        days = roll_up(bars.where(spans.cover("ts", longer_by=DAY - MICROSECOND)), DAY)
         return write(days.join(touched, list(DAILY_BARS.key), "semi"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.times import Instant, instant
 from quotelake.operators import merge
-from quotelake.operators.spans import spans_of, within
+from quotelake.operators.spans import Spans
 from quotelake.session import cached
 from quotelake.sources.table import FILE, Mark, Snapshot, Table, chunk_of
 
@@ -45,9 +45,9 @@ def rows_near(snapshot: Snapshot, incoming: DataFrame) -> DataFrame:
     if not snapshot.files:
         return table.scan([])
     column = table.spec.time_column or table.spec.key[0]
-    spans = spans_of(incoming, column, table.chunk())
-    files = [file for file in snapshot.files if chunk_of(file) in spans]
-    return table.scan(files).where(within(column, spans.values()))
+    spans = Spans(incoming, column, table.chunk())
+    files = [file for file in snapshot.files if chunk_of(file) in spans.chunks]
+    return table.scan(files).where(spans.cover(column))
 
 
 def apply_changes(snapshot: Snapshot, changes: DataFrame, mark: Mark | None = None) -> WriteReport:

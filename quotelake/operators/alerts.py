@@ -133,11 +133,16 @@ def episodes(
     block = bucket_start("ts", SERIES_BLOCK)
     # Each pass reads its input twice, so chained passes would multiply the work before them.
     paired = over_preceding(
-        checkpointed(checks), keys, ["ts"], block, previous=(F.max, F.struct("ts", "holds"))
+        checkpointed(checks),
+        keys,
+        ["ts"],
+        block,
+        last_check=(F.max, F.col("ts")),
+        last_held=(F.max, F.when(F.col("holds"), F.col("ts"))),
     )
-    goes_on = F.col("previous.holds")
+    goes_on = F.col("last_held") == F.col("last_check")
     if max_gap is not None:
-        goes_on &= micros_between("previous.ts", "ts") <= micros(max_gap)
+        goes_on &= micros_between("last_check", "ts") <= micros(max_gap)
     holding = paired.where("holds").select(
         *keys, "ts", "value", F.when(goes_on, None).otherwise(F.col("ts")).alias("onset")
     )
@@ -254,17 +259,15 @@ def replay_rules(
 
 def _gauge_checks(samples: DataFrame, rules: Sequence[GaugeRule], step: timedelta) -> DataFrame:
     """Test each rule on the newest sample that each evaluation can see."""
-    newest = F.max("sample").alias("sample")
     seen = (
         metrics.finite_samples(samples, *(rule.metric for rule in rules))
-        .withColumn("sample", F.struct("ts", "sample_value"))
         .groupBy(*SERIES, *_reach(LOOKBACK, step))
-        .agg(newest)
-        .withColumn("ts", _evaluations(step))
+        .agg(metrics.latest_value().alias("value"), F.max("ts").alias("sampled_at"))
+        .transform(_at_each_evaluation, step)
         .groupBy(*SERIES, "ts")
-        .agg(newest)
+        .agg(F.max_by("value", "sampled_at").alias("value"))
     )
-    value, now = F.col("sample.sample_value"), _epoch_seconds("ts")
+    value, now = F.col("value"), _epoch_seconds("ts")
     verdicts = [
         F.struct(*_check(rule, (F.col("metric") == rule.metric) & rule.holds(value, now), value))
         for rule in rules
@@ -282,7 +285,7 @@ def _rate_checks(samples: DataFrame, rule: RateRule, step: timedelta) -> DataFra
         .where(F.col("increase") != 0)
         .groupBy(*rule.by, *_reach(rule.span, step))
         .agg(total)
-        .withColumn("ts", _evaluations(step))
+        .transform(_at_each_evaluation, step)
         .groupBy(*rule.by, "ts")
         .agg(total)
         .select(*_check(rule, rate > rule.per_second, rate), *rule.by, *summed_away)
@@ -297,10 +300,11 @@ def _reach(span: timedelta, step: timedelta) -> list[Column]:
     ]
 
 
-def _evaluations(step: timedelta) -> Column:
+def _at_each_evaluation(rows: DataFrame, step: timedelta) -> DataFrame:
+    """Repeat each row for the evaluations within its `_reach`, with their time as `ts`."""
     first, last = F.col("first_seen"), F.col("last_seen")
     ticks = F.when(first <= last, F.sequence(first, last, F.lit(micros(step))))
-    return F.explode(F.transform(ticks, lambda tick: F.timestamp_micros(tick)))
+    return rows.withColumn("ts", F.explode(ticks)).withColumn("ts", F.timestamp_micros("ts"))
 
 
 def _check(rule: Rule, holds: Column, value: Column) -> list[Column]:

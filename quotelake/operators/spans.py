@@ -2,38 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from datetime import timedelta
 from functools import reduce
 from operator import or_
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import EPOCH, MICROSECOND
-
-Span = tuple[Any, Any]
+from quotelake.functions.times import shifted
 
 # Beyond this many ranges, neighbours are joined: the filter stays short and only skips less.
 _MOST_RANGES = 8
 
 
-def spans_of(rows: DataFrame, column: str, chunk: Column) -> dict[Any, Span]:
+class Spans:
     """The least and greatest value of `column` in each chunk that `rows` touch."""
-    is_time = dict(rows.dtypes)[column] == "timestamp"
-    # As microseconds, because collected timestamps would come in the machine's own time zone.
-    value = F.unix_micros(column) if is_time else F.col(column)
-    found = rows.groupBy(chunk).agg(F.min(value), F.max(value)).collect()
-    return {
-        name: tuple(EPOCH + end * MICROSECOND if is_time else end for end in ends)
-        for name, *ends in found
-    }
-
-
-def within(column: str, spans: Collection[Span]) -> Column:
-    """A condition that holds at least for the values in `spans`, both ends included."""
-    ordered = sorted(spans)
-    stride = len(ordered) // _MOST_RANGES + 1
-    groups = [ordered[first : first + stride] for first in range(0, len(ordered), stride)]
-    ranges = (F.col(column).between(group[0][0], max(end for _, end in group)) for group in groups)
-    return reduce(or_, ranges, F.lit(False))
+
+    def __init__(self, rows: DataFrame, column: str, chunk: Column):
+        # Times travel as microseconds, which no time zone, calendar or year limit can alter.
+        self._is_time = dict(rows.dtypes)[column] == "timestamp"
+        value = F.unix_micros(column) if self._is_time else F.col(column)
+        found = rows.groupBy(chunk).agg(F.min(value), F.max(value)).collect()
+        self.chunks = {name for name, _, _ in found}
+        self._ranges = sorted((least, greatest) for _, least, greatest in found)
+
+    def cover(self, column: str, longer_by: timedelta | None = None) -> Column:
+        """A condition that holds at least where `column` lies in a span, both ends included."""
+        stride = len(self._ranges) // _MOST_RANGES + 1
+        conditions = []
+        for first in range(0, len(self._ranges), stride):
+            joined = self._ranges[first : first + stride]
+            least, greatest = self._literal(joined[0][0]), self._literal(joined[-1][1])
+            end = shifted(greatest, longer_by) if longer_by else greatest
+            conditions.append(F.col(column).between(least, end))
+        return reduce(or_, conditions, F.lit(False))
+
+    def _literal(self, value: object) -> Column:
+        return F.timestamp_micros(F.lit(value)) if self._is_time else F.lit(value)

@@ -81,11 +81,14 @@ def tenancy_fault() -> Column:
 
 
 def check_rows(rows: DataFrame, spec: TableSpec, *more_faults: Column) -> DataFrame:
-    """Check rows whose columns have the table's types. A bad row gets its JSON as `line_text`."""
+    """Check typed rows, cast to the table's types. A bad row gets its JSON as `line_text`."""
     require_columns(rows, spec.columns)
+    given = dict(rows.dtypes)
+    mistyped = [field for field in spec.fields if given[field.name] != field.type]
+    casts = {field.name: F.col(field.name).cast(field.type) for field in mistyped}
     faults = [fault for field in spec.fields for fault in _value_faults(field, F.col(field.name))]
     return (
-        normalised(rows, spec)
+        normalised(rows.withColumns(casts), spec)
         .withColumn("faults", fault_list(*faults, *more_faults))
         .withColumn("line_text", F.when(~is_valid(), json_values.json_line(*rows.columns)))
     )

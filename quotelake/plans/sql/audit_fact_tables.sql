@@ -24,5 +24,9 @@ WITH stored AS (
            )) AS duplicate_key
     FROM stored
     GROUP BY table_name
+), totals AS (
+    SELECT table_name, coalesce(COLUMNS(counts.* EXCLUDE (table_name)), 0)
+    FROM (SELECT unnest(['bars', 'fundamentals', 'news', 'options_snap']) AS table_name)
+    LEFT JOIN counts USING (table_name)
 )
-UNPIVOT counts ON COLUMNS(* EXCLUDE (table_name, row_count)) INTO NAME rule VALUE violations
+UNPIVOT totals ON COLUMNS(* EXCLUDE (table_name, row_count)) INTO NAME rule VALUE violations

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quotelake.catalog import Field, TableSpec, ddl
 from quotelake.functions.times import LOSSLESS_TIMES
 from quotelake.session import computed_once
-from quotelake.sources.ndjson import compression_for, line_origin
+from quotelake.sources.ndjson import compression_for, with_origin
 
 
 @dataclass(frozen=True)
@@ -69,8 +69,10 @@ def read_csv_records(
         spark, path, f"{_texts(spec)}, broken string", layout, columnNameOfCorruptRecord="broken"
     )
     record = F.struct(*spec.columns)
-    return texts.select(
-        *line_origin(tenant),
+    return with_origin(texts, tenant).select(
+        "line_id",
+        "file_path",
+        "session_tenant",
         F.coalesce("broken", F.to_csv(record, layout.options)).alias("line_text"),
         F.when(F.col("broken").isNull(), record).alias("record"),
     )

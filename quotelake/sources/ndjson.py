@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.catalog import TableSpec, ddl
@@ -18,25 +18,32 @@ def compression_for(path: str) -> str:
     return "gzip" if str(path).rstrip("/").endswith(".gz") else "none"
 
 
-def line_origin(tenant: str | None) -> list[Column]:
-    """`line_id`, `file_path` and `session_tenant` for rows that come straight from a file scan.
+def with_origin(scan: DataFrame, tenant: str | None) -> DataFrame:
+    """Add `line_id`, `file_path` and `session_tenant` to rows that come straight from files.
 
     `line_id` rises within a file without a counting pass: it is the byte offset of the row's
     split plus the row's number within its task. A split has no more rows than bytes, and only
     the last split of a file shares a task with others.
     """
     number_in_task = F.monotonically_increasing_id() % (1 << 33)
-    return [
-        (F.col("_metadata.file_block_start") + number_in_task + 1).alias("line_id"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.lit(tenant).cast("string").alias("session_tenant"),
-    ]
+    return scan.withColumns(
+        {
+            "line_id": F.col("_metadata.file_block_start") + number_in_task + 1,
+            "file_path": F.col("_metadata.file_path"),
+            "session_tenant": F.lit(tenant).cast("string"),
+        }
+    )
+
+
+def as_lines(text: DataFrame, tenant: str | None) -> DataFrame:
+    """The rows of a text source, or of one batch of a text stream, as lines under `tenant`."""
+    lines = with_origin(text, tenant).withColumnRenamed("value", "line_text")
+    return lines.select("line_id", "file_path", "session_tenant", "line_text")
 
 
 def read_lines(spark: SparkSession, path: str, tenant: str | None = None) -> DataFrame:
     """The lines of a file, a folder or a glob, to be loaded under `tenant`."""
-    text = spark.read.text(str(path), recursiveFileLookup=True)
-    return text.select(*line_origin(tenant), F.col("value").alias("line_text"))
+    return as_lines(spark.read.text(str(path), recursiveFileLookup=True), tenant)
 
 
 def write_ndjson(

@@ -30,7 +30,7 @@ _MESSAGE_SCHEMA = (
 
 
 def publish(store: Store, lines: DataFrame, mark: Mark) -> WriteReport:
-    """Publish the valid events in envelopes, and set the others aside as dead letters."""
+    """Publish the valid events in envelopes, and quarantine the others as dead letters."""
 
     def write(valid: DataFrame) -> WriteReport:
         messages = telemetry.feedback_messages(valid, instant())

@@ -1,4 +1,7 @@
-"""Sinks that store arriving records. No row is too late: a key's greatest number always wins."""
+"""Sinks that store arriving records.
+
+No row is too late. Where a source numbers its rows, a key's greatest number wins in any order.
+"""
 
 from __future__ import annotations
 
@@ -10,13 +13,15 @@ from pyspark.sql import functions as F
 
 from quotelake.catalog import KINDS, PROVIDER_BARS, SIGNALS, TENANTS, TableSpec, ddl, table_for_kind
 from quotelake.jobs.feeds import apply_in_any_order, apply_in_order, check_feed
-from quotelake.jobs.ingest import LANDING_ORDER, upsert_last
+from quotelake.jobs.ingest import LANDING_ORDER, upsert_last, upsert_rows
 from quotelake.jobs.ledger import record_events
 from quotelake.jobs.rejects import route
 from quotelake.jobs.writes import WriteReport
+from quotelake.operators.tenancy import require_tenant
 from quotelake.operators.validation import check_json_lines
 from quotelake.session import cached, spread
 from quotelake.sources.dead_letters import append_dead_letters
+from quotelake.sources.ndjson import FILE_ORDER, as_lines
 from quotelake.sources.store import Store
 from quotelake.sources.table import Mark
 from quotelake.streaming.runner import Sink
@@ -28,7 +33,28 @@ _ORIGIN = ("session_tenant", "file_path", "line_id", "seq")
 
 def line_sinks(kinds: Sequence[str] = tuple(KINDS)) -> dict[str, Sink]:
     """A sink per kind, which upserts the landed NDJSON lines of that kind into its table."""
-    return {kind: partial(_store_lines, kind, table_for_kind(kind)) for kind in kinds}
+
+    def store_kind(
+        kind: str, spec: TableSpec, store: Store, lines: DataFrame, mark: Mark
+    ) -> WriteReport:
+        return _store_lines(store, spec, lines.where(F.col("kind") == kind), mark, LANDING_ORDER)
+
+    return {kind: partial(store_kind, kind, table_for_kind(kind)) for kind in kinds}
+
+
+def file_sink(kind: str, tenant: str | None) -> Sink:
+    """A sink for a text stream of one tenant's NDJSON files. Later batches overwrite earlier."""
+    spec, session = table_for_kind(kind), require_tenant(tenant)
+
+    def store_files(store: Store, text: DataFrame, mark: Mark) -> WriteReport:
+        return _store_lines(store, spec, as_lines(text, session), mark, FILE_ORDER)
+
+    return store_files
+
+
+def row_sink(kind: str, tenant: str | None) -> Sink:
+    """A sink for one tenant's rows that have their table's types; see `upsert_rows`."""
+    return lambda store, rows, mark: upsert_rows(store, kind, rows, tenant, mark=mark)
 
 
 def store_provider_bars(store: Store, feed: DataFrame, mark: Mark) -> WriteReport:
@@ -73,11 +99,10 @@ def dead_letter(store: Store, name: str, mark: Mark, rejects: DataFrame) -> None
 
 
 def _store_lines(
-    kind: str, spec: TableSpec, store: Store, lines: DataFrame, mark: Mark
+    store: Store, spec: TableSpec, lines: DataFrame, mark: Mark, order: Sequence[str]
 ) -> WriteReport:
-    own = spread(lines.where(F.col("kind") == kind))
-    checked = check_json_lines(own, spec, store.read(TENANTS))
-    write = partial(upsert_last, store.table(spec), order=LANDING_ORDER, only_newer=True, mark=mark)
+    checked = check_json_lines(spread(lines), spec, store.read(TENANTS))
+    write = partial(upsert_last, store.table(spec), order=order, only_newer=True, mark=mark)
     with cached(checked):
         return route(checked, write, partial(dead_letter, store, spec.name, mark))
 

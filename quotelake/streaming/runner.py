@@ -57,13 +57,17 @@ def watch(
     batching: Batching = Batching(),
     file_format: str = "parquet",
 ) -> DataFrame:
-    """The files that appear below `path`, as a stream. Any other streaming source works as well."""
+    """The files that appear below `path`, as a stream. Any other streaming source works as well.
+
+    Text keeps its `_metadata`, by which a batch of lines can be put in order.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if batching.max_files:
         reader = reader.option("maxFilesPerTrigger", batching.max_files)
     elif batching.max_bytes:
         reader = reader.option("maxBytesPerTrigger", batching.max_bytes)
-    return reader.load(str(path), file_format)
+    files = reader.load(str(path), file_format)
+    return files.select("*", "_metadata") if file_format == "text" else files
 
 
 def start(

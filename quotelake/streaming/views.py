@@ -1,7 +1,7 @@
 """Sinks that keep derived tables current.
 
-Each reduces its batch to partial aggregates and combines those with the stored rows. The table
-is the only state, so no watermark is needed and no row is too late.
+Each reduces its batch to partial aggregates and combines those with the stored rows. The table is
+the only state, so no watermark is needed and no row is too late. Rows that lack a key are ignored.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.catalog import (
+    BARS,
     CURRENT_SIGNALS,
     HOURLY_BARS,
     LATEST_PRICES,
@@ -32,13 +33,14 @@ INTRADAY_TIMEFRAMES = ("1s", "1m", "5m")
 
 def keep_latest_prices(store: Store, bars: DataFrame, mark: Mark) -> WriteReport:
     """Keep the close of each symbol's newest bar; a late bar never replaces a newer one."""
-    table = store.table(LATEST_PRICES)
-    return accumulate(table, prices.last_closes(bars), prices.newest_close(), mark)
+    closes = prices.last_closes(bars.dropna(subset=BARS.key))
+    return accumulate(store.table(LATEST_PRICES), closes, prices.newest_close(), mark)
 
 
 def keep_hourly_bars(store: Store, bars: DataFrame, mark: Mark) -> WriteReport:
     """Add intraday bars, each of which arrives once, to the hourly rollup."""
-    hours = rollups.roll_up(bars.where(F.col("timeframe").isin(*INTRADAY_TIMEFRAMES)), HOUR)
+    intraday = bars.dropna(subset=BARS.key).where(F.col("timeframe").isin(*INTRADAY_TIMEFRAMES))
+    hours = rollups.roll_up(intraday, HOUR)
     return accumulate(store.table(HOURLY_BARS), hours, rollups.joined_stretches(), mark)
 
 

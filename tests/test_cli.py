@@ -2,9 +2,10 @@ import json
 
 import pytest
 
+from quotelake.catalog import BARS
 from quotelake.cli import main
 from quotelake.jobs.tracker import Run
-from tests.support import START, at, bar, delivery, frame, signal, write_lines
+from tests.support import START, at, bar, delivery, frame, signal, values, write_lines
 
 
 @pytest.fixture
@@ -69,6 +70,16 @@ def test_a_stream_can_write_what_is_there_and_stop(cli, tmp_path):
     assert (totals["batches"], totals["submitted"], totals["inserted"]) == (2, 2, 1)
 
 
+def test_a_stream_of_ndjson_files_resumes_with_the_new_ones(tenant_store, cli, tmp_path):
+    command = ("stream-ndjson", "bars", tmp_path / "drops", "--tenant", "one", "--once")
+    write_lines(tmp_path / "drops/b.ndjson", [bar(volume=1), bar(symbol="b"), bar(volume=2)])
+    cli(*command)
+    write_lines(tmp_path / "drops/a.ndjson.gz", [bar(symbol="B", volume=3), bar(tenant_id="t2")])
+    (totals,) = cli(*command)
+    assert (totals["batches"], totals["submitted"], totals["rejected"]) == (2, 5, 1)
+    assert values(tenant_store.read(BARS), "symbol", "volume") == [("AAA", 2), ("B", 3)]
+
+
 def test_drift_and_refusals_show_in_the_exit_status(cli, tmp_path):
     write_lines(tmp_path / "registry/v1/A.json", [{"a": 1}])
     for status in (0, 1):

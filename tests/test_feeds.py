@@ -4,6 +4,7 @@ import random
 import pytest
 
 from quotelake.catalog import OUTBOX, PROVIDER_BARS, SIGNALS
+from quotelake.functions.times import instant
 from quotelake.jobs import feeds, ledger, loads, outbox
 from quotelake.jobs.writes import WriteReport
 from quotelake.sources.table import chunk_of
@@ -68,6 +69,12 @@ def test_respelled_metadata_is_no_change_but_a_null_is(store):
     assert values(store.read(SIGNALS), "score", "metadata", "update_count") == [(None, None, 1)]
 
 
+def test_a_feed_without_receiving_times_is_dated_by_the_write(spark, store):
+    began = instant()
+    feeds.write_bars(store, frame(spark, "ohlcv_feed", [delivery(1)]).drop("received_at"))
+    assert began <= values(store.read(PROVIDER_BARS), "created_at")[0] <= instant()
+
+
 def test_an_empty_feed_reports_nothing_and_a_wrong_one_is_refused(spark, store):
     empty = frame(spark, "signal_feed", [])
     assert feeds.write_signals(store, empty) == WriteReport()

@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotelake.catalog import BARS, NEWS, OPTIONS, TENANTS
 from quotelake.jobs import ingest
@@ -95,6 +96,13 @@ def test_lines_keep_their_order_when_files_are_split(spark, tmp_path):
     assert len({line[:2] for line in lines}) == len(texts)
 
 
+def test_the_first_and_last_times_of_the_calendar_are_matched_like_any(spark, tenant_store):
+    times = ("0001-01-01T00:00:00+05:00", "1500-03-01", "9999-12-31T23:59:59-05:00")
+    lines = landed(spark, [bar(ts=time) for time in times])
+    reports = [ingest.ingest_lines(tenant_store, BARS, lines) for _ in range(2)]
+    assert [(report.inserted, report.updated) for report in reports] == [(3, 0), (0, 3)]
+
+
 def test_unknown_kinds_and_unset_tenants_are_refused(store):
     with pytest.raises(ValueError, match="unknown kind"):
         ingest.ingest_ndjson(store, "trades", "anywhere", "t1")
@@ -158,6 +166,14 @@ def test_typed_rows_are_checked_for_tenancy_and_repeated_keys(spark, tenant_stor
         ingest.upsert_rows(tenant_store, "bars", rows.union(frame(spark, BARS, [bar()])), "t1")
 
 
+def test_typed_rows_are_matched_on_their_rounded_key(spark, tenant_store):
+    option = frame(spark, OPTIONS, [bar(expiry=START.date(), option_type="C")])
+    for strike in (12.345, 12.35):
+        rows = option.withColumn("strike", F.lit(strike))
+        ingest.upsert_rows(tenant_store, "options", rows, "t1")
+    assert values(tenant_store.read(OPTIONS), "strike") == [Decimal("12.35")]
+
+
 def test_an_audit_counts_the_rows_that_break_each_rule(spark, tenant_store):
     rows = frame(spark, BARS, [bar()] * 3 + [bar(symbol="low", tenant_id="t9"), bar(ts=None)])
     audit = validation.audit(rows, BARS, tenant_store.read(TENANTS)).where("violations > 0")

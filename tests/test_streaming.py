@@ -100,6 +100,18 @@ def test_a_batch_that_was_written_but_not_confirmed_is_not_added_twice(store, ba
     assert values(runner.totals(store), "batches", "inserted", "updated") == [(3, 1, 2)]
 
 
+def test_typed_rows_are_streamed_under_a_tenant(tenant_store, bar_stream):
+    run(tenant_store, bar_stream(runner.Batching()), ingest.row_sink("bars", "t1"))
+    assert tenant_store.read(catalog.BARS).count() == 3
+
+
+def test_a_late_bar_or_one_without_a_key_does_not_become_the_latest_price(spark, store):
+    batches = [[bar(ts=at(days=1), close_price=2)], [bar(), bar(symbol=None)]]
+    for position, bars in enumerate(batches):
+        views.keep_latest_prices(store, frame(spark, catalog.BARS, bars), Mark("s", position))
+    assert values(store.read(catalog.LATEST_PRICES), "symbol", "price") == [("AAA", 2)]
+
+
 def test_a_failing_subscriber_harms_no_other_and_catches_up(store, bar_stream):
     def down(*batch):
         raise ConnectionRefusedError
