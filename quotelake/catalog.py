@@ -26,7 +26,7 @@ class TableSpec:
 
     `fields` are what producers send and exports hold; `bookkeeping` is filled in by the store.
     Rows are divided into chunks of `chunk_days` by `time_column`, and sorted in their files by
-    `series` and then by time.
+    `series`, then by time, then by the rest of the key.
     """
 
     name: str
@@ -52,7 +52,8 @@ class TableSpec:
 
     @property
     def sort_order(self) -> tuple[str, ...]:
-        return (*self.series, self.time_column) if self.time_column else self.key
+        leading = (*self.series, self.time_column) if self.series else ()
+        return (*leading, *(column for column in self.key if column not in leading))
 
 
 def ddl(fields: tuple[Field, ...] | list[Field]) -> str:

@@ -129,5 +129,5 @@ def collapse_news(store: Store) -> DataFrame:
 
 def _chunk_bytes(snapshot: Snapshot, name: str) -> DataFrame:
     sizes = snapshot.table.data.sizes(snapshot.files)
-    chunk = F.regexp_extract("path", r"/chunk=([^/]+)/[^/]+$", 1).try_cast("date")
+    chunk = F.regexp_extract("file", "/chunk=(.+)/", 1).try_cast("date")
     return sizes.groupBy(chunk.alias("chunk_start")).agg(F.sum("length").alias(name))

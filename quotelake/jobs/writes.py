@@ -7,6 +7,7 @@ files. All that comes back from the executors is a row per chunk or per file.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 
@@ -17,7 +18,11 @@ from quotelake.functions.times import Instant, instant
 from quotelake.operators import merge
 from quotelake.operators.spans import Spans
 from quotelake.session import cached
-from quotelake.sources.table import FILE, Mark, Snapshot, Table, chunk_of
+from quotelake.sources.table import FILE, Mark, Snapshot, Table, chunk_of, is_compacted
+
+SMALL_FILE_BYTES = 16 << 20
+# Every batch of a stream adds files, so their writer joins the small ones every so many versions.
+TIDY_EVERY = 32
 
 
 @dataclass(frozen=True)
@@ -64,8 +69,7 @@ def apply_changes(snapshot: Snapshot, changes: DataFrame, mark: Mark | None = No
         added = snapshot.write(rows) if tally else []
     inserted = sum(count for file, count, _ in tally if not file)
     updated = sum(updates for _, _, updates in tally)
-    snapshot.commit(added, replaced, mark, inserted=inserted, updated=updated)
-    return WriteReport(inserted=inserted, updated=updated)
+    return _commit(snapshot, added, replaced, mark, inserted=inserted, updated=updated)
 
 
 def merge_into(
@@ -162,6 +166,20 @@ def delete_where(
     return sum(hits.values())
 
 
+def merge_small_files(table: Table, smaller_than: int = SMALL_FILE_BYTES) -> int:
+    """Join the small files of each chunk that has several, and return how many were replaced.
+
+    Large files are not read, so this costs little however large the chunks are.
+    """
+    snapshot = table.snapshot()
+    sizes = table.data.sizes([file for file in snapshot.files if not is_compacted(file)])
+    small = [row.file for row in sizes.where(F.col("length") < smaller_than).collect()]
+    per_chunk = Counter(map(chunk_of, small))
+    if crowded := [file for file in small if per_chunk[chunk_of(file)] > 1]:
+        snapshot.commit(snapshot.write(table.scan(crowded)), crowded)
+    return len(crowded)
+
+
 def _add(snapshot: Snapshot, rows: DataFrame, mark: Mark | None = None) -> WriteReport:
     """Commit rows that replace none, in one pass. They are counted in the written files."""
     files = snapshot.write(rows)
@@ -169,5 +187,13 @@ def _add(snapshot: Snapshot, rows: DataFrame, mark: Mark | None = None) -> Write
     is_merge = merge.UPDATES in rows.columns and "update_count" in written.columns
     updates = F.zeroifnull(F.sum("update_count")) if is_merge else F.lit(0)
     inserted, updated = written.agg(F.count("*"), updates).first()
-    snapshot.commit(files, mark=mark, inserted=inserted, updated=updated)
-    return WriteReport(inserted=inserted, updated=updated)
+    return _commit(snapshot, files, [], mark, inserted=inserted, updated=updated)
+
+
+def _commit(
+    snapshot: Snapshot, add: list[str], drop: list[str], mark: Mark | None, **counts: int
+) -> WriteReport:
+    snapshot.commit(add, drop, mark, **counts)
+    if (snapshot.number + 1) % TIDY_EVERY == 0:
+        merge_small_files(snapshot.table)
+    return WriteReport(**counts)

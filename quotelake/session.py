@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,7 +27,7 @@ _SESSION_SETTINGS = {
 _WRITE_SETTINGS = {
     # Spark's default, INT96, has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Adaptive execution sizes the files and splits hot chunks, also below a cached result.
+    # Adaptive execution merges small tasks and splits skewed joins, also below a cached result.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A small batch can still touch many chunks, whose files one task would write one by one.
@@ -74,12 +74,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def write_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply the settings that writes rely on, and give the caller's own back afterwards."""
-    previous = {key: spark.conf.get(key, None) for key in _WRITE_SETTINGS}
-    changed = [key for key, value in _WRITE_SETTINGS.items() if previous[key] != value]
+def using(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply some settings, and give the caller's own back afterwards."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    changed = [key for key, value in settings.items() if previous[key] != value]
     for key in changed:
-        spark.conf.set(key, _WRITE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
@@ -90,6 +90,11 @@ def write_settings(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(key, previous[key])
 
 
+def write_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """The settings that writes rely on, for the length of a block."""
+    return using(spark, _WRITE_SETTINGS)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several actions read them.

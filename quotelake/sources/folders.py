@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.sources.rows import no_rows
 
@@ -101,11 +102,11 @@ class DataFolder(Folder):
         return sorted("/".join(path.split("/")[-3:]) for path in found)
 
     def sizes(self, files: Collection[str]) -> DataFrame:
-        """The `path` and `length` of some files, which are listed but not opened."""
+        """The `file` and `length` of some files, which are listed but not opened."""
         if not files:
-            return no_rows(self.spark, "path string, length bigint")
-        paths = [f"{self.path}/{file}" for file in files]
-        return self.spark.read.load(paths, "binaryFile").select("path", "length")
+            return no_rows(self.spark, "file string, length bigint")
+        listed = self.spark.read.load([f"{self.path}/{file}" for file in files], "binaryFile")
+        return listed.select(F.substring_index("path", "/", -3).alias("file"), "length")
 
     def write_files(self, label: str, write: Callable[[str], None]) -> list[str]:
         """Have `write` fill a new subfolder whose name starts with `label`; return its files."""

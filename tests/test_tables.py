@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelake.catalog import BARS
+from quotelake.functions.times import SECOND
+from quotelake.jobs import writes
 from quotelake.jobs.writes import append, delete_where, insert_absent, rows_near, upsert
 from quotelake.sources.store import Store
 from quotelake.sources.table import ConcurrentWriteError, Mark, chunk_of
@@ -90,6 +92,24 @@ def test_a_mark_is_applied_once_and_its_counts_are_remembered(spark, store):
     assert store.read(BARS).count() == 1
 
 
+def test_a_frequent_writer_joins_its_small_files(spark, table, monkeypatch):
+    monkeypatch.setattr(writes, "TIDY_EVERY", 3)
+    other_chunks = table.snapshot().files[1:]
+    for position in (1, 2):
+        append(table, frame(spark, BARS, [bar(ts=at(days=position))]), Mark("feed", position))
+    snapshot = table.snapshot()
+    assert len(snapshot.files) == 3 and set(other_chunks) < set(snapshot.files)
+    assert table.read().count() == 8 and snapshot.has_applied(Mark("feed", 2))
+
+
+def test_a_hot_series_in_a_hot_chunk_is_written_by_many_tasks(spark, store):
+    series = frame(spark, BARS, [bar()]).drop("ts")
+    times = F.explode(F.sequence(F.lit(START), F.lit(at(days=3)), F.lit(SECOND)))
+    insert_absent(store.table(BARS), series.withColumn("ts", times))
+    sizes = values(store.read(BARS).groupBy(F.input_file_name()).count(), "count")
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_an_overtaken_writer_fails(spark, store, table):
     stale = table.snapshot()
     delete_where(Store(spark, store.root).table(BARS).snapshot(), F.col("ts") == START)
