@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake import catalog, plans
@@ -53,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(args.master)
     try:
         result = args.handler(Store(spark, args.store) if "store" in args else spark, args)
-    except (ValueError, PermissionError) as refusal:
+    except (AnalysisException, PermissionError, ValueError) as refusal:
         print(f"quotelake: {refusal}", file=sys.stderr)
         return 2
     if isinstance(result, DataFrame):
@@ -123,7 +124,11 @@ _WATCH = (
 
 
 def _tenant(store: Store, args: Namespace) -> str:
-    return resolve_tenant(store.read(catalog.TENANTS), args.tenant)
+    """The id of the tenant asked for. A typo must not pass for a tenant without rows."""
+    tenant = resolve_tenant(store.read(catalog.TENANTS), args.tenant)
+    if Reader(store, tenant).table(catalog.TENANTS).isEmpty():
+        raise ValueError(f"unknown tenant {args.tenant!r}")
+    return tenant
 
 
 def _selection(args: Namespace) -> Selection:

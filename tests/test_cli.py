@@ -87,6 +87,8 @@ def test_drift_and_refusals_show_in_the_exit_status(cli, tmp_path):
         folders = (tmp_path / name for name in ("local", "registry", f"report{status}"))
         cli("check-drift", *folders, status=status)
     cli("compact", "no_such_table", status=2)
+    cli("latest-prices", "acme", "aaa", "--tenant", "no_such_tenant", status=2)
+    cli("write-bars", tmp_path / "no_such_file", status=2)
 
 
 def test_a_dataset_can_be_imported_and_a_plan_run_on_it(cli, data_root, capsys):
