@@ -20,7 +20,7 @@ from quotelake.jobs.writes import WriteReport, apply_changes, merge_into, upsert
 from quotelake.operators import feeds, merge
 from quotelake.operators.merge import ACTION, INSERT, KEEP, UPDATE
 from quotelake.operators.ordered import has_hot_group, keep_last
-from quotelake.operators.validation import check_rows, require_columns
+from quotelake.operators.validation import check_rows, require_columns, unnumbered_fault
 from quotelake.session import cached
 from quotelake.sources.store import Store
 from quotelake.sources.table import Mark, Snapshot, Table
@@ -41,7 +41,7 @@ def check_feed(feed: DataFrame, spec: TableSpec) -> DataFrame:
     needed = [*spec.columns, "seq"]
     require_columns(feed, needed)
     optional = [name for name in ("received_at", "load_id") if name in feed.columns]
-    checked = check_rows(feed.select(*needed, *optional), spec)
+    checked = check_rows(feed.select(*needed, *optional), spec, unnumbered_fault())
     if "received_at" in optional:
         return checked
     return checked.withColumn("received_at", F.lit(instant()))

@@ -2,6 +2,8 @@
 
 Every load checks its input, quarantines what breaks a rule and upserts the rest: the last row of
 a key overwrites all its values. Running a load again therefore loses and doubles nothing.
+
+Parsing is the costly step, so its result is checkpointed and not redone when an executor is lost.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from quotelake.jobs.writes import WriteReport, rows_near, upsert
 from quotelake.operators import landing, news, validation
 from quotelake.operators.ordered import keep_last
 from quotelake.operators.tenancy import require_tenant, with_known_tenant
-from quotelake.session import cached, spread
+from quotelake.session import cached, checkpointed, spread
 from quotelake.sources.csv_files import CsvFormat, read_csv_records, split_csv_lines
 from quotelake.sources.dead_letters import read_dead_letters
 from quotelake.sources.ndjson import FILE_ORDER, read_lines
@@ -63,7 +65,7 @@ def ingest_lines(
 ) -> WriteReport:
     """Load NDJSON lines, each under its own `session_tenant`."""
     checked = validation.check_json_lines(spread(lines), spec, store.read(TENANTS))
-    return _load(store, spec, checked, order, now)
+    return _load(store, spec, checkpointed(checked), order, now)
 
 
 def restore_csv(
@@ -79,7 +81,7 @@ def restore_csv(
     spec = table_named(table, FACT_TABLES)
     records = read_csv_records(store.spark, path, spec, require_tenant(tenant), layout)
     checked = validation.check_csv_records(records, spec, store.read(TENANTS))
-    return _load(store, spec, checked, FILE_ORDER, now)
+    return _load(store, spec, checkpointed(checked), FILE_ORDER, now)
 
 
 def restore_csv_lines(
@@ -93,7 +95,7 @@ def restore_csv_lines(
     """Restore CSV files that landed line by line, each under its own `session_tenant`."""
     records = split_csv_lines(lines, spec, layout)
     checked = validation.check_csv_records(records, spec, store.read(TENANTS))
-    return _load(store, spec, checked, LANDING_ORDER, now)
+    return _load(store, spec, checkpointed(checked), LANDING_ORDER, now)
 
 
 def replay_dead_letters(
@@ -117,8 +119,8 @@ def replay_lines(
     with cached(landing.dead_letter_records(spread(lines))) as records:
         skipped = records.where(F.col("items").isNull()).count()
         items = landing.dead_letter_items(records)
-        checked = validation.check_json_lines(items, spec, store.read(TENANTS))
-        return ReplayReport(_load(store, spec, checked, (*order, "item"), now), skipped)
+        checked = checkpointed(validation.check_json_lines(items, spec, store.read(TENANTS)))
+    return ReplayReport(_load(store, spec, checked, (*order, "item"), now), skipped)
 
 
 def upsert_rows(
@@ -147,6 +149,7 @@ def upsert_rows(
         spec,
         validation.unknown_tenant_fault(),
         validation.tenancy_fault(),
+        validation.unnumbered_fault(),
     )
     return _load(store, spec, checked, ["seq"], now, mark)
 
@@ -186,5 +189,4 @@ def _load(
     mark: Mark | None = None,
 ) -> WriteReport:
     write = partial(upsert_last, store.table(spec), order=order, now=now, mark=mark)
-    with cached(checked):
-        return route(checked, write, partial(quarantine, store, spec))
+    return route(checked, write, partial(quarantine, store, spec))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import replace
 
@@ -18,6 +19,8 @@ from quotelake.sources.store import Store
 
 _ORIGIN = ("session_tenant", "file_path", "line_id", "item", "line_text")
 
+logger = logging.getLogger(__name__)
+
 
 def route(
     checked: DataFrame,
@@ -26,7 +29,7 @@ def route(
 ) -> WriteReport:
     """Hand the valid rows to `write` and the others to `set_aside`.
 
-    `checked` is read several times, so callers cache it if it had to be parsed from text.
+    `checked` is read several times, so callers materialise it if it had to be parsed from text.
     """
     submitted, accepted = checked.agg(F.count("*"), F.count_if(is_valid())).first()
     report, _ = side_by_side(
@@ -36,7 +39,9 @@ def route(
             lambda: set_aside(checked.where(~is_valid())) if accepted < submitted else None,
         ],
     )
-    return replace(report, submitted=submitted, rejected=submitted - accepted)
+    report = replace(report, submitted=submitted, rejected=submitted - accepted)
+    logger.info("batch done: %s", report)
+    return report
 
 
 def quarantine(store: Store, spec: TableSpec, rejects: DataFrame) -> WriteReport:

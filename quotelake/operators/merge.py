@@ -157,10 +157,8 @@ def action_at(write_time: datetime) -> Column:
 
 def _has_values_of(other: str, spec: TableSpec) -> Column:
     """Whether a row's values equal those in the struct `other`; nulls and NaNs equal themselves."""
-    tests = [
-        (same_json if field.holds_json else F.equal_null)(
-            F.col(field.name), F.col(f"{other}.{field.name}")
-        )
-        for field in spec.value_fields
-    ]
+    tests = []
+    for field in spec.value_fields:
+        equal = same_json if field.holds_json else F.equal_null
+        tests.append(equal(F.col(field.name), F.col(f"{other}.{field.name}")))
     return reduce(and_, tests)

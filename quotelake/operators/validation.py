@@ -80,6 +80,11 @@ def tenancy_fault() -> Column:
     return F.when(foreign, "tenancy:tenant_id")
 
 
+def unnumbered_fault() -> Column:
+    """A row without a `seq` has no place among the others of its key."""
+    return F.when(F.col("seq").isNull(), "required:seq")
+
+
 def check_rows(rows: DataFrame, spec: TableSpec, *more_faults: Column) -> DataFrame:
     """Check typed rows, cast to the table's types. A bad row gets its JSON as `line_text`."""
     require_columns(rows, spec.columns)

@@ -19,6 +19,7 @@ T = TypeVar("T")
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One batch of a stream generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression doubles the time to build a plan.

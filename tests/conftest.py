@@ -11,8 +11,6 @@ from quotelake.sources.store import Store
 
 pytest.register_assert_rewrite("tests.support")
 
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -22,9 +20,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            # Thousands of tiny jobs: small memory pages and quick compilation suit them best.
+            # The jobs are tiny, and would spend their time clearing pages of the default size.
             "spark.buffer.pageSize": "1m",
-            "spark.driver.extraJavaOptions": QUICK_JVM,
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -32,6 +32,11 @@ def test_a_rerun_and_an_identical_replay_write_nothing(store):
     assert report == WriteReport(submitted=4) and store.table(PROVIDER_BARS).snapshot().number == 1
 
 
+def test_a_delivery_without_a_number_is_quarantined(store):
+    assert write(store, delivery(1) | {"seq": None}) == WriteReport(submitted=1, rejected=1)
+    assert values(store.quarantine(PROVIDER_BARS).read(), "faults") == [["required:seq"]]
+
+
 def test_providers_are_kept_apart(store):
     write(store, delivery(1, provider="a", symbol="spy"), delivery(2, provider="b", symbol="SPY"))
     assert values(store.read(PROVIDER_BARS), "provider", "symbol") == [("a", "SPY"), ("b", "SPY")]
