@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quotelake.functions.text_values import normal_form, spells_number
 from quotelake.functions.times import LOSSLESS_TIMES
 
 _STRICT = {
@@ -18,6 +19,9 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
+_MAY_ROUND = r"\d[eE][+-]?\d|[\d.]{38}"
+# A string, a number, or what lies between them.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-\d][-+.\deE]*+|[^-"\d]++'
 
 
 def _sole_value(text: Column, data_type: str) -> Column:
@@ -90,6 +94,37 @@ def as_map(value: Column) -> Column:
     return value.try_cast("map<string, variant>")
 
 
+def same_json(left: Column, right: Column) -> Column:
+    """Whether two texts are equal, both null, or spellings of the same JSON value.
+
+    Only texts that differ are parsed. Variants sort keys and normalise escapes and decimals;
+    numbers that they would round to a double are spelled out first.
+    """
+
+    def same_value(*texts: Column) -> Column:
+        first, second = (F.to_json(json_value(text)) for text in texts)
+        return first == second
+
+    spelled_out = same_value(_numbers_as_strings(left), _numbers_as_strings(right))
+    by_value = F.when(
+        F.concat(left, right).rlike(_MAY_ROUND), is_json(left) & is_json(right) & spelled_out
+    ).otherwise(same_value(left, right))
+    return F.when(left == right, True).otherwise(F.coalesce(by_value, left.eqNullSafe(right)))
+
+
+def _numbers_as_strings(text: Column) -> Column:
+    """JSON in which each number is a string of its normal form, told from others by a prefix."""
+
+    def respelled(token: Column) -> Column:
+        return (
+            F.when(token.startswith('"'), F.overlay(token, F.lit("s"), 2, 0))
+            .when(spells_number(token), F.format_string('"n%s"', normal_form(token)))
+            .otherwise(token)
+        )
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), respelled), "")
+
+
 def json_line(*columns: Column | str) -> Column:
     """One JSON object of `columns`, with nulls written out and nothing rounded."""
     return F.to_json(F.struct(*columns), {**LOSSLESS_TIMES, "ignoreNullFields": "false"})

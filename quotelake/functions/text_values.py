@@ -29,10 +29,23 @@ def spells_number(text: Column) -> Column:
 
 def spells_whole_number(text: Column) -> Column:
     """A number without a fraction, however it is written: 7, 7.0 and 0.7e1 all count."""
-    whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, group) for group in (1, 2, 3))
-    digits = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
-    point = F.length(whole) + F.coalesce(exponent.try_cast("double"), F.lit(0))
-    return spells_integer(text) | (spells_number(text) & (digits <= F.greatest(point, F.lit(0))))
+    digits, power = _digits_and_power(text)
+    return spells_integer(text) | (spells_number(text) & ((digits == "") | (power >= 0)))
+
+
+def normal_form(number: Column) -> Column:
+    """The one spelling that all exactly equal numbers share: 1.50 and 0.15e1 give the same."""
+    digits, power = _digits_and_power(number)
+    sign = F.when(number.startswith("-"), "-").otherwise("")
+    return F.when(digits == "", "0").otherwise(F.concat(sign, digits, F.lit("e"), power))
+
+
+def _digits_and_power(number: Column) -> tuple[Column, Column]:
+    """A number's digits without outer zeros, and the power of ten to multiply them by."""
+    whole, fraction, exponent = (F.regexp_extract(number, _NUMBER, group) for group in (1, 2, 3))
+    leading = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    power = F.length(whole) - F.length(leading) + F.zeroifnull(exponent.try_cast("double"))
+    return F.ltrim(leading, F.lit("0")), power
 
 
 def read_as(text: Column, data_type: str) -> Column:

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.canonical_json import object_digest
+from quotelake.functions.digests import object_digest
 from quotelake.functions.json_values import as_string, json_object, stable_id
 from quotelake.operators.ordered import keep_last
 from quotelake.operators.telemetry import DEFAULT_TRACK, envelope

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.catalog import TableSpec
-from quotelake.functions.canonical_json import same_json
+from quotelake.functions.json_values import same_json
 from quotelake.operators.ordered import last_by, over_preceding, sequence_block
 from quotelake.sources.table import FILE
 

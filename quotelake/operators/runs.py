@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.catalog import JOB_RUNS, RUN_EVENTS, RUN_MODES, RUN_OUTCOMES, RUN_START_FIELDS
-from quotelake.functions.canonical_json import config_fingerprint
+from quotelake.functions.digests import config_fingerprint
 from quotelake.functions.json_values import as_map, json_line, json_value
 from quotelake.functions.times import DAY, MINUTE, Instant, elapsed_ms, instant
 from quotelake.operators.histograms import cumulative_counts

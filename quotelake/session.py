@@ -33,6 +33,8 @@ _WRITE_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A small batch can still touch many chunks, whose files one task would write one by one.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Of the members of a JSON object that share a name, the last counts, at any depth.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # A batch is cached for two or three reads, too few to pay for encoding its columns.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
@@ -104,10 +106,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """
     with write_settings(rows.sparkSession):
         rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def test_respelled_metadata_is_no_change_but_a_null_is(store):
         return feeds.write_signals(store, feed)
 
     send(1, score=0.9, metadata='{"a": 1, "b": 2}')
-    assert send(2, score=0.9, metadata='{"b":2.0,"a":1}').updated == 0
+    assert send(2, score=0.9, metadata='{"b":2.0,"a":0,"a":1}').updated == 0
     assert send(3).updated == 1
     assert values(store.read(SIGNALS), "score", "metadata", "update_count") == [(None, None, 1)]
 

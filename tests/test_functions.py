@@ -2,14 +2,17 @@
 
 import hashlib
 from datetime import date, timedelta
+from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quotelake.functions import text_values, times
-from quotelake.functions.canonical_json import object_digest, same_json
+from quotelake.functions.digests import object_digest
 from quotelake.functions.json_schema import SchemaCheck
-from quotelake.functions.json_values import as_text, is_json, json_object, json_value
+from quotelake.functions.json_values import as_text, is_json, json_object, json_value, same_json
 from quotelake.functions.numbers import utilization
 from quotelake.functions.retries import RetryPolicy, is_transient
 from quotelake.sources.rows import from_records
@@ -92,11 +95,31 @@ def test_json_texts_are_compared_by_value(evaluate):
         ("[1]", '["1"]'): False,
         ("[1, 2]", "[2, 1]"): False,
         ("9007199254740993", "9007199254740992"): False,
+        ("9007199254740993e0", "9007199254740992e0"): False,
+        ("1" * 50, "1" * 49 + "2"): False,
+        ("[1e400, -0.0]", "[10E+399, 0e5]"): True,
+        ('["1e2"]', '["100"]'): False,
+        ('{"\\"é": 1e2}', '{"\\"\\u00e9":100}'): True,
+        ("[1e2]", "[0100]"): False,
     }
     found = evaluate(lambda pair: same_json(pair[0], pair[1]), expected, "array<string>")
     assert found == expected
 
 
+@settings(max_examples=3, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.tuples(st.integers(-20, 20), st.integers(-45, 45)), min_size=40, max_size=40))
+def test_numbers_are_the_same_exactly_if_they_are_equal(spark, numbers):
+    spellings = [
+        spelling
+        for digits, power in numbers
+        for spelling in (f"{digits}.0e{power}", f"{Decimal(digits).scaleb(power):f}")
+    ]
+    pairs = [{"a": a, "b": b} for a, b in zip(spellings, spellings[1:])]
+    rows = from_records(spark, pairs, "a string, b string")
+    for pair in records(rows.withColumn("same", same_json(F.col("a"), F.col("b")))):
+        assert pair["same"] == (Decimal(pair["a"]) == Decimal(pair["b"]))
+
+
 def test_chunks_count_backwards_from_1970_too(evaluate):
     expected = {
         "1970-01-01T00:00": date(1970, 1, 1),
