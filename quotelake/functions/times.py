@@ -62,7 +62,7 @@ def bucket_start(time: Column | str, width: timedelta, origin: datetime = EPOCH)
 def chunk_start(time: Column | str, days: int) -> Column:
     """The first date of the chunk that holds `time`; chunks of `days` count from 1970-01-01."""
     start = floor_to(F.unix_micros(time), micros(days * DAY))
-    return F.date_from_unix_date(F.round(start / micros(DAY)).cast("int"))
+    return F.date_from_unix_date(F.call_function("div", start, F.lit(micros(DAY))).cast("int"))
 
 
 def utc_date(time: Column | str) -> Column:

@@ -120,10 +120,11 @@ def collapse_news(store: Store) -> DataFrame:
     table = store.table(NEWS)
     snapshot = table.snapshot()
     stories = checkpointed(one_per_story(table.scan(snapshot.files).drop(FILE)))
-    copied = stories.where(F.col("copy_count") > 1).select(table.chunk()).distinct()
-    if chunks := {chunk for (chunk,) in copied.collect()}:
+    chunk = table.chunk().cast("string")
+    copied = stories.where(F.col("copy_count") > 1).select(chunk).distinct()
+    if chunks := {name for (name,) in copied.collect()}:
         files = [file for file in snapshot.files if chunk_of(file) in chunks]
-        snapshot.commit(snapshot.write(stories.where(table.chunk().isin(chunks))), files)
+        snapshot.commit(snapshot.write(stories.where(chunk.isin(chunks))), files)
     return stories
 
 

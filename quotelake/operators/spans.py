@@ -22,7 +22,8 @@ class Spans:
         # Times travel as microseconds, which no time zone, calendar or year limit can alter.
         self._is_time = dict(rows.dtypes)[column] == "timestamp"
         value = F.unix_micros(column) if self._is_time else F.col(column)
-        found = rows.groupBy(chunk).agg(F.min(value), F.max(value)).collect()
+        spans = rows.groupBy(chunk.alias("chunk")).agg(F.min(value), F.max(value))
+        found = spans.withColumn("chunk", F.col("chunk").cast("string")).collect()
         self.chunks = {name for name, _, _ in found}
         self._ranges = sorted((least, greatest) for _, least, greatest in found)
 
