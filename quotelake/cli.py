@@ -1,4 +1,4 @@
-"""Run the jobs of a market data store. Reports and rows are printed as JSON lines."""
+"""Run the jobs of a store. Reports and rows are printed as JSON lines."""
 
 from __future__ import annotations
 

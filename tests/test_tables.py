@@ -10,7 +10,7 @@ from quotelake.functions.times import SECOND
 from quotelake.jobs import writes
 from quotelake.jobs.writes import append, delete_where, insert_absent, rows_near, upsert
 from quotelake.sources.store import Store
-from quotelake.sources.table import ConcurrentWriteError, Mark, chunk_of
+from quotelake.sources.table import ConcurrentWriteError, Mark, Snapshot, chunk_of
 from tests.support import START, Stopped, at, bar, frame, stop_at_commit, values
 
 WEEKS = [at(weeks=week) for week in range(3)]
@@ -74,6 +74,22 @@ def test_a_stopped_write_leaves_no_trace_and_can_be_run_again(spark, table):
     assert values(table.read(), "volume") == [10] * 3 + [11] * 3
 
 
+def test_a_merge_survives_the_loss_of_all_that_executors_hold(spark, table, monkeypatch):
+    write, lost = Snapshot.write, []
+
+    def write_after_loss(snapshot, rows):
+        services = spark._jsc.sc().env()
+        lost.extend(spark._jsc.getPersistentRDDs().keys())
+        for rdd_id in lost:
+            services.blockManager().master().removeRdd(rdd_id, True)
+        services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
+        return write(snapshot, rows)
+
+    monkeypatch.setattr(Snapshot, "write", write_after_loss)
+    upsert(table, frame(spark, BARS, [bar(volume=11), bar(symbol="NEW", volume=12)]).repartition(2))
+    assert lost and values(table.read(), "volume") == [10] * 5 + [11, 12]
+
+
 def test_a_reader_keeps_the_version_it_started_with(table):
     earlier = table.read()
     assert delete_where(table.snapshot(), F.lit(True)) == 6
