@@ -113,9 +113,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal the rows of a scan out to all cores if it has few tasks, as that of a gzip file does."""
+    """Deal the rows of a scan out evenly before costly work, unless it has more tasks than cores.
+
+    Gzip files and row groups cannot be split, so few tasks are often very uneven ones.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
