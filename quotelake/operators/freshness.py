@@ -11,6 +11,7 @@ from quotelake.catalog import TableSpec
 from quotelake.functions.json_values import as_integer, json_object
 from quotelake.functions.times import SECOND, Instant, instant, micros, micros_between
 from quotelake.operators.tenancy import stack_facts, tenant_tables
+from quotelake.session import parsed_once
 
 # Per table: the member of the `data_freshness` setting that applies, and its default in seconds.
 TTL_SETTINGS = {
@@ -46,9 +47,10 @@ def breaches(
         )
         for table, (member, default) in TTL_SETTINGS.items()
     ]
-    ttls = tenants.withColumn(
-        "settings", json_object(tenant_setting("data_freshness"), members)
-    ).select(F.col("id").alias("tenant_id"), F.inline(F.array(*limits)))
+    settings = json_object(tenant_setting("data_freshness"), members)
+    ttls = parsed_once(tenants, "settings", settings).select(
+        F.col("id").alias("tenant_id"), F.inline(F.array(*limits))
+    )
     now = F.lit(instant(as_of))
     age = micros_between("latest_time", now).cast("decimal(20,0)") / micros(SECOND)
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.json_values import as_array, as_number, as_string, json_object
 from quotelake.functions.retries import sounds_transient
 from quotelake.functions.text_values import is_blank_or_comment
-from quotelake.session import computed_once
+from quotelake.session import parsed_once
 
 
 def file_report(lines: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def file_report(lines: DataFrame) -> DataFrame:
     )
     size = F.when(F.col("shape") == "record", F.octet_length(line).cast("bigint")).otherwise(0)
     return (
-        computed_once(lines, "shape", shape)
+        parsed_once(lines, "shape", shape)
         .groupBy("kind", "file_path")
         .agg(
             F.count("*").alias("line_count"),
@@ -39,7 +39,7 @@ def dead_letter_records(lines: DataFrame) -> DataFrame:
     """Each dead-letter line with its `epoch`, `error_text` and `items`, if it `is_record`."""
     record = json_object(F.col("line_text"), ["ts", "error", "items"])
     return (
-        computed_once(lines, "record", record)
+        parsed_once(lines, "record", record)
         .withColumns(
             {
                 "is_record": F.col("record").isNotNull(),

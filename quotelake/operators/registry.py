@@ -12,7 +12,7 @@ from quotelake.functions.json_schema import SchemaCheck
 from quotelake.functions.json_values import json_object, json_value
 from quotelake.operators.drift import by_folder
 from quotelake.operators.telemetry import FEEDBACK_SCHEMA, HEALTH_SCHEMA
-from quotelake.session import computed_once
+from quotelake.session import parsed_once
 
 SCHEMA_OF_KIND = {"feedback": FEEDBACK_SCHEMA, "health": HEALTH_SCHEMA}
 
@@ -25,8 +25,8 @@ def validate_events(
     """A verdict for each event and each track that has a schema for its kind.
 
     `violations` names the place and keyword of every broken rule, and `unchecked` the keywords of
-    the schema that are not supported. An event that no track describes gets one row whose track
-    and verdict are null.
+    the schema that are not supported; while there are any, no event is called valid, and `is_valid`
+    is false or null. An event that no track describes gets one row whose track and verdict are null.
 
     Only the schemas asked for are fetched, one per kind and track. They become column
     expressions, so the events are parsed once and never shuffled.
@@ -50,10 +50,11 @@ def validate_events(
 
     names = F.map_from_arrays(F.lit(list(schema_of_kind)), F.lit(list(schema_of_kind.values())))
     events = lines.where(F.col("kind").isin(*schema_of_kind))
+    broken = F.array_size("violations") > 0
     return (
-        computed_once(events, "event", json_value(F.col("line_text")))
+        parsed_once(events, "event", json_value(F.col("line_text")))
         .withColumn("schema_name", names[F.col("kind")])
         .select("*", F.inline_outer(F.array_compact(F.array(*verdicts).cast(_VERDICTS))))
-        .withColumn("is_valid", F.array_size("violations") == 0)
+        .withColumn("is_valid", F.when(broken, False).when(F.array_size("unchecked") == 0, True))
         .select("line_id", "kind", "schema_name", "track", "is_valid", "violations", "unchecked")
     )

@@ -21,7 +21,7 @@ from quotelake.functions.json_values import (
 from quotelake.functions.numbers import utilization
 from quotelake.functions.text_values import spells_whole_number
 from quotelake.operators.validation import fault_list, is_valid
-from quotelake.session import computed_once
+from quotelake.session import parsed_once
 
 LEVELS = ("ok", "soft", "hard")
 FEEDBACK_SCHEMA = "telemetry.FeedbackEvent"
@@ -46,7 +46,7 @@ def check_feedback(lines: DataFrame) -> DataFrame:
     }
     broken = [F.when(rule, None).otherwise(member) for member, rule in rules.items()]
     faults = F.when(event.isNull(), F.array(F.lit("malformed"))).otherwise(fault_list(*broken))
-    parsed = computed_once(lines, "event", json_object(F.col("line_text"), [*rules, "reason"]))
+    parsed = parsed_once(lines, "event", json_object(F.col("line_text"), [*rules, "reason"]))
     return parsed.withColumn("faults", faults)
 
 
@@ -119,7 +119,7 @@ def feedback_messages(
 def service_health(lines: DataFrame) -> DataFrame:
     """Each service's latest state and record; one unhealthy component makes a report degraded."""
     report = F.col("report")
-    parsed = computed_once(
+    parsed = parsed_once(
         lines, "report", json_object(F.col("line_text"), ["service", "ts", "components"])
     )
     degraded = F.exists(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quotelake.catalog import TableSpec
 from quotelake.functions.json_values import as_string, json_object
-from quotelake.session import computed_once
+from quotelake.session import parsed_once
 
 
 class TenantNotSetError(PermissionError):
@@ -81,7 +81,7 @@ def visible_rows(tables: Mapping[TableSpec, DataFrame], tenants: DataFrame) -> D
 
 def write_audit(lines: DataFrame, tenants: DataFrame) -> DataFrame:
     """Count landed records by the tenant of their session and the tenant they claim."""
-    records = computed_once(lines, "record", json_object(F.col("line_text"), ["tenant_id"]))
+    records = parsed_once(lines, "record", json_object(F.col("line_text"), ["tenant_id"]))
     claims = (
         records.where(F.col("record").isNotNull())
         .groupBy("session_tenant", as_string(F.col("record.tenant_id")).alias("claimed_tenant"))

@@ -38,7 +38,7 @@ from quotelake.functions.text_values import (
     spells_whole_number,
 )
 from quotelake.operators.tenancy import with_known_tenant
-from quotelake.session import computed_once
+from quotelake.session import parsed_once
 
 _TIME_READERS = {"timestamp": read_timestamp, "date": read_date}
 
@@ -106,7 +106,7 @@ def check_json_lines(lines: DataFrame, spec: TableSpec, tenants: DataFrame) -> D
     """
     line = F.col("line_text")
     filled = lines.where(~is_blank_or_comment(line))
-    records = computed_once(filled, "record", json_values.json_object(line, spec.columns))
+    records = parsed_once(filled, "record", json_values.json_object(line, spec.columns))
     return _check_records(records, _reading(spec, _json_member), tenants)
 
 

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,18 +25,21 @@ _SESSION_SETTINGS = {
     # Recording a call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_WRITE_SETTINGS = {
+_REQUIRED_SETTINGS = {
+    # Of the members of a JSON object that share a name, the last counts, at any depth.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Spark's default, INT96, has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+_PREFERRED_SETTINGS = {
     # Adaptive execution merges small tasks and splits skewed joins, also below a cached result.
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A small batch can still touch many chunks, whose files one task would write one by one.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Of the members of a JSON object that share a name, the last counts, at any depth.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # A batch is cached for two or three reads, too few to pay for encoding its columns.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Spark starts a job to list more than 32 paths, but single files are quicker to look up.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 
@@ -46,7 +49,20 @@ def build_session(
     """A session in UTC and without the web page. Any other session works as well."""
     all_settings = {**_SESSION_SETTINGS, **(settings or {})}
     builder = SparkSession.builder.appName("quotelake").config(map=all_settings)
-    return (builder.master(master) if master else builder).getOrCreate()
+    return prepared((builder.master(master) if master else builder).getOrCreate())
+
+
+def prepared(spark: SparkSession) -> SparkSession:
+    """`spark` with the settings that results rely on, and with tuning where it has none of its own.
+
+    They stay for the life of the session, so a lazy result is the same whenever it is evaluated.
+    """
+    for key, value in _REQUIRED_SETTINGS.items():
+        spark.conf.set(key, value)
+    for key, value in _PREFERRED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -76,40 +92,20 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def using(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply some settings, and give the caller's own back afterwards."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    changed = [key for key, value in settings.items() if previous[key] != value]
-    for key in changed:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in changed:
-            if previous[key] is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, previous[key])
-
-
-def write_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """The settings that writes rely on, for the length of a block."""
-    return using(spark, _WRITE_SETTINGS)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors while several actions read them.
+    """Keep `rows` on the executors while several actions read them; blocks may be nested.
 
     The lineage stays, so partitions that are lost with an executor are computed again.
     """
-    with write_settings(rows.sparkSession):
-        rows.persist()
-        try:
-            yield rows
-        finally:
-            rows.unpersist()
+    if rows.is_cached:
+        yield rows
+        return
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -130,10 +126,20 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def parsed_once(lines: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like `computed_once`, for a `value` that parses JSON and so needs a prepared session."""
+    prepared(lines.sparkSession)
+    return computed_once(lines, name, value)
+
+
 def side_by_side(spark: SparkSession, tasks: Sequence[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark jobs together and wait for all, so that none idles the cluster."""
+    """Submit independent Spark jobs together and wait for all, so that none idles the cluster.
+
+    A DataFrame that several tasks use must be cached or a plain scan: the optimizer evaluates the
+    expressions over in-memory rows itself, and some of those are not thread-safe.
+    """
     if len(tasks) < 2:
         return [task() for task in tasks]
-    with write_settings(spark), ThreadPoolExecutor(len(tasks)) as pool:
+    with ThreadPoolExecutor(len(tasks)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in running]

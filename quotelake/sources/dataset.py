@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotelake import catalog
 from quotelake.catalog import LOAD_ID, RECEIVED_AT, SEQ, TableSpec, ddl
 from quotelake.functions.times import Instant, in_range
+from quotelake.session import prepared
 
 LINES_SCHEMA = (
     "line_id bigint, kind string, file_path string, session_tenant string, line_text string"
@@ -44,7 +45,7 @@ class Dataset:
     """The tables named in `SCHEMAS`. Exports can read from a dataset as from a store."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        self.spark = prepared(spark)
         self.folder = str(folder).rstrip("/")
 
     def __getitem__(self, name: str) -> DataFrame:

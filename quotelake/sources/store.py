@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.catalog import QUARANTINE, TABLES, TableSpec
 from quotelake.functions.times import Instant
+from quotelake.session import prepared
 from quotelake.sources.folders import Folder
 from quotelake.sources.table import Table
 
@@ -14,7 +15,7 @@ class Store:
     """The store in the folder `root`, which all executors must be able to reach."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        self.spark = prepared(spark)
         self.root = str(root).rstrip("/")
         self._tables: dict[str, Table] = {}
 

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from quotelake.functions.retries import RetryPolicy, is_transient
 from quotelake.functions.times import SECOND, instant, micros
 from quotelake.jobs.writes import WriteReport
-from quotelake.session import cached, side_by_side, write_settings
+from quotelake.session import cached, side_by_side
 from quotelake.sources.dataset import COORDINATOR_LOG_SCHEMA
 from quotelake.sources.store import Store
 from quotelake.sources.table import Mark
@@ -91,7 +91,7 @@ def start(
             partial(_write, store, name, sink, partial(write, store, batch, mark), mark, retry)
             for sink, write in sinks.items()
         ]
-        with write_settings(batch.sparkSession), cached(batch) if writes[1:] else nullcontext():
+        with cached(batch) if writes[1:] else nullcontext():
             side_by_side(store.spark, writes)
 
     if batching.every is None:

@@ -25,13 +25,13 @@ def test_a_cluster_never_gets_a_local_folder(master):
         session.scratch_folder(session_on(master))
 
 
-def test_write_settings_are_given_back(spark):
+def test_a_prepared_session_keeps_its_own_tuning(spark):
     own = spark.newSession()
-    own.conf.set("spark.sql.adaptive.enabled", "false")
-    before = own.conf.getAll
-    with session.write_settings(own):
-        assert own.conf.get("spark.sql.adaptive.enabled") == "true"
-    assert own.conf.getAll == before
+    own.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    own.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "true")
+    session.prepared(own)
+    assert own.conf.get("spark.sql.variant.allowDuplicateKeys") == "true"
+    assert own.conf.get("spark.sql.inMemoryColumnarStorage.compressed") == "true"
 
 
 def test_records_may_be_dicts_or_objects(spark):
