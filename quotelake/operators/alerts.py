@@ -1,7 +1,6 @@
 """Alerts on schema drift and on the health of the schema registry.
 
-The six rules are defined once. `replay_rules` evaluates them on a fixed clock as a monitoring
-server does; the other operators look for the same conditions at the samples' own times.
+The six rules are defined once, and are tested at the times of the samples themselves.
 """
 
 from __future__ import annotations
@@ -15,12 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import (
-    MICROSECOND,
     MINUTE,
     SECOND,
     Instant,
     bucket_start,
-    floor_to,
     instant,
     micros,
     micros_between,
@@ -31,7 +28,6 @@ from quotelake.operators.metrics import SERIES, SERIES_BLOCK
 from quotelake.operators.ordered import over_preceding, trailing_sum
 from quotelake.session import checkpointed
 
-EVALUATION_STEP = 30 * SECOND
 # How long a sample speaks for a series that has gone silent.
 LOOKBACK = 5 * MINUTE
 
@@ -44,7 +40,6 @@ class GaugeRule:
     """Fires when `holds(value, now in epoch seconds)` has been true of a series for `wait`."""
 
     alert: str
-    severity: str
     wait: timedelta
     metric: str
     holds: Callable[[Column, Column], Column]
@@ -55,7 +50,6 @@ class RateRule:
     """Fires when a counter's rate over `span`, summed `by` labels, stays above `per_second`."""
 
     alert: str
-    severity: str
     wait: timedelta
     metric: str
     span: timedelta
@@ -65,24 +59,21 @@ class RateRule:
 
 Rule = GaugeRule | RateRule
 
-# Names, severities, waiting times and thresholds of the alert rules.
+# Names, waiting times and thresholds of the alert rules.
 DRIFT_SUSTAINED = GaugeRule(
     "drift_sustained",
-    "warning",
     5 * MINUTE,
     _LAST_DRIFT,
     lambda value, now: (value > 0) & (now - value > 1800),
 )
 DRIFT_ACTIVE = GaugeRule(
     "drift_active",
-    "info",
     60 * MINUTE,
     "schema_drift_active_total",
     lambda value, now: value > 0,
 )
 HIGH_DRIFT_RATE = RateRule(
     "high_drift_rate",
-    "warning",
     10 * MINUTE,
     "schema_drift_total",
     span=15 * MINUTE,
@@ -91,14 +82,12 @@ HIGH_DRIFT_RATE = RateRule(
 )
 DETECTION_STALE = GaugeRule(
     "detection_stale",
-    "warning",
     30 * MINUTE,
     _LAST_DRIFT,
     lambda value, now: now - value > 172800,
 )
 REGISTRY_UNREACHABLE = RateRule(
     "registry_unreachable",
-    "critical",
     10 * MINUTE,
     "schema_registry_errors_total",
     span=5 * MINUTE,
@@ -106,19 +95,10 @@ REGISTRY_UNREACHABLE = RateRule(
 )
 REGISTRY_SYNC_STALE = GaugeRule(
     "registry_sync_stale",
-    "warning",
     15 * MINUTE,
     "registry_sync_age_seconds",
     lambda value, now: value > 300,
 )
-RULES = (
-    DRIFT_SUSTAINED,
-    DRIFT_ACTIVE,
-    HIGH_DRIFT_RATE,
-    DETECTION_STALE,
-    REGISTRY_UNREACHABLE,
-    REGISTRY_SYNC_STALE,
-)
 
 
 def episodes(
@@ -219,94 +199,6 @@ def stale_drift(samples: DataFrame, as_of: Instant | None = None) -> DataFrame:
     )
 
 
-def replay_rules(
-    samples: DataFrame,
-    as_of: Instant | None = None,
-    rules: Sequence[Rule] = RULES,
-    step: timedelta = EVALUATION_STEP,
-) -> DataFrame:
-    """Evaluate the rules at every multiple of `step` up to `as_of`, and list the transitions.
-
-    An alert turns `pending` at the first evaluation that holds, `firing` once it has held for
-    its waiting time, and `resolved` at the first one that does not hold or has no recent sample.
-    Rates are not extrapolated to the edges of their span.
-    """
-    moment = instant(as_of)
-    known = samples.where(F.col("ts") <= moment)
-    parts = [_rate_checks(known, rule, step) for rule in rules if isinstance(rule, RateRule)]
-    if gauge_rules := [rule for rule in rules if isinstance(rule, GaugeRule)]:
-        parts.append(_gauge_checks(known, gauge_rules, step))
-    checks = reduce(DataFrame.unionByName, parts).where(F.col("holds") & (F.col("ts") <= moment))
-    fired = F.when(F.col("firing_at").isNull(), "pending").otherwise("firing")
-    transitions = F.stack(
-        F.lit(3),
-        *("pending_at", F.lit("inactive"), F.lit("pending")),
-        *("firing_at", F.lit("pending"), F.lit("firing")),
-        *(shifted("last_at", step), fired, F.lit("resolved")),
-    )
-    return (
-        episodes(checks, SERIES, rules, max_gap=step)
-        .select(
-            "alert",
-            _per_rule(rules, lambda rule: rule.severity).alias("severity"),
-            *_LABELS,
-            transitions.alias("evaluated_at", "previous_state", "state"),
-            F.col("pending_at").alias("active_since"),
-        )
-        .where(F.col("evaluated_at") <= moment)
-    )
-
-
-def _gauge_checks(samples: DataFrame, rules: Sequence[GaugeRule], step: timedelta) -> DataFrame:
-    """Test each rule on the newest sample that each evaluation can see."""
-    seen = (
-        metrics.finite_samples(samples, *(rule.metric for rule in rules))
-        .groupBy(*SERIES, *_reach(LOOKBACK, step))
-        .agg(metrics.latest_value().alias("value"), F.max("ts").alias("sampled_at"))
-        .transform(_at_each_evaluation, step)
-        .groupBy(*SERIES, "ts")
-        .agg(F.max_by("value", "sampled_at").alias("value"))
-    )
-    value, now = F.col("value"), _epoch_seconds("ts")
-    verdicts = [
-        F.struct(*_check(rule, (F.col("metric") == rule.metric) & rule.holds(value, now), value))
-        for rule in rules
-    ]
-    return seen.select(F.inline(F.array(*verdicts)), *SERIES)
-
-
-def _rate_checks(samples: DataFrame, rule: RateRule, step: timedelta) -> DataFrame:
-    """Test a rule at the evaluations whose span holds an increase; it cannot hold at others."""
-    rate = F.col("increase") / rule.span.total_seconds()
-    total = F.sum("increase").alias("increase")
-    summed_away = [F.lit(None).alias(label) for label in SERIES if label not in rule.by]
-    return (
-        metrics.increases(samples, rule.metric)
-        .where(F.col("increase") != 0)
-        .groupBy(*rule.by, *_reach(rule.span, step))
-        .agg(total)
-        .transform(_at_each_evaluation, step)
-        .groupBy(*rule.by, "ts")
-        .agg(total)
-        .select(*_check(rule, rate > rule.per_second, rate), *rule.by, *summed_away)
-    )
-
-
-def _reach(span: timedelta, step: timedelta) -> list[Column]:
-    """The first and last evaluation, in microseconds, that is less than `span` after a sample."""
-    return [
-        floor_to(F.unix_micros(shifted("ts", ahead - MICROSECOND)), micros(step)).alias(name)
-        for name, ahead in (("first_seen", step), ("last_seen", span))
-    ]
-
-
-def _at_each_evaluation(rows: DataFrame, step: timedelta) -> DataFrame:
-    """Repeat each row for the evaluations within its `_reach`, with their time as `ts`."""
-    first, last = F.col("first_seen"), F.col("last_seen")
-    ticks = F.when(first <= last, F.sequence(first, last, F.lit(micros(step))))
-    return rows.withColumn("ts", F.explode(ticks)).withColumn("ts", F.timestamp_micros("ts"))
-
-
 def _check(rule: Rule, holds: Column, value: Column) -> list[Column]:
     alert = F.lit(rule.alert).alias("alert")
     return [alert, F.col("ts"), holds.alias("holds"), value.alias("value")]

@@ -52,12 +52,5 @@ def alert_sustained_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.sustained_conditions(_samples(spark, data_dir))
 
 
-def evaluate_alert_rules(
-    spark: SparkSession, data_dir: str, *, as_of: Instant = AS_OF
-) -> DataFrame:
-    """The pending, firing and resolved transitions of the six rules, evaluated every 30 seconds."""
-    return alerts.replay_rules(_samples(spark, data_dir), as_of)
-
-
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir)["metric_samples"]

@@ -1,11 +1,8 @@
 """Slow and obvious versions of what the library computes in parallel."""
 
-import bisect
 import hashlib
 import json
-import math
 from collections import defaultdict
-from datetime import timedelta
 
 
 def digest(text):
@@ -34,84 +31,3 @@ def level_moves(entries):
             levels[entry["coordinator_id"]] = level
             moves.append((entry["entry_id"], level))
     return moves
-
-
-_LABELS = ("emitter", "track", "schema_name", "worker", "cause")
-# Per alert: its severity and the minutes that it waits before firing.
-_ALERTS = {
-    "drift_sustained": ("warning", 5),
-    "drift_active": ("info", 60),
-    "high_drift_rate": ("warning", 10),
-    "detection_stale": ("warning", 30),
-    "registry_unreachable": ("critical", 10),
-    "registry_sync_stale": ("warning", 15),
-}
-
-
-def alert_transitions(samples, end):
-    """Step a clock by 30 seconds, test every rule on every series, and track each alert's state."""
-    readings = defaultdict(dict)
-    for sample in samples:
-        if math.isfinite(value := sample["sample_value"]):
-            labels = tuple(sample[label] for label in _LABELS)
-            series = readings[sample["metric"], labels]
-            series[sample["ts"]] = max(value, series.get(sample["ts"], value))
-    history = {key: sorted(series.items()) for key, series in readings.items()}
-
-    transitions, states = [], {}
-
-    def move(key, state):
-        (alert, labels), (previous, since) = key, states.pop(key, ("inactive", now))
-        if state != "resolved":
-            states[key] = (state, since)
-        transitions.append(
-            {"alert": alert, "severity": _ALERTS[alert][0]}
-            | dict(zip(("emitter", "track", "schema_name"), labels))
-            | {"evaluated_at": now, "previous_state": previous, "state": state}
-            | {"active_since": since}
-        )
-
-    now = min(sample["ts"] for sample in samples).replace(second=0, microsecond=0)
-    while now <= end:
-        holding = set(_holding(history, now))
-        for key in states.keys() - holding:
-            move(key, "resolved")
-        for key in holding - states.keys():
-            move(key, "pending")
-        for key in holding:
-            state, since = states[key]
-            if state == "pending" and now - since >= timedelta(minutes=_ALERTS[key[0]][1]):
-                move(key, "firing")
-        now += timedelta(seconds=30)
-    return transitions
-
-
-def _holding(history, now):
-    def last_minutes(series, minutes):
-        ends = (now - timedelta(minutes=minutes), now)
-        return range(*(bisect.bisect_right(series, (time, math.inf)) for time in ends))
-
-    def increase(series, minutes):
-        pairs = [(series[i - 1][1], series[i][1]) for i in last_minutes(series, minutes) if i]
-        return sum(new if new < old else new - old for old, new in pairs)
-
-    drifts = defaultdict(float)
-    for (metric, labels), series in history.items():
-        if metric == "schema_drift_total":
-            drifts[*labels[:2], None] += increase(series, 15)
-        elif metric == "schema_registry_errors_total" and increase(series, 5) > 0:
-            yield "registry_unreachable", labels
-        elif recent := last_minutes(series, 5):
-            value = series[recent[-1]][1]
-            if metric == "schema_drift_active_total" and value > 0:
-                yield "drift_active", labels
-            if metric == "registry_sync_age_seconds" and value > 300:
-                yield "registry_sync_stale", labels
-            if metric == "schema_drift_last_detected_timestamp":
-                if value > 0 and now.timestamp() - value > 1800:
-                    yield "drift_sustained", labels
-                if now.timestamp() - value > 172800:
-                    yield "detection_stale", labels
-    for labels, total in drifts.items():
-        if total / 900 > 0.1:
-            yield "high_drift_rate", labels

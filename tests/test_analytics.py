@@ -35,14 +35,39 @@ def test_quantiles_are_interpolated_and_end_at_the_last_finite_bound(spark):
     assert values(found, "total", "low", "mid", "top") == [(100, 0.25, 1.5, 3)]
 
 
-def test_an_alert_fires_after_its_wait_and_resolves_when_its_series_goes_silent(spark):
-    rule = alerts.REGISTRY_SYNC_STALE
-    samples = samples_of(spark, rule.metric, [(0, 300), *((it + 0.1, 301) for it in range(1, 20))])
-    transitions = alerts.replay_rules(samples, at(hours=1), [rule])
-    assert values(transitions, "evaluated_at", "state") == [
-        (at(minutes=1.5), "pending"),
-        (at(minutes=16.5), "firing"),
-        (at(minutes=24.5), "resolved"),
+def test_a_condition_fires_after_exactly_its_wait_unless_a_gap_breaks_it(spark):
+    held = [(minute, 301) for minute in (1, 6, 11, 16, 20)]
+    broken = [(minute, 301) for minute in (30, 35, 40.01, 45, 50)]
+    readings = [(0, 300), *held, (6, 0), (7, math.nan), (21, 300), *broken]
+    periods = alerts.sustained_conditions(samples_of(spark, "registry_sync_age_seconds", readings))
+    assert values(periods, "alert", "track", "pending_at", "firing_at", "last_at") == [
+        ("registry_sync_stale", None, at(minutes=1), at(minutes=16), at(minutes=20))
+    ]
+
+
+def test_a_drift_rate_must_exceed_its_limit_within_a_half_open_quarter_hour(spark):
+    readings = [(0, 0), (1, 90), (2, 91), (12, 9), (15, 9), (16, 9)]
+    periods = alerts.high_rate_periods(samples_of(spark, "schema_drift_total", readings))
+    assert values(periods, "pending_at", "firing_at", "last_at", "peak_rate") == [
+        (at(minutes=2), at(minutes=12), at(minutes=15), 100 / 900)
+    ]
+
+
+@pytest.mark.parametrize(
+    ("age", "raised"),
+    [
+        (1800, []),
+        (172_800, ["drift_sustained"]),
+        (172_801, ["detection_stale", "drift_sustained"]),
+        (START.timestamp(), ["detection_stale"]),
+    ],
+)
+def test_drift_is_stale_only_beyond_its_limits(spark, age, raised):
+    now = START.timestamp()
+    readings = [(-1, now), (0, now - age), (0, -1), (1, now)]
+    samples = samples_of(spark, "schema_drift_last_detected_timestamp", readings)
+    assert values(alerts.stale_drift(samples, START), "alert", "age_s") == [
+        (alert, age) for alert in raised
     ]
 
 

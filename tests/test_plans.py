@@ -14,7 +14,6 @@ from quotelake import plans
 from quotelake.catalog import BARS
 from quotelake.functions.times import instant
 from quotelake.plans import sql
-from quotelake.plans.defaults import AS_OF
 from quotelake.sources.dataset import SCHEMAS
 from tests import brute_force
 from tests.awkward_data import write_dataset
@@ -66,7 +65,7 @@ def results(request, spark, data_root, tmp_path_factory):
 
 
 def test_every_plan_is_checked_here():
-    without_sql = {"config_fingerprints", "evaluate_alert_rules", "validate_against_registry"}
+    without_sql = {"config_fingerprints", "validate_against_registry"}
     assert set(plans.by_name()) == {*sql.names(), *sql.names("partial"), *without_sql}
 
 
@@ -175,12 +174,6 @@ def test_runs_are_grouped_by_the_digest_of_their_settings(results):
     assert_same(results.plan("config_fingerprints"), expected)
 
 
-def test_alert_transitions_equal_a_tick_by_tick_evaluation(results):
-    expected = brute_force.alert_transitions(results.query("FROM metric_samples"), instant(AS_OF))
-    assert {row["state"] for row in expected} == {"pending", "firing", "resolved"}
-    assert_same(results.plan("evaluate_alert_rules"), expected)
-
-
 def test_the_registry_judges_feedback_as_the_fixed_rules_do(results):
     verdicts = results.plan("validate_against_registry")
     events = results.query("FROM landing_lines WHERE kind IN ('feedback', 'health')")
