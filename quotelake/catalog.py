@@ -17,6 +17,7 @@ class Field:
     bounds: tuple[int, int] | None = None
     upper_case: bool = False
     holds_json: bool = False
+    multiline: bool = False
     default: str | int | None = None
 
 
@@ -25,8 +26,9 @@ class TableSpec:
     """The shape of a table.
 
     `fields` are what producers send and exports hold; `bookkeeping` is filled in by the store.
-    Rows are divided into chunks of `chunk_days` by `time_column`, and sorted in their files by
-    `series`, then by time, then by the rest of the key.
+    Rows are divided into chunks of `chunk_days` by `time_column`, or else by the SQL expression
+    `bucket`, which is equal for rows with equal keys. In their files they are sorted by `series`,
+    then by time, then by the rest of the key.
     """
 
     name: str
@@ -35,6 +37,7 @@ class TableSpec:
     bookkeeping: tuple[Field, ...] = ()
     time_column: str | None = None
     chunk_days: int | None = None
+    bucket: str | None = None
     series: tuple[str, ...] = ()
     cold_after_days: int | None = None
 
@@ -136,7 +139,7 @@ NEWS = TableSpec(
         _TENANT,
         _VENDOR,
         replace(_SYMBOL, required=False),
-        Field("title", required=True),
+        Field("title", required=True, multiline=True),
         Field("url"),
         Field("sentiment_score", "decimal(5,4)", bounds=(-1, 1)),
     ),
@@ -209,6 +212,18 @@ SIGNALS = TableSpec(
     cold_after_days=30,
 )
 
+# For each feed's table: the keys and numbers of later deliveries that repeated the stored values.
+CONFIRMATIONS = {
+    spec: replace(
+        spec,
+        name=f"{spec.name}_confirmed",
+        fields=tuple(field for field in spec.fields if field.name in spec.key),
+        bookkeeping=(SEQ,),
+    )
+    for spec in (PROVIDER_BARS, SIGNALS)
+}
+FEED_TABLES = tuple(CONFIRMATIONS)
+
 OUTBOX = TableSpec(
     "jobs_outbox",
     fields=(
@@ -224,6 +239,7 @@ OUTBOX = TableSpec(
     ),
     key=("idempotency_key",),
     bookkeeping=(Field("ignored_count", "bigint"),),
+    bucket="pmod(xxhash64(idempotency_key), 32)",
 )
 
 RUN_START_FIELDS = (
@@ -302,12 +318,9 @@ DAILY_BARS = TableSpec(
     series=BARS.series,
 )
 
-HOURLY_BARS = replace(
-    DAILY_BARS,
-    name="hourly_bars",
-    bookkeeping=(Field("first_ts", "timestamp"), Field("last_ts", "timestamp")),
-    chunk_days=30,
-)
+HOURLY_BARS = replace(DAILY_BARS, name="hourly_bars", chunk_days=30)
+# The bars that the hourly rollup has received, from which it recomputes an hour.
+INTRADAY_BARS = replace(BARS, name="intraday_bars")
 
 LATEST_PRICES = TableSpec(
     "latest_prices",
@@ -378,18 +391,29 @@ QUARANTINE = TableSpec(
     ),
     key=("reject_id",),
     bookkeeping=(Field("created_at", "timestamp"),),
+    # By origin where it is known, so that even a load with many rejects touches few buckets.
+    bucket=(
+        "pmod(nvl2(line_id, xxhash64(file_path, line_id div 1048576), "
+        "xxhash64(left(reject_id, 1))), 256)"
+    ),
+)
+
+PENDING_RECORDS = TableSpec(
+    "pending_records",
+    fields=(Field("line_id", "bigint", required=True), Field("kind"), Field("line_text")),
+    key=("line_id",),
 )
 
 # The kinds of record that tenants can send, and the tables they go to.
 KINDS = {"bars": BARS, "fundamentals": FUNDAMENTALS, "news": NEWS, "options": OPTIONS}
 FACT_TABLES = tuple(KINDS.values())
 # Every table whose `tenant_id` refers to `tenants.id`.
-TENANT_OWNED = (*FACT_TABLES, OUTBOX, DAILY_BARS, HOURLY_BARS, LATEST_PRICES)
+TENANT_OWNED = (*FACT_TABLES, OUTBOX, DAILY_BARS, HOURLY_BARS, INTRADAY_BARS, LATEST_PRICES)
 TABLES = (
     TENANTS,
     *TENANT_OWNED,
-    PROVIDER_BARS,
-    SIGNALS,
+    *FEED_TABLES,
+    *CONFIRMATIONS.values(),
     CURRENT_SIGNALS,
     RUN_EVENTS,
     JOB_RUNS,
@@ -412,3 +436,8 @@ def table_for_kind(kind: str) -> TableSpec:
     if kind not in KINDS:
         raise ValueError(f"unknown kind {kind!r}; choose from {list(KINDS)}")
     return KINDS[kind]
+
+
+def kind_of(spec: TableSpec) -> str:
+    """The kind of record that goes to a fact table."""
+    return next(kind for kind, table in KINDS.items() if table == spec)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 
@@ -26,8 +26,9 @@ from quotelake.jobs import (
     rollups,
     tenants,
     tracker,
+    write_log,
 )
-from quotelake.jobs.writes import WriteReport
+from quotelake.jobs.writes import DeleteReport, WriteReport
 from quotelake.operators import runs
 from quotelake.operators.drift import DRIFT_TOPIC
 from quotelake.operators.selection import Selection
@@ -37,6 +38,7 @@ from quotelake.session import build_session
 from quotelake.sources.csv_files import CsvFormat
 from quotelake.sources.dataset import SCHEMAS, Dataset
 from quotelake.sources.folders import Folder
+from quotelake.sources.ndjson import FILE_ORDER
 from quotelake.sources.store import Store
 from quotelake.streaming import runner
 from quotelake.streaming.ingest import file_sink
@@ -49,7 +51,7 @@ _COMMANDS: dict[Handler, Sequence[Argument]] = {}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if a check fails and 2 if the request is refused."""
+    """Run a command. The exit status is 1 for a failed check or unfinished job, 2 for a refusal."""
     args = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session(args.master)
     try:
@@ -62,13 +64,18 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(line)
     else:
         print(json.dumps(result, default=_report_as_dict))
-    return int(isinstance(result, dict) and result.get("passed") is False)
+    verdicts = map(result.get, ("passed", "finished")) if isinstance(result, dict) else ()
+    return int(any(verdict is False for verdict in verdicts))
 
 
 def _report_as_dict(report: WriteReport) -> dict[str, int]:
     return {**asdict(report), "unchanged": report.unchanged}
 
 
+def _deletion_as_dict(report: DeleteReport) -> dict[str, object]:
+    return {**report._asdict(), "finished": report.finished}
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("quotelake", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit names one")
@@ -106,6 +113,8 @@ _CSV = (
     _arg("--delimiter", "field separator", default=","),
     _arg("--no-header", "the files have no header line", action="store_true"),
     _arg("--null", "text that stands for null, besides an empty field"),
+    _arg("--multiline", "fields may hold line breaks", action=BooleanOptionalAction),
+    _arg("--columns", "the columns of the files, in their order", nargs="+"),
 )
 _FILTERS = (
     _arg("--vendor", "only this vendor"),
@@ -120,6 +129,7 @@ _WATCH = (
     _arg("--once", "write what is there, then stop", action="store_true"),
     _arg("--max-bytes", "size of a batch", type=int, default=runner.Batching.max_bytes),
     _arg("--max-files", "files per batch, in place of a size", type=int),
+    _arg("--max-rows", "most rows to write at once", type=int),
 )
 
 
@@ -136,7 +146,7 @@ def _selection(args: Namespace) -> Selection:
 
 
 def _layout(args: Namespace) -> CsvFormat:
-    return CsvFormat(args.delimiter, not args.no_header, args.null)
+    return CsvFormat(args.delimiter, not args.no_header, args.null, args.multiline)
 
 
 def _follow(
@@ -146,12 +156,13 @@ def _follow(
     schema: str,
     file_format: str,
     sinks: Mapping[str, runner.Sink],
+    order: Sequence[str],
 ) -> DataFrame:
     every = None if args.once else args.every * SECOND
-    batching = runner.Batching(every, args.max_bytes, args.max_files)
+    batching = runner.Batching(every, args.max_bytes, args.max_files, args.max_rows, order)
     files = runner.watch(store.spark, args.path, schema, batching, file_format)
     runner.start(store, name, files, sinks, batching).awaitTermination()
-    return runner.totals(store)
+    return write_log.totals(store)
 
 
 @_command(
@@ -166,8 +177,8 @@ def _add_tenant(store, args):
 
 @_command(_arg("names", "short names", nargs="+"))
 def _purge_tenants(store, args):
-    """Delete tenants with everything they own."""
-    return tenants.purge_tenants(store, args.names)
+    """Delete tenants with everything they own, and list the files that are yours to remove."""
+    return _deletion_as_dict(tenants.purge_tenants(store, args.names))
 
 
 @_command(_arg("data_dir", "folder of NAME.parquet tables"))
@@ -184,10 +195,11 @@ def _ingest_ndjson(store, args):
     return ingest.ingest_ndjson(store, args.kind, args.path, _tenant(store, args))
 
 
-@_command(_FACT_TABLE, _INPUT, _TENANT, *_CSV)
+@_command(_FACT_TABLE, _INPUT, _TENANT, *_CSV, _arg("--update", "columns to overwrite", nargs="+"))
 def _restore_csv(store, args):
     """Check and upsert plain or gzip CSV files."""
-    return ingest.restore_csv(store, args.table, args.path, _tenant(store, args), _layout(args))
+    request = (args.table, args.path, _tenant(store, args), _layout(args))
+    return ingest.restore_csv(store, *request, columns=args.columns, update=args.update)
 
 
 @_command(_KIND, _INPUT, _TENANT)
@@ -196,6 +208,12 @@ def _replay_dead_letters(store, args):
     return ingest.replay_dead_letters(store, args.path, _tenant(store, args), args.kind)._asdict()
 
 
+@_command(_arg("table", "feed table", choices=[it.name for it in catalog.FEED_TABLES]), _INPUT)
+def _replay_feed_dead_letters(store, args):
+    """Write the provider bars or signals of dead-letter files after all."""
+    return feeds.replay_dead_letters(store, args.table, args.path)._asdict()
+
+
 @_command(_INPUT)
 def _write_bars(store, args):
     """Apply a Parquet feed of provider bars."""
@@ -239,7 +257,7 @@ def _dump_ndjson(store, args):
 def _dump_csv(store, args):
     """Export one tenant's rows as time-ordered CSV."""
     request = (args.table, args.path, _tenant(store, args), _selection(args))
-    return {"bytes": export.dump_csv(store, *request, layout=_layout(args))}
+    return {"bytes": export.dump_csv(store, *request, args.columns, _layout(args))}
 
 
 @_command(
@@ -265,6 +283,12 @@ def _sql(store, args):
     return store.spark.sql(args.query)
 
 
+@_command()
+def _write_totals(store, args):
+    """Print the batches, rows, failures and latency of all streams and single writes."""
+    return write_log.totals(store)
+
+
 @_command()
 def _sync_runs(store, args):
     """Bring the calls of tracked runs into the ledger."""
@@ -311,10 +335,16 @@ def _compact(store, args):
     return maintenance.compact_cold_chunks(table, args.as_of)
 
 
+@_command(_TABLE)
+def _merge_small_files(store, args):
+    """Join the small files that frequent writes have left in a table."""
+    return {"replaced": maintenance.merge_small_files(store.table(catalog.table_named(args.table)))}
+
+
 @_command(_TABLE, _arg("days", "age of the oldest row to keep", type=int), _AS_OF)
 def _apply_retention(store, args):
-    """Delete the old rows of a table."""
-    return {"deleted": maintenance.apply_retention(store, args.table, args.days, args.as_of)}
+    """Delete the old rows of a table, and list the files that are yours to remove."""
+    return _deletion_as_dict(maintenance.apply_retention(store, args.table, args.days, args.as_of))
 
 
 @_command()
@@ -342,7 +372,7 @@ def _check_drift(store, args):
 def _stream(store, args):
     """Run a streaming job on the files that appear in a folder."""
     job = STREAM_JOBS[args.job]
-    return _follow(store, args, args.job, SCHEMAS[job.source], args.format, job.sinks)
+    return _follow(store, args, args.job, SCHEMAS[job.source], args.format, job.sinks, job.order)
 
 
 @_command(_KIND, _TENANT, *_WATCH)
@@ -350,7 +380,7 @@ def _stream_ndjson(store, args):
     """Check and upsert the NDJSON files that appear in a folder."""
     tenant = _tenant(store, args)
     sinks = {args.kind: file_sink(args.kind, tenant)}
-    return _follow(store, args, f"{args.kind}.{tenant}", "value string", "text", sinks)
+    return _follow(store, args, f"{args.kind}.{tenant}", "value string", "text", sinks, FILE_ORDER)
 
 
 @_command(on_store=False)

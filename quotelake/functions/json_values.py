@@ -56,6 +56,14 @@ def json_object(text: Column, members: Sequence[str]) -> Column:
     return F.get(_sole_value(text, f"struct<{fields}>"), 0)
 
 
+def element_texts(text: Column, member: str) -> Column:
+    """The elements of an object's array `member` as they are spelled, strings without quotes.
+
+    Null unless `text` is one JSON object with such an array.
+    """
+    return F.get(_sole_value(text, f"struct<`{member}`: array<string>>"), 0)[member]
+
+
 def is_string(value: Column) -> Column:
     return F.schema_of_variant(value) == "STRING"
 

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import random
 import re
+import time
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
 # Fragments of an error's type or message that mark it as transient.
 TRANSIENT_WORDS = ("timeout", "temporar", "deadlock", "retry", "busy")
 _TRANSIENT = "|".join(TRANSIENT_WORDS)
@@ -25,12 +31,24 @@ def is_transient(error: BaseException) -> bool:
 
 @dataclass(frozen=True)
 class RetryPolicy:
-    """Exponential backoff with a ceiling and a limited number of attempts."""
+    """Exponential backoff with a ceiling, for the errors that `is_retryable` accepts."""
 
     max_attempts: int = 5
     first_wait_ms: int = 50
     longest_wait_ms: int = 2000
     growth: float = 2.0
+    is_retryable: Callable[[Exception], bool] = is_transient
+
+    def run(self, attempt: Callable[[int], T]) -> T:
+        """Call `attempt(1)`, `attempt(2)` and so on until one succeeds or may not be repeated."""
+        for number, wait_ms in enumerate(self.waits_ms, start=1):
+            try:
+                return attempt(number)
+            except Exception as error:
+                if not self.is_retryable(error):
+                    raise
+            time.sleep(random.uniform(0.5, 1) * wait_ms / 1000)
+        return attempt(self.max_attempts)
 
     @property
     def waits_ms(self) -> list[int]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.json_values import json_line
 from quotelake.operators.ordered import first_places
+from quotelake.session import checkpointed
 from quotelake.sources.dead_letters import append_dead_letters
 from quotelake.sources.store import Store
 
@@ -19,21 +20,35 @@ def bound_backlog(
     """Pass on the `capacity` newest rows of each provider and symbol, and count them per buffer.
 
     The kept rows go to the topic `name`, and the overflow to the dead letters `name`. Each
-    `batch` is written once, however often this is run.
+    `batch` is written once, however often this is run. A row without a `seq` fails the job.
     """
-    backlog = feed.dropDuplicates(["seq"]).withColumn("symbol", F.upper("symbol"))
+    seq = F.coalesce("seq", F.raise_error("a row of the backlog has no seq"))
+    numbered = feed.withColumns({"seq": seq, "symbol": F.upper("symbol")})
+    backlog = checkpointed(numbered.dropDuplicates(["seq"]))
     newest = first_places(backlog, BUFFER, [F.desc("seq")], capacity).drop("place")
     topic = store.topic(name)
     topic.add(batch, newest.write.parquet)
 
-    kept = store.spark.read.schema("seq bigint").parquet(f"{topic.path}/{batch}")
-    overflow = backlog.join(kept, "seq", "anti").withColumn("line_text", json_line(*feed.columns))
-    append_dead_letters(store.dead_letters(name), batch, overflow, F.lit("overflow"), BUFFER)
-
-    marked = backlog.join(kept.withColumn("kept_seq", F.col("seq")), "seq", "left")
-    return marked.groupBy(*BUFFER).agg(
-        F.count("kept_seq").alias("kept_rows"),
-        F.count_if(F.col("kept_seq").isNull()).alias("dropped_rows"),
-        F.min("kept_seq").alias("oldest_kept_seq"),
-        F.max("kept_seq").alias("newest_kept_seq"),
+    kept = store.spark.read.schema(backlog.schema).parquet(f"{topic.path}/{batch}")
+    buffers = checkpointed(
+        backlog.select(*BUFFER, "seq")
+        .unionByName(kept.selectExpr(*BUFFER, "seq AS kept_seq"), allowMissingColumns=True)
+        .groupBy(*BUFFER)
+        .agg(
+            F.count("kept_seq").alias("kept_rows"),
+            (F.count("seq") - F.count("kept_seq")).alias("dropped_rows"),
+            F.min("kept_seq").alias("oldest_kept_seq"),
+            F.max("kept_seq").alias("newest_kept_seq"),
+        )
     )
+    # Both sides are stored, so adaptive execution can split the join of a hot buffer.
+    buffer = F.struct(*BUFFER).alias("buffer")
+    cut_offs = buffers.where("dropped_rows > 0").select(buffer, "oldest_kept_seq")
+    overflow = (
+        backlog.select("*", buffer)
+        .join(cut_offs, "buffer")
+        .where("seq < oldest_kept_seq")
+        .withColumn("line_text", json_line(*feed.columns))
+    )
+    append_dead_letters(store.dead_letters(name), batch, overflow, F.lit("overflow"), BUFFER)
+    return buffers

@@ -97,7 +97,7 @@ def back_up_csv(source: Store | Dataset, table: str, path: str) -> BackupReport:
     spec = table_named(table, FACT_TABLES)
     rows = source.read(spec).select(*spec.columns)
     write_csv(rows, path)
-    read_back = read_csv(source.spark, path, spec.fields)
+    read_back = read_csv(source.spark, path, spec.fields, CsvFormat(multiline=True))
     return BackupReport(*require_same_rows(rows, read_back, f"the backup {path}"))
 
 

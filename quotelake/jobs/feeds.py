@@ -1,79 +1,146 @@
 """Write feeds of provider bars and model signals, so that a replay touches nothing.
 
-A feed has the columns of its table and `seq`, a number that keeps rising from write to write.
-Its `received_at`, or else the time of the write, dates the rows that it changes.
+A feed has the columns of its table. If it also has `seq`, a number that keeps rising from write to
+write, its rows apply in that order; without one, the later call wins. Its `received_at`, or else
+the time of the write, dates the rows that a numbered feed changes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from contextlib import nullcontext
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.catalog import PROVIDER_BARS, SIGNALS, TableSpec
+from quotelake.catalog import (
+    CONFIRMATIONS,
+    FEED_TABLES,
+    LOAD_ID,
+    PROVIDER_BARS,
+    SEQ,
+    SIGNALS,
+    TableSpec,
+    ddl,
+    table_named,
+)
+from quotelake.functions.json_values import json_line
 from quotelake.functions.times import Instant, chunk_start, instant
 from quotelake.jobs.rejects import quarantine, route
-from quotelake.jobs.writes import WriteReport, apply_changes, merge_into, upsert
-from quotelake.operators import feeds, merge
+from quotelake.jobs.write_log import logged
+from quotelake.jobs.writes import (
+    ReplayReport,
+    WriteReport,
+    apply_changes,
+    merge_into,
+    upsert,
+    upsert_latest,
+)
+from quotelake.operators import feeds, landing, merge
 from quotelake.operators.merge import ACTION, INSERT, KEEP, UPDATE
-from quotelake.operators.ordered import has_hot_group, keep_last
-from quotelake.operators.validation import check_rows, require_columns, unnumbered_fault
-from quotelake.session import cached
+from quotelake.operators.ordered import block_among, keep_last, quantile_cuts
+from quotelake.operators.validation import check_rows, is_valid, require_columns, unnumbered_fault
+from quotelake.session import cached, checkpointed
+from quotelake.sources.dead_letters import read_dead_letters
 from quotelake.sources.store import Store
 from quotelake.sources.table import Mark, Snapshot, Table
 
 
-def write_bars(store: Store, feed: DataFrame) -> WriteReport:
-    """Apply a feed of provider bars in order; rows with a null are quarantined."""
-    return _write_feed(store, PROVIDER_BARS, feed)
+def write_bars(store: Store, feed: DataFrame, *, now: Instant | None = None) -> WriteReport:
+    """Write a feed of provider bars; rows with a null are quarantined."""
+    return _write_feed(store, PROVIDER_BARS, feed, now)
 
 
-def write_signals(store: Store, feed: DataFrame) -> WriteReport:
-    """Apply a feed of signals in order; metadata counts as changed only if its JSON value is."""
-    return _write_feed(store, SIGNALS, feed)
+def write_signals(store: Store, feed: DataFrame, *, now: Instant | None = None) -> WriteReport:
+    """Write a feed of signals; metadata counts as changed only if its JSON value is."""
+    return _write_feed(store, SIGNALS, feed, now)
 
 
-def check_feed(feed: DataFrame, spec: TableSpec) -> DataFrame:
-    """The deliveries with their `faults`. A feed that lacks a column is refused."""
+def check_feed(feed: DataFrame, spec: TableSpec, now: Instant | None = None) -> DataFrame:
+    """The numbered deliveries with their `faults`. A feed that lacks a column is refused."""
     needed = [*spec.columns, "seq"]
     require_columns(feed, needed)
     optional = [name for name in ("received_at", "load_id") if name in feed.columns]
     checked = check_rows(feed.select(*needed, *optional), spec, unnumbered_fault())
     if "received_at" in optional:
         return checked
-    return checked.withColumn("received_at", F.lit(instant()))
+    return checked.withColumn("received_at", F.lit(instant(now)))
 
 
 def apply_in_order(
     table: Table,
     valid: DataFrame,
+    on_stale: Callable[[DataFrame], object],
     mark: Mark | None = None,
     on_changes: Callable[[DataFrame], object] | None = None,
 ) -> WriteReport:
     """Apply checked deliveries as if one by one, counting and dating every real change.
 
-    `on_changes` gets the deliveries that insert or update, before the table is committed.
+    A delivery that goes back behind those of earlier writes cannot be put in its place. If it
+    contradicts the stored row, it is rejected and handed to `on_stale`. `on_changes` gets the
+    deliveries that insert or update. Both are called before the table is committed.
     """
     spec, deliveries = table.spec, valid.drop("faults", "line_text")
 
+    def reject_stale(stored: DataFrame, last_seq: int) -> int:
+        with cached(merge.stale_deliveries(stored, deliveries, spec, last_seq)) as stale:
+            if count := stale.count():
+                why = {"faults": F.lit(["stale:seq"]), "line_text": json_line(*spec.columns, "seq")}
+                on_stale(stale.withColumns(why))
+        return count
+
     def write(snapshot: Snapshot, stored: DataFrame) -> WriteReport:
-        hot_keys = has_hot_group(deliveries, spec.key)
-        effective = merge.effective_deliveries(stored, deliveries, spec, hot_keys)
+        numbers = F.min("seq"), F.max("seq"), quantile_cuts(deliveries, "seq")
+        (first, last, cuts), applied = deliveries.agg(*numbers).first(), snapshot.last_seq
+        rejected = reject_stale(stored, applied) if applied is not None and first <= applied else 0
+        block = block_among(cuts, F.col("seq"))
+        effective = merge.effective_deliveries(stored, deliveries, spec, applied, block)
         with cached(effective) if on_changes else nullcontext():
             if on_changes:
                 on_changes(effective)
-            return apply_changes(snapshot, merge.net_changes(effective, spec), mark)
+            report = apply_changes(snapshot, merge.net_changes(effective, spec), mark, last)
+        return replace(report, rejected=rejected)
 
     return merge_into(table, deliveries.select(*spec.key).distinct(), write, mark)
 
 
-def apply_in_any_order(table: Table, valid: DataFrame, mark: Mark | None = None) -> WriteReport:
+def apply_in_any_order(
+    store: Store,
+    spec: TableSpec,
+    valid: DataFrame,
+    mark: Mark | None = None,
+    now: Instant | None = None,
+) -> WriteReport:
     """Keep the checked delivery with the greatest `seq` of each key, whichever batch it is in."""
-    last = keep_last(valid.drop("faults", "line_text", "received_at"), table.spec.key, "seq")
-    return upsert(table, last, only_changed=True, only_newer=True, mark=mark)
+    stored = [field.name for field in spec.stored_fields if field.name in valid.columns]
+    last = keep_last(valid.select(*stored), spec.key, "seq")
+    tables = store.table(spec), store.table(CONFIRMATIONS[spec])
+    return upsert_latest(*tables, last, now=now, mark=mark)
+
+
+def replay_dead_letters(
+    store: Store, table: str, path: str, *, now: Instant | None = None
+) -> ReplayReport:
+    """Write the deliveries in a feed's dead-letter files after all. A missing file has none.
+
+    The greatest `seq` wins, so an old letter never undoes a correction and a second replay changes
+    nothing. Items that are still invalid are quarantined.
+    """
+    spec = table_named(table, FEED_TABLES)
+    with cached(landing.dead_letter_texts(read_dead_letters(store.spark, path))) as letters:
+        skipped = letters.where(F.col("items").isNull()).count()
+        items = landing.typed_items(letters, ddl([*spec.fields, SEQ, LOAD_ID]))
+        checked = checkpointed(
+            check_rows(items, spec, unnumbered_fault())
+            .withColumn("faults", F.expr("if(malformed, array('malformed'), faults)"))
+            .withColumn("line_text", F.when(~is_valid(), F.col("item_text")))
+            .drop("malformed", "item_text")
+        )
+    write = partial(apply_in_any_order, store, spec, now=now)
+    replay = partial(route, checked, write, partial(quarantine, store, spec))
+    return ReplayReport(logged(store, spec.name, replay), skipped)
 
 
 def merge_backfill(store: Store, feed: DataFrame, *, now: Instant | None = None) -> DataFrame:
@@ -83,17 +150,18 @@ def merge_backfill(store: Store, feed: DataFrame, *, now: Instant | None = None)
     `unchanged` ones were delivered with the values they had.
     """
     table, write_time = store.table(PROVIDER_BARS), instant(now)
-    delivery = feeds.as_stored(feed.drop("received_at"), PROVIDER_BARS)
-    upsert(table, delivery, now=write_time, only_changed=True)
-
     groups = ["provider", chunk_start("ts", PROVIDER_BARS.chunk_days).alias("chunk_start")]
+    with cached(feeds.as_stored(feed.drop("received_at"), PROVIDER_BARS)) as delivery:
+        sent = checkpointed(delivery.groupBy(*groups).agg(F.count("*").alias("delivered")))
+        upsert(table, delivery, now=write_time, only_changed=True)
+
     stored = table.read().select(*groups, merge.action_at(write_time))
-    inserted, updated, untouched, delivered = (
-        F.count_if(F.col(ACTION) == action) for action in (INSERT, UPDATE, KEEP, "delivered")
+    inserted, updated, untouched = (
+        F.count_if(F.col(ACTION) == action) for action in (INSERT, UPDATE, KEEP)
     )
-    unchanged = delivered - inserted - updated
+    unchanged = F.zeroifnull(F.sum("delivered")) - inserted - updated
     return (
-        stored.union(delivery.select(*groups, F.lit("delivered")))
+        stored.unionByName(sent, allowMissingColumns=True)
         .groupBy("provider", "chunk_start")
         .agg(
             inserted.alias("inserted"),
@@ -104,6 +172,31 @@ def merge_backfill(store: Store, feed: DataFrame, *, now: Instant | None = None)
     )
 
 
-def _write_feed(store: Store, spec: TableSpec, feed: DataFrame) -> WriteReport:
-    write = partial(apply_in_order, store.table(spec))
-    return route(check_feed(feed, spec), write, partial(quarantine, store, spec))
+def _write_feed(store: Store, spec: TableSpec, feed: DataFrame, now: Instant | None) -> WriteReport:
+    table, set_aside = store.table(spec), partial(quarantine, store, spec)
+
+    def write() -> WriteReport:
+        if "seq" in feed.columns:
+            checked = check_feed(feed, spec, now)
+            apply = partial(apply_in_order, table, on_stale=set_aside)
+        else:
+            require_columns(feed, spec.columns)
+            checked = check_rows(feed.select(*spec.columns), spec)
+            apply = partial(_overwrite, table, now=now)
+        with cached(checked):
+            return route(checked, apply, set_aside)
+
+    return logged(store, spec.name, write)
+
+
+def _overwrite(table: Table, valid: DataFrame, now: Instant | None) -> WriteReport:
+    """Upsert rows that have no order, refusing them if two of one key differ.
+
+    A stored row keeps its `seq`, so that a replay of the delivery it came from does not undo this.
+    """
+    spec = table.spec
+    unnumbered = F.lit(None).cast("bigint").alias("seq")
+    with cached(valid.select(*spec.columns, unnumbered).distinct()) as rows:
+        if repeated := rows.groupBy(*spec.key).count().where("count > 1").first():
+            raise ValueError(f"the input has no column seq to decide between {repeated}")
+        return upsert(table, rows, now=now, only_changed=True, spared=["seq"])

@@ -9,8 +9,8 @@ Parsing is the costly step, so its result is checkpointed and not redone when an
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +21,14 @@ from quotelake.catalog import (
     NEWS,
     TENANTS,
     TableSpec,
+    kind_of,
     table_for_kind,
     table_named,
 )
 from quotelake.functions.times import Instant
 from quotelake.jobs.rejects import quarantine, route
-from quotelake.jobs.writes import WriteReport, rows_near, upsert
+from quotelake.jobs.write_log import logged
+from quotelake.jobs.writes import ReplayReport, WriteReport, rows_near, upsert
 from quotelake.operators import landing, news, validation
 from quotelake.operators.ordered import keep_last
 from quotelake.operators.tenancy import require_tenant, with_known_tenant
@@ -41,11 +43,6 @@ from quotelake.sources.table import Mark, Table
 LANDING_ORDER = ("line_id",)
 
 
-class ReplayReport(NamedTuple):
-    items: WriteReport
-    skipped_lines: int
-
-
 def ingest_ndjson(
     store: Store, kind: str, path: str, tenant: str | None, *, now: Instant | None = None
 ) -> WriteReport:
@@ -75,13 +72,19 @@ def restore_csv(
     tenant: str | None,
     layout: CsvFormat = CsvFormat(),
     *,
+    columns: Sequence[str] | None = None,
+    update: Sequence[str] | None = None,
     now: Instant | None = None,
 ) -> WriteReport:
-    """Restore plain or gzip CSV files that hold the columns of a fact table in their order."""
+    """Restore plain or gzip CSV files into a fact table.
+
+    `columns` are those of the files, in their order; by default the table's own. A stored row gets
+    new values only in the columns to `update`, by default all that the files hold.
+    """
     spec = table_named(table, FACT_TABLES)
-    records = read_csv_records(store.spark, path, spec, require_tenant(tenant), layout)
-    checked = validation.check_csv_records(records, spec, store.read(TENANTS))
-    return _load(store, spec, checkpointed(checked), FILE_ORDER, now)
+    held, spared = _chosen_columns(spec, columns, update)
+    records = read_csv_records(store.spark, path, held, require_tenant(tenant), layout)
+    return _restore(store, spec, held, spread(records), FILE_ORDER, spared, now)
 
 
 def restore_csv_lines(
@@ -90,12 +93,14 @@ def restore_csv_lines(
     lines: DataFrame,
     layout: CsvFormat = CsvFormat(),
     *,
+    columns: Sequence[str] | None = None,
+    update: Sequence[str] | None = None,
     now: Instant | None = None,
 ) -> WriteReport:
-    """Restore CSV files that landed line by line, each under its own `session_tenant`."""
-    records = split_csv_lines(lines, spec, layout)
-    checked = validation.check_csv_records(records, spec, store.read(TENANTS))
-    return _load(store, spec, checkpointed(checked), LANDING_ORDER, now)
+    """Like `restore_csv` for files that landed line by line, each under its `session_tenant`."""
+    held, spared = _chosen_columns(spec, columns, update)
+    records = split_csv_lines(spread(lines), held, layout)
+    return _restore(store, spec, held, records, LANDING_ORDER, spared, now)
 
 
 def replay_dead_letters(
@@ -161,6 +166,7 @@ def upsert_last(
     *,
     now: Instant | None = None,
     only_newer: bool = False,
+    spared: Sequence[str] = (),
     mark: Mark | None = None,
 ) -> WriteReport:
     """Upsert the last of the checked rows of each key, or for news of each story."""
@@ -169,17 +175,46 @@ def upsert_last(
     # Only the numbers of landed lines can be compared between loads, so no others are stored.
     seq = F.col("line_id") if order[0] == "line_id" else F.lit(None).cast("bigint")
     rows = last.select(*spec.columns, seq.alias("seq"))
-    write = partial(upsert, table, now=now, only_newer=only_newer, mark=mark)
+    write = partial(upsert, table, now=now, only_newer=only_newer, spared=spared, mark=mark)
     if spec is not NEWS:
         return write(rows)
     with cached(rows) as stories:
-        return write(news.with_row_ids(stories, rows_near(table.snapshot(), stories)))
+        return write(news.with_row_ids(stories, *rows_near(stories, table.snapshot())))
 
 
 def _identity(spec: TableSpec) -> tuple[str, ...]:
     return news.STORY if spec is NEWS else spec.key
 
 
+def _chosen_columns(
+    spec: TableSpec, columns: Sequence[str] | None, update: Sequence[str] | None
+) -> tuple[TableSpec, list[str]]:
+    """The table as files with `columns` hold it, and the values that a restore must spare."""
+    columns = spec.columns if columns is None else columns
+    update = columns if update is None else update
+    fields = {field.name: field for field in spec.fields}
+    if unknown := [name for name in columns if name not in fields or columns.count(name) > 1]:
+        raise ValueError(f"the columns {unknown} are repeated or unknown in {spec.name}")
+    if missing := [name for name in (*_identity(spec), *update) if name not in columns]:
+        raise ValueError(f"the files must also hold the columns {missing}")
+    spared = [name for name in fields if name not in (*_identity(spec), *update)]
+    return replace(spec, fields=tuple(fields[name] for name in columns)), spared
+
+
+def _restore(
+    store: Store,
+    spec: TableSpec,
+    held: TableSpec,
+    records: DataFrame,
+    order: Sequence[str],
+    spared: Sequence[str],
+    now: Instant | None,
+) -> WriteReport:
+    checked = checkpointed(validation.check_csv_records(records, held, store.read(TENANTS)))
+    absent = {it.name: F.lit(None).cast(it.type) for it in spec.fields if it not in held.fields}
+    return _load(store, spec, checked.withColumns(absent), order, now, spared=spared)
+
+
 def _load(
     store: Store,
     spec: TableSpec,
@@ -187,6 +222,9 @@ def _load(
     order: Sequence[str],
     now: Instant | None,
     mark: Mark | None = None,
+    spared: Sequence[str] = (),
 ) -> WriteReport:
-    write = partial(upsert_last, store.table(spec), order=order, now=now, mark=mark)
-    return route(checked, write, partial(quarantine, store, spec))
+    write = partial(upsert_last, store.table(spec), order=order, now=now, spared=spared, mark=mark)
+    load = partial(route, checked, write, partial(quarantine, store, spec))
+    # The batches of a stream, which have marks, are logged by the stream.
+    return load() if mark else logged(store, kind_of(spec), load)

@@ -19,7 +19,7 @@ from quotelake.jobs.writes import WriteReport, accumulate, delete_where, insert_
 from quotelake.operators import runs
 from quotelake.operators.validation import is_valid
 from quotelake.sources.store import Store
-from quotelake.sources.table import Mark, version_of
+from quotelake.sources.table import Mark
 
 
 def job_runs(store: Store) -> DataFrame:
@@ -43,7 +43,7 @@ def record_valid_events(store: Store, events: DataFrame) -> WriteReport:
     report = insert_absent(log, runs.distinct_events(events))
 
     logged, folded = log.snapshot(), ledger.snapshot().position_in(RUN_EVENTS.name)
-    if files := [file for file in logged.files if version_of(file) > folded]:
+    if files := logged.files_after(folded):
         unseen = runs.fold_events(log.scan(files).where(F.col("added_in") > folded))
         mark = Mark(RUN_EVENTS.name, logged.number)
         accumulate(ledger, unseen, runs.folded_run(), mark, runs.with_derived_columns)

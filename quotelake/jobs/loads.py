@@ -36,7 +36,7 @@ def run_loads(store: Store, feed: DataFrame) -> None:
     with cached(_summarise(checked)) as loads:
         record_valid_events(store, _starts(loads))
         sound = checked.join(loads.where(F.col("bad_rows") > 0), "load_id", "anti")
-        apply_in_any_order(store.table(PROVIDER_BARS), sound)
+        apply_in_any_order(store, PROVIDER_BARS, sound)
         record_valid_events(store, _endings(loads))
 
 

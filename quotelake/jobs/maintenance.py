@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.catalog import FACT_TABLES, NEWS, TableSpec, table_named
+from quotelake.catalog import CONFIRMATIONS, FACT_TABLES, NEWS, TableSpec, table_named
 from quotelake.functions.times import DAY, Instant, chunk_start, instant
-from quotelake.jobs.writes import WriteReport, delete_where, insert_absent
+from quotelake.jobs.writes import (
+    DeleteReport,
+    WriteReport,
+    delete_where,
+    finish_deletes,
+    insert_absent,
+)
 from quotelake.operators.content import require_same_rows
 from quotelake.operators.news import one_per_story
 from quotelake.operators.selection import Selection
@@ -20,6 +27,8 @@ from quotelake.sources.dataset import Dataset
 from quotelake.sources.store import Store
 from quotelake.sources.table import FILE, Snapshot, Table, chunk_of, is_compacted
 
+SMALL_FILE_BYTES = 16 << 20
+
 
 def import_tables(
     store: Store, source: Store | Dataset, specs: Sequence[TableSpec]
@@ -85,23 +94,41 @@ def compact_cold_chunks(table: Table, as_of: Instant | None = None) -> DataFrame
     )
 
 
-def apply_retention(store: Store, table_name: str, days: int, as_of: Instant | None = None) -> int:
-    """Delete the rows that are more than `days` old, and return their number.
+def merge_small_files(table: Table, smaller_than: int = SMALL_FILE_BYTES) -> int:
+    """Join the small files of each chunk that has several, and return how many were replaced.
 
-    Expired chunks are dropped whole, and only the chunk that holds the cutoff is rewritten.
+    Every batch of a stream adds such files. Large ones are not read, so this costs little however
+    large the chunks are.
     """
-    table = store.table(table_named(table_name))
-    cutoff = instant(as_of) - days * DAY
     snapshot = table.snapshot()
-    expired = snapshot.files_before(cutoff)
-    dropped = table.scan(expired).count()
-    snapshot.commit(drop=expired)
+    sizes = table.data.sizes([file for file in snapshot.files if not is_compacted(file)])
+    small = [row.file for row in sizes.where(F.col("length") < smaller_than).collect()]
+    per_chunk = Counter(map(chunk_of, small))
+    if crowded := [file for file in small if per_chunk[chunk_of(file)] > 1]:
+        snapshot.commit(snapshot.write(table.scan(crowded)), crowded)
+    return len(crowded)
 
-    snapshot = table.snapshot()
-    too_old = F.col(table.spec.time_column) < cutoff
-    trimmed = delete_where(snapshot, too_old, snapshot.files_between(None, cutoff))
-    table.remove_own_obsolete_files()
-    return dropped + trimmed
+
+def apply_retention(
+    store: Store, table_name: str, days: int, as_of: Instant | None = None
+) -> DeleteReport:
+    """Delete the rows that are more than `days` old.
+
+    Expired chunks are dropped whole, and only the chunk that holds the cutoff is rewritten.
+    """
+    spec, cutoff = table_named(table_name), instant(as_of) - days * DAY
+
+    def expire(table: Table) -> int:
+        snapshot = table.snapshot()
+        expired = snapshot.files_before(cutoff)
+        dropped = table.scan(expired).count()
+        snapshot.commit(drop=expired)
+
+        snapshot, too_old = table.snapshot(), F.col(spec.time_column) < cutoff
+        return dropped + delete_where(snapshot, too_old, snapshot.files_between(None, cutoff))
+
+    tables = {it.name: store.table(it) for it in (CONFIRMATIONS.get(spec), spec) if it}
+    return finish_deletes({name: expire(table) for name, table in tables.items()}, tables.values())
 
 
 def delete_slice(store: Store, table_name: str, tenant: str | None, selection: Selection) -> int:

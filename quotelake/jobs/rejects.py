@@ -14,7 +14,6 @@ from quotelake.functions.json_values import stable_id
 from quotelake.functions.times import instant
 from quotelake.jobs.writes import WriteReport, insert_absent
 from quotelake.operators.validation import is_valid
-from quotelake.session import side_by_side
 from quotelake.sources.store import Store
 
 _ORIGIN = ("session_tenant", "file_path", "line_id", "item", "line_text")
@@ -27,19 +26,16 @@ def route(
     write: Callable[[DataFrame], WriteReport],
     set_aside: Callable[[DataFrame], object],
 ) -> WriteReport:
-    """Hand the valid rows to `write` and the others to `set_aside`.
+    """Hand the rejected rows to `set_aside`, and then the valid ones to `write`.
 
-    `checked` is read several times, so callers materialise it if it had to be parsed from text.
+    So no write is ever committed while its rejects are unaccounted for. `checked` is read several
+    times, so callers materialise it.
     """
     submitted, accepted = checked.agg(F.count("*"), F.count_if(is_valid())).first()
-    report, _ = side_by_side(
-        checked.sparkSession,
-        [
-            lambda: write(checked.where(is_valid())) if accepted else WriteReport(),
-            lambda: set_aside(checked.where(~is_valid())) if accepted < submitted else None,
-        ],
-    )
-    report = replace(report, submitted=submitted, rejected=submitted - accepted)
+    if accepted < submitted:
+        set_aside(checked.where(~is_valid()))
+    report = write(checked.where(is_valid())) if accepted else WriteReport()
+    report = replace(report, submitted=submitted, rejected=report.rejected + submitted - accepted)
     logger.info("batch done: %s", report)
     return report
 
@@ -47,9 +43,15 @@ def route(
 def quarantine(store: Store, spec: TableSpec, rejects: DataFrame) -> WriteReport:
     """Keep rejected input with its faults. The same input is kept once, however often it comes."""
     origin = [column for column in _ORIGIN if column in rejects.columns]
+    # A row that did not come from a file has its `seq`, if any, as its place.
+    place = {
+        "file_path": F.lit(None).cast("string"),
+        "line_id": (F.col("seq") if "seq" in rejects.columns else F.lit(None)).cast("bigint"),
+    }
     rows = rejects.select(
         stable_id(*origin).alias("reject_id"),
         *origin,
+        *(value.alias(name) for name, value in place.items() if name not in origin),
         "faults",
         F.lit(instant()).alias("created_at"),
     )

@@ -1,7 +1,9 @@
-"""Keep the daily rollup of the bars current."""
+"""Keep rollups of the bars current."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,25 +14,43 @@ from quotelake.operators.rollups import bucket, roll_up
 from quotelake.operators.spans import Spans
 from quotelake.session import cached
 from quotelake.sources.store import Store
+from quotelake.sources.table import Mark, Table
 
 
 def refresh_daily_bars(
     store: Store, bars: DataFrame, since: Instant | None = None, *, now: Instant | None = None
 ) -> WriteReport:
-    """Roll up again the days of a series that hold a bar written at or after `since`, or all days.
+    """Roll up again the days of a series with a bar written at or after `since`, or all days."""
+    table = store.table(DAILY_BARS)
+    if since is None:
+        return _write(table, roll_up(bars, DAY), now)
+    return recompute(table, DAY, bars, bars.where(F.col("updated_at") >= instant(since)), now=now)
+
+
+def recompute(
+    table: Table,
+    width: timedelta,
+    bars: DataFrame | Table,
+    changed: DataFrame,
+    *,
+    now: Instant | None = None,
+    mark: Mark | None = None,
+) -> WriteReport:
+    """Roll up again the buckets, of a day or less, that hold one of the `changed` bars.
 
-    A day is recomputed from all its bars, because a correction cannot be taken out of a high or
-    a low. Days that come out the same are not written.
+    A bucket is recomputed from all its `bars`, because a correction cannot be taken out of a high
+    or a low. Buckets that come out the same are not written.
     """
-    table = store.table(DAILY_BARS)
+    with cached(changed.select(*BARS.series, bucket(width)).distinct()) as touched:
+        spans = Spans(touched, "bucket_start", chunk_start("bucket_start", BARS.chunk_days))
+        if isinstance(bars, Table):
+            bars = bars.scan(bars.snapshot().files_in(spans.chunks))
+        buckets = roll_up(bars.where(spans.cover("ts", longer_by=width - MICROSECOND)), width)
+        return _write(table, buckets.join(touched, list(table.spec.key), "semi"), now, mark)
 
-    def write(days: DataFrame) -> WriteReport:
-        return upsert(table, days.select(*DAILY_BARS.columns), now=now, only_changed=True)
 
-    if since is None:
-        return write(roll_up(bars, DAY))
-    written = bars.where(F.col("updated_at") >= instant(since))
-    with cached(written.select(*BARS.series, bucket(DAY)).distinct()) as touched:
-        spans = Spans(touched, "bucket_start", chunk_start("bucket_start", BARS.chunk_days))
-        days = roll_up(bars.where(spans.cover("ts", longer_by=DAY - MICROSECOND)), DAY)
-        return write(days.join(touched, list(DAILY_BARS.key), "semi"))
+def _write(
+    table: Table, buckets: DataFrame, now: Instant | None, mark: Mark | None = None
+) -> WriteReport:
+    rows = buckets.select(*table.spec.columns)
+    return upsert(table, rows, now=now, only_changed=True, mark=mark)

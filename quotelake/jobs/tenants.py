@@ -7,12 +7,11 @@ import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quotelake.catalog import TENANT_OWNED, TENANTS, ddl
 from quotelake.functions.times import instant
-from quotelake.jobs.writes import delete_where, insert_absent
+from quotelake.jobs.writes import DeleteReport, delete_where, finish_deletes, insert_absent
 from quotelake.operators.tenancy import resolve_tenant
 from quotelake.operators.validation import check_rows
 from quotelake.session import side_by_side
@@ -48,26 +47,22 @@ def add_tenant(
     return resolve_tenant(store.read(TENANTS), name)
 
 
-def purge_tenants(store: Store, names: Sequence[str]) -> dict[str, int]:
-    """Delete the tenants with these short names and all their rows; return the rows per table.
+def purge_tenants(store: Store, names: Sequence[str]) -> DeleteReport:
+    """Delete the tenants with these short names and all their rows.
 
-    The tenants and their settings go last, so a purge that was stopped finds them again.
+    The tenants and their settings go last, so a purge that was stopped finds them again. Running
+    it again also tells whether the files that it left have been removed since.
     """
     doomed = store.read(TENANTS).where(F.col("tenant_id").isin(list(names)))
     ids = [tenant.id for tenant in doomed.select("id").collect()]
-    if not ids:
-        return {}
-    owned, sent = F.col("tenant_id").isin(ids), F.col("session_tenant").isin(ids)
-    purges = {}
-    for spec in TENANT_OWNED:
-        purges[spec.name] = partial(_purge, store.table(spec), owned)
-        purges[f"quarantine/{spec.name}"] = partial(_purge, store.quarantine(spec), sent)
-    deleted = dict(zip(purges, side_by_side(store.spark, list(purges.values()))))
-    deleted[TENANTS.name] = _purge(store.table(TENANTS), F.col("id").isin(ids))
-    return {name: count for name, count in deleted.items() if count}
 
+    def purge(table: Table, owner: str) -> int:
+        return delete_where(table.snapshot(), F.col(owner).isin(ids)) if ids else 0
 
-def _purge(table: Table, condition: Column) -> int:
-    deleted = delete_where(table.snapshot(), condition)
-    table.remove_own_obsolete_files()
-    return deleted
+    owned = {}
+    for spec in TENANT_OWNED:
+        owned[spec.name] = store.table(spec), "tenant_id"
+        owned[f"quarantine/{spec.name}"] = store.quarantine(spec), "session_tenant"
+    counts = side_by_side(store.spark, [partial(purge, *it) for it in owned.values()])
+    deleted = {**dict(zip(owned, counts)), TENANTS.name: purge(store.table(TENANTS), "id")}
+    return finish_deletes(deleted, [*(table for table, _ in owned.values()), store.table(TENANTS)])

@@ -10,6 +10,7 @@ import json
 import secrets
 import time
 from collections.abc import Mapping, Sequence
+from dataclasses import astuple
 from datetime import datetime
 
 from quotelake.catalog import RUN_EVENTS, RUN_MODES, RUN_OUTCOMES, ddl
@@ -101,5 +102,15 @@ class Run:
 
 
 def sync_ledger(store: Store) -> WriteReport:
-    """Bring the calls of all tracked runs into the ledger."""
-    return record_events(store, store.topic(RUN_EVENTS.name).read(ddl(RUN_EVENTS.fields), "json"))
+    """Bring the calls that tracked runs have made since the last time into the ledger."""
+    topic, reports = store.topic(RUN_EVENTS.name), [WriteReport()]
+    if topic.exists():
+        calls = store.spark.readStream.schema(ddl(RUN_EVENTS.fields)).json(topic.path)
+        (
+            calls.writeStream.foreachBatch(lambda new, _: reports.append(record_events(store, new)))
+            .option("checkpointLocation", store.checkpoint("sync_ledger"))
+            .trigger(availableNow=True)
+            .start()
+            .awaitTermination()
+        )
+    return WriteReport(*map(sum, zip(*map(astuple, reports))))

@@ -7,9 +7,10 @@ files. All that comes back from the executors is a row per chunk or per file.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +18,11 @@ from pyspark.sql import functions as F
 from quotelake.functions.times import Instant, instant
 from quotelake.operators import merge
 from quotelake.operators.spans import Spans
-from quotelake.session import cached
-from quotelake.sources.table import FILE, Mark, Snapshot, Table, chunk_of, is_compacted
+from quotelake.session import cached, side_by_side
+from quotelake.sources.table import FILE, Mark, Snapshot, Table
 
-SMALL_FILE_BYTES = 16 << 20
-# Every batch of a stream adds files, so their writer joins the small ones every so many versions.
-TIDY_EVERY = 32
+# Per replaced file, or None for new keys: the number of changed rows and of their updates.
+_Tally = Sequence[tuple[str | None, int, int]]
 
 
 @dataclass(frozen=True)
@@ -44,54 +44,74 @@ class WriteReport:
         return max(self.accepted - self.inserted - self.updated, 0)
 
 
-def rows_near(snapshot: Snapshot, incoming: DataFrame) -> DataFrame:
-    """The stored rows in the ranges of time, or else of the key, that `incoming` touches."""
-    table = snapshot.table
-    if not snapshot.files:
-        return table.scan([])
+class ReplayReport(NamedTuple):
+    """What became of the items of dead letters, and how many lines could not be decoded."""
+
+    items: WriteReport
+    skipped_lines: int
+
+
+class DeleteReport(NamedTuple):
+    """The rows deleted per table, and the unused data files that are still on disk.
+
+    No reader sees the rows any more. But a job removes only files that its own run wrote, so it is
+    `finished` only once the store's operator has removed the `files_left`.
+    """
+
+    deleted: dict[str, int]
+    files_left: list[str]
+
+    @property
+    def finished(self) -> bool:
+        return not self.files_left
+
+
+def rows_near(incoming: DataFrame, *snapshots: Snapshot) -> list[DataFrame]:
+    """For tables with the same chunks, their rows in the ranges that `incoming` touches.
+
+    These are ranges of time, or else of the key.
+    """
+    table = snapshots[0].table
+    if not any(snapshot.chunks for snapshot in snapshots):
+        return [snapshot.table.scan([]) for snapshot in snapshots]
     column = table.spec.time_column or table.spec.key[0]
     spans = Spans(incoming, column, table.chunk())
-    files = [file for file in snapshot.files if chunk_of(file) in spans.chunks]
-    return table.scan(files).where(spans.cover(column))
+    covered = spans.cover(column)
+    return [it.table.scan(it.files_in(spans.chunks)).where(covered) for it in snapshots]
 
 
-def apply_changes(snapshot: Snapshot, changes: DataFrame, mark: Mark | None = None) -> WriteReport:
-    """Commit the result of a merge operator."""
-    if not snapshot.files:
-        return _add(snapshot, changes, mark)
-    table = snapshot.table
+def apply_changes(
+    snapshot: Snapshot, changes: DataFrame, mark: Mark | None = None, last_seq: int | None = None
+) -> WriteReport:
+    """Commit the result of a merge operator, which is evaluated once."""
     with cached(changes):
         tally = changes.groupBy(FILE).agg(F.count("*"), F.sum(merge.UPDATES)).collect()
-        replaced = [file for file, _, _ in tally if file]
-        outdated = changes.where(F.col(FILE).isNotNull())
-        neighbours = table.scan(replaced).join(outdated, list(table.spec.key), "anti")
-        rows = changes.unionByName(neighbours, allowMissingColumns=True)
-        added = snapshot.write(rows) if tally else []
-    inserted = sum(count for file, count, _ in tally if not file)
-    updated = sum(updates for _, _, updates in tally)
-    return _commit(snapshot, added, replaced, mark, inserted=inserted, updated=updated)
+        added = _write_changes(snapshot, changes, tally)
+    return _commit_changes(snapshot, added, tally, mark, last_seq)
 
 
 def merge_into(
     table: Table,
     incoming: DataFrame,
-    write: Callable[[Snapshot, DataFrame], WriteReport],
+    write: Callable[..., WriteReport],
     mark: Mark | None = None,
+    beside: Sequence[Snapshot] = (),
 ) -> WriteReport:
-    """Call `write(snapshot, stored)` with at least the stored rows of the distinct incoming keys.
+    """Call `write(snapshot, stored)` with the stored rows of the distinct incoming keys.
 
-    A `mark` that the table has seen before is not written again.
+    The rows that the tables `beside` it hold for those keys follow as further arguments. A `mark`
+    that the table has seen before is not written again.
     """
     snapshot = table.snapshot()
     if snapshot.has_applied(mark):
         return WriteReport(**snapshot.counts_at(mark))
-    if len(snapshot.files) <= 1:
-        return write(snapshot, table.scan(snapshot.files))
+    if not snapshot.chunks:
+        return write(snapshot, *(it.table.scan([]) for it in (snapshot, *beside)))
     # Once cached, the batch has a known size. Spark broadcasts it only if that is small enough,
     # and the stored rows are then searched without being shuffled.
     with cached(incoming):
-        stored = rows_near(snapshot, incoming).join(incoming, list(table.spec.key), "semi")
-        return write(snapshot, stored)
+        near = rows_near(incoming, snapshot, *beside)
+        return write(snapshot, *(it.join(incoming, list(table.spec.key), "semi") for it in near))
 
 
 def upsert(
@@ -101,18 +121,58 @@ def upsert(
     now: Instant | None = None,
     only_changed: bool = False,
     only_newer: bool = False,
+    spared: Collection[str] = (),
     mark: Mark | None = None,
 ) -> WriteReport:
     """Insert or overwrite rows with distinct keys; see `merge.upsert_changes` for the options."""
-    options = {"only_changed": only_changed, "only_newer": only_newer}
+    options = {"only_changed": only_changed, "only_newer": only_newer, "spared": spared}
 
     def write(snapshot: Snapshot, stored: DataFrame) -> WriteReport:
         changes = merge.upsert_changes(stored, rows, table.spec, instant(now), **options)
-        return apply_changes(snapshot, changes, mark)
+        return apply_changes(snapshot, changes.where(~merge.only_confirms()), mark)
 
     return merge_into(table, rows, write, mark)
 
 
+def upsert_latest(
+    table: Table,
+    confirmations: Table,
+    rows: DataFrame,
+    *,
+    now: Instant | None = None,
+    mark: Mark | None = None,
+) -> WriteReport:
+    """Give each of some distinct keys the values of its greatest `seq`, whenever that arrives.
+
+    A later row that repeats the stored values rewrites nothing. Its key and `seq` are appended to
+    `confirmations`, so that a row from between the two is still known to be outdated.
+    """
+    confirmed = confirmations.snapshot()
+
+    def write(snapshot: Snapshot, stored: DataFrame, vouched: DataFrame) -> WriteReport:
+        fresh = merge.newer_than(rows, vouched, table.spec)
+        options = {"only_changed": True, "only_newer": True}
+        outcomes = merge.upsert_changes(stored, fresh, table.spec, instant(now), **options)
+        confirms = merge.only_confirms()
+        with cached(outcomes):
+            groups = (
+                outcomes.groupBy(confirms.alias("confirms"), FILE)
+                .agg(F.count("*"), F.sum(merge.UPDATES), F.max("seq").alias("last_seq"))
+                .collect()
+            )
+            tally = [group[1:4] for group in groups if not group.confirms]
+            writes = [partial(_write_changes, snapshot, outcomes.where(~confirms), tally)]
+            if len(tally) < len(groups):
+                writes.append(partial(confirmed.write, outcomes.where(confirms), in_ranges=False))
+            added, *noted = side_by_side(table.spark, writes)
+        # In this order, a batch that stops in between is repeated and finds them already noted.
+        confirmed.commit(*noted)
+        last_seq = max((group.last_seq for group in groups), default=None)
+        return _commit_changes(snapshot, added, tally, mark, last_seq)
+
+    return merge_into(table, rows, write, mark, [confirmed])
+
+
 def accumulate(
     table: Table,
     partials: DataFrame,
@@ -166,34 +226,38 @@ def delete_where(
     return sum(hits.values())
 
 
-def merge_small_files(table: Table, smaller_than: int = SMALL_FILE_BYTES) -> int:
-    """Join the small files of each chunk that has several, and return how many were replaced.
-
-    Large files are not read, so this costs little however large the chunks are.
-    """
-    snapshot = table.snapshot()
-    sizes = table.data.sizes([file for file in snapshot.files if not is_compacted(file)])
-    small = [row.file for row in sizes.where(F.col("length") < smaller_than).collect()]
-    per_chunk = Counter(map(chunk_of, small))
-    if crowded := [file for file in small if per_chunk[chunk_of(file)] > 1]:
-        snapshot.commit(snapshot.write(table.scan(crowded)), crowded)
-    return len(crowded)
+def finish_deletes(deleted: Mapping[str, int], tables: Iterable[Table]) -> DeleteReport:
+    """Remove the unused files that this run wrote to `tables`, and report all others."""
+    files_left = []
+    for table in tables:
+        table.remove_own_obsolete_files()
+        files_left += table.obsolete_data_files()
+    return DeleteReport({name: count for name, count in deleted.items() if count}, files_left)
 
 
 def _add(snapshot: Snapshot, rows: DataFrame, mark: Mark | None = None) -> WriteReport:
-    """Commit rows that replace none, in one pass. They are counted in the written files."""
-    files = snapshot.write(rows)
-    written = snapshot.table.scan(files)
-    is_merge = merge.UPDATES in rows.columns and "update_count" in written.columns
-    updates = F.zeroifnull(F.sum("update_count")) if is_merge else F.lit(0)
-    inserted, updated = written.agg(F.count("*"), updates).first()
-    return _commit(snapshot, files, [], mark, inserted=inserted, updated=updated)
+    """Commit rows that replace none. They are counted in the written files."""
+    files = snapshot.write(rows, in_ranges=not snapshot.table.spec.bucket)
+    inserted = snapshot.table.scan(files).count()
+    snapshot.commit(files, mark=mark, inserted=inserted)
+    return WriteReport(inserted=inserted)
+
+
+def _write_changes(snapshot: Snapshot, changes: DataFrame, tally: _Tally) -> list[str]:
+    """Write the changed rows, with the other rows of the files that they replace."""
+    if replaced := [file for file, _, _ in tally if file]:
+        table, outdated = snapshot.table, changes.where(F.col(FILE).isNotNull())
+        neighbours = table.scan(replaced).join(outdated, list(table.spec.key), "anti")
+        changes = changes.unionByName(neighbours, allowMissingColumns=True)
+    return snapshot.write(changes) if tally else []
 
 
-def _commit(
-    snapshot: Snapshot, add: list[str], drop: list[str], mark: Mark | None, **counts: int
+def _commit_changes(
+    snapshot: Snapshot, added: list[str], tally: _Tally, mark: Mark | None, last_seq: int | None
 ) -> WriteReport:
-    snapshot.commit(add, drop, mark, **counts)
-    if (snapshot.number + 1) % TIDY_EVERY == 0:
-        merge_small_files(snapshot.table)
+    counts = {
+        "inserted": sum(count for file, count, _ in tally if not file),
+        "updated": sum(updates for _, _, updates in tally),
+    }
+    snapshot.commit(added, [file for file, _, _ in tally if file], mark, last_seq, **counts)
     return WriteReport(**counts)

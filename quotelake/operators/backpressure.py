@@ -102,9 +102,9 @@ def _with_level_before(entries: DataFrame, earlier: DataFrame | None = None) ->
         heads = earlier.select("coordinator_id", *_LANDMARKS)
         rows = rows.unionByName(heads, allowMissingColumns=True)
     landmarks = {name: (F.max, F.col(name)) for name in _LANDMARKS}
-    entry = F.col("entry_id")
+    entry, block = F.col("entry_id"), sequence_block(entries, "entry_id")
     return (
-        over_preceding(rows, ["coordinator_id"], [entry], sequence_block("entry_id"), **landmarks)
+        over_preceding(rows, ["coordinator_id"], [entry], block, **landmarks)
         .where(F.coalesce(entry > F.col("last_entry"), entry.isNotNull()))
         .withColumn("level_before", level())
     )

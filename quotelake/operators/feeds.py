@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,17 @@ def as_stored(feed: DataFrame, spec: TableSpec) -> DataFrame:
     return keep_last(accepted(feed, spec), spec.key, "seq")
 
 
+def stack_feeds(tables: Mapping[TableSpec, DataFrame], *more: Column | str) -> DataFrame:
+    """Provider bars and signals in one table, with the interval or signal name as `series`."""
+    parts = [
+        rows.withColumns({"table_name": F.lit(spec.name), "series": F.col(spec.series[-1])})
+        for spec, rows in tables.items()
+    ]
+    values = [field.name for spec in tables for field in spec.value_fields]
+    stacked = reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
+    return stacked.select("table_name", "provider", "symbol", "series", "ts", *values, *more)
+
+
 def duplicate_keys(feed: DataFrame, spec: TableSpec) -> DataFrame:
     """Keys that were delivered more than once. One version means replays, more mean conflicts."""
     versions = (

@@ -5,11 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.json_values import as_array, as_number, as_string, json_object
+from quotelake.functions.json_values import (
+    as_array,
+    as_number,
+    as_string,
+    element_texts,
+    json_object,
+)
 from quotelake.functions.retries import sounds_transient
 from quotelake.functions.text_values import is_blank_or_comment
 from quotelake.session import parsed_once
 
+_ORIGIN = ("line_id", "file_path", "session_tenant")
+
 
 def file_report(lines: DataFrame) -> DataFrame:
     """Per kind and file: how many lines are skipped, records or malformed, and record sizes."""
@@ -54,9 +62,25 @@ def dead_letter_records(lines: DataFrame) -> DataFrame:
 
 def dead_letter_items(records: DataFrame) -> DataFrame:
     """The items of dead-letter records as lines of their own, numbered by `item` in a record."""
-    origin = ("line_id", "file_path", "session_tenant")
-    items = records.select(*origin, F.posexplode("items").alias("item", "value"))
-    return items.select(*origin, "item", F.to_json("value").alias("line_text"))
+    items = records.select(*_ORIGIN, F.posexplode("items").alias("item", "value"))
+    return items.select(*_ORIGIN, "item", F.to_json("value").alias("line_text"))
+
+
+def dead_letter_texts(lines: DataFrame) -> DataFrame:
+    """Each dead-letter line with its `items` exactly as spelled; null if it cannot be decoded."""
+    return lines.select(*_ORIGIN, element_texts(F.col("line_text"), "items").alias("items"))
+
+
+def typed_items(letters: DataFrame, schema: str) -> DataFrame:
+    """The items of `dead_letter_texts` that were written from rows of `schema`, as such rows.
+
+    Each also has its origin, its `item_text`, and whether it is `malformed`.
+    """
+    options = {"columnNameOfCorruptRecord": "malformed", "timeZone": "UTC"}
+    record = F.from_json("item_text", f"{schema}, malformed string", options)
+    items = letters.select(*_ORIGIN, F.posexplode("items").alias("item", "item_text"))
+    typed = items.select("*", F.inline(F.array(record)))
+    return typed.withColumn("malformed", F.col("malformed").isNotNull())
 
 
 def dead_letter_triage(records: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ number of `UPDATES`. Keys that need no write are left out, which is why a replay
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 from functools import reduce
 from operator import and_
@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from quotelake.catalog import TableSpec
 from quotelake.functions.json_values import same_json
-from quotelake.operators.ordered import last_by, over_preceding, sequence_block
+from quotelake.operators.ordered import keep_last, last_by, over_preceding
 from quotelake.sources.table import FILE
 
 UPDATES = "_updates"
 ACTION = "action"
 INSERT = "insert"
 UPDATE = "update"
-# The values stay, but a later delivery has vouched for them, so the row's `seq` moves on.
+# The values stay, but a later delivery has vouched for them, so those before it are outdated.
 CONFIRM = "confirm"
 KEEP = "keep"
 
@@ -37,62 +37,85 @@ def upsert_changes(
     *,
     only_changed: bool = False,
     only_newer: bool = False,
+    spared: Collection[str] = (),
 ) -> DataFrame:
     """Insert new keys and overwrite all values of known ones; `incoming` has each key once.
 
     With `only_changed`, a row whose values are stored already keeps its `updated_at`. With
     `only_newer`, a row is ignored unless its `seq` is above the stored one, so the outcome does
-    not depend on the order in which batches arrive.
+    not depend on the order in which batches arrive. With both, the result also has the rows that
+    `only_confirms` finds. A known key keeps its values in the columns `spared`.
     """
-    others = [column for column in stored.columns if column not in spec.key]
-    paired = incoming.join(
-        stored.select(*spec.key, F.struct(*others).alias("stored")), list(spec.key), "left"
-    )
+    paired = _with_stored(incoming, stored, spec, "left")
     action = F.when(F.col("stored").isNull(), INSERT)
     if only_newer:
         action = action.when(F.col("seq") <= F.col("stored.seq"), KEEP)
     if only_changed:
         action = action.when(_has_values_of("stored", spec), CONFIRM if only_newer else KEEP)
-    confirmed, updates = F.col(ACTION) == CONFIRM, (F.col(ACTION) == UPDATE).cast("int")
+    is_new, updates = F.col(ACTION) == INSERT, (F.col(ACTION) == UPDATE).cast("int")
     return (
         paired.withColumn(ACTION, action.otherwise(UPDATE))
         .where(F.col(ACTION) != KEEP)
         .withColumns(
             {
                 "created_at": F.coalesce("stored.created_at", F.lit(now)),
-                "updated_at": F.when(confirmed, F.col("stored.updated_at")).otherwise(now),
+                "updated_at": F.lit(now),
                 "update_count": F.zeroifnull("stored.update_count") + updates,
                 UPDATES: updates,
                 FILE: F.col(f"stored.{FILE}"),
+                **{it: F.when(is_new, F.col(it)).otherwise(F.col(f"stored.{it}")) for it in spared},
             }
         )
-        .drop("stored", ACTION)
+        .drop("stored")
     )
 
 
+def only_confirms() -> Column:
+    """Whether a row of `upsert_changes` repeats the stored values under a greater `seq`."""
+    return F.col(ACTION) == CONFIRM
+
+
+def newer_than(incoming: DataFrame, confirmed: DataFrame, spec: TableSpec) -> DataFrame:
+    """The incoming rows whose `seq` is above all that are confirmed for their key."""
+    same_key = " AND ".join(f"incoming.{name} = confirmed.{name}" for name in spec.key)
+    outdated = F.expr(f"{same_key} AND incoming.seq <= confirmed.seq")
+    return incoming.alias("incoming").join(confirmed.alias("confirmed"), outdated, "anti")
+
+
+def stale_deliveries(
+    stored: DataFrame, deliveries: DataFrame, spec: TableSpec, last_seq: int
+) -> DataFrame:
+    """The deliveries that go back to `last_seq` or before and contradict their stored row.
+
+    Only the last such delivery of a key is judged, so a repeat of its whole history is no fault.
+    """
+    earlier = keep_last(deliveries.where(F.col("seq") <= last_seq), spec.key, "seq")
+    paired = _with_stored(earlier, stored, spec, "inner")
+    return paired.where(~_has_values_of("stored", spec)).select(*deliveries.columns)
+
+
 def effective_deliveries(
-    stored: DataFrame, deliveries: DataFrame, spec: TableSpec, hot_keys: bool = True
+    stored: DataFrame, deliveries: DataFrame, spec: TableSpec, last_seq: int | None, block: Column
 ) -> DataFrame:
     """The deliveries that insert or update their key when applied one by one in `seq` order.
 
     A delivery is measured against the one before it, or against the stored row if that is
-    later; deliveries up to the stored `seq` were applied before. The stored row reaches its
-    deliveries as the head of their sequence and not through a join, so one key may be delivered
-    any number of times. Where `hot_keys` can be ruled out, a single shuffle does.
+    later; for a stored key, deliveries up to `last_seq` have no effect. The stored row reaches its
+    deliveries as the head of their sequence and not through a join, and sequences are cut by
+    `block`, so one key may be delivered any number of times.
     """
     version = F.struct("seq", *(field.name for field in spec.value_fields))
-    heads = stored.select(
+    heads = stored.withColumn("seq", F.greatest("seq", F.lit(last_seq))).select(
         *spec.key,
         version.alias("version"),
         F.struct("created_at", "update_count", FILE).alias("stored"),
     )
-    if hot_keys:
-        deliveries = deliveries.dropDuplicates([*spec.key, "seq"])
+    deliveries = deliveries.dropDuplicates([*spec.key, "seq"])
     sequences = over_preceding(
         deliveries.withColumn("version", version).unionByName(heads, allowMissingColumns=True),
         spec.key,
         ["seq"],
-        sequence_block("seq") if hot_keys else None,
+        block,
         before=(F.max, F.col("version")),
         stored=(F.max, F.col("stored")),
     )
@@ -155,6 +178,11 @@ def action_at(write_time: datetime) -> Column:
     )
 
 
+def _with_stored(rows: DataFrame, stored: DataFrame, spec: TableSpec, how: str) -> DataFrame:
+    others = F.struct(*(column for column in stored.columns if column not in spec.key))
+    return rows.join(stored.select(*spec.key, others.alias("stored")), list(spec.key), how)
+
+
 def _has_values_of(other: str, spec: TableSpec) -> Column:
     """Whether a row's values equal those in the struct `other`; nulls and NaNs equal themselves."""
     tests = []

@@ -12,35 +12,42 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import bucket_start, floor_to, shifted
+from quotelake.functions.arrays import constant, count_below
+from quotelake.functions.times import bucket_start, shifted
+from quotelake.session import checkpointed
 
 Aggregate = Callable[[str], Column]
 
-# Consecutive sequence numbers per block: a short task, yet few blocks even in a trillion rows.
-SEQUENCE_BLOCK = 1 << 15
+BLOCKS_PER_TASK = 4
+MAX_BLOCKS = 4096
 
 
-def sequence_block(sequence: str) -> Column:
-    """The block of a row that is ordered by a running number."""
-    return floor_to(F.col(sequence), SEQUENCE_BLOCK)
+def quantile_cuts(rows: DataFrame, number: Column | str) -> Column:
+    """An aggregate: the whole numbers that cut `rows` into equal blocks, a few for each task."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = min(BLOCKS_PER_TASK * tasks, MAX_BLOCKS)
+    shares = ", ".join(f"{block / blocks}D" for block in range(1, blocks))
+    return F.percentile_approx(number, F.expr(f"array({shares})"), 8 * blocks)
+
 
+def block_among(cuts: Sequence[int] | None, number: Column) -> Column:
+    """The block, from 0 to `len(cuts)`, in which `number` lies; null lies in the first."""
+    return count_below(constant(cuts or [], "array<bigint>"), number)
 
-def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a group may be larger than both a block and a task's fair share of the rows.
 
-    Only hash buckets are counted, so hardly anything is shuffled however many groups there are.
+def sequence_block(rows: DataFrame, sequence: str) -> Column:
+    """The block of a row that is ordered by a running number, however sparse the numbers are.
+
+    This reads that one column of `rows`.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(8 * tasks))).count()
-    fullest, total = buckets.agg(F.max("count"), F.sum("count")).first()
-    return total is not None and fullest > max(SEQUENCE_BLOCK, total / tasks)
+    return block_among(rows.agg(quantile_cuts(rows, sequence)).first()[0], F.col(sequence))
 
 
 def over_preceding(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    block: Column | None,
+    block: Column,
     **running: tuple[Aggregate, Column],
 ) -> DataFrame:
     """Add aggregates over the rows that precede each row in its group. Null keys are equal.
@@ -51,7 +58,7 @@ def over_preceding(
     `block` cuts a group into stretches and must not fall along `order`. Each block is totalled
     on the map side, one row per block is run through a window over the group, and the result
     seeds an ordinary window within the block. No task sees more than a block, or more than one
-    row per block. Groups that are known to be small need no blocks.
+    row per block.
     """
     totals = {name: aggregate(name) for name, (aggregate, _) in running.items()}
 
@@ -61,9 +68,6 @@ def over_preceding(
         return {name: total.over(earlier) for name, total in totals.items()}
 
     values = {name: value for name, (_, value) in running.items()}
-    if block is None:
-        return rows.withColumns(values).withColumns(so_far(keys, *order))
-
     blocks = [*keys, "_block"]
     blocked = rows.withColumns({"_block": block, "_seed": F.lit(False), **values})
     seeds = (
@@ -82,6 +86,16 @@ def over_preceding(
     )
 
 
+def running_totals(rows: DataFrame, order: Sequence[str], **sizes: Column) -> DataFrame:
+    """Add, under each keyword, the sum of its size over all rows that come earlier in `order`."""
+    # Stored, because ranges are sampled and would differ from one evaluation to the next.
+    dealt = rows.repartitionByRange(*order)
+    ranged = checkpointed(dealt.withColumn("_range", F.spark_partition_id()))
+    sums = {name: (F.sum, size) for name, size in sizes.items()}
+    totalled = over_preceding(ranged, [], order, F.col("_range"), **sums)
+    return totalled.drop("_range").fillna(0, list(sizes))
+
+
 def trailing_sum(
     rows: DataFrame, keys: Sequence[str], time: str, value: str, span: timedelta
 ) -> DataFrame:

@@ -26,7 +26,8 @@ def validate_events(
 
     `violations` names the place and keyword of every broken rule, and `unchecked` the keywords of
     the schema that are not supported; while there are any, no event is called valid, and `is_valid`
-    is false or null. An event that no track describes gets one row whose track and verdict are null.
+    is false or null. An event that no track describes gets one row whose track and verdict are
+    null.
 
     Only the schemas asked for are fetched, one per kind and track. They become column
     expressions, so the events are parsed once and never shuffled.

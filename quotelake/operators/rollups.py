@@ -21,28 +21,22 @@ def bucket(width: timedelta) -> Column:
     return bucket_start("ts", width, FIRST_MONDAY).alias("bucket_start")
 
 
-def joined_stretches() -> list[Column]:
-    """Aggregates that join stretches of a series, be they single bars or earlier rollups."""
-    return [
-        F.min_by("open_price", "first_ts").alias("open_price"),
-        F.max("high_price").alias("high_price"),
-        F.min("low_price").alias("low_price"),
-        F.max_by("close_price", "last_ts").alias("close_price"),
-        F.sum("volume").alias("volume"),
-        F.sum("bar_count").alias("bar_count"),
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-    ]
-
-
 def roll_up(bars: DataFrame, width: timedelta, keys: Sequence[str] = BARS.series) -> DataFrame:
     """One bar per series and bucket, with the times of its first and last bar.
 
     The open is the first bar's and the close the last bar's, even if null; high, low and volume
     ignore nulls.
     """
-    single = {"first_ts": F.col("ts"), "last_ts": F.col("ts"), "bar_count": F.lit(1)}
-    return bars.withColumns(single).groupBy(*keys, bucket(width)).agg(*joined_stretches())
+    return bars.groupBy(*keys, bucket(width)).agg(
+        F.min_by("open_price", "ts").alias("open_price"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max_by("close_price", "ts").alias("close_price"),
+        F.sum("volume").alias("volume"),
+        F.count("*").alias("bar_count"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
 
 
 def resample(provider_bars: DataFrame, width: timedelta = HOUR) -> DataFrame:

@@ -52,7 +52,6 @@ def fold_events(events: DataFrame) -> DataFrame:
     single_calls = events.withColumns(
         {
             "start_event_id": F.when(starts, event_id),
-            "config_fingerprint": config_fingerprint(F.when(starts, F.col("config"))),
             "started_at": event_ts,
             "complete_event_id": F.when(completes, event_id),
             "completed_at": event_ts,
@@ -61,12 +60,14 @@ def fold_events(events: DataFrame) -> DataFrame:
             **{name: F.when(progresses, F.col(name)) for name in measures},
         }
     )
-    return single_calls.groupBy("run_id").agg(*folded_run())
+    folded = single_calls.groupBy("run_id").agg(*folded_run(settings="config"))
+    fingerprint = config_fingerprint(F.col("config"))
+    return folded.withColumn("config_fingerprint", fingerprint).drop("config")
 
 
-def folded_run() -> list[Column]:
+def folded_run(settings: str = "config_fingerprint") -> list[Column]:
     """Aggregates that keep the first start, the last completion and the sum of all progress."""
-    from_start = [*_START_COLUMNS, "config_fingerprint", "started_at", "start_event_id"]
+    from_start = [*_START_COLUMNS, settings, "started_at", "start_event_id"]
     from_completion = ["status", "error_message", "completed_at", "complete_event_id"]
     return [
         *first_by(from_start, "start_event_id"),

@@ -2,39 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.catalog import SIGNALS
 from quotelake.functions.numbers import is_finite
-from quotelake.functions.times import HOUR, Instant, bucket_start, instant, shifted
+from quotelake.functions.times import Instant, bucket_start, instant, shifted
 from quotelake.operators.feeds import INTRADAY_STEPS
-from quotelake.operators.ordered import over_preceding
+from quotelake.operators.ordered import block_among, quantile_cuts
 
 _INSTRUMENT = ("provider", "symbol")
 
 
-def with_last_close(signals: DataFrame, bars: DataFrame, interval: str = "5min") -> DataFrame:
+def with_last_close(
+    signals: DataFrame, bars: DataFrame, interval: str = "5min", times: DataFrame | None = None
+) -> DataFrame:
     """Give each signal the close of the last bar that had ended when it fired, however old.
 
-    Bars take their place among the signals at the time they end, and are carried forward.
+    Bars take their place among the signals at the time they end, and are carried forward within
+    blocks of time. What a block starts with follows from the bars alone. The blocks are quantiles
+    of the column `ts` of `times`, which may be any cheap stand-in for both inputs.
     """
-    ended = bars.where(F.col("bar_interval") == interval).select(
-        *_INSTRUMENT,
-        shifted("ts", INTRADAY_STEPS[interval]).alias("ts"),
-        F.struct(F.col("ts").alias("bar_ts"), "close_price").alias("bar"),
+    times = signals.select("ts").union(bars.select("ts")) if times is None else times
+    cuts = times.agg(quantile_cuts(times, F.unix_micros("ts"))).first()[0] or []
+    block = block_among(cuts, F.unix_micros("ts"))
+    ended = (
+        bars.where(F.col("bar_interval") == interval)
+        .select(
+            *_INSTRUMENT,
+            shifted("ts", INTRADAY_STEPS[interval]).alias("ts"),
+            F.struct(F.col("ts").alias("bar_ts"), "close_price").alias("bar"),
+        )
+        .withColumn("block", block)
+    )
+    in_turn = Window.partitionBy(*_INSTRUMENT).orderBy("block")
+    seeds = (
+        ended.groupBy(*_INSTRUMENT, "block")
+        .agg(F.max("bar").alias("bar"))
+        .withColumn("until", F.lead("block", 1, len(cuts)).over(in_turn))
+        .where("until > block")
+        .select(*_INSTRUMENT, "bar", F.expr("explode(sequence(block + 1, until)) AS block"))
     )
-    columns = [*SIGNALS.key, "signal_value"]
-    timeline = signals.select(*columns).unionByName(ended, allowMissingColumns=True)
-    is_signal = F.col("signal_name").isNotNull()
-    carried = over_preceding(
-        timeline,
-        _INSTRUMENT,
-        ["ts", is_signal],
-        bucket_start("ts", HOUR),
-        bar=(F.max, F.col("bar")),
+
+    columns, is_signal = [*SIGNALS.key, "signal_value"], F.col("signal_name").isNotNull()
+    in_block = Window.partitionBy(*_INSTRUMENT, "block").orderBy("ts", is_signal)
+    return (
+        signals.select(*columns, block.alias("block"))
+        .unionByName(ended, allowMissingColumns=True)
+        .unionByName(seeds, allowMissingColumns=True)
+        .withColumn("bar", F.max("bar").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(is_signal)
+        .select(*columns, "bar.*")
     )
-    return carried.where(is_signal).select(*columns, "bar.*")
 
 
 def forward_returns(bars: DataFrame, interval: str = "5min") -> DataFrame:

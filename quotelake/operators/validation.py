@@ -12,6 +12,7 @@ Each check returns all its input rows with the table's typed columns and `faults
     domain          a text is not one of the allowed values
     unknown_tenant  the tenant does not exist
     tenancy         the session has no tenant, or another one than the row
+    stale           a feed's writer found that the row goes back behind a different stored one
 
 A line has `line_id`, `file_path`, `session_tenant` and `line_text`, whether it comes from a file
 or from a landing table. Only rejected rows keep their `line_text`.

@@ -96,7 +96,7 @@ def breaker_trips(log: DataFrame, threshold: int = 5, pause: timedelta = MINUTE)
         _attempts(decided, "coordinator_id", "ts", "status"),
         ["coordinator_id"],
         [entry],
-        sequence_block("entry_id"),
+        sequence_block(decided, "entry_id"),
         last_success=(F.max, F.when(~failed, entry)),
         last_entry=(F.max, entry),
     )

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.catalog import PROVIDER_BARS, SIGNALS
+from quotelake.catalog import FEED_TABLES, PROVIDER_BARS, SIGNALS, TableSpec
 from quotelake.functions.times import Instant, instant
 from quotelake.jobs import feeds, loads, outbox
-from quotelake.operators.feeds import accepted, duplicate_keys
+from quotelake.jobs.backlog import bound_backlog
+from quotelake.operators.feeds import accepted, duplicate_keys, stack_feeds
 from quotelake.operators.rollups import resample
 from quotelake.plans.defaults import new_store, stored_provider_bars
-from quotelake.sources.dataset import Dataset
+from quotelake.session import side_by_side
+from quotelake.sources.dataset import FEED_OF, SCHEMAS, Dataset
+from quotelake.sources.table import Mark
+from quotelake.streaming.ingest import store_feed
 
 _HISTORY = ("created_at", "updated_at", "update_count")
 
@@ -32,6 +38,25 @@ def write_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(SIGNALS).select(*SIGNALS.columns, *_HISTORY)
 
 
+def replay_feed_dead_letters(
+    spark: SparkSession, data_dir: str, *, capacity: int = 100
+) -> DataFrame:
+    """Write only each symbol's newest bars and signals, then recover the rest from dead letters."""
+    data, replayed_at = Dataset(spark, data_dir), instant()
+    store = new_store(data)
+
+    def overflow_and_recover(spec: TableSpec) -> None:
+        bound_backlog(store, spec.name, data[FEED_OF[spec]], capacity)
+        kept = store.topic(spec.name).read(SCHEMAS[FEED_OF[spec]])
+        store_feed(spec, store, kept, Mark("kept", 0))
+        letters = store.dead_letters(spec.name).path
+        feeds.replay_dead_letters(store, spec.name, letters, now=replayed_at)
+
+    side_by_side(spark, [partial(overflow_and_recover, spec) for spec in FEED_TABLES])
+    replayed = (F.col("updated_at") == replayed_at).alias("replayed")
+    return stack_feeds({spec: store.read(spec) for spec in FEED_TABLES}, "seq", replayed)
+
+
 def tracked_provider_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every load of the feed as a tracked, all-or-nothing job, and show the outcomes."""
     data = Dataset(spark, data_dir)
@@ -48,7 +73,7 @@ def backfill_merge_report(
     store, feed = new_store(data), data["ohlcv_feed"]
     is_later = F.col("received_at") >= instant(delivered_from)
     earlier = accepted(feed.where(~is_later), PROVIDER_BARS)
-    feeds.apply_in_any_order(store.table(PROVIDER_BARS), earlier)
+    feeds.apply_in_any_order(store, PROVIDER_BARS, earlier)
     return feeds.merge_backfill(store, feed.where(is_later))
 
 

@@ -58,8 +58,9 @@ def approx_signal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signals_with_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every signal with the last five-minute close that had ended when it fired."""
-    bars = stored_provider_bars(spark, data_dir)
-    return signal_prices.with_last_close(stored_signals(spark, data_dir), bars)
+    data, bars = Dataset(spark, data_dir), stored_provider_bars(spark, data_dir)
+    times = data["signal_feed"].select("ts").union(data["ohlcv_feed"].select("ts"))
+    return signal_prices.with_last_close(stored_signals(spark, data_dir), bars, times=times)
 
 
 def signal_return_fit(

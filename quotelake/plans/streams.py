@@ -6,7 +6,7 @@ resumes from its checkpoint for the next.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +15,18 @@ from pyspark.sql import functions as F
 from quotelake import catalog
 from quotelake.catalog import BARS, FACT_TABLES, KINDS, TENANTS, TableSpec
 from quotelake.functions.times import SECOND, Instant
+from quotelake.jobs import write_log
 from quotelake.jobs.ledger import job_runs
 from quotelake.jobs.writes import WriteReport
 from quotelake.plans.defaults import AS_OF, new_store
 from quotelake.sources.dataset import Dataset
 from quotelake.sources.store import Store
 from quotelake.sources.table import Mark
-from quotelake.streaming import feedback, ingest, runner, views
-from quotelake.streaming.jobs import STREAM_JOBS
+from quotelake.streaming import buffer, feedback, ingest, runner, views
+from quotelake.streaming.jobs import STREAM_JOBS, StreamJob
 from quotelake.streaming.replay import replay
 
-BATCHING = runner.Batching(every=SECOND / 4)
+BATCHING = runner.Batching(every=SECOND / 20, max_bytes=4 << 30)
 
 # The column by which the rows of each table arrive.
 _ARRIVAL = {
@@ -40,8 +41,8 @@ _ARRIVAL = {
 def stream_bars_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed bars into the bars table, and show the keys that they delivered."""
     data = Dataset(spark, data_dir)
-    store = new_store(data, TENANTS, BARS)
-    _stream(store, data.landed("bars"), "line_id", ingest.line_sinks(["bars"]))
+    store, sinks = new_store(data, TENANTS, BARS), ingest.line_sinks(["bars"])
+    _stream(store, data.landed("bars"), "line_id", StreamJob("landing_lines", sinks))
     delivered = store.read(BARS).where(F.col("seq").isNotNull())
     return delivered.select(*BARS.columns, F.col("seq").alias("line_id"))
 
@@ -50,12 +51,12 @@ def stream_all_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route one mixed stream to the four fact tables, and count what each received."""
     data = Dataset(spark, data_dir)
     store = new_store(data, TENANTS, *FACT_TABLES)
-    _stream(store, data.landed(*KINDS), "line_id", ingest.line_sinks())
+    _stream(store, data.landed(*KINDS), "line_id", STREAM_JOBS["landed_lines"])
     sizes = [
         store.read(spec).agg(F.lit(kind).alias("sink"), F.count("*").alias("table_rows"))
         for kind, spec in KINDS.items()
     ]
-    sinks = reduce(DataFrame.union, sizes).join(runner.totals(store), "sink", "left").fillna(0)
+    sinks = reduce(DataFrame.union, sizes).join(write_log.totals(store), "sink", "left").fillna(0)
     return sinks.selectExpr(
         "sink AS kind",
         "submitted - rejected AS lines_written",
@@ -65,6 +66,30 @@ def stream_all_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_bounded_batches(
+    spark: SparkSession, data_dir: str, *, max_rows: int = 1000
+) -> DataFrame:
+    """Deliver a mixed stream in batches of `max_rows` records, and describe each that arrived."""
+    data = Dataset(spark, data_dir)
+    store = new_store(data)
+    received = store.topic("batches")
+    records = buffer.RecordBuffer(store, "records", buffer.parquet_files(received), max_rows)
+    for stream in replay(data.landed(*KINDS), F.col("line_id"), f"{store.root}/replay"):
+        records.start(stream).awaitTermination()
+    records.flush()
+    names = ("bar_rows", "fundamental_rows", "news_rows", "option_rows")
+    return (
+        received.read(buffer.BATCH_SCHEMA)
+        .groupBy("batch_no")
+        .agg(
+            F.min("line_id").alias("first_line_id"),
+            F.max("line_id").alias("last_line_id"),
+            *(F.count_if(F.col("kind") == kind).alias(name) for kind, name in zip(KINDS, names)),
+            F.sum(F.octet_length("line_text")).alias("byte_count"),
+        )
+    )
+
+
 def stream_provider_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider bars after the live feed, with corrections applied and replays ignored."""
     store = _run_job(spark, data_dir, "provider_bars")
@@ -128,7 +153,7 @@ def stream_publish_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The envelopes in which the valid feedback events are published."""
     data = Dataset(spark, data_dir)
     store = new_store(data)
-    _stream(store, data.landed("feedback"), "line_id", STREAM_JOBS["feedback"].sinks)
+    _stream(store, data.landed("feedback"), "line_id", STREAM_JOBS["feedback"])
     return feedback.published(store)
 
 
@@ -137,7 +162,8 @@ def stream_feedback_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = new_store(data)
     sinks = {"down": _unreachable, "archive": feedback.archive, "levels": feedback.keep_levels}
-    for stream in replay(data.landed("feedback"), F.col("line_id"), f"{store.root}/replay"):
+    lines = data.landed("feedback")
+    for stream in replay(lines, F.col("line_id"), f"{store.root}/replay", BATCHING):
         runner.drain_all(runner.fan_out(store, "feedback", stream, sinks, BATCHING))
     archived = feedback.archived(store).groupBy("coordinator_id").count()
     levels = _contents(store, catalog.FEEDBACK_LEVELS).drop("ts")
@@ -147,15 +173,14 @@ def stream_feedback_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
 def _run_job(spark: SparkSession, data_dir: str, name: str) -> Store:
     data, job = Dataset(spark, data_dir), STREAM_JOBS[name]
     store = new_store(data)
-    _stream(store, data[job.source], _ARRIVAL[job.source], job.sinks)
+    _stream(store, data[job.source], _ARRIVAL[job.source], job)
     return store
 
 
-def _stream(
-    store: Store, history: DataFrame, arrival: str, sinks: Mapping[str, runner.Sink]
-) -> None:
-    for stream in replay(history, F.col(arrival), f"{store.root}/replay"):
-        runner.drain(runner.start(store, "replay", stream, sinks, BATCHING))
+def _stream(store: Store, history: DataFrame, arrival: str, job: StreamJob) -> None:
+    batching = replace(BATCHING, max_bytes=None) if job.needs_order else BATCHING
+    for stream in replay(history, F.col(arrival), f"{store.root}/replay", batching):
+        runner.drain(runner.start(store, "replay", stream, job.sinks, batching))
 
 
 def _contents(store: Store, spec: TableSpec) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +22,18 @@ class CsvFormat:
 
     An unquoted empty field is null, as is `null_text` if set, while `""` is empty text. Without
     `multiline`, fields cannot hold line breaks, but a large plain file can be read in parallel.
+    Unset, it is on only for files with a column of free text, such as headlines.
     """
 
     delimiter: str = ","
     header: bool = True
     null_text: str | None = None
-    multiline: bool = True
+    multiline: bool | None = None
+
+    def fitted_to(self, fields: Sequence[Field]) -> CsvFormat:
+        """This layout, with `multiline` decided for files of `fields`."""
+        needed = any(field.multiline for field in fields)
+        return replace(self, multiline=needed) if self.multiline is None else self
 
     @property
     def options(self) -> dict[str, str]:
@@ -58,13 +64,14 @@ def read_csv(
     spark: SparkSession, path: str, fields: Sequence[Field], layout: CsvFormat = CsvFormat()
 ) -> DataFrame:
     """The rows of a dump exactly as they were written; a record that does not fit is an error."""
-    return _read(spark, path, ddl(fields), layout, mode="FAILFAST")
+    return _read(spark, path, ddl(fields), layout.fitted_to(fields), mode="FAILFAST")
 
 
 def read_csv_records(
     spark: SparkSession, path: str, spec: TableSpec, tenant: str | None, layout: CsvFormat
 ) -> DataFrame:
     """The records of CSV files as texts, ready to be checked. A bad one has a null `record`."""
+    layout = layout.fitted_to(spec.fields)
     texts = _read(
         spark, path, f"{_texts(spec)}, broken string", layout, columnNameOfCorruptRecord="broken"
     )

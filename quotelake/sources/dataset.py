@@ -39,6 +39,8 @@ SCHEMAS = {
     "coordinator_log": COORDINATOR_LOG_SCHEMA,
     "metric_samples": METRIC_SAMPLES_SCHEMA,
 }
+# The dataset's table that feeds each table of a store.
+FEED_OF = {catalog.PROVIDER_BARS: "ohlcv_feed", catalog.SIGNALS: "signal_feed"}
 
 
 class Dataset:

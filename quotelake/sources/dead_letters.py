@@ -8,11 +8,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.json_values import json_value
+from quotelake.functions.json_values import is_json, json_line
 from quotelake.functions.times import instant
 from quotelake.sources.dataset import LINES_SCHEMA
 from quotelake.sources.folders import Folder
-from quotelake.sources.ndjson import FILE_ORDER, read_lines, write_ndjson
+from quotelake.sources.ndjson import FILE_ORDER, read_lines
 from quotelake.sources.rows import no_rows
 
 
@@ -21,16 +21,21 @@ def append_dead_letters(
 ) -> None:
     """Add a record for the `line_text` of each row, unless `batch` was added before.
 
-    One record per row keeps every line small. Text that is not JSON is kept as a JSON string.
+    One record per row keeps every line small. JSON is kept as it is spelled, so that no number
+    changes, and any other text as a JSON string.
     """
     text = F.col("line_text")
-    records = rows.select(
+    # Within JSON, a line break can only be white space.
+    as_json = F.when(is_json(text), F.translate(text, "\r\n", "  "))
+    item = F.coalesce(as_json, F.to_json(text.cast("variant")), F.lit("null"))
+    head = json_line(
         F.lit(instant().timestamp()).alias("ts"),
         error.alias("error"),
         F.struct(*metadata).alias("metadata"),
-        F.array(F.coalesce(json_value(text), text.cast("variant"))).alias("items"),
     )
-    folder.add(batch, lambda path: write_ndjson(records, records.columns, path))
+    unclosed = F.regexp_replace(head, r"\}\z", "")
+    records = rows.select(F.concat(unclosed, F.lit(',"items":['), item, F.lit("]}")))
+    folder.add(batch, records.write.text)
 
 
 def read_dead_letters(

@@ -27,6 +27,10 @@ class Folder:
     def _entry(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The folder's address with its file system spelled out."""
+        return self._fs.makeQualified(self._entry()).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._entry(name))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.catalog import QUARANTINE, TABLES, TableSpec
+from quotelake.catalog import PENDING_RECORDS, QUARANTINE, TABLES, TableSpec
 from quotelake.functions.times import Instant
 from quotelake.session import prepared
 from quotelake.sources.folders import Folder
@@ -31,6 +31,10 @@ class Store:
         """The input that batch jobs refused for the table `spec`, with the rules it broke."""
         return self._open(f"quarantine/{spec.name}", QUARANTINE)
 
+    def buffer(self, name: str) -> Table:
+        """The records that the stream `name` has received and not yet delivered."""
+        return self._open(f"buffers/{name}", PENDING_RECORDS)
+
     def read(
         self, spec: TableSpec, start: Instant | None = None, end: Instant | None = None
     ) -> DataFrame:
@@ -51,7 +55,7 @@ class Store:
         return Folder(self.spark, f"{self.root}/topics/{name}")
 
     def write_log(self) -> Folder:
-        """One entry for each attempt of a stream to write a batch."""
+        """One entry for each attempt to write a batch."""
         return Folder(self.spark, f"{self.root}/write_log")
 
     def checkpoint(self, stream: str) -> str:

@@ -21,7 +21,7 @@ from quotelake.operators.tenancy import require_tenant
 from quotelake.operators.validation import check_json_lines
 from quotelake.session import cached, spread
 from quotelake.sources.dead_letters import append_dead_letters
-from quotelake.sources.ndjson import FILE_ORDER, as_lines
+from quotelake.sources.ndjson import FILE_ORDER
 from quotelake.sources.store import Store
 from quotelake.sources.table import Mark
 from quotelake.streaming.runner import Sink
@@ -46,8 +46,9 @@ def file_sink(kind: str, tenant: str | None) -> Sink:
     """A sink for a text stream of one tenant's NDJSON files. Later batches overwrite earlier."""
     spec, session = table_for_kind(kind), require_tenant(tenant)
 
-    def store_files(store: Store, text: DataFrame, mark: Mark) -> WriteReport:
-        return _store_lines(store, spec, as_lines(text, session), mark, FILE_ORDER)
+    def store_files(store: Store, lines: DataFrame, mark: Mark) -> WriteReport:
+        own = lines.withColumn("session_tenant", F.lit(session))
+        return _store_lines(store, spec, own, mark, FILE_ORDER)
 
     return store_files
 
@@ -59,12 +60,18 @@ def row_sink(kind: str, tenant: str | None) -> Sink:
 
 def store_provider_bars(store: Store, feed: DataFrame, mark: Mark) -> WriteReport:
     """Apply corrections and let identical replays leave `updated_at` as it is."""
-    return _store_feed(store, PROVIDER_BARS, feed, mark, apply_in_any_order)
+    return store_feed(PROVIDER_BARS, store, feed, mark)
 
 
 def store_signals(store: Store, feed: DataFrame, mark: Mark) -> WriteReport:
     """Keep the last version of each signal, and let identical replays leave `updated_at` alone."""
-    return _store_feed(store, SIGNALS, feed, mark, apply_in_any_order)
+    return store_feed(SIGNALS, store, feed, mark)
+
+
+def store_feed(spec: TableSpec, store: Store, feed: DataFrame, mark: Mark) -> WriteReport:
+    """Keep the delivery with the greatest `seq` of each key; rejects become dead letters."""
+    write = partial(apply_in_any_order, store, spec, mark=mark)
+    return _route_feed(store, spec, feed, mark, write)
 
 
 def store_and_pass_on_signals(store: Store, feed: DataFrame, mark: Mark) -> WriteReport:
@@ -78,7 +85,13 @@ def store_and_pass_on_signals(store: Store, feed: DataFrame, mark: Mark) -> Writ
         rows = changes.select("seq", *SIGNALS.columns, "action")
         store.topic(SIGNAL_CHANGES).add(mark.name, rows.write.parquet)
 
-    return _store_feed(store, SIGNALS, feed, mark, partial(apply_in_order, on_changes=publish))
+    def on_stale(stale: DataFrame) -> None:
+        dead_letter(store, SIGNALS.name, Mark(f"{mark.source}.stale", mark.position), stale)
+
+    def write(valid: DataFrame) -> WriteReport:
+        return apply_in_order(store.table(SIGNALS), valid, on_stale, mark, publish)
+
+    return _route_feed(store, SIGNALS, feed, mark, write)
 
 
 def signal_changes(store: Store) -> DataFrame:
@@ -107,8 +120,8 @@ def _store_lines(
         return route(checked, write, partial(dead_letter, store, spec.name, mark))
 
 
-def _store_feed(
-    store: Store, spec: TableSpec, feed: DataFrame, mark: Mark, apply: Callable[..., WriteReport]
+def _route_feed(
+    store: Store, spec: TableSpec, feed: DataFrame, mark: Mark, write: Callable[..., WriteReport]
 ) -> WriteReport:
-    write = partial(apply, store.table(spec), mark=mark)
-    return route(check_feed(feed, spec), write, partial(dead_letter, store, spec.name, mark))
+    with cached(check_feed(feed, spec)) as checked:
+        return route(checked, write, partial(dead_letter, store, spec.name, mark))

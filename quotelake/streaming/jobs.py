@@ -5,15 +5,33 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import NamedTuple
 
+from quotelake.catalog import BARS
 from quotelake.streaming import feedback, ingest, views
 from quotelake.streaming.runner import Sink
 
+_ORDER = {
+    "landing_lines": ("line_id",),
+    "ohlcv_feed": ("seq",),
+    "signal_feed": ("seq",),
+    "bars": ("updated_at", *BARS.key),
+    "run_events": ("event_id", "run_id"),
+    "coordinator_log": ("entry_id",),
+}
+
 
 class StreamJob(NamedTuple):
-    """Sinks by name, and the table in `sources.dataset` whose columns their stream has."""
+    """Sinks by name, and the table in `sources.dataset` whose columns their stream has.
+
+    `order` names the columns that order its rows; `needs_order` says that batches must follow them.
+    """
 
     source: str
     sinks: Mapping[str, Sink]
+    needs_order: bool = False
+
+    @property
+    def order(self) -> tuple[str, ...]:
+        return _ORDER[self.source]
 
 
 STREAM_JOBS = {
@@ -21,10 +39,14 @@ STREAM_JOBS = {
     "feedback": StreamJob("landing_lines", {"feedback": feedback.publish}),
     "provider_bars": StreamJob("ohlcv_feed", {"provider_bars": ingest.store_provider_bars}),
     "signals": StreamJob("signal_feed", {"signals": ingest.store_signals}),
-    "signal_changes": StreamJob("signal_feed", {"signals": ingest.store_and_pass_on_signals}),
+    "signal_changes": StreamJob(
+        "signal_feed", {"signals": ingest.store_and_pass_on_signals}, needs_order=True
+    ),
     "current_signals": StreamJob("signal_feed", {"current_signals": views.keep_current_signals}),
     "latest_prices": StreamJob("bars", {"latest_prices": views.keep_latest_prices}),
     "hourly_bars": StreamJob("bars", {"hourly_bars": views.keep_hourly_bars}),
     "job_runs": StreamJob("run_events", {"job_runs": ingest.track_runs}),
-    "backpressure": StreamJob("coordinator_log", {"level_events": views.raise_backpressure}),
+    "backpressure": StreamJob(
+        "coordinator_log", {"level_events": views.raise_backpressure}, needs_order=True
+    ),
 }

@@ -16,6 +16,7 @@ def replay(
     history: DataFrame,
     arrival: Column,
     folder: str,
+    batching: Batching = Batching(max_bytes=None),
     *,
     min_batches: int = 3,
     max_batch_rows: int = 500_000_000,
@@ -27,8 +28,9 @@ def replay(
         for stream in replay(feed, F.col("seq"), folder):
             drain(start(store, "bars", stream, sinks))
 
-    A batch consists of as many files as the scan has tasks. It is delivered only while no job
-    runs, because the file source by itself keeps no order among files.
+    A delivery consists of as many files as the scan has tasks, and is made only while no job runs.
+    A size bound in `batching` cuts it into several batches. The file source keeps no order among
+    those, so sinks that depend on order need a row bound instead.
     """
     spark = history.sparkSession
     ranked = history.withColumn("_arrival", arrival.cast("double"))
@@ -42,4 +44,4 @@ def replay(
     labelled.write.partitionBy("batch").parquet(f"{root.path}/staged")
     for name in Folder(spark, f"{root.path}/staged").names():
         root.rename(f"staged/{name}", f"inbox/{name.removeprefix('batch=')}")
-        yield watch(spark, f"{root.path}/inbox", history.schema, Batching(max_bytes=None))
+        yield watch(spark, f"{root.path}/inbox", history.schema, batching)

@@ -1,4 +1,4 @@
-"""Run streams into a store: batching, retries, the write log, draining and fan-out.
+"""Run streams into a store: batching, retries, draining and fan-out.
 
 A sink is a function `(store, batch, mark) -> WriteReport`. Spark may hand it a batch again after
 a restart, with the same `mark`; the store's tables and folders take each mark only once.
@@ -6,13 +6,10 @@ a restart, with the same `mark`; the store's tables and folders take each mark o
 
 from __future__ import annotations
 
-import json
 import logging
-import random
-import time
-from collections.abc import Callable, Mapping
-from contextlib import nullcontext
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import closing, nullcontext
+from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
@@ -22,18 +19,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from quotelake.functions.retries import RetryPolicy, is_transient
-from quotelake.functions.times import SECOND, instant, micros
+from quotelake.functions.retries import RetryPolicy
+from quotelake.functions.times import SECOND, micros
+from quotelake.jobs.write_log import logged
 from quotelake.jobs.writes import WriteReport
+from quotelake.operators.ordered import running_totals
 from quotelake.session import cached, side_by_side
-from quotelake.sources.dataset import COORDINATOR_LOG_SCHEMA
+from quotelake.sources.ndjson import as_lines
 from quotelake.sources.store import Store
 from quotelake.sources.table import Mark
 
 Sink = Callable[[Store, DataFrame, Mark], WriteReport]
 
-_COUNTS = tuple(asdict(WriteReport()))
-
 logger = logging.getLogger(__name__)
 
 
@@ -43,11 +40,17 @@ class Batching:
 
     A batch starts `every` so often; with None, the stream writes what is there and stops. A
     batch holds at most `max_files` files if that is set, and otherwise about `max_bytes`.
+
+    With `max_rows`, a larger batch reaches the sinks in parts of that many rows, one after the
+    other. They follow the columns `order`, in which only copies may tie. Change neither while a
+    batch is pending.
     """
 
     every: timedelta | None = 5 * SECOND
     max_bytes: int | None = 64 << 30
     max_files: int | None = None
+    max_rows: int | None = None
+    order: Sequence[str] = ("seq",)
 
 
 def watch(
@@ -59,7 +62,7 @@ def watch(
 ) -> DataFrame:
     """The files that appear below `path`, as a stream. Any other streaming source works as well.
 
-    Text keeps its `_metadata`, by which a batch of lines can be put in order.
+    Text keeps its `_metadata`, by which `start` hands it to sinks as numbered lines.
     """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if batching.max_files:
@@ -80,19 +83,24 @@ def start(
 ) -> StreamingQuery:
     """Hand each batch to all `sinks`. A stream goes on where the last one of its `name` stopped.
 
-    A transient failure is retried. Any other stops the stream with the batch still pending.
+    Every attempt is logged. A failure that `retry` does not get past stops the stream with the
+    batch still pending.
     """
 
+    def write(sink: str, rows: DataFrame, mark: Mark) -> None:
+        once = partial(sinks[sink], store, rows, mark)
+        retry.run(partial(logged, store, sink, once, name, mark))
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # The query id lives in the checkpoint, so a stream that starts afresh gets new marks.
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        mark = Mark(query_id, batch_id)
-        writes = [
-            partial(_write, store, name, sink, partial(write, store, batch, mark), mark, retry)
-            for sink, write in sinks.items()
-        ]
-        with cached(batch) if writes[1:] else nullcontext():
-            side_by_side(store.spark, writes)
+        if "_metadata" in batch.columns:
+            batch = as_lines(batch, None)
+        with closing(_parts(batch, batching)) as parts:
+            for number, rows in enumerate(parts):
+                mark = Mark(f"{query_id}.{number}" if number else query_id, batch_id)
+                with cached(rows) if len(sinks) > 1 else nullcontext():
+                    side_by_side(store.spark, [partial(write, it, rows, mark) for it in sinks])
 
     if batching.every is None:
         trigger = {"availableNow": True}
@@ -143,61 +151,12 @@ def drain_all(queries: Mapping[str, StreamingQuery]) -> list[str]:
     return failed
 
 
-def write_log(store: Store) -> DataFrame:
-    """Every attempt to write a batch, in the shape that `operators.write_attempts` reports on."""
-    counts = ", ".join(f"{name} bigint" for name in ("batch_id", *_COUNTS))
-    entries = store.write_log().read(f"{COORDINATOR_LOG_SCHEMA}, {counts}", "json")
-    return entries.withColumn("batch_rows", F.col("submitted") - F.col("rejected"))
-
-
-def totals(store: Store) -> DataFrame:
-    """Per stream and sink: batches written, failed attempts, mean latency and row counts."""
-    return (
-        write_log(store)
-        .groupBy(F.col("coordinator_id").alias("stream"), "sink")
-        .agg(
-            F.count_if(F.col("status") == "success").alias("batches"),
-            F.count_if(F.col("status") == "failure").alias("failures"),
-            F.avg("latency_s").alias("avg_latency_s"),
-            *(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS),
-        )
-    )
-
-
-def _write(
-    store: Store,
-    stream: str,
-    sink: str,
-    write: Callable[[], WriteReport],
-    mark: Mark,
-    retry: RetryPolicy,
-) -> None:
-    """Write one batch to one sink, logging each attempt."""
-
-    def log(file_name: str, attempt: int, began: float, **outcome: object) -> None:
-        entry = {
-            "entry_id": time.time_ns(),
-            "coordinator_id": stream,
-            "ts": instant().isoformat(),
-            "op": "write",
-            "sink": sink,
-            "batch_id": mark.position,
-            "attempt": attempt,
-            "latency_s": time.monotonic() - began,
-        }
-        store.write_log().add_text(f"{mark.name}-{sink}-{file_name}", json.dumps(entry | outcome))
-
-    for attempt, wait_ms in enumerate([*retry.waits_ms, None], start=1):
-        began = time.monotonic()
-        try:
-            report = write()
-        except Exception as error:
-            failure = {"error_type": type(error).__name__, "error_message": str(error)}
-            log(f"{time.time_ns()}.json", attempt, began, status="failure", **failure)
-            if wait_ms is None or not is_transient(error):
-                raise
-            time.sleep(random.uniform(0.5, 1) * wait_ms / 1000)
-        else:
-            # A fixed name, so a batch that Spark repeats is counted once.
-            log("success.json", attempt, began, status="success", **asdict(report))
-            return
+def _parts(batch: DataFrame, batching: Batching) -> Iterator[DataFrame]:
+    """The batch itself or, under a row bound, its parts in order."""
+    if batching.max_rows is None:
+        yield batch
+        return
+    with cached(running_totals(batch, batching.order, _place=F.lit(1))) as numbered:
+        for first in range(0, numbered.count(), batching.max_rows):
+            last = first + batching.max_rows - 1
+            yield numbered.where(F.col("_place").between(first, last)).drop("_place")

@@ -1,7 +1,7 @@
 """Sinks that keep derived tables current.
 
-Each reduces its batch to partial aggregates and combines those with the stored rows. The table is
-the only state, so no watermark is needed and no row is too late. Rows that lack a key are ignored.
+Each combines its batch with the stored rows. Tables are the only state, so no watermark is needed
+and no row is too late. Rows that lack a key are ignored.
 """
 
 from __future__ import annotations
@@ -16,15 +16,18 @@ from quotelake.catalog import (
     BARS,
     CURRENT_SIGNALS,
     HOURLY_BARS,
+    INTRADAY_BARS,
     LATEST_PRICES,
     LEVEL_EVENTS,
     QUEUE_LEVELS,
     SIGNALS,
 )
-from quotelake.functions.times import HOUR, Instant
-from quotelake.jobs.writes import WriteReport, accumulate, append
-from quotelake.operators import backpressure, feeds, prices, rollups, signals
-from quotelake.operators.ordered import last_by
+from quotelake.functions.times import HOUR, Instant, instant
+from quotelake.jobs.rollups import recompute
+from quotelake.jobs.writes import WriteReport, accumulate, append, upsert
+from quotelake.operators import backpressure, feeds, prices, signals
+from quotelake.operators.ordered import keep_last, last_by
+from quotelake.session import cached
 from quotelake.sources.store import Store
 from quotelake.sources.table import Mark
 
@@ -38,10 +41,18 @@ def keep_latest_prices(store: Store, bars: DataFrame, mark: Mark) -> WriteReport
 
 
 def keep_hourly_bars(store: Store, bars: DataFrame, mark: Mark) -> WriteReport:
-    """Add intraday bars, each of which arrives once, to the hourly rollup."""
+    """Store intraday bars and recompute their hours, so that a bar that comes again counts once.
+
+    Of a bar's versions that with the latest `updated_at` counts, or without one the last to arrive.
+    """
+    stored, now = store.table(INTRADAY_BARS), F.lit(instant())
+    written = F.coalesce("updated_at", now) if "updated_at" in bars.columns else now
     intraday = bars.dropna(subset=BARS.key).where(F.col("timeframe").isin(*INTRADAY_TIMEFRAMES))
-    hours = rollups.roll_up(intraday, HOUR)
-    return accumulate(store.table(HOURLY_BARS), hours, rollups.joined_stretches(), mark)
+    versions = intraday.select(*BARS.columns, F.unix_micros(written).alias("seq"))
+    with cached(keep_last(versions, BARS.key, "seq")) as arrived:
+        upsert(stored, arrived, only_newer=True, mark=mark)
+        report = recompute(store.table(HOURLY_BARS), HOUR, stored, arrived, mark=mark)
+    return replace(report, submitted=report.inserted + report.updated)
 
 
 def keep_current_signals(store: Store, feed: DataFrame, mark: Mark) -> WriteReport:

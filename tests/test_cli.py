@@ -32,14 +32,17 @@ def test_a_tenants_bars_from_ingest_to_purge(cli, tmp_path):
     assert cli("dump-ndjson", "bars", tmp_path / "a.gz", *desk, "--symbol", "aaa")[0]["bytes"] > 0
     cli("dump-csv", "bars", tmp_path / "b", *desk, "--delimiter", "|")
     assert sum(export["row_count"] for export in cli("dump-all", tmp_path / "c")) == 2
-    assert cli("apply-retention", "bars", 1, "--as-of", at(days=9)) == [{"deleted": 1}]
+    (retention,) = cli("apply-retention", "bars", 1, "--as-of", at(days=9), status=1)
+    assert (retention["deleted"], len(retention["files_left"])) == ({"bars": 1}, 1)
     (restored,) = cli("restore-csv", "bars", tmp_path / "b", *desk, "--delimiter", "|")
     assert (restored["inserted"], restored["updated"]) == (1, 1)
     assert cli("replay-dead-letters", "bars", tmp_path / "none", *desk)[0]["skipped_lines"] == 0
 
     assert [chunk["compacted"] for chunk in cli("compact", "bars")] == [True, True]
-    assert cli("purge-tenants", "desk") == [{"bars": 2, "daily_bars": 2, "tenants": 1}]
-    assert cli("obsolete-files")[0]
+    assert [(it["sink"], it["batches"]) for it in cli("write-totals")] == [("bars", 3)]
+    (purge,) = cli("purge-tenants", "desk", status=1)
+    assert purge["deleted"] == {"bars": 2, "daily_bars": 2, "tenants": 1} and not purge["finished"]
+    assert set(purge["files_left"]) < set(cli("obsolete-files")[0])
 
 
 def test_feeds_loads_and_runs(spark, store, cli, tmp_path):

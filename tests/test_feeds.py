@@ -1,14 +1,19 @@
+import json
 import math
 import random
+from pathlib import Path
 
 import pytest
 
 from quotelake.catalog import OUTBOX, PROVIDER_BARS, SIGNALS
 from quotelake.functions.times import instant
-from quotelake.jobs import feeds, ledger, loads, outbox
+from quotelake.jobs import feeds, ledger, loads, outbox, write_log
+from quotelake.jobs.backlog import bound_backlog
+from quotelake.jobs.rejects import route
 from quotelake.jobs.writes import WriteReport
+from quotelake.operators.write_attempts import sink_summary
 from quotelake.sources.table import chunk_of
-from tests.support import Stopped, at, delivery, frame, signal, stop_at_commit, values
+from tests.support import Stopped, at, delivery, frame, signal, stop_at_commit, values, write_lines
 
 
 def write(store, *deliveries):
@@ -28,8 +33,75 @@ def test_only_real_changes_count_as_updates(store):
 def test_a_rerun_and_an_identical_replay_write_nothing(store):
     feed = [delivery(1), delivery(2, volume=5.0), delivery(3)]
     write(store, *feed)
+    files = store.table(PROVIDER_BARS).data.files()
     report = write(store, *feed, delivery(4, symbol="aaa"))
-    assert report == WriteReport(submitted=4) and store.table(PROVIDER_BARS).snapshot().number == 1
+    assert report == WriteReport(submitted=4) and store.table(PROVIDER_BARS).data.files() == files
+
+
+@pytest.mark.parametrize("seq", [1, 3])
+def test_a_different_value_from_behind_what_was_applied_is_quarantined(store, seq):
+    write(store, delivery(1), delivery(5))
+    report = write(store, delivery(seq, volume=99.0), delivery(2, symbol="NEW"))
+    assert report == WriteReport(submitted=2, rejected=1, inserted=1)
+    assert values(store.read(PROVIDER_BARS), "volume") == [10.0, 10.0]
+    rejects = store.quarantine(PROVIDER_BARS).read()
+    assert values(rejects, "line_id", "faults") == [(seq, ["stale:seq"])]
+
+
+def test_without_numbers_the_later_call_wins_and_every_call_is_logged(spark, store):
+    def send(day, *rows):
+        return feeds.write_bars(store, frame(spark, PROVIDER_BARS, rows), now=at(days=day))
+
+    other = delivery(0, symbol="bbb")
+    assert send(1, delivery(0), other, other, delivery(0, ts=None)) == WriteReport(4, 1, 2, 0)
+    assert [send(day, delivery(0, volume=5.0), other).updated for day in (2, 3)] == [1, 0]
+    with pytest.raises(ValueError, match="no column seq"):
+        send(4, delivery(0, symbol="NEW"), other, other | {"volume": 1.0})
+    assert values(store.read(PROVIDER_BARS), "symbol", "volume", "updated_at") == [
+        ("AAA", 5.0, at(days=2)),
+        ("BBB", 10.0, at(days=1)),
+    ]
+    summary = sink_summary(write_log.entries(store), ["provider_bars"]).where("avg_latency_s > 0")
+    assert values(summary, "success_count", "failure_count", "rows_written") == [(3, 1, 7)]
+
+
+def test_many_rejects_among_rows_in_memory_are_routed_alike_every_time(spark):
+    rows = [delivery(0), *(delivery(seq, volume=None) for seq in range(1, 301))]
+    routed = []
+
+    def note(part):
+        routed.append(values(part, "seq", "line_text"))
+        return WriteReport()
+
+    for _ in range(20):
+        checked = feeds.check_feed(frame(spark, "ohlcv_feed", rows), PROVIDER_BARS)
+        assert route(checked, note, note) == WriteReport(submitted=301, rejected=300)
+    assert routed == [routed[0], [(0, None)]] * 20
+    assert [json.loads(text)["seq"] for _, text in routed[0]] == list(range(1, 301))
+
+
+def test_dead_letters_of_a_feed_come_back_exactly_and_undo_no_correction(spark, store):
+    odd = [
+        signal(1, ts=at(microseconds=1), signal_value=-0.0, score=5e-324, metadata="not {json\n"),
+        signal(2, ts=at(days=1), signal_value=math.nan, score=-math.inf, metadata='{"a": 1.50}'),
+    ]
+    rows = [*odd, signal(3, signal_value=None), signal(4), signal(5, signal_value=0.1 + 0.2)]
+    bound_backlog(store, "signals", frame(spark, "signal_feed", rows), capacity=1)
+    feeds.write_signals(store, frame(spark, "signal_feed", rows[-1:]))
+    folder = store.dead_letters("signals").path
+    # These lines are damaged on purpose.
+    write_lines(Path(folder, "damaged.ndjson"), ["{cut", {"items": [signal(9, score="high"), 7]}])
+
+    reports = [feeds.replay_dead_letters(store, "signals", folder) for _ in range(2)]
+    assert reports == [(WriteReport(6, 3, 2, 0), 1), (WriteReport(6, 3, 0, 0), 1)]
+    expected = values(frame(spark, SIGNALS, [*odd, rows[-1]]), *SIGNALS.columns)
+    assert repr(values(store.read(SIGNALS), *SIGNALS.columns)) == repr(expected)
+    assert values(store.quarantine(SIGNALS).read(), "faults") == [
+        ["malformed"],
+        ["malformed"],
+        ["required:signal_value"],
+    ]
+    assert feeds.replay_dead_letters(store, "signals", f"{folder}/none") == (WriteReport(), 0)
 
 
 def test_a_delivery_without_a_number_is_quarantined(store):
@@ -42,9 +114,7 @@ def test_providers_are_kept_apart(store):
     assert values(store.read(PROVIDER_BARS), "provider", "symbol") == [("a", "SPY"), ("b", "SPY")]
 
 
-@pytest.mark.parametrize("hot_keys", [False, True])
-def test_overlapping_writes_equal_one_pass_over_the_feed(store, monkeypatch, hot_keys):
-    monkeypatch.setattr(feeds, "has_hot_group", lambda rows, keys: hot_keys)
+def test_overlapping_writes_equal_one_pass_over_the_feed(store):
     draw = random.Random(3)
     feed = [
         delivery(seq, ts=at(days=draw.randrange(12)), volume=draw.choice([1.0, 1.0, 2.0]))

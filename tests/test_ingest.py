@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelake.catalog import BARS, NEWS, OPTIONS, TENANTS
-from quotelake.jobs import ingest
+from quotelake.jobs import export, ingest
 from quotelake.jobs.writes import WriteReport, insert_absent
 from quotelake.operators import validation
 from quotelake.operators.tenancy import TenantNotSetError
-from quotelake.sources.csv_files import CsvFormat
+from quotelake.sources.csv_files import CsvFormat, read_csv_records
 from quotelake.sources.dead_letters import read_dead_letters
 from quotelake.sources.ndjson import FILE_ORDER, read_lines
 from tests.support import START, as_line, at, bar, frame, landed, records, values, write_lines
@@ -183,3 +183,48 @@ def test_an_audit_counts_the_rows_that_break_each_rule(spark, tenant_store):
         "required": 1,
         "unknown_tenant": 1,
     }
+
+
+def test_chosen_columns_come_back_from_their_export_and_others_stay(spark, tenant_store, tmp_path):
+    def load(*bars):
+        ingest.upsert_rows(tenant_store, "bars", frame(spark, BARS, bars), "t1")
+
+    columns = ["volume", "low_price", *reversed(BARS.key)]
+    load(bar(low_price=1, volume=None))
+    export.dump_csv(tenant_store, "bars", f"{tmp_path}/dump", "t1", columns=columns)
+    new, bad = "7,4,1m,NEW,acme,t1,2025-01-02", "7.0,4,1m,BAD,acme,t1,2025-01-02"
+    write_lines(tmp_path / "dump/more.csv", [",".join(columns), new, bad])
+    load(bar(low_price=2, close_price=3, volume=99))
+
+    report = ingest.restore_csv(
+        tenant_store, "bars", f"{tmp_path}/dump", "t1", columns=columns, update=["volume"]
+    )
+    assert report == WriteReport(submitted=3, rejected=1, inserted=1, updated=1)
+    assert values(tenant_store.read(BARS), "symbol", "low_price", "close_price", "volume") == [
+        ("AAA", 2, 3, None),
+        ("NEW", 4, None, 7),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("columns", "update", "named"),
+    [
+        ([*BARS.key, "price"], None, "price"),
+        ([*BARS.key[:-1], "volume"], None, "timeframe"),
+        (BARS.key, ["volume"], "volume"),
+    ],
+)
+def test_a_restore_refuses_columns_that_do_not_fit(store, columns, update, named):
+    with pytest.raises(ValueError, match=named):
+        ingest.restore_csv(store, "bars", "anywhere", "t1", columns=columns, update=update)
+
+
+def test_a_large_csv_file_is_read_by_many_tasks_unless_it_holds_headlines(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    lines = [f"2025-01-02,t1,acme,AAA,1m,1,1,1,1,{volume}" for volume in range(-1, 20_000)]
+    path = write_lines(tmp_path / "large.csv", lines)
+    bars, news = (read_csv_records(session, path, it, "t1", CsvFormat()) for it in (BARS, NEWS))
+    assert bars.rdd.getNumPartitions() > 8 and news.rdd.getNumPartitions() == 1
+    in_order = values(bars, "line_id", "record.volume")
+    assert [int(volume) for _, volume in in_order] == list(range(20_000))

@@ -7,6 +7,7 @@ from quotelake.catalog import BARS, DAILY_BARS, FACT_TABLES, NEWS, TENANTS
 from quotelake.jobs import ingest, maintenance, rollups, tenants
 from quotelake.jobs.writes import insert_absent, upsert
 from quotelake.sources.dataset import Dataset
+from quotelake.sources.store import Store
 from quotelake.sources.table import chunk_of
 from tests.support import START, Stopped, at, bar, frame, landed, stop_at_commit, values
 
@@ -53,8 +54,9 @@ def test_compaction_sorts_cold_chunks_by_series_and_survives_a_stop(store):
 def test_retention_drops_trims_and_spares_chunks(store):
     table = add_bars(store, *(bar(ts=at(days=day)) for day in (0, 8, 9, 15)))
     newest = table.snapshot().files[-1]
-    deleted = [maintenance.apply_retention(store, "bars", 1, at(days=10)) for _ in range(2)]
-    assert deleted == [2, 0] and values(table.read(), "ts") == [at(days=9), at(days=15)]
+    reports = [maintenance.apply_retention(store, "bars", 1, at(days=10)) for _ in range(2)]
+    assert reports == [({"bars": 2}, []), ({}, [])]
+    assert values(table.read(), "ts") == [at(days=9), at(days=15)]
     assert newest in table.snapshot().files
     assert chunks_on_disk(table) == ["chunk=2025-01-09", "chunk=2025-01-16"]
 
@@ -71,14 +73,34 @@ def test_a_stopped_purge_is_completed_by_the_next(spark, tenant_store):
     with stop_at_commit("bars"), pytest.raises(Stopped):
         tenants.purge_tenants(tenant_store, ["one"])
 
-    assert tenants.purge_tenants(tenant_store, ["one"]) == {"bars": 2, "tenants": 1}
-    assert tenants.purge_tenants(tenant_store, ["one"]) == {}
+    assert tenants.purge_tenants(tenant_store, ["one"]) == ({"bars": 2, "tenants": 1}, [])
+    assert tenants.purge_tenants(tenant_store, ["one"]) == ({}, [])
     assert values(table.read(), "tenant_id") == ["t2", "unknown"]
     assert values(tenant_store.read(TENANTS), "id") == ["t2"]
     assert tenant_store.quarantine(BARS).read().count() == 0
     assert chunks_on_disk(table) == ["chunk=2025-01-02"]
 
 
+@pytest.mark.parametrize(
+    "delete",
+    [
+        lambda store: tenants.purge_tenants(store, ["one"]),
+        lambda store: maintenance.apply_retention(store, "bars", 1, at(days=9)),
+    ],
+)
+def test_a_later_run_is_unfinished_until_the_files_it_names_are_gone(spark, tenant_store, delete):
+    bars = bar(), bar(ts=at(days=7)), bar(ts=at(days=8), tenant_id="t2")
+    table = add_bars(tenant_store, *bars)
+    report = delete(Store(spark, tenant_store.root))
+    assert report.deleted["bars"] == 2 and not report.finished
+    assert delete(Store(spark, tenant_store.root)) == ({}, report.files_left)
+
+    for path in report.files_left:
+        Path(path).unlink()
+    assert delete(Store(spark, tenant_store.root)).finished
+    assert values(table.scan(table.data.files()), "tenant_id") == ["t2"]
+
+
 def test_a_tenant_is_added_once(store):
     ids = [tenants.add_tenant(store, "desk", name, {"limits": {"burst": 5}}) for name in "AB"]
     assert values(store.read(TENANTS), "id", "display_name") == [(ids[1], "A")]

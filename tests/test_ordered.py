@@ -20,7 +20,7 @@ few_examples = settings(max_examples=8, deadline=None, derandomize=True, databas
 @few_examples
 @given(
     pairs=st.lists(st.tuples(keys, amounts), min_size=20, max_size=60),
-    width=st.sampled_from([1, 3, 7, None]),
+    width=st.sampled_from([1, 3, 7, 100]),
 )
 def test_running_aggregates_do_not_depend_on_the_blocks(spark, pairs, width):
     rows = [{"key": key, "amount": amount} for key, amount in pairs]
@@ -28,7 +28,7 @@ def test_running_aggregates_do_not_depend_on_the_blocks(spark, pairs, width):
         from_records(spark, rows, "key string, amount int", first_seq=-9),
         ["key"],
         ["seq"],
-        width and floor_to(F.col("seq"), width),
+        floor_to(F.col("seq"), width),
         total=(F.sum, F.col("amount")),
         least=(F.min, F.col("amount")),
     )
@@ -56,27 +56,22 @@ def test_trailing_sum_covers_a_half_open_span(spark, points, span):
     assert {(row["key"], row["ts"]): row["trailing_sum"] for row in records(result)} == expected
 
 
-def test_a_hot_group_stays_spread_over_the_tasks(spark):
+@pytest.mark.parametrize("number", ["id", "1735776000000000000 + id * id * 1000"])
+def test_a_hot_group_stays_spread_over_the_tasks_however_sparse_its_numbers(spark, number):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    size = 20 * ordered.SEQUENCE_BLOCK
-    hot = session.range(size).withColumn("key", F.col("id") < 0).repartition("key")
-    numbered = ordered.over_preceding(
-        hot, ["key"], ["id"], ordered.sequence_block("id"), before=(F.sum, F.lit(1))
-    )
+    size = 200_000
+    hot = session.range(size).selectExpr("id", "id < 0 AS key", f"{number} AS seq")
+    hot = hot.repartition("key")
+    block = ordered.sequence_block(hot, "seq")
+    assert hot.select(block).distinct().count() == 8 * ordered.BLOCKS_PER_TASK
+
+    numbered = ordered.over_preceding(hot, ["key"], ["seq"], block, before=(F.sum, F.lit(1)))
     tasks = numbered.where(F.zeroifnull("before") == F.col("id")).groupBy(F.spark_partition_id())
     sizes = values(tasks.count(), "count")
     assert sum(sizes) == size and max(sizes) <= size / 3
 
 
-def test_hot_groups_are_noticed(spark):
-    rows = spark.range(6 * ordered.SEQUENCE_BLOCK)
-    third = rows.withColumn("id", F.when(F.col("id") % 3 > 0, F.col("id")))
-    assert ordered.has_hot_group(third, ["id"])
-    assert not ordered.has_hot_group(rows, ["id"])
-    assert not ordered.has_hot_group(rows.limit(0), ["id"])
-
-
 @pytest.mark.parametrize("limit", [3, 1500])
 def test_first_places_for_small_and_large_limits(spark, limit):
     rows = spark.range(30_002).withColumn("key", F.col("id") < 2)

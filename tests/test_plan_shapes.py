@@ -75,3 +75,12 @@ def test_top_rows_are_cut_before_the_shuffle(physical_plan, name):
 @pytest.mark.parametrize("name", ["service_health", "dead_letter_triage", "tenant_write_audit"])
 def test_a_line_is_parsed_once(physical_plan, name):
     assert physical_plan(name).count("from_json") == 1
+
+
+def test_signals_are_read_once_to_meet_their_prices(physical_plan):
+    assert physical_plan("signals_with_prices").count("signal_feed.parquet") == 1
+
+
+def test_settings_are_digested_after_the_calls_of_a_run_are_folded(physical_plan):
+    plan = physical_plan("config_fingerprints")
+    assert plan.index("ArrowEvalPython") < plan.index("min_by(config")

@@ -5,6 +5,7 @@ The failures and the cut-off lines are made up for the tests.
 
 import json
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 from quotelake import catalog
 from quotelake.functions.retries import RetryPolicy
 from quotelake.functions.times import SECOND
+from quotelake.jobs import write_log
 from quotelake.jobs.ingest import replay_dead_letters
 from quotelake.jobs.writes import WriteReport, insert_absent
 from quotelake.operators import write_attempts
+from quotelake.sources.dataset import SCHEMAS
 from quotelake.sources.table import Mark
-from quotelake.streaming import feedback, ingest, runner, views
+from quotelake.streaming import buffer, feedback, ingest, runner, views
 from quotelake.streaming.replay import replay
 from tests import brute_force
 from tests.support import (
@@ -66,7 +69,7 @@ def test_batches_are_bounded_by_size_and_drained_on_stop(store, bar_stream, max_
     query = runner.start(store, "job", bar_stream(batching), {"bars": count_rows}, batching)
     runner.drain(query)
     assert not query.isActive
-    assert values(runner.totals(store), "batches", "submitted") == [(batches, 3)]
+    assert values(write_log.totals(store), "batches", "submitted") == [(batches, 3)]
 
 
 def test_transient_failures_are_retried_and_logged(store, bar_stream):
@@ -78,7 +81,7 @@ def test_transient_failures_are_retried_and_logged(store, bar_stream):
         return count_rows(*batch)
 
     run(store, bar_stream(), flaky)
-    summary = write_attempts.sink_summary(runner.write_log(store), ["bars"])
+    summary = write_attempts.sink_summary(write_log.entries(store), ["bars"])
     assert values(summary, "success_count", "failure_count", "rows_written") == [(3, 2, 3)]
 
 
@@ -89,7 +92,7 @@ def test_a_stream_stops_when_retrying_does_not_help(store, bar_stream, error, at
 
     with pytest.raises(StreamingQueryException):
         run(store, bar_stream(), broken, retry=RetryPolicy(first_wait_ms=1))
-    assert values(runner.totals(store), "batches", "failures") == [(0, attempts)]
+    assert values(write_log.totals(store), "batches", "failures") == [(0, attempts)]
 
 
 def test_a_batch_that_was_written_but_not_confirmed_is_not_added_twice(store, bar_stream):
@@ -97,7 +100,7 @@ def test_a_batch_that_was_written_but_not_confirmed_is_not_added_twice(store, ba
         run(store, bar_stream(), views.keep_hourly_bars)
     run(store, bar_stream(), views.keep_hourly_bars)
     assert values(store.read(catalog.HOURLY_BARS), "bar_count", "volume") == [(3, 30)]
-    assert values(runner.totals(store), "batches", "inserted", "updated") == [(3, 1, 2)]
+    assert values(write_log.totals(store), "batches", "inserted", "updated") == [(3, 1, 2)]
 
 
 def test_typed_rows_are_streamed_under_a_tenant(tenant_store, bar_stream):
@@ -120,7 +123,7 @@ def test_a_failing_subscriber_harms_no_other_and_catches_up(store, bar_stream):
         subscribers = {"first": count_rows, "second": second}
         queries = runner.fan_out(store, "job", bar_stream(), subscribers, FILE_BY_FILE)
         assert runner.drain_all(queries) == failed
-    assert values(runner.totals(store), "sink", "submitted", "failures") == [
+    assert values(write_log.totals(store), "sink", "submitted", "failures") == [
         ("first", 3, 0),
         ("second", 3, 1),
     ]
@@ -145,8 +148,100 @@ def test_a_late_batch_does_not_undo_a_confirming_replay(spark, store):
         return values(store.read(catalog.PROVIDER_BARS), "volume", "updated_at")
 
     first = send(0, delivery(1))
+    files = store.table(catalog.PROVIDER_BARS).data.files()
     assert send(1, delivery(3)) == first
     assert send(2, delivery(2, volume=99.0)) == first
+    assert store.table(catalog.PROVIDER_BARS).data.files() == files
+    assert send(3, delivery(4, volume=99.0))[0][0] == 99
+
+
+def test_a_bar_that_comes_again_counts_once_and_a_corrected_one_corrects_its_hour(spark, store):
+    def send(position, *bars):
+        views.keep_hourly_bars(store, frame(spark, "bars", bars), Mark("s", position))
+        return values(store.read(catalog.HOURLY_BARS), "high_price", "volume", "bar_count")
+
+    first, last = bar(high_price=9, updated_at=START), bar(ts=at(minutes=59), high_price=3)
+    assert send(0, first, first) == [(9, 10, 1)]
+    assert send(1, first, last) == [(9, 20, 2)]
+    assert send(2, bar(high_price=2, volume=1, updated_at=at(days=1))) == [(3, 11, 2)]
+    assert send(3, first) == [(3, 11, 2)]
+
+
+def test_a_large_file_is_written_in_bounded_parts_under_the_callers_retry_test(store, tmp_path):
+    inbox = tmp_path / "inbox"
+    write_lines(inbox / "feed.json", [delivery(seq, volume=seq) for seq in (5, 1, 4, 2, 3)])
+    parts, errors = [], [TimeoutError(), KeyError()]
+
+    def flaky(store, rows, mark):
+        parts.append(values(rows, "seq"))
+        if parts[-1] == [3, 4] and errors:
+            raise errors.pop()
+        return ingest.store_provider_bars(store, rows, mark)
+
+    def stream():
+        batching = runner.Batching(every=None, max_rows=2)
+        feed = runner.watch(store.spark, inbox, SCHEMAS["ohlcv_feed"], batching, "json")
+        retry = RetryPolicy(is_retryable=lambda error: isinstance(error, KeyError))
+        runner.start(store, "job", feed, {"bars": flaky}, batching, retry).awaitTermination()
+
+    with pytest.raises(StreamingQueryException, match="TimeoutError"):
+        stream()
+    stream()
+    assert parts == [[1, 2], [3, 4], [3, 4], [1, 2], [3, 4], [5]]
+    assert values(store.read(catalog.PROVIDER_BARS), "volume", "update_count") == [(5, 2)]
+    assert values(write_log.totals(store), "batches", "submitted", "failures") == [(3, 5, 2)]
+
+
+@pytest.fixture
+def arrive(spark, tmp_path):
+    """Land some lines, and let a buffer take all that has landed."""
+
+    def land(records, first_id, *texts):
+        lines = landed(spark, texts, first_id=first_id)
+        lines.write.mode("append").parquet(f"{tmp_path}/inbox")
+        return records.start(runner.watch(spark, tmp_path / "inbox", lines.schema))
+
+    return land
+
+
+def batches_in(store):
+    received = store.topic("out").read(buffer.BATCH_SCHEMA).groupBy("batch_no")
+    batches = received.agg(F.sort_array(F.collect_list("line_id")).alias("ids"))
+    return values(batches, "batch_no", "ids")
+
+
+def test_a_buffer_fills_its_batches_across_arrivals_retries_and_stops(store, arrive, tmp_path):
+    write, attempts = buffer.parquet_files(store.topic("out")), tmp_path / "attempts"
+
+    def flaky(number, records):
+        if number == 2:
+            with attempts.open("a") as log:
+                log.write("x")
+            if len(attempts.read_text()) < 8:
+                raise KeyError("refused")
+        write(number, records)
+
+    strict = buffer.RecordBuffer(store, "b", flaky, max_rows=3)
+    patient = replace(strict, retry=RetryPolicy(first_wait_ms=1, is_retryable=lambda error: True))
+    arrive(strict, 1, "{}", "", "# note", "{cut", "{}", "{}", "[]", "{}").awaitTermination()
+    assert batches_in(store) == [(1, [1, 5, 6])]
+    for records, texts, so_far in (strict, ["{}"] * 6, 1), (patient, [], 6):
+        with pytest.raises(StreamingQueryException, match="batch 2: KeyError"):
+            arrive(records, 10, *texts).awaitTermination()
+        assert len(attempts.read_text()) == so_far
+
+    arrive(patient, 20, "{}").awaitTermination()
+    for _ in range(2):
+        patient.flush()
+    assert batches_in(store) == [(1, [1, 5, 6]), (2, [8, 10, 11]), (3, [12, 13, 14]), (4, [15, 20])]
+    assert len(read_parts(store.dead_letters("b").path)) == 2
+
+
+def test_a_buffer_also_cuts_by_bytes_and_keeps_nothing_beyond_its_time(store, arrive):
+    sink = buffer.parquet_files(store.topic("out"))
+    records = buffer.RecordBuffer(store, "b", sink, max_bytes=4, max_wait=SECOND / 10)
+    runner.drain(arrive(records, 1, *["{}"] * 5))
+    assert batches_in(store) == [(1, [1, 2]), (2, [3, 4]), (3, [5])]
 
 
 def test_the_greatest_line_wins_in_any_arrival_order(spark, tenant_store):

@@ -1,14 +1,17 @@
 """Stored tables: atomic versions, pruning, and what each kind of write touches."""
 
+import json
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from quotelake.catalog import BARS
+from quotelake.catalog import BARS, OUTBOX
 from quotelake.functions.times import SECOND
-from quotelake.jobs import writes
+from quotelake.jobs.maintenance import merge_small_files
 from quotelake.jobs.writes import append, delete_where, insert_absent, rows_near, upsert
+from quotelake.sources.folders import Folder
 from quotelake.sources.store import Store
 from quotelake.sources.table import ConcurrentWriteError, Mark, Snapshot, chunk_of
 from tests.support import START, Stopped, at, bar, frame, stop_at_commit, values
@@ -56,7 +59,7 @@ def test_only_files_with_a_changed_row_are_replaced(spark, table):
 def test_reads_and_merges_open_only_the_chunks_they_overlap(spark, table):
     week = table.read(WEEKS[1], WEEKS[2])
     assert len(week.inputFiles()) == 1 and values(week, "ts") == [WEEKS[1]] * 2
-    assert len(rows_near(table.snapshot(), frame(spark, BARS, [bar()])).inputFiles()) == 1
+    assert len(rows_near(frame(spark, BARS, [bar()]), table.snapshot())[0].inputFiles()) == 1
 
 
 def test_insert_absent_never_changes_a_stored_row(spark, table):
@@ -108,16 +111,51 @@ def test_a_mark_is_applied_once_and_its_counts_are_remembered(spark, store):
     assert store.read(BARS).count() == 1
 
 
-def test_a_frequent_writer_joins_its_small_files(spark, table, monkeypatch):
-    monkeypatch.setattr(writes, "TIDY_EVERY", 3)
+def test_the_small_files_of_a_frequent_writer_can_be_joined(spark, table):
     other_chunks = table.snapshot().files[1:]
     for position in (1, 2):
         append(table, frame(spark, BARS, [bar(ts=at(days=position))]), Mark("feed", position))
+    assert merge_small_files(table) == 3
     snapshot = table.snapshot()
     assert len(snapshot.files) == 3 and set(other_chunks) < set(snapshot.files)
     assert table.read().count() == 8 and snapshot.has_applied(Mark("feed", 2))
 
 
+def test_a_commit_lists_neither_old_versions_nor_untouched_chunks(spark, store, table):
+    upsert(table, frame(spark, BARS, [bar(volume=11)]))
+    writer = Store(spark, store.root).table(BARS)
+    before = writer.snapshot().chunks
+    with (
+        mock.patch.object(Folder, "last_name", side_effect=AssertionError),
+        mock.patch.object(Folder, "names", side_effect=AssertionError),
+        mock.patch.object(writer.listings, "read_text", wraps=writer.listings.read_text) as read,
+    ):
+        upsert(writer, frame(spark, BARS, [bar(volume=12)]))
+        after = writer.snapshot().chunks
+    read.assert_called_once_with(before["2025-01-02"])
+    assert list(json.loads(writer.listings.read_text(after["2025-01-02"]))) == ["2025-01-02"]
+    assert values(table.read(), "volume") == [10] * 5 + [12]
+
+
+def test_a_reader_finds_the_last_version_after_the_obsolete_files_are_gone(spark, store, table):
+    table.snapshot()
+    other = Store(spark, store.root).table(BARS)
+    for volume in (11, 12):
+        upsert(other, frame(spark, BARS, [bar(volume=volume)]))
+    for path in other.obsolete_files():
+        Path(path).unlink()
+    assert values(table.read(), "volume") == [10] * 5 + [12]
+
+
+def test_an_outbox_insert_reads_only_its_buckets(spark, store):
+    outbox = store.table(OUTBOX)
+    jobs = frame(spark, OUTBOX, [{"idempotency_key": f"key {number}"} for number in range(200)])
+    insert_absent(outbox, jobs)
+    (near,) = rows_near(jobs.limit(1), outbox.snapshot())
+    assert len(near.inputFiles()) == 1 < len(outbox.snapshot().files)
+    assert insert_absent(outbox, jobs).inserted == 0
+
+
 def test_a_hot_series_in_a_hot_chunk_is_written_by_many_tasks(spark, store):
     series = frame(spark, BARS, [bar()]).drop("ts")
     times = F.explode(F.sequence(F.lit(START), F.lit(at(days=3)), F.lit(SECOND)))
