@@ -39,5 +39,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _least_around(edges: DataFrame) -> DataFrame:
-    least = F.least("node", F.min("neighbour"))
-    return checkpointed(edges.groupBy("node").agg(least.alias("root"), F.count("*").alias("n_rows")))
+    least = F.least("node", F.min("neighbour")).alias("root")
+    return checkpointed(edges.groupBy("node").agg(least, F.count("*").alias("n_rows")))

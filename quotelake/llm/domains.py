@@ -30,7 +30,7 @@ _SMOOTHING = 0.1
 
 @dataclass(frozen=True, eq=False)
 class DomainClassifier:
-    """`log_odds` has a row per domain and a column per token id; the last is for all greater ids."""
+    """`log_odds` has a row per domain and a column per token id; the last serves greater ids."""
 
     tokenizer_file: str
     domains: list[str]

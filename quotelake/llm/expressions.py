@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -17,11 +16,6 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def constant(value: object, schema: str) -> Column:
-    """Nested lists and dicts as one literal, without an expression node per element."""
-    return F.from_json(F.lit(json.dumps(value)), schema)
-
-
 def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
@@ -65,17 +59,6 @@ def run_lengths(values: Column) -> Column:
     return bind(F.filter(places, lambda at: ~values[at].eqNullSafe(F.get(values, at + 1))), lengths)
 
 
-def count_below(ascending: Column, value: Column) -> Column:
-    """How many elements of a sorted array are less than `value`, by binary search."""
-    bits = F.length(F.bin(F.size(ascending)))
-    strides = F.slice(constant([1 << n for n in range(30, -1, -1)], "array<int>"), -bits, bits)
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda n, stride: F.when(F.get(ascending, n + stride - 1) < value, n + stride).otherwise(n),
-    )
-
-
 def with_position(hashed: Column, position: Column) -> Column:
     """A hash's top 33 bits and an array position in one long, which sorts by both in turn."""
     return hash_part(hashed).bitwiseOR(position.cast("long"))

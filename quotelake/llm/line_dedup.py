@@ -52,10 +52,10 @@ def remove_boilerplate(
     table stays empty.
     """
     occurrences = _occurrences(docs, site)
-    spread = _spread(occurrences, min_sites, sketch_bits)
+    spread = _spread(occurrences, min_sites, sketch_bits).drop("n_sites", "is_exact")
     key, removed = unused_name(docs, "row_key"), unused_name(docs, "removed_lines")
     removals = (
-        look_up(occurrences, spread.select("line_hash", "n_rows", "is_boilerplate"), "line_hash", "row_key")
+        look_up(occurrences, spread, "line_hash", "row_key")
         .where("is_boilerplate")
         .groupBy(F.col("row_key").alias(key))
         .agg(F.collect_set("line_number").alias(removed))

@@ -1,8 +1,9 @@
 """Mixing a corpus to target domain weights when documents belong to domains only in part.
 
 Document i has n_i tokens and the membership p_i (see `domains`). Sampled at the rate r_i, it adds
-r_i n_i p_i to the expected tokens of the domains. The rates are fitted by projected gradient descent
-on the squared difference between these totals and the targets, within 0 <= r_i <= `max_rate`.
+r_i n_i p_i to the expected tokens of the domains. The rates are fitted by projected gradient
+descent on the squared difference between these totals and the targets, within 0 <= r_i <=
+`max_rate`.
 
 The difference is whitened with the Gram matrix, the sum of n_i p_i p_i', and rates are weighted by
 tokens. A step of length 1 is then always safe, and exact where no bound is met. Each step is one
@@ -19,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.arrays import constant
 from quotelake.llm.domains import DomainClassifier, memberships
-from quotelake.llm.expressions import constant, row_key
+from quotelake.llm.expressions import row_key
 from quotelake.llm.frames import unused_name
 from quotelake.session import checkpointed
 
@@ -63,9 +65,9 @@ def fit_mixture(
     equal. Descent ends when every total is within `tolerance` times the budget of its target, or
     with `converged` false when the totals stop moving or after `max_steps`.
 
-    A null or empty text has no tokens and the rate zero; a long one is classified whole. Equal texts
-    get equal rates. Null and repeated ids each keep their row, and rows equal in id and text get
-    equal `copies`. Other columns are ignored, and an empty table gives no rates.
+    A null or empty text has no tokens and the rate zero; a long one is classified whole. Equal
+    texts get equal rates. Null and repeated ids each keep their row, and rows equal in id and text
+    get equal `copies`. Other columns are ignored, and an empty table gives no rates.
     """
     if min(weights.values(), default=0) < 0 or max_rate <= 0 or (token_budget or 0) < 0:
         raise ValueError("weights and token_budget must not be negative, and max_rate be positive")
@@ -111,11 +113,11 @@ def fit_mixture(
 
 
 def apply_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """Each row of the `docs` that the mixture was fitted to, `copies` times, with all its columns."""
+    """Each row of the `docs` that the mixture was fitted to, `copies` times and unchanged."""
     key, copies = unused_name(docs, "row_key"), unused_name(docs, "copies")
-    drawn = mixture.rates.where("copies > 0").select("row_key", "copies").distinct().toDF(key, copies)
+    drawn = mixture.rates.where("copies > 0").select("row_key", "copies").distinct()
     return (
-        docs.join(checkpointed(drawn), row_key() == F.col(key))
+        docs.join(checkpointed(drawn).toDF(key, copies), row_key() == F.col(key))
         .withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
         .drop(key, copies)
     )
@@ -153,7 +155,8 @@ def _moments(rows: DataFrame, n_domains: int) -> tuple[np.ndarray, np.ndarray]:
 
     moments = np.zeros((n_domains + 1, n_domains))
     if n_domains:
-        sums = rows.select("n_tokens", "membership").mapInArrow(partial_sums, "cell long, value double")
+        needed = rows.select("n_tokens", "membership")
+        sums = needed.mapInArrow(partial_sums, "cell long, value double")
         for cell, value in sums.groupBy("cell").sum("value").collect():
             moments.flat[cell] = value
     return moments[:-1], moments[-1]

@@ -88,9 +88,9 @@ def pack_documents(
     `max_padding` free places. At most one sequence per `MERGED_PARTITIONS` partitions has more.
     Sequence ids are unique but not consecutive, and the layout depends on the input's partitions.
 
-    A null or empty text is `end_id` alone, and a long one spans many sequences. Every row is packed,
-    also one with a null or repeated id. Of equally good windows, the one unchanged for longest is
-    chosen. Other columns are ignored, and an empty table gives no pieces.
+    A null or empty text is `end_id` alone, and a long one spans many sequences. Every row is
+    packed, also one with a null or repeated id. Of equally good windows, the one unchanged for
+    longest is chosen. Other columns are ignored, and an empty table gives no pieces.
     """
     if not (open_windows > 0 and 0 <= max_padding < capacity):
         raise ValueError("packing needs an open window, and a capacity above max_padding")
@@ -115,8 +115,9 @@ def pack_documents(
         windows = merge_leftovers(_to_windows(rows, capacity), max_padding)
         return pa.table(_to_rows(windows, max_padding))
 
+    texts = docs.select(doc_id(), whole_text().alias("text"))
     # Stored, because both branches must see the same windows even after an executor is lost.
-    placed = checkpointed(docs.select(doc_id(), whole_text().alias("text")).mapInArrow(pack, _PIECES))
+    placed = checkpointed(texts.mapInArrow(pack, _PIECES))
     group = F.floor(F.shiftright("sequence_id", _SERIAL_BITS) / MERGED_PARTITIONS)
     merged = placed.where("is_open").withColumn("group", group).groupBy("group")
     return placed.where("NOT is_open").union(merged.applyInArrow(merge, _PIECES)).drop("is_open")

@@ -88,7 +88,7 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all pages as WARC records in a content-addressed archive, and list each as read back."""
+    """Store all pages as WARC records in a content-addressed archive, and read them back."""
     path = scratch_folder(spark)
     records = warc.response_records(read_table(spark, data_dir, "pages"), "2025-07-01T00:00:00Z")
     content_archive.write_archive(records, path)

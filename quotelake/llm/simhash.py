@@ -54,9 +54,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     """`doc_id`, `fingerprint` (a long) and `component_id`, the least id in its group, of every row.
 
     Null and empty texts have the fingerprint zero and are linked like any other; long ones are
-    hashed whole. Rows are linked by their texts alone, so null and repeated ids each keep their row;
-    `component_id` is null only if all ids of the group are. Other columns are ignored, and an empty
-    table gives an empty result.
+    hashed whole. Rows are linked by their texts alone, so null and repeated ids each keep their
+    row; `component_id` is null only if all ids of the group are. Other columns are ignored, and an
+    empty table gives an empty result.
     """
     members = checkpointed(_members(docs, shingle_words, max_bits))
     groups = members.groupBy("root").agg(

@@ -141,7 +141,7 @@ def _sides(
 
 
 def _best_split(points: np.ndarray, reach: int) -> tuple[np.uint64, int] | None:
-    """The vantage point and radius that leave the fewest pairs, if any saves a twentieth of them."""
+    """The vantage point and radius that leave the fewest pairs, if any saves a twentieth."""
     best, least_pairs = None, 0.95 * len(points) ** 2
     for vantage in points[:: -(-len(points) // _VANTAGE_TRIALS)]:
         within = np.bincount(np.bitwise_count(points ^ vantage), minlength=65 + reach).cumsum()

@@ -43,10 +43,10 @@ def response_records(pages: DataFrame, fetched_at: str) -> DataFrame:
         {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.length(payload)},
     )
     name = F.md5(F.concat_ws(" ", page_id, url, F.xxhash64(payload), F.lit(fetched_at)))
-    uuid = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    urn = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
     fields = {
         "WARC-Type": F.lit("response"),
-        "WARC-Record-ID": uuid,
+        "WARC-Record-ID": urn,
         "WARC-Date": F.lit(fetched_at),
         "WARC-Target-URI": url,
         "WARC-Payload-Digest": F.concat(F.lit("sha256:"), F.sha2(payload, 256)),
@@ -54,7 +54,7 @@ def response_records(pages: DataFrame, fetched_at: str) -> DataFrame:
         "Content-Length": F.octet_length(http_head).cast("long") + F.length(payload),
     }
     header = F.concat(_head("WARC/1.1", fields), http_head).cast("binary")
-    return pages.select(page_id.alias("record_id"), header.alias("header"), payload.alias("payload"))
+    return pages.select(page_id, header, payload).toDF("record_id", "header", "payload")
 
 
 def field(header: Column, name: str) -> Column:
@@ -95,8 +95,8 @@ def write_warc_files(records: DataFrame, path: str, compression: str = "gzip") -
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
     """The records of the plain or gzipped WARC files at `path`, each of at most 2 GB.
 
-    A record's id is a hash of its file's path, plus its place in the file. A file that is cut off or
-    is no WARC file fails the job.
+    A record's id is a hash of its file's path, plus its place in the file. A file that is cut off
+    or is no WARC file fails the job.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,9 +110,9 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
                     columns = [list(column) for column in zip(*some)]
                     yield pa.record_batch(columns, names=["record_id", "header", "payload"])
 
-    files = spark.read.format("binaryFile").load(path)
-    numbered = files.select(F.shiftrightunsigned(F.xxhash64("path"), 2).alias("first_id"), "content")
-    return numbered.mapInArrow(parse, "record_id long, header binary, payload binary")
+    first_id = F.shiftrightunsigned(F.xxhash64("path"), 2).alias("first_id")
+    files = spark.read.format("binaryFile").load(path).select(first_id, "content")
+    return files.mapInArrow(parse, "record_id long, header binary, payload binary")
 
 
 def parse_records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:

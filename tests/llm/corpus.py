@@ -43,7 +43,8 @@ def prose(seed, n_words=120, lang="en"):
         return "".join(rng.choices(syllables, k=rng.randint(2, 4)))
 
     drawn = [word() for _ in range(n_words)]
-    return " ".join(" ".join(drawn[at : at + 12]).capitalize() + "." for at in range(0, n_words, 12))
+    sentences = (" ".join(drawn[at : at + 12]) for at in range(0, n_words, 12))
+    return " ".join(f"{sentence.capitalize()}." for sentence in sentences)
 
 
 def documents(spark, rows):

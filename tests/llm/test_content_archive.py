@@ -101,7 +101,8 @@ def test_a_cut_off_file_is_refused(end):
 def test_a_swapped_or_missing_payload_is_noticed(spark, records, tmp_path):
     # The archive is corrupted on purpose.
     write_archive(records, f"{tmp_path}/good")
-    headers, payloads = (spark.read.parquet(f"{tmp_path}/good/{it}") for it in ("headers", "payloads"))
+    headers = spark.read.parquet(f"{tmp_path}/good/headers")
+    payloads = spark.read.parquet(f"{tmp_path}/good/payloads")
     swapped = payloads.withColumn("compressed", F.lit(payloads.first().compressed))
     for name, damaged in ("swapped", swapped), ("missing", payloads.limit(1)):
         headers.write.parquet(f"{tmp_path}/{name}/headers")

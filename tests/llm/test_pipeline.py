@@ -25,8 +25,9 @@ def stage_results(spark, docs, sample):
 
 
 def test_the_decisions_of_every_stage_take_effect(spark, sample):
-    clean = [(n, prose(n, 150, "de" if n < 10 else "en")) for n in range(100)]
-    rows = [(n, f"{text}\nAll rights reserved.", "de" if n < 10 else "en", f"site {n}") for n, text in clean]
+    langs = ["de"] * 10 + ["en"] * 90
+    clean = [(n, prose(n, 150, lang)) for n, lang in enumerate(langs)]
+    rows = [(n, f"{text}\nAll rights reserved.", langs[n], f"site {n}") for n, text in clean]
     # A spoilt text, and a copy that only shows once its boilerplate is gone.
     rows += [(100, prose(100).replace(" ", "### "), "en", "a"), (101, clean[50][1], "en", "a")]
     results = stage_results(spark, documents(spark, rows), sample)
@@ -68,7 +69,8 @@ def test_mixing_and_packing_stages_on_awkward_rows(spark, sample):
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
-    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 

@@ -37,7 +37,8 @@ def clustered_points():
     for _ in range(400):
         points.append(rng.getrandbits(64))
         for _ in range(rng.randrange(10)):
-            points.append(points[-1] ^ sum(1 << n for n in rng.sample(range(64), rng.randint(1, 5))))
+            flipped = rng.sample(range(64), rng.randint(1, 5))
+            points.append(points[-1] ^ sum(1 << n for n in flipped))
     return np.unique(np.array(points, np.uint64).view(np.int64)).view(np.uint64)
 
 
@@ -113,7 +114,7 @@ def test_awkward_rows_get_the_groups_of_a_brute_force_version(spark):
     kept = drop_near_duplicates(docs)
     found = kept.collect()
     group_of = {row[1]: group for row, group in zip(rows, groups)}
-    assert in_any_order((group_of[it.text], it.doc_id) for it in found) == in_any_order(least.items())
+    assert sorted((group_of[it.text], it.doc_id) for it in found) == sorted(least.items())
     assert kept.columns == docs.columns and {row[5:] for row in found} == {tuple(docs.columns[5:])}
 
 

@@ -74,7 +74,8 @@ def test_awkward_rows_come_back_in_order_of_id_from_many_shards_and_blocks(spark
     write_token_archive(docs, str(tmp_path), BYTE_BPE, end_id=2, block_ids=500)
 
     expected, start = [], 0
-    for number, text, *_ in sorted(rows, key=lambda it: (it[0] is not None, it[0] or 0, it[1] or "")):
+    rows.sort(key=lambda it: (it[0] is not None, it[0] or 0, it[1] or ""))
+    for number, text, *_ in rows:
         expected.append((number, start, np.array([*library_ids(text), 2], "<u4").tobytes()))
         start += len(expected[-1][2]) // 4
     assert list(map(tuple, read_token_archive(spark, tmp_path).sort("start").collect())) == expected
