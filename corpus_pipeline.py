@@ -24,7 +24,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and the documents that this leaves without words."""
+    """Remove the lines that many sources share, and documents that this leaves without words."""
     cleaned = line_dedup.remove_boilerplate(docs.select(*DOCUMENT_COLUMNS), count_as="n_removed")
     return cleaned.where((F.col("n_removed") == 0) | has_word(F.col("text"))).drop("n_removed")
 
