@@ -26,6 +26,8 @@ INSERT = "insert"
 UPDATE = "update"
 # The values stay, but a later delivery has vouched for them, so those before it are outdated.
 CONFIRM = "confirm"
+# The same, but the later delivery spells its JSON differently, and that spelling is stored.
+RESPELL = "respell"
 KEEP = "keep"
 
 
@@ -50,16 +52,19 @@ def upsert_changes(
     action = F.when(F.col("stored").isNull(), INSERT)
     if only_newer:
         action = action.when(F.col("seq") <= F.col("stored.seq"), KEEP)
+    if only_changed and only_newer:
+        action = action.when(_has_values_of("stored", spec, as_spelled=True), CONFIRM)
     if only_changed:
-        action = action.when(_has_values_of("stored", spec), CONFIRM if only_newer else KEEP)
-    is_new, updates = F.col(ACTION) == INSERT, (F.col(ACTION) == UPDATE).cast("int")
+        action = action.when(_has_values_of("stored", spec), RESPELL if only_newer else KEEP)
+    is_new, respelled = F.col(ACTION) == INSERT, F.col(ACTION) == RESPELL
+    updates = (F.col(ACTION) == UPDATE).cast("int")
     return (
         paired.withColumn(ACTION, action.otherwise(UPDATE))
         .where(F.col(ACTION) != KEEP)
         .withColumns(
             {
                 "created_at": F.coalesce("stored.created_at", F.lit(now)),
-                "updated_at": F.lit(now),
+                "updated_at": F.when(respelled, F.col("stored.updated_at")).otherwise(now),
                 "update_count": F.zeroifnull("stored.update_count") + updates,
                 UPDATES: updates,
                 FILE: F.col(f"stored.{FILE}"),
@@ -183,10 +188,10 @@ def _with_stored(rows: DataFrame, stored: DataFrame, spec: TableSpec, how: str)
     return rows.join(stored.select(*spec.key, others.alias("stored")), list(spec.key), how)
 
 
-def _has_values_of(other: str, spec: TableSpec) -> Column:
+def _has_values_of(other: str, spec: TableSpec, as_spelled: bool = False) -> Column:
     """Whether a row's values equal those in the struct `other`; nulls and NaNs equal themselves."""
     tests = []
     for field in spec.value_fields:
-        equal = same_json if field.holds_json else F.equal_null
+        equal = same_json if field.holds_json and not as_spelled else F.equal_null
         tests.append(equal(F.col(field.name), F.col(f"{other}.{field.name}")))
     return reduce(and_, tests)

@@ -155,6 +155,16 @@ def test_a_late_batch_does_not_undo_a_confirming_replay(spark, store):
     assert send(3, delivery(4, volume=99.0))[0][0] == 99
 
 
+def test_a_later_spelling_of_metadata_is_stored_but_is_no_update(spark, store):
+    def send(position, metadata):
+        feed = frame(spark, "signal_feed", [signal(position, metadata=metadata)])
+        ingest.store_signals(store, feed, Mark("s", position))
+        return values(store.read(catalog.SIGNALS), "metadata", "updated_at", "update_count")
+
+    [(_, written, _)] = send(0, '{"a": 1}')
+    assert send(1, '{"a":1.0}') == [('{"a":1.0}', written, 0)]
+
+
 def test_a_bar_that_comes_again_counts_once_and_a_corrected_one_corrects_its_hour(spark, store):
     def send(position, *bars):
         views.keep_hourly_bars(store, frame(spark, "bars", bars), Mark("s", position))
