@@ -54,7 +54,7 @@ def test_expected_and_drawn_tokens_match_the_weights(spark, classifier, max_rate
 
 
 def test_rates_at_their_bound_shift_the_load_to_mixed_documents(spark, classifier):
-    mixture = fit_mixture(documents(spark, ROWS), classifier, {"en": 1, "fr": 1}, 12_000, 1.0)
+    mixture = fit_mixture(documents(spark, ROWS), classifier, {"en": 1, "fr": 1}, 15_000, 1.0)
     rates = {row.doc_id: row.rate for row in mixture.rates.collect()}
     assert mixture.converged
     assert 0 == pytest.approx(rates[300], abs=0.01) and rates[0] < rates[530] < rates[510]
