@@ -6,12 +6,17 @@ boundary. If one of two points at most `reach` apart is within the radius, the t
 puts both in the inner branch; otherwise both are in the outer. Pairs across branches are therefore
 never compared, and no pair is lost.
 
+Near copies of one text can lie so close together that every boundary would overlap most of them.
+There a node divides the bits into `reach` + 1 groups instead. Two near points are at distance zero
+within at least one group, so they meet in the branch for that group and its value.
+
 The top of the tree deals fingerprints out to shards, and each task grows the rest for its shard.
 For unrelated fingerprints and a reach of 3, the work grows as about n ** 1.5.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -25,18 +30,45 @@ MAX_SAMPLE = 1 << 21
 
 _LEAST_SHARDS = 8
 _SAMPLE_PER_SHARD = 48
-_LEAF_SIZE = 384
+# Up to so many points, comparing all pairs is quicker than a split in two, or one by bit groups.
+_LEAF_SIZE, _DENSE_LEAF_SIZE = 384, 12_000
 _PAIRS_AT_ONCE = 1 << 20
 _VANTAGE_TRIALS = 4
+_BRANCHES_PER_GROUP = 16
+# A split is worth its copies only if it leaves at most this share of the pairs to compare.
+_MOST_PAIRS_LEFT = 0.9
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-class Node(NamedTuple):
-    """An inner node of the top tree. A branch is another node, or the number of a shard."""
+class Boundary(NamedTuple):
+    """A split into two overlapping branches, by the distance to a vantage point."""
 
     vantage: np.uint64
     radius: int
-    inner: Node | int
-    outer: Node | int
+    reach: int
+
+    def branches(self, points: np.ndarray) -> list[np.ndarray]:
+        distances = np.bitwise_count(points ^ self.vantage)
+        return [distances <= self.radius + self.reach, distances > self.radius]
+
+
+class BitGroups(NamedTuple):
+    """A split by a hash of how a point differs from the vantage point within each group of bits."""
+
+    vantage: np.uint64
+    masks: list[np.uint64]
+
+    def branches(self, points: np.ndarray) -> list[np.ndarray]:
+        mixed = [(((points ^ self.vantage) & mask) + mask) * _HASH_FACTOR for mask in self.masks]
+        hashes = [((it ^ it >> 32) * _HASH_FACTOR >> 32) % _BRANCHES_PER_GROUP for it in mixed]
+        return [it == value for it in hashes for value in range(_BRANCHES_PER_GROUP)]
+
+
+class Node(NamedTuple):
+    """An inner node of the top tree. A branch leads to another node or to a shard's number."""
+
+    split: Boundary | BitGroups
+    children: list[Node | int]
 
 
 def hamming_links(fingerprints: DataFrame, reach: int, shard_size: int = SHARD_SIZE) -> DataFrame:
@@ -54,7 +86,7 @@ def hamming_links(fingerprints: DataFrame, reach: int, shard_size: int = SHARD_S
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if parts := list(route(tree, _points(batch), reach)):
+            if parts := list(route(tree, _points(batch))):
                 numbers, members = zip(*parts)
                 yield pa.record_batch(
                     {
@@ -72,29 +104,27 @@ def hamming_links(fingerprints: DataFrame, reach: int, shard_size: int = SHARD_S
     return dealt.groupBy("shard").applyInArrow(link, "node long, neighbour long")
 
 
-def fit_tree(sample: np.ndarray, reach: int, leaf_size: int, number: int = 1) -> Node | int:
+def fit_tree(sample: np.ndarray, reach: int, leaf_size: int) -> Node | int:
     """A tree whose leaves hold at most `leaf_size` of the sample, unless they cannot be divided."""
-    split = len(sample) > leaf_size and number < 1 << 62 and _best_split(sample, reach)
-    if not split:
-        return number
-    inner, outer = _sides(sample, *split, reach)
-    return Node(
-        *split,
-        fit_tree(sample[inner], reach, leaf_size, 2 * number),
-        fit_tree(sample[outer], reach, leaf_size, 2 * number + 1),
-    )
-
-
-def route(tree: Node | int, points: np.ndarray, reach: int) -> Iterator[tuple[int, np.ndarray]]:
+    shard_numbers = itertools.count()
+
+    def grow(points: np.ndarray) -> Node | int:
+        if split := len(points) > leaf_size and _best_split(points, reach):
+            return Node(split, [grow(points[branch]) for branch in split.branches(points)])
+        return next(shard_numbers)
+
+    return grow(sample)
+
+
+def route(tree: Node | int, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard that gets any of `points`, with those that it gets."""
     if not len(points):
         return
     if isinstance(tree, int):
         yield tree, points
         return
-    inner, outer = _sides(points, tree.vantage, tree.radius, reach)
-    yield from route(tree.inner, points[inner], reach)
-    yield from route(tree.outer, points[outer], reach)
+    for child, branch in zip(tree.children, tree.split.branches(points)):
+        yield from route(child, points[branch])
 
 
 def connect(points: np.ndarray, reach: int) -> np.ndarray:
@@ -122,8 +152,9 @@ def near_pairs(points: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.
     while branches:
         members = branches.pop()
         values = points[members]
-        if split := len(members) > _LEAF_SIZE and _best_split(values, reach):
-            branches.extend(members[side] for side in _sides(values, *split, reach))
+        find_split = _best_split if len(members) > _DENSE_LEAF_SIZE else _best_boundary
+        if split := len(members) > _LEAF_SIZE and find_split(values, reach):
+            branches.extend(members[branch] for branch in split.branches(values))
             continue
         rows = max(1, _PAIRS_AT_ONCE // max(len(members), 1))
         for first in range(0, len(members), rows):
@@ -133,23 +164,28 @@ def near_pairs(points: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.
             yield members[first + left[once]], members[first + right[once]]
 
 
-def _sides(
-    points: np.ndarray, vantage: np.uint64, radius: int, reach: int
-) -> tuple[np.ndarray, np.ndarray]:
-    distances = np.bitwise_count(points ^ vantage)
-    return distances <= radius + reach, distances > radius
+def _best_split(points: np.ndarray, reach: int) -> Boundary | BitGroups | None:
+    return _best_boundary(points, reach) or _bit_groups(points, reach)
 
 
-def _best_split(points: np.ndarray, reach: int) -> tuple[np.uint64, int] | None:
-    """The vantage point and radius that leave the fewest pairs, if any saves a twentieth."""
-    best, least_pairs = None, 0.95 * len(points) ** 2
+def _best_boundary(points: np.ndarray, reach: int) -> Boundary | None:
+    best, least_pairs = None, _MOST_PAIRS_LEFT * len(points) ** 2
     for vantage in points[:: -(-len(points) // _VANTAGE_TRIALS)]:
         within = np.bincount(np.bitwise_count(points ^ vantage), minlength=65 + reach).cumsum()
         pairs = within[reach:] ** 2.0 + (len(points) - within[:65]) ** 2.0
         if pairs.min() < least_pairs:
-            best, least_pairs = (vantage, int(pairs.argmin())), pairs.min()
+            best, least_pairs = Boundary(vantage, int(pairs.argmin()), reach), pairs.min()
     return best
 
 
+def _bit_groups(points: np.ndarray, reach: int) -> BitGroups | None:
+    """The bits that vary most are dealt out first, so that every group gets its share of them."""
+    bits = np.uint64(1) << np.arange(64, dtype=np.uint64)
+    bits = bits[np.argsort([abs(2 * np.count_nonzero(points & bit) - len(points)) for bit in bits])]
+    groups = BitGroups(points[0], [bits[first :: reach + 1].sum() for first in range(reach + 1)])
+    pairs = sum(np.count_nonzero(branch) ** 2.0 for branch in groups.branches(points))
+    return groups if pairs < _MOST_PAIRS_LEFT * len(points) ** 2 else None
+
+
 def _points(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return rows["fingerprint"].to_numpy().view(np.uint64)

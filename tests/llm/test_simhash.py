@@ -30,10 +30,17 @@ def least_reachable(points, reach):
     return labels
 
 
+def cloud(count, flip_rate):
+    """Distinct points that differ from one centre in each bit with the given probability."""
+    rng = np.random.default_rng(1)
+    flips = np.packbits(rng.random(64 * count) < flip_rate).view(np.uint64)
+    return rng.permutation(np.unique(flips)) ^ np.uint64(0xF00DFACE12345678)
+
+
 def clustered_points():
-    """Chains with steps of one to five bits, and a dense cluster."""
+    """Chains with steps of one to five bits, and two dense clusters."""
     rng = random.Random(1)
-    points = [rng.getrandbits(12) for _ in range(900)]
+    points = [rng.getrandbits(12) for _ in range(900)] + cloud(1500, 0.06).tolist()
     for _ in range(400):
         points.append(rng.getrandbits(64))
         for _ in range(rng.randrange(10)):
@@ -62,10 +69,11 @@ def test_the_tree_finds_exactly_the_near_pairs(reach):
     assert np.array_equal(vantage_tree.connect(points, reach), least_reachable(points, reach))
 
 
-def test_shards_are_small_and_leave_few_pairs_to_compare():
-    points = np.random.default_rng(1).integers(0, 2**64, 50_000, np.uint64)
+@pytest.mark.parametrize("flip_rate", [0.5, 0.1])
+def test_shards_are_small_and_leave_few_pairs_even_in_one_dense_cluster(flip_rate):
+    points = cloud(50_000, flip_rate)
     tree = vantage_tree.fit_tree(points[:3000], reach=3, leaf_size=50)
-    sizes = np.array([len(members) for _, members in vantage_tree.route(tree, points, 3)])
+    sizes = np.array([len(members) for _, members in vantage_tree.route(tree, points)])
     assert sizes.max() < len(points) / 20 and (sizes**2).sum() < len(points) ** 2 / 5
 
 
