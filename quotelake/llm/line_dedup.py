@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.expressions import bind, digest, has_word, indices, row_key
@@ -40,11 +40,14 @@ def remove_boilerplate(
     site: str = "source",
     sketch_bits: int = SKETCH_BITS,
     count_as: str | None = None,
+    spare_copies: bool = False,
 ) -> DataFrame:
     """Every row of `docs`, without the lines of its text that are on `min_sites` sites or more.
 
     All their occurrences go; the other lines, blank ones included, stay in order. `n_chars`, if
     present, follows a changed text. `count_as` names a column for the number of lines removed.
+    With `spare_copies`, a text that would lose all its words stays as it is: it is a whole document
+    that many sites carry, and the removal of near duplicates can then keep one copy of it.
 
     A null text stays null, and a text of nothing but boilerplate becomes empty. A row with a null
     site loses boilerplate but adds to no line's sites, and neither does a repeated row. Null and
@@ -61,16 +64,15 @@ def remove_boilerplate(
         .agg(F.collect_set("line_number").alias(removed))
     )
 
+    def other_lines(lines: Column) -> Column:
+        return F.transform(F.array_except(indices(F.size(lines)), removed), lambda at: lines[at])
+
     changed = F.col(removed).isNotNull()
-    remaining = bind(
-        F.split("text", "\n"),
-        lambda lines: F.transform(
-            F.array_except(indices(F.size(lines)), removed), lambda number: lines[number]
-        ),
-    )
-    cleaned = docs.join(removals, row_key() == F.col(key), "left").withColumn(
-        "text", F.when(changed, F.array_join(remaining, "\n")).otherwise(F.col("text"))
-    )
+    remaining = F.array_join(bind(F.split("text", "\n"), other_lines), "\n")
+    marked = docs.join(removals, row_key() == F.col(key), "left")
+    if spare_copies:
+        marked = marked.withColumn(removed, F.when(changed & has_word(remaining), F.col(removed)))
+    cleaned = marked.withColumn("text", F.when(changed, remaining).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         cleaned = cleaned.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))

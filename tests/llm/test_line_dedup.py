@@ -40,6 +40,16 @@ def test_only_lines_on_enough_different_sites_go(spark):
     assert not corpus.runs_python(cleaned)
 
 
+def test_whole_copies_can_be_spared(spark):
+    rows = [(1, "menu\n\nstory", "en", "a"), (2, "menu\nstory", "en", "b"), (3, "menu\nown")]
+    cleaned = remove_boilerplate(documents(spark, rows), 2, count_as="n", spare_copies=True)
+    assert [(row.text, row.n) for row in cleaned.sort("doc_id").collect()] == [
+        ("menu\n\nstory", 0),
+        ("menu\nstory", 0),
+        ("own", 1),
+    ]
+
+
 def test_awkward_rows_are_cleaned_as_by_a_brute_force_version(spark):
     rng = random.Random(1)
     lines, sites = ["", " ", *(f"line {n}" for n in range(150))], [None, *"abcdefghij"]
