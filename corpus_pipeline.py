@@ -9,10 +9,8 @@ through every stage as an empty table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotelake.llm import line_dedup, mixing, packing, quality, queries, simhash
-from quotelake.llm.expressions import has_word
 from quotelake.llm.queries import DOCUMENT_COLUMNS
 from quotelake.session import scratch_folder
 
@@ -24,9 +22,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and documents that this leaves without words."""
-    cleaned = line_dedup.remove_boilerplate(docs.select(*DOCUMENT_COLUMNS), count_as="n_removed")
-    return cleaned.where((F.col("n_removed") == 0) | has_word(F.col("text"))).drop("n_removed")
+    """Remove the lines that many sources share. Whole copies are left for the next stage."""
+    return line_dedup.remove_boilerplate(docs.select(*DOCUMENT_COLUMNS), spare_copies=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
