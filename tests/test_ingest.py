@@ -132,7 +132,7 @@ def test_csv_restore_follows_its_layout_and_quarantines_bad_records(tenant_store
         "2025-01-02T00:00:00Z;t1;acme;AAA;1m;;;;;7;8",
     ]
     path = write_lines(tmp_path / "bars.csv.gz", lines)
-    layout = CsvFormat(delimiter=";", header=False, null_text="\\N")
+    layout = CsvFormat(delimiter=";", header=False, null_text="\\N", multiline=True)
     report = ingest.restore_csv(tenant_store, "bars", path, "t1", layout)
     assert report == WriteReport(submitted=5, rejected=4, inserted=1)
     assert values(tenant_store.read(BARS), "vendor", "high_price", "low_price", "volume") == [
