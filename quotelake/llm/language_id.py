@@ -28,9 +28,9 @@ _STRETCH_BYTES = 256
 def learn_languages(labelled: DataFrame, sample_chars: int = 1 << 17) -> dict[str, str]:
     """A known text for each `lang` of `labelled`; at most `sample_chars` characters in all.
 
-    Each document offers one short passage from a place chosen by a hash of its text, and each
-    language gets an equal number of passages. Only `text` and `lang` matter: row order and copies
-    do not. Rows without a language or without a letter teach nothing.
+    All texts are cut into short passages, from which a hash picks up to the same number for each
+    language. Only `text` and `lang` matter: row order and copies do not. Rows without a language or
+    without a letter teach nothing.
     """
     texts = labelled.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
     languages = texts.select("lang").distinct().count()
@@ -38,17 +38,12 @@ def learn_languages(labelled: DataFrame, sample_chars: int = 1 << 17) -> dict[st
     if not passages:
         raise ValueError(f"{sample_chars} characters are too few for {languages} languages")
 
-    # Every text with a letter offers a passage with a letter, or a rare language could be lost.
-    draw = F.xxhash64("text")
-    start = F.pmod(draw, F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(1))) + 1
-    anywhere = F.substring("text", start.cast("int"), _PASSAGE_CHARS)
-    from_first_letter = F.regexp_extract("text", rf"(?s)\p{{L}}.{{0,{_PASSAGE_CHARS - 1}}}", 0)
-    passage = F.when(_has_letter(anywhere), anywhere).otherwise(from_first_letter)
+    cut = F.regexp_extract_all("text", F.lit(rf"(?s)\p{{L}}.{{0,{_PASSAGE_CHARS - 1}}}"), 0)
+    draw = F.xxhash64("passage")
     chosen = (
-        texts.where(_has_letter(F.col("text")))
-        .select("lang", draw.alias("draw"), passage.alias("passage"))
-        .groupBy("lang", F.pmod(F.xxhash64("draw"), F.lit(passages)).alias("slot"))
-        .agg(_letters_only(F.min_by("passage", "draw")))
+        texts.select("lang", F.explode(cut).alias("passage"))
+        .groupBy("lang", F.pmod(draw, F.lit(passages)).alias("slot"))
+        .agg(_letters_only(F.min_by("passage", draw)))
     )
     known: dict[str, list[str]] = {}
     for lang, _, letters in sorted(chosen.collect()):

@@ -47,6 +47,11 @@ def test_unseen_texts_get_their_language_whatever_their_label_says(spark, known)
     assert all(0 < row.score < 1 for row in found)
 
 
+def test_a_single_example_is_learnt_from_beyond_its_start(spark):
+    text = prose("only", 1000)
+    assert len(learn_languages(documents(spark, [(1, text)]))["en"]) > 0.85 * len(text)
+
+
 def test_the_whole_text_decides(spark, known):
     text = prose("start", 2000) + " " + prose("rest", 9000, "fr")
     assert identify_languages(documents(spark, [(1, text)]), known).first().lang_pred == "fr"
