@@ -12,6 +12,7 @@ aggregation that returns a number per domain; the rates themselves never leave t
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -32,6 +33,8 @@ _HEADROOM = 0.9
 _RIDGE = 1e-3
 _STEPS_PER_CHECKPOINT = 8
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -104,12 +107,10 @@ def fit_mixture(
             "copies": F.floor(F.col("rate") + draw),
         }
     )
-    return Mixture(
-        rates,
-        dict(zip(domains, targets.tolist())),
-        dict(zip(domains, totals.tolist())),
-        np.allclose(totals, targets, rtol=0, atol=allowed),
-    )
+    wanted, expected = (dict(zip(domains, it.tolist())) for it in (targets, totals))
+    if not (converged := np.allclose(totals, targets, rtol=0, atol=allowed)):
+        logger.warning("the rates give the tokens %s and miss the targets %s", expected, wanted)
+    return Mixture(rates, wanted, expected, converged)
 
 
 def apply_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
