@@ -4,6 +4,7 @@ from collections import defaultdict
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from quotelake.llm.packing import (
     Piece,
@@ -75,6 +76,16 @@ def test_awkward_rows_are_packed_whole_without_gaps(spark):
     assert not sequences
 
 
+def test_the_layout_survives_the_loss_of_all_shuffled_data(spark):
+    docs = documents(spark, [(n, prose(n, 5 + n)) for n in range(60)])
+    unrepeatable = docs.repartition(5, F.expr("java_method('java.lang.System', 'nanoTime')"))
+    packed = pack_documents(unrepeatable, BYTE_BPE, end_id=0, capacity=128, open_windows=4)
+    before = in_any_order(packed.collect())
+    services = spark._jsc.sc().env()
+    services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
+    assert in_any_order(packed.select("*").collect()) == before
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     def assembled(text):
         pieces = pack_documents(documents(spark, [(1, text)]), BYTE_BPE, end_id=0, capacity=16)
