@@ -122,6 +122,16 @@ def keys_of(pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys.view(np.uint64), lengths < KEY_BYTES
 
 
+def is_plain_byte_level(definition: dict) -> bool:
+    """Whether a tokenizer hands a word of letters to its model as it is, byte for byte."""
+    return (
+        _cuts_at_words(definition)
+        and definition["pre_tokenizer"]["type"] == "ByteLevel"
+        and not definition["normalizer"]
+        and all(set(it["content"]) & set(string.punctuation) for it in definition["added_tokens"])
+    )
+
+
 def _cuts_at_words(definition: dict) -> bool:
     def steps(name: str, members: str) -> list[dict]:
         return definition[name].get(members, [definition[name]]) if definition[name] else []

@@ -38,6 +38,12 @@ def test_ids_are_those_of_the_library_while_the_cache_fills_and_empties(file_and
     assert encoded(encoder, texts) == [library_ids(text, file) for text in texts]
 
 
+def test_every_character_below_u0800_is_encoded_alike_within_a_word(file_and_encoder):
+    file, encoder = file_and_encoder
+    texts = [f" in{chr(point)}ing {chr(point)}" for point in range(0x800)]
+    assert encoded(encoder, texts) == [library_ids(text, file) for text in texts]
+
+
 def test_every_text_gets_the_end_id(file_and_encoder):
     file, encoder = file_and_encoder
     expected = [[*library_ids(text, file), 7] for text in corpus.AWKWARD_TEXTS]
