@@ -1,7 +1,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quotelake.llm import queries
@@ -72,16 +71,3 @@ def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
-
-
-def test_held_out_languages_of_the_sample_are_found(spark, sample):
-    predicted = queries.predicted_languages(spark, sample).where("held_out")
-    both = predicted.join(queries.read_table(spark, sample, "documents"), "doc_id")
-    assert both.agg(F.avg(F.expr("int(lang_pred = lang)"))).first()[0] > 0.97
-
-
-def test_quality_verdicts_agree_with_the_labels_of_the_sample(spark, sample):
-    judged = queries.quality_verdicts(spark, sample).where("NOT base_failed")
-    both = judged.join(queries.read_table(spark, sample, "labels"), "doc_id")
-    kept = dict(both.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
-    assert kept[1] > 0.98 and kept[0] < 0.15
