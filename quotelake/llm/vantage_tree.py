@@ -11,12 +11,14 @@ There a node divides the bits into `reach` + 1 groups instead. Two near points a
 within at least one group, so they meet in the branch for that group and its value.
 
 The top of the tree deals fingerprints out to shards, and each task grows the rest for its shard.
-For unrelated fingerprints and a reach of 3, the work grows as about n ** 1.5.
+That top is built on the executors, a storey per shuffle, so no machine ever holds more than a small
+subtree. For unrelated fingerprints and a reach of 3, the work grows as about n ** 1.5.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -25,8 +27,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.session import checkpointed
+
 SHARD_SIZE = 1 << 18
-MAX_SAMPLE = 1 << 21
+MAX_SHRINK = 64
 
 _LEAST_SHARDS = 8
 _SAMPLE_PER_SHARD = 48
@@ -71,39 +75,43 @@ class Node(NamedTuple):
     children: list[Node | int]
 
 
-def hamming_links(fingerprints: DataFrame, reach: int, shard_size: int = SHARD_SIZE) -> DataFrame:
+def hamming_links(
+    fingerprints: DataFrame, reach: int, shard_size: int = SHARD_SIZE, max_shrink: int = MAX_SHRINK
+) -> DataFrame:
     """Edges `node`, `neighbour` that connect exactly what chains of near fingerprints connect.
 
     `fingerprints` is a stored table of distinct values in the column `fingerprint`. A shard returns
-    a spanning forest of its pairs, so a dense cluster costs a row per member and not per pair. The
-    top tree is fitted to at most `MAX_SAMPLE` fingerprints, which affects only how even shards are.
+    a spanning forest of its pairs, so a dense cluster costs a row per member and not per pair.
     """
-    shards = max(_LEAST_SHARDS, -(-fingerprints.count() // shard_size))
-    wanted = min(shards * _SAMPLE_PER_SHARD, MAX_SAMPLE)
-    points = fingerprints.select("fingerprint")
-    sample = _points(points.orderBy(F.xxhash64("fingerprint")).limit(wanted).toArrow())
-    tree = fit_tree(sample, reach, max(len(sample) // shards, 2))
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if parts := list(route(tree, _points(batch))):
-                numbers, members = zip(*parts)
-                yield pa.record_batch(
-                    {
-                        "shard": np.repeat(numbers, [len(it) for it in members]),
-                        "fingerprint": np.concatenate(members).view(np.int64),
-                    }
-                )
 
     def link(shard: pa.Table) -> pa.Table:
-        members = np.sort(_points(shard).view(np.int64))
+        members = np.unique(_points(shard).view(np.int64))
         roots = members[connect(members.view(np.uint64), reach)]
         return pa.table({"node": members, "neighbour": roots}).filter(members != roots)
 
-    dealt = points.mapInArrow(deal, "shard long, fingerprint long")
+    dealt = deal_to_shards(fingerprints, reach, shard_size, max_shrink)
     return dealt.groupBy("shard").applyInArrow(link, "node long, neighbour long")
 
 
+def deal_to_shards(
+    fingerprints: DataFrame, reach: int, shard_size: int = SHARD_SIZE, max_shrink: int = MAX_SHRINK
+) -> DataFrame:
+    """Rows of `shard` and `fingerprint`, in which any two within `reach` share a shard.
+
+    Each storey makes shards up to `max_shrink` times smaller, until they hold about `shard_size`.
+    """
+    if shard_size < 1 or max_shrink < 2:
+        raise ValueError("shard_size must be at least 1, and max_shrink at least 2")
+    parts = max(_LEAST_SHARDS, math.ceil(fingerprints.count() / shard_size))
+    storeys = next(n for n in itertools.count(1) if max_shrink**n >= parts)
+    shrink = next(n for n in itertools.count(2) if n**storeys >= parts)
+    dealt = fingerprints.select(F.lit(0).cast("long").alias("shard"), "fingerprint")
+    for storey in range(storeys):
+        stored = checkpointed(dealt) if storey else dealt
+        dealt = _divide_shards(stored, reach, shrink, math.ceil(parts / shrink**storey))
+    return dealt
+
+
 def fit_tree(sample: np.ndarray, reach: int, leaf_size: int) -> Node | int:
     """A tree whose leaves hold at most `leaf_size` of the sample, unless they cannot be divided."""
     shard_numbers = itertools.count()
@@ -164,6 +172,42 @@ def near_pairs(points: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.
             yield members[first + left[once]], members[first + right[once]]
 
 
+def _divide_shards(dealt: DataFrame, reach: int, shrink: int, parts: int) -> DataFrame:
+    """Replace each shard by the leaves of a subtree, which hold about 1 / `shrink` of it at most.
+
+    A shard is routed in `parts` tasks. Each gets the same small sample of it, drawn by a hash, and
+    so fits the same subtree, also when run again. The sample affects only how even leaves are.
+    """
+
+    def deal(rows: pa.Table) -> pa.Table:
+        points, is_sample = _points(rows), rows["is_sample"].to_numpy()
+        sample = np.sort(points[is_sample])
+        tree = fit_tree(sample, reach, max(len(sample) // shrink, 2))
+        leaves = dict(route(tree, points[~is_sample]))
+        numbers = np.repeat(np.array([*leaves], np.int64), [len(it) for it in leaves.values()])
+        return pa.table(
+            {
+                "shard": np.full(len(numbers), rows["shard"][0].as_py(), np.int64),
+                "leaf": numbers,
+                "fingerprint": np.concatenate([points[:0], *leaves.values()]).view(np.int64),
+            }
+        )
+
+    draw = F.xxhash64("shard", "fingerprint")
+    samples = (
+        dealt.groupBy("shard", F.pmod(draw, F.lit(shrink * _SAMPLE_PER_SHARD)))
+        .agg(F.min_by("fingerprint", draw).alias("fingerprint"))
+        .select(*dealt.columns, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))), F.lit(True))
+    )
+    return (
+        dealt.withColumns({"part": F.pmod(draw, F.lit(parts)), "is_sample": F.lit(False)})
+        .union(samples)
+        .groupBy("shard", "part")
+        .applyInArrow(deal, "shard long, leaf long, fingerprint long")
+        .select(F.xxhash64("shard", "leaf").alias("shard"), "fingerprint")
+    )
+
+
 def _best_split(points: np.ndarray, reach: int) -> Boundary | BitGroups | None:
     return _best_boundary(points, reach) or _bit_groups(points, reach)
 
@@ -187,5 +231,5 @@ def _bit_groups(points: np.ndarray, reach: int) -> BitGroups | None:
     return groups if pairs < _MOST_PAIRS_LEFT * len(points) ** 2 else None
 
 
-def _points(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+def _points(rows: pa.Table) -> np.ndarray:
     return rows["fingerprint"].to_numpy().view(np.uint64)

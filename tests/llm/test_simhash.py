@@ -77,14 +77,28 @@ def test_shards_are_small_and_leave_few_pairs_even_in_one_dense_cluster(flip_rat
     assert sizes.max() < len(points) / 20 and (sizes**2).sum() < len(points) ** 2 / 5
 
 
-def test_no_link_is_lost_between_shards(spark):
+@pytest.mark.parametrize("max_shrink", [64, 4])
+def test_no_link_is_lost_between_the_shards_of_one_storey_or_of_three(spark, max_shrink):
     points = clustered_points()
     values = points.view(np.int64).tolist()
     table = spark.createDataFrame([(value,) for value in values], "fingerprint long")
-    roots = dict(connected_components(vantage_tree.hamming_links(table, 3, 100)).collect())
+    links = vantage_tree.hamming_links(table, 3, 100, max_shrink)
+    roots = dict(connected_components(links).collect())
     assert [roots.get(it, it) for it in values] == [values[n] for n in least_reachable(points, 3)]
 
 
+def test_storeys_give_small_shards_that_do_not_depend_on_the_partitions(spark):
+    def dealt(partitions):
+        table = spark.range(0, 30_000, 1, partitions).select(F.xxhash64("id").alias("fingerprint"))
+        rows = vantage_tree.deal_to_shards(table, 3, shard_size=1000, max_shrink=6).toArrow()
+        return rows.sort_by([("shard", "ascending"), ("fingerprint", "ascending")])
+
+    rows = dealt(1)
+    assert rows == dealt(7)
+    assert len(rows["fingerprint"].unique()) == 30_000
+    assert np.unique(rows["shard"], return_counts=True)[1].max() < 2000
+
+
 def test_a_long_chain_and_a_hub_are_components(spark):
     chain = random.Random(1).sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(300, 999)), (-5, -5)]
