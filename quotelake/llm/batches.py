@@ -60,6 +60,12 @@ def subdivide(offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.append(np.arange(len(shifts)) * size + shifts, offsets[-1]), first_parts
 
 
+def interleaved(chosen: np.ndarray, values: pa.Array, others: pa.Array) -> pa.Array:
+    """One array, with `values` in turn where `chosen` is true, and `others` in the other places."""
+    places = np.where(chosen, chosen.cumsum(), len(values) + (~chosen).cumsum()) - 1
+    return pa.concat_arrays([values, others]).take(places)
+
+
 def to_buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The offsets and the adjoining bytes of a text or binary array. Nulls count as empty."""
     values = values.cast(pa.large_binary())

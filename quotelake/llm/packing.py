@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.batches import slices
 from quotelake.llm.expressions import doc_id, whole_text
-from quotelake.llm.tokenizing import ID_BYTES, worker_encoders
+from quotelake.llm.tokenizing import worker_encoders
+from quotelake.llm.vocabularies import ID_BYTES
 from quotelake.session import checkpointed
 
 MERGED_PARTITIONS = 64

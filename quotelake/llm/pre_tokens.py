@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from quotelake.llm.batches import from_buffers, to_buffers
+from quotelake.llm.batches import from_buffers, offsets_of, to_buffers
 
 KEY_BYTES = 24
 
@@ -32,6 +32,7 @@ _LOCAL_NORMALIZERS = (
 )
 # Stands for the last byte of a character from U+00C0 to U+07FF, none of which is white space.
 _TWO_BYTE_END = 0xFF
+_WORD_ENDS = [*range(0x21, 0x7F), _TWO_BYTE_END]
 _HASH_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -44,21 +45,21 @@ class PreTokens(NamedTuple):
 
 
 class Splitter:
-    """Cuts texts for the tokenizer with a given JSON definition; unfamiliar kinds get no cuts."""
-
-    def __init__(self, definition: dict):
-        cuts = np.zeros((256, 256), bool)
-        if _cuts_at_words(definition):
-            cuts[np.ix_([*range(0x21, 0x7F), _TWO_BYTE_END], list(b" \t\r\n"))] = True
-            letters, punctuation = string.ascii_letters.encode(), string.punctuation.encode()
-            cuts[np.ix_(list(letters), list(punctuation))] = True
-            for token in definition["added_tokens"]:
-                content = list(token["content"].encode())
-                cuts[content[:-1], content[1:]] = False
+    """Cuts texts between the pairs of bytes for which `cuts` is true.
+
+    With `leading_space`, every text that is not empty first gets a space before it.
+    """
+
+    def __init__(self, cuts: np.ndarray, leading_space: bool = False):
         self._cut_between = cuts.ravel()
+        self._leading_space = leading_space
 
     def split(self, texts: pa.Array) -> PreTokens:
         offsets, data = to_buffers(texts)
+        if self._leading_space:
+            filled = np.diff(offsets) > 0
+            data = np.insert(data, offsets[:-1][filled], ord(" "))
+            offsets = offsets + offsets_of(filled)
         pairs = data[:-1].astype(np.uint16)
         pairs[1:][(data[:-2] >= 0xC3) & (data[:-2] < 0xE0)] = _TWO_BYTE_END
         pairs <<= 8
@@ -71,6 +72,26 @@ class Splitter:
         return PreTokens(encoded.dictionary, encoded.indices.to_numpy(), cuts.searchsorted(offsets))
 
 
+def word_splitter(definition: dict) -> Splitter:
+    """For the tokenizer with a given JSON definition; unfamiliar kinds get no cuts."""
+    cuts = np.zeros((256, 256), bool)
+    if _cuts_at_words(definition):
+        cuts[np.ix_(_WORD_ENDS, list(b" \t\r\n"))] = True
+        letters, punctuation = string.ascii_letters.encode(), string.punctuation.encode()
+        cuts[np.ix_(list(letters), list(punctuation))] = True
+        for token in definition["added_tokens"]:
+            content = list(token["content"].encode())
+            cuts[content[:-1], content[1:]] = False
+    return Splitter(cuts)
+
+
+def space_splitter(between_words: bool) -> Splitter:
+    """Gives pre-tokens that start with a space: single words, or else whole texts."""
+    cuts = np.zeros((256, 256), bool)
+    cuts[_WORD_ENDS, ord(" ")] = between_words
+    return Splitter(cuts, leading_space=True)
+
+
 class PreTokenIndex:
     """An open-addressing hash table that numbers pre-tokens in the order in which they are added.
 

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from quotelake.llm.batches import from_buffers, offsets_of, slices
 from quotelake.llm.expressions import doc_id, whole_text
 from quotelake.llm.range_coder import CorruptBlock, decode_block, encode_block
-from quotelake.llm.tokenizing import ID_BYTES, worker_encoders
+from quotelake.llm.tokenizing import worker_encoders
+from quotelake.llm.vocabularies import ID_BYTES
 
 BLOCK_IDS = 1 << 21
 

@@ -7,7 +7,6 @@ No row is ever shuffled by pre-token, so a word that makes up half of the corpus
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,8 +16,9 @@ from pyspark.sql import DataFrame
 
 from quotelake.llm.batches import PerWorker, range_sums, slices
 from quotelake.llm.expressions import doc_id, whole_text
-from quotelake.llm.pre_tokens import KEY_BYTES, PreTokenIndex, Splitter, keys_of
-from quotelake.llm.tokenizing import ID_BYTES, Encoder, read_tokenizer
+from quotelake.llm.pre_tokens import KEY_BYTES, PreTokenIndex, keys_of
+from quotelake.llm.tokenizing import Encoder, read_tokenizer
+from quotelake.llm.vocabularies import ID_BYTES, load_vocabulary
 
 TABLE_ENTRIES = 1 << 16
 
@@ -47,7 +47,7 @@ def frequent_lengths(
     entries decides only how fast counting is, never its result.
     """
     definition = read_tokenizer(tokenizer_file)
-    splitter = Splitter(json.loads(definition))
+    splitter = load_vocabulary(definition).splitter
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary = _SUMMARY.empty_table()

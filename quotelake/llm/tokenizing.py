@@ -1,43 +1,31 @@
-"""Token ids exactly as the `tokenizers` library gives them, with a cache of pre-tokens in front.
-
-Ids travel between operators as binary values: little-endian unsigned 32-bit integers.
-"""
+"""Token ids exactly as a tokenizer's library gives them, with a cache of pre-tokens in front."""
 
 from __future__ import annotations
 
-import itertools
-import json
 import os
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
 
-from quotelake.llm.batches import PerWorker, from_buffers, offsets_of, to_buffers
-from quotelake.llm.pre_tokens import PreTokenIndex, Splitter, is_plain_byte_level, keys_of
+from quotelake.llm.batches import PerWorker, from_buffers, interleaved, to_buffers
+from quotelake.llm.pre_tokens import PreTokenIndex, keys_of
+from quotelake.llm.vocabularies import ID_BYTES, ID_TYPE, load_vocabulary
 
-ID_TYPE = np.dtype("<u4")
-ID_BYTES = ID_TYPE.itemsize
 CACHE_ENTRIES = 1 << 21
 
 _CACHED_IDS_PER_ENTRY = 8
-_PRE_TOKENS_PER_CALL = 256
-# Latin, Greek or Cyrillic letters after at most one space: a byte-level pattern leaves them whole.
-_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+\z"
-# Byte-level vocabularies spell the bytes that do not print as the characters from U+0100 on.
-_UNPRINTABLE = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
-_BYTE_SPELLING = np.array(
-    [0x100 + _UNPRINTABLE.index(it) if it in _UNPRINTABLE else it for it in range(256)], "<u2"
-)
-
-
-def read_tokenizer(file: str) -> str:
-    """The JSON definition in a tokenizer file. A bare file name is looked for in TOKENIZER_DIR."""
+
+
+def read_tokenizer(file: str) -> str | bytes:
+    """The bytes of a SentencePiece `.model`, or else the text of a JSON definition.
+
+    A bare file name is looked for in TOKENIZER_DIR.
+    """
     folder = os.path.dirname(file) or os.environ.get("TOKENIZER_DIR", "")
-    return Path(folder, os.path.basename(file)).read_text(encoding="utf-8")
+    path = Path(folder, os.path.basename(file))
+    return path.read_bytes() if path.suffix == ".model" else path.read_text(encoding="utf-8")
 
 
 def worker_encoders(spark: SparkSession, tokenizer_file: str) -> PerWorker[Encoder]:
@@ -52,13 +40,9 @@ class Encoder:
     The cache takes at most 72 bytes per entry, and starts afresh when it is full.
     """
 
-    def __init__(self, definition: str, cache_entries: int = CACHE_ENTRIES):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        parsed = json.loads(definition)
-        self.splitter = Splitter(parsed)
-        self._is_byte_level = is_plain_byte_level(parsed)
+    def __init__(self, definition: str | bytes, cache_entries: int = CACHE_ENTRIES):
+        self._vocabulary = load_vocabulary(definition)
+        self.splitter = self._vocabulary.splitter
         self._capacity = cache_entries
         self._index = PreTokenIndex(cache_entries)
         self._offsets = np.zeros(cache_entries + 1, np.int64)
@@ -79,37 +63,9 @@ class Encoder:
         numbers = self._index.find(keys)
         hits, misses = np.flatnonzero(numbers >= 0), np.flatnonzero(numbers < 0)
         known = from_buffers(self._offsets[: self._index.size + 1], self._data).take(numbers[hits])
-        spelled = distinct.take(misses).view(pa.large_string())
-        plain = pc.match_substring_regex(spelled, _PLAIN_WORD).to_numpy(False) & self._is_byte_level
-        words, others = misses[plain], misses[~plain]
-        new = pa.concat_arrays(
-            [self._run_model(distinct.take(words)), self._run_tokenizer(distinct.take(others))]
-        )
-        misses = np.concatenate([words, others])
+        new = self._vocabulary.encode(distinct.take(misses))
         self._remember(keys[misses[indexable[misses]]], new.filter(indexable[misses]))
-        places = np.empty(len(distinct), np.int64)
-        places[np.concatenate([hits, misses])] = np.arange(len(distinct))
-        return pa.concat_arrays([known, new]).take(places)
-
-    def _run_model(self, words: pa.Array) -> pa.Array:
-        """Skips the tokenizer's other steps, which do nothing to plain words but take longest."""
-        offsets, data = to_buffers(words)
-        spelled = _BYTE_SPELLING[data].tobytes().decode("utf-16-le")
-        tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
-        for start, end in itertools.pairwise(offsets.tolist()):
-            ids += [token.id for token in tokenize(spelled[start:end])]
-            ends.append(len(ids))
-        return from_buffers(np.array(ends) * ID_BYTES, np.array(ids, ID_TYPE))
-
-    def _run_tokenizer(self, pre_tokens: pa.Array) -> pa.Array:
-        texts = [value.decode(errors="replace") for value in pre_tokens.to_numpy(False)]
-        ids, counts = [np.empty(0, ID_TYPE)], [np.empty(0, np.int64)]
-        for start in range(0, len(texts), _PRE_TOKENS_PER_CALL):
-            some = texts[start : start + _PRE_TOKENS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, ID_TYPE))
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return from_buffers(offsets_of(np.concatenate(counts)) * ID_BYTES, np.concatenate(ids))
+        return interleaved(numbers >= 0, known, new)
 
     def _remember(self, keys: np.ndarray, ids: pa.Array) -> None:
         offsets, data = to_buffers(ids)

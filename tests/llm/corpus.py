@@ -4,12 +4,13 @@ import random
 import re
 from functools import cache
 
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from quotelake.llm.tokenizing import read_tokenizer
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
-BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
+BYTE_BPE, WORD_BPE, PIECE_BPE = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 
 # For each language: its common words, and the syllables from which all others are invented.
 LANGUAGES = {
@@ -83,12 +84,15 @@ def words_of(text):
 
 
 @cache
-def _tokenizer(file):
-    return Tokenizer.from_str(read_tokenizer(file))
+def _library_encoder(file):
+    if file.endswith(".model"):
+        return SentencePieceProcessor(model_proto=read_tokenizer(file)).encode
+    tokenizer = Tokenizer.from_str(read_tokenizer(file))
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def library_ids(text, file=BYTE_BPE):
-    return _tokenizer(file).encode(text or "", add_special_tokens=False).ids
+    return _library_encoder(file)(text or "")
 
 
 def in_any_order(rows):

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from quotelake.llm.batches import SLICE_BYTES, slices
@@ -14,14 +15,15 @@ from quotelake.llm.tokenizing import Encoder, read_tokenizer
 from tests.llm import corpus
 from tests.llm.corpus import BYTE_BPE, WORD_BPE, documents, in_any_order, library_ids, prose
 
+FILES = [BYTE_BPE, WORD_BPE, corpus.PIECE_BPE]
 FRAGMENTS = [
     *"ab Z'1.<|>=\n\t\r\x0b\x1c\x85\xa0  　̸́éàßΣ日🙂",
-    *("'s", "'ll", "  ", "<|endoftext|>", "<|startoftext|>", "endoftext"),
+    *("'s", "'ll", "  ", "<|endoftext|>", "<|startoftext|>", "endoftext", "▁", "<s>", "<0x41>"),
 ]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(max_size=25)
 
 
-@pytest.fixture(scope="module", params=[BYTE_BPE, WORD_BPE])
+@pytest.fixture(scope="module", params=FILES)
 def file_and_encoder(request):
     return request.param, Encoder(read_tokenizer(request.param), cache_entries=64)
 
@@ -60,6 +62,17 @@ def test_texts_are_cut_at_words_only_for_familiar_tokenizers():
     assert encoded(Encoder(unfamiliar), [text]) == [Tokenizer.from_str(unfamiliar).encode(text).ids]
 
 
+def test_texts_are_cut_at_spaces_only_for_piece_models_that_leave_spaces_alone():
+    model, texts = read_tokenizer(corpus.PIECE_BPE), ["one,  two\nthree ", " ", ""]
+    cut = Encoder(model, 8).splitter.split(pa.array(texts))
+    assert cut.distinct.to_pylist() == [b" one,", b"  two\nthree", b" ", b"  "]
+
+    # A made-up variant: this protobuf field switches on the removal of extra white space.
+    trimming = model + b"\x1a\x02\x20\x01"
+    expected = SentencePieceProcessor(model_proto=trimming).encode(texts)
+    assert encoded(Encoder(trimming, 8), texts) == expected != encoded(Encoder(model, 8), texts)
+
+
 def test_a_full_index_finds_all_its_keys_and_no_others():
     values = [b"a", b"a\0", b"x" * 23, *(b"%d" % number for number in range(1021))]
     index = PreTokenIndex(len(values))
@@ -75,7 +88,7 @@ def test_slices_are_bounded_and_keep_every_row():
     assert [len(part) for part in parts] == [2, 2, 3, 1]
 
 
-@pytest.mark.parametrize("file", [BYTE_BPE, WORD_BPE])
+@pytest.mark.parametrize("file", FILES)
 def test_counts_of_awkward_rows_are_those_of_the_library(spark, file):
     rows = corpus.awkward_rows()
     counts = count_tokens(corpus.with_clashing_columns(documents(spark, rows)), file)
