@@ -8,11 +8,14 @@ through every stage as an empty table.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.llm import line_dedup, mixing, packing, quality, queries, simhash
 from quotelake.llm.queries import DOCUMENT_COLUMNS
-from quotelake.session import scratch_folder
+from quotelake.llm.stages import run_stages
+from quotelake.session import build_session, scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,10 +58,18 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`, storing each result below `spark.checkpoint.dir`."""
-    folder = scratch_folder(spark)
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
-    return docs
+    return run_stages(spark, STAGES, sf_dir, scratch_folder(spark))[-1].read(spark)
+
+
+def main() -> None:
+    """Run the stages into a folder, or finish an earlier run there, and print what each left."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("work_dir", help="takes the results; all executors must share it")
+    arguments = parser.parse_args()
+    for it in run_stages(build_session(), STAGES, arguments.data_dir, arguments.work_dir):
+        print(f"{it.stage}: {it.rows} rows in {it.seconds} s, at {it.path}")
+
+
+if __name__ == "__main__":
+    main()
