@@ -17,6 +17,7 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake.llm.queries import read_table
@@ -47,10 +48,12 @@ def run_stages(
     """Apply the stages in turn to the `documents` of `data_dir`, storing each result in `work_dir`.
 
     A stage that has a receipt there is not run again. One whose receipt names another input is
-    refused; changes within the input or to a stage's code are not noticed, and need a new folder.
+    refused, also if files of `documents` were added, removed or rewritten since. Changes to other
+    tables or to a stage's code are not noticed, and need a new folder.
     """
     folder, receipts = Folder(spark, work_dir), []
-    docs, source = read_table(spark, data_dir, "documents"), data_dir.rstrip("/")
+    docs = read_table(spark, data_dir, "documents")
+    source = f"{data_dir.rstrip('/')} (files {_digest_of_files(docs)})"
     for name, stage in stages:
         if not folder.exists(f"{name}.json"):
             began, path = time.monotonic(), f"{folder.path}/{name}-{uuid.uuid4().hex}"
@@ -67,3 +70,11 @@ def run_stages(
         receipts.append(receipt)
         docs, source = receipt.read(spark), receipt.path
     return receipts
+
+
+def _digest_of_files(scan: DataFrame) -> str:
+    """A digest of the paths, sizes and times of the files that hold rows. No column is read."""
+    file = scan.metadataColumn("_metadata")
+    described = F.xxhash64(file["file_path"], file["file_size"], file["file_modification_time"])
+    files = scan.select(described.alias("file")).distinct()
+    return files.agg(F.hex(F.zeroifnull(F.bit_xor("file")))).first()[0]

@@ -32,3 +32,19 @@ def test_a_result_that_was_made_from_another_input_is_refused(spark, data_dir):
     assert run_stages(spark, stages, data_dir, f"{data_dir}/work")[-1].rows == 0
     with pytest.raises(ValueError, match="holds two of"):
         run_stages(spark, stages[1:], data_dir, f"{data_dir}/work")
+
+
+@pytest.mark.parametrize("mode", ["append", "overwrite"])
+def test_a_run_does_not_go_on_after_the_corpus_has_changed(spark, data_dir, mode):
+    stages = [("one", keeping("doc_id > 1"))]
+    run_stages(spark, stages, data_dir, f"{data_dir}/work")
+    documents(spark, [(6, "late")]).write.parquet(f"{data_dir}/documents.parquet", mode)
+    with pytest.raises(ValueError, match="holds one of"):
+        run_stages(spark, stages, data_dir, f"{data_dir}/work")
+
+
+def test_a_corpus_may_have_a_metadata_column_of_its_own(spark, tmp_path):
+    docs = documents(spark, [(1, "text")]).selectExpr("*", "'own' AS _metadata")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    (receipt,) = run_stages(spark, [("one", keeping("true"))], str(tmp_path), f"{tmp_path}/work")
+    assert receipt.read(spark).collect() == docs.collect()
