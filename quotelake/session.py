@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 T = TypeVar("T")
@@ -92,6 +92,25 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def observed(
+    rows: DataFrame, write: Callable[[DataFrame], T], *aggregates: Column
+) -> tuple[T, list]:
+    """The result of `write(rows)`, and `aggregates` over the rows, taken as they pass.
+
+    `write` must run one action and add no shuffle. The rows are then measured in the last stage,
+    whose tasks Spark counts once each, however often it had to run them.
+    """
+    observation = Observation()
+    named = [aggregate.alias(f"_{number}") for number, aggregate in enumerate(aggregates)]
+    result = write(rows.observe(observation, *named))
+    return result, list(observation.get.values())
+
+
+def checkpointed_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """`checkpointed(rows)`, and `aggregates` over them that take no job of their own."""
+    return observed(rows, checkpointed, *aggregates)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several actions read them; blocks may be nested.
