@@ -44,6 +44,19 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def places_within(lengths: np.ndarray) -> np.ndarray:
+    """For every element of some adjoining ranges, its place in its range, from 0."""
+    offsets = offsets_of(lengths)
+    return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
+
+
+def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The offsets of some texts, none of them null, among their words; and all those words."""
+    parts = pc.ascii_split_whitespace(texts.cast(pa.string()))
+    is_word = pc.binary_length(parts.values).to_numpy() > 0
+    return offsets_of(is_word)[parts.offsets.to_numpy()], parts.values.filter(is_word)
+
+
 def range_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of `values` within each range; zero for an empty one."""
     filled = np.diff(offsets) > 0
