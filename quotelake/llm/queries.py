@@ -18,6 +18,7 @@ from quotelake.llm import (
     mixing,
     packing,
     quality,
+    quality_classifier,
     simhash,
     token_archive,
     token_counts,
@@ -81,6 +82,21 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.assess_quality(docs, quality.language_references(docs))
 
 
+def quality_scores(spark: SparkSession, data_dir: str, max_examples: int = 12_000) -> DataFrame:
+    """How likely each document is to be good. A quarter of the labels is held out, and the model
+    learns from at most `max_examples` of the others.
+    """
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(True))
+    known = labels.where(~held_out & F.col("quality").isin(0, 1)).select("doc_id", "quality")
+    examples = known.orderBy(F.xxhash64("doc_id", "quality")).limit(max_examples)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(examples), "doc_id")
+    model = quality_classifier.fit_quality_model(labelled.withColumnRenamed("quality", "label"))
+    return quality_classifier.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted"
+    )
+
+
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that are found in five or more sources."""
     docs = read_table(spark, data_dir, "documents").select(*DOCUMENT_COLUMNS)

@@ -85,6 +85,15 @@ def test_held_out_languages_are_found(spark, sample, rows):
     assert mean(it.lang_pred == lang for it, lang in labelled if it.held_out) > 0.97
 
 
+def test_held_out_quality_labels_are_predicted(spark, sample, rows):
+    found = sorted(queries.quality_scores(spark, sample).collect())
+    assert [it.held_out for it in found] == [zlib.crc32(b"%d" % row[0]) % 4 == 2 for row in rows]
+    labels = dict(queries.read_table(spark, sample, "labels").select("doc_id", "quality").collect())
+    for quality in 0, 1:
+        held_out = [it for it in found if it.held_out and labels.get(it.doc_id) == quality]
+        assert mean(it.predicted == quality for it in held_out) > 0.9
+
+
 def test_quality_verdicts_have_the_right_counts_and_agree_with_the_labels(spark, sample, rows):
     found = sorted(queries.quality_verdicts(spark, sample).collect())
     assert [it[:7] for it in found] == [(number, *base_counts(text)) for number, text, *_ in rows]
