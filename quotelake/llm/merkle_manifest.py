@@ -3,14 +3,16 @@
 The rows of each source form a tree, and the sources' subroots form another, so a changed source
 alters only its own subroot and the path above it. Levels are built by grouping consecutive nodes,
 and are stored as rows that link each node to its parent and hold its siblings. A recursive query
-then climbs from each leaf to the root. Every step adds a row with that level's siblings to the
-proof and passes on only the folded digest, so what a step shuffles does not grow on the way up.
+then climbs from each leaf to the root, a few links in each step. A step appends the siblings that it
+meets to the proof, as a row of its own, and passes on only the folded digest, so what it shuffles
+does not grow on the way up.
 
 Digests are SHA-256. They are stored as bytes, but always hashed and returned as lower-case hex.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -34,20 +36,23 @@ _DIGEST_BYTES = 32
 _HEIGHTS = 128
 # All leaves pass through the top nodes, so a node is joined in one copy for so many of its leaves.
 _LEAVES_PER_COPY = 128
+# Every step of a recursive query shuffles all its rows twice.
+_LINKS_PER_STEP = 3
 
-# The root has null for its siblings, and so leaves the folded digest as it is.
 _CLIMB = """
 WITH RECURSIVE climb AS (
-    SELECT claim, 0 AS step, parent, parent_copies, subroot, earlier, later,
-           nvl(unhex(sha2(lower(hex(earlier || leaf || later)), 256)), leaf) AS folded
+    SELECT claim, 0 AS step, parent, parent_copies, subroot, siblings,
+           aggregate(siblings, leaf,
+               (own, it) -> unhex(sha2(lower(hex(it.earlier || own || it.later)), 256))) AS folded
     FROM {leaves}
     UNION ALL
-    SELECT claim, step + 1, node.parent, node.parent_copies, node.subroot, node.earlier, node.later,
-           nvl(unhex(sha2(lower(hex(node.earlier || folded || node.later)), 256)), folded)
+    SELECT claim, step + 1, node.parent, node.parent_copies, node.subroot, node.siblings,
+           aggregate(node.siblings, folded,
+               (own, it) -> unhex(sha2(lower(hex(it.earlier || own || it.later)), 256)))
     FROM climb JOIN {inner_nodes} AS node
       ON node.node = climb.parent AND node.copy = pmod(xxhash64(claim), climb.parent_copies)
 )
-SELECT claim, step, earlier, later, subroot, IF(parent IS NULL, folded, NULL) AS folded_root
+SELECT claim, step, siblings, subroot, IF(parent IS NULL, folded, NULL) AS folded_root
 FROM climb LIMIT ALL
 """
 
@@ -124,16 +129,15 @@ def verify_documents(
     """
     nodes, root = manifest.nodes, F.lit(manifest.root()).cast("string")
     claims = _claims(docs.select(doc_id(), _leaf(columns).alias("leaf")), nodes.where("is_leaf"))
-    copy = F.explode(F.sequence(F.lit(0), _copies("n_leaves") - 1)).alias("copy")
     climb = docs.sparkSession.sql(
         _CLIMB,
         leaves=claims.where("node IS NOT NULL").select("claim", "leaf", *_way_up()),
-        inner_nodes=nodes.where("NOT is_leaf").select("node", copy, *_way_up()),
+        inner_nodes=_steps(nodes.where("NOT is_leaf")),
     )
     heads = claims.select("claim", "doc_id", "repeats", "digest")
-    siblings = F.when(F.col("earlier").isNotNull(), F.struct("step", "earlier", "later"))
+    step = F.when(F.col("step").isNotNull(), F.struct("step", "siblings"))
     proof = F.transform(
-        F.sort_array(F.collect_list(siblings)),
+        F.flatten(F.sort_array(F.collect_list(step))["siblings"]),
         lambda it: F.struct(*(_hex(it[side]).alias(side) for side in ("earlier", "later"))),
     )
     return (
@@ -181,6 +185,7 @@ def _grow(level: DataFrame, arity: int) -> tuple[DataFrame, DataFrame]:
         "earlier": F.substr(digests, F.lit(1), F.col("nth") * _DIGEST_BYTES),
         "later": F.substr(digests, (F.col("nth") + 1) * _DIGEST_BYTES + 1),
     }
+    tasks = int(level.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     linked, growing = [], True
     while growing:
         member = F.struct("place", *(it for it in level.columns if it not in ("tree", "place")))
@@ -189,6 +194,8 @@ def _grow(level: DataFrame, arity: int) -> tuple[DataFrame, DataFrame]:
             F.sum("n_leaves").alias("n_leaves"),
         )
         runs, (growing,) = checkpointed_with(grouped, F.count_if(has_parent))
+        # Levels shrink on the way up, and so may the tasks and files that they take.
+        runs = runs.coalesce(math.ceil(tasks / arity ** len(linked)))
         linked.append(
             runs.select("*", F.posexplode("members").alias("nth", "member"))
             .select("tree", "member.*", *(F.when(has_parent, links[it]).alias(it) for it in links))
@@ -225,9 +232,30 @@ def _claims(rows: DataFrame, leaves: DataFrame) -> DataFrame:
     return checkpointed(claims.select(claim, "id.doc_id", "leaf", "repeats", "place.*"))
 
 
+def _steps(inner: DataFrame) -> DataFrame:
+    """Each copy of each node, with where `_LINKS_PER_STEP` links lead and all that they pass."""
+    steps = inner.select("node", "n_leaves", *_way_up())
+    links = inner.select(F.col("node").alias("parent"), F.struct(*_way_up()).alias("next"))
+    for _ in range(_LINKS_PER_STEP - 1):
+        steps = steps.join(links, "parent", "left").selectExpr(
+            "node",
+            "n_leaves",
+            "next.parent",
+            "next.parent_copies",
+            "nvl(subroot, next.subroot) AS subroot",
+            "nvl(siblings || next.siblings, siblings) AS siblings",
+        )
+    copy = F.explode(F.sequence(F.lit(0), _copies("n_leaves") - 1))
+    return checkpointed(steps).withColumn("copy", copy)
+
+
 def _way_up() -> list[Column | str]:
-    subroot = F.when(F.col("is_subroot"), F.col("digest")).alias("subroot")
-    return ["parent", _copies("parent_leaves").alias("parent_copies"), subroot, "earlier", "later"]
+    return [
+        "parent",
+        _copies("parent_leaves").alias("parent_copies"),
+        F.expr("if(is_subroot, digest, NULL) AS subroot"),
+        F.expr("if(parent IS NULL, array(), array(struct(earlier, later))) AS siblings"),
+    ]
 
 
 def _copies(n_leaves: str) -> Column:
