@@ -40,7 +40,8 @@ class DomainClassifier:
 def fit_classifier(labelled: DataFrame, tokenizer_file: str) -> DomainClassifier:
     """Learn from every row of a table of `text` and `domain`, which has `MAX_DOMAINS` at most.
 
-    Rows without a domain or without tokens teach nothing.
+    Rows without a domain or without tokens teach nothing, long texts count whole and repeated rows
+    each time. Other columns are ignored, and an empty table gives a classifier without domains.
     """
     encoders = worker_encoders(labelled.sparkSession, tokenizer_file)
 

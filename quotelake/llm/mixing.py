@@ -27,8 +27,9 @@ from quotelake.llm.expressions import row_key
 from quotelake.llm.frames import unused_name
 from quotelake.session import checkpointed
 
-# The default budget asks no domain for more than this share of all that it could supply.
-_HEADROOM = 0.9
+# From this membership on, a scarce domain may ask for a document's greatest rate. Below, it may ask
+# for less in proportion, so that no text is repeated for the sake of a few foreign words.
+_FULL_SAY = 0.25
 # Keeps the whitening from magnifying domains of which the corpus has only traces.
 _RIDGE = 1e-3
 _STEPS_PER_CHECKPOINT = 8
@@ -42,11 +43,13 @@ class Mixture:
 
     `rates` has `doc_id`, `row_key`, `n_tokens`, `membership` (a map from domain to share), `rate`
     and `copies`, the rate rounded up or down by a hash of the document so that its mean is kept.
+    `shortfall_tokens` says, for each domain too scarce for its weight, how much of it is missing.
     """
 
     rates: DataFrame
     target_tokens: dict[str, float]
     expected_tokens: dict[str, float]
+    shortfall_tokens: dict[str, float]
     converged: bool
 
 
@@ -56,37 +59,41 @@ def fit_mixture(
     weights: Mapping[str, float],
     token_budget: float | None = None,
     max_rate: float = 4.0,
+    budget_share: float = 1.0,
     tolerance: float = 1e-3,
     max_steps: int = 64,
     seed: int = 0,
 ) -> Mixture:
     """Fit a rate for every row, so that each domain gets its weight's share of `token_budget`.
 
-    The budget defaults to the size of the corpus, or less if a domain is too scarce for that. A
-    domain without a weight has the target zero; a weight for a domain that the classifier does not
-    know, or that no document chiefly belongs to, is ignored. If no weight is left, all rates stay
-    equal. Descent ends when every total is within `tolerance` times the budget of its target, or
-    with `converged` false when the totals stop moving or after `max_steps`.
+    The budget defaults to `budget_share` times the corpus's tokens. A domain that is too scarce for
+    its weight gives all it has, and the rest of its target passes to the other weighted domains; so
+    one more document never moves the targets by more than its own copies. A domain without a weight
+    has the target zero. Weights of domains that the classifier does not know are ignored, and if
+    none is left, all rates stay equal.
+
+    Descent ends when every total is within `tolerance` times the budget of its target. `converged`
+    is false if it ends earlier, because the totals stop moving or after `max_steps`, or if all
+    weighted domains together cannot fill the budget.
 
     A null or empty text has no tokens and the rate zero; a long one is classified whole. Equal
     texts get equal rates. Null and repeated ids each keep their row, and rows equal in id and text
     get equal `copies`. Other columns are ignored, and an empty table gives no rates.
     """
-    if min(weights.values(), default=0) < 0 or max_rate <= 0 or (token_budget or 0) < 0:
-        raise ValueError("weights and token_budget must not be negative, and max_rate be positive")
+    if min(*weights.values(), token_budget or 0, budget_share) < 0 or max_rate <= 0:
+        raise ValueError("weights and budgets must not be negative, and max_rate be positive")
     domains = classifier.domains
     rows = checkpointed(memberships(docs, classifier))
-    gram, led = _moments(rows, len(domains))
+    gram, steerable = _moments(rows, len(domains))
     supply = gram.sum(axis=1)
-    shares = np.array([weights.get(it, 0.0) for it in domains]) * (led > 0)
+    shares = np.array([weights.get(it, 0.0) for it in domains], float)
     shares = shares / shares.sum() if shares.any() else supply / max(supply.sum(), 1)
     if token_budget is None:
-        affordable = (supply[shares > 0] / shares[shares > 0]).min(initial=np.inf) * max_rate
-        steered = not np.allclose(shares * supply.sum(), supply)
-        token_budget = min(supply.sum(), affordable * (_HEADROOM if steered else 1))
-    targets = shares * token_budget
-
+        token_budget = budget_share * supply.sum()
     even_rate = min(token_budget / supply.sum() if supply.any() else 1.0, max_rate)
+    asked = shares * token_budget
+    targets = _within_supply(asked, even_rate * supply + (max_rate - even_rate) * steerable)
+
     rows = rows.withColumn("rate", F.when(F.col("n_tokens") > 0, float(even_rate)).otherwise(0.0))
     whitening = np.linalg.inv(gram + np.eye(len(domains)) * _RIDGE * (supply.sum() + 1))
     totals, allowed, steps = supply * even_rate, tolerance * token_budget, []
@@ -108,13 +115,20 @@ def fit_mixture(
         }
     )
     wanted, expected = (dict(zip(domains, it.tolist())) for it in (targets, totals))
-    if not (converged := np.allclose(totals, targets, rtol=0, atol=allowed)):
-        logger.warning("the rates give the tokens %s and miss the targets %s", expected, wanted)
-    return Mixture(rates, wanted, expected, converged)
+    lacking = {it: gap for it, gap in zip(domains, (asked - targets).tolist()) if gap > allowed}
+    misses = np.append(totals - targets, token_budget - targets.sum())
+    if not (converged := bool(np.abs(misses).max() <= allowed)):
+        logger.warning("the rates give the tokens %s of a budget of %d", expected, token_budget)
+    return Mixture(rates, wanted, expected, lacking, converged)
 
 
 def apply_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """Each row of the `docs` that the mixture was fitted to, `copies` times and unchanged."""
+    """Each row of the `docs` that the mixture was fitted to, `copies` times and unchanged.
+
+    Null and empty texts have no copies, and long ones stay whole. Rows with null or repeated ids are
+    drawn like any other, and each of several equal rows gets its own copies. Other columns pass
+    through, whatever their names, and an empty table stays empty.
+    """
     key, copies = unused_name(docs, "row_key"), unused_name(docs, "copies")
     drawn = mixture.rates.where("copies > 0").select("row_key", "copies").distinct()
     return (
@@ -124,6 +138,17 @@ def apply_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     )
 
 
+def _within_supply(asked: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Cut what is `asked` of each domain to its `most`, and pass the rest on in proportion."""
+    targets, has_room = np.zeros_like(asked), asked > 0
+    for _ in asked:
+        if has_room.any():
+            left = asked.sum() - targets[~has_room].sum()
+            targets[has_room] = np.minimum(asked * left / asked[has_room].sum(), most)[has_room]
+            has_room &= targets < most
+    return targets
+
+
 def _descend(rows: DataFrame, steps: list[list[float]], max_rate: float) -> DataFrame:
     """Move every rate along each of `steps` in turn, projecting it back into its bounds."""
 
@@ -144,14 +169,14 @@ def _expected_tokens(rows: DataFrame, n_domains: int) -> np.ndarray:
 
 
 def _moments(rows: DataFrame, n_domains: int) -> tuple[np.ndarray, np.ndarray]:
-    """The Gram matrix, and for each domain the tokens of the documents chiefly in it."""
+    """The Gram matrix, and each domain's tokens weighted by its say in their documents' rates."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens = batch["n_tokens"].to_numpy()
             shares = batch["membership"].flatten().to_numpy().reshape(-1, n_domains)
-            led = np.bincount(shares.argmax(axis=1), tokens, n_domains)
-            sums = np.append(shares.T * tokens @ shares, led)
+            steerable = tokens @ (shares * np.minimum(shares / _FULL_SAY, 1))
+            sums = np.append(shares.T * tokens @ shares, steerable)
             yield pa.record_batch({"cell": np.arange(len(sums)), "value": sums})
 
     moments = np.zeros((n_domains + 1, n_domains))

@@ -1,5 +1,6 @@
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from quotelake.llm.domains import fit_classifier, memberships
@@ -41,13 +42,14 @@ def test_a_mixed_text_belongs_to_each_domain_by_its_share_of_tokens(spark, class
     )
 
 
-@pytest.mark.parametrize("max_rate", [1.0, 4.0])
-def test_expected_and_drawn_tokens_match_the_weights(spark, classifier, max_rate):
-    mixture = fit_mixture(documents(spark, ROWS), classifier, WEIGHTS, max_rate=max_rate)
+@pytest.mark.parametrize("max_rate, share", [(1.0, 0.4), (4.0, 1.0)])
+def test_expected_and_drawn_tokens_match_the_weights(spark, classifier, max_rate, share):
+    mixture = fit_mixture(documents(spark, ROWS), classifier, WEIGHTS, None, max_rate, share)
     rates, budget = mixture.rates.collect(), sum(mixture.target_tokens.values())
     wanted = {domain: budget * WEIGHTS.get(domain, 0) / 4 for domain in LANGUAGES}
     assert mixture.converged and all(0 <= row.rate <= max_rate for row in rates)
-    assert budget > sum(row.n_tokens for row in rates) / 3
+    assert budget == pytest.approx(share * sum(row.n_tokens for row in rates))
+    assert not mixture.shortfall_tokens
     assert tokens_by_domain(rates, "rate") == pytest.approx(wanted, abs=budget / 1000)
     assert tokens_by_domain(rates, "rate") == pytest.approx(mixture.expected_tokens)
     assert tokens_by_domain(rates, "copies") == pytest.approx(wanted, abs=budget / 12)
@@ -61,6 +63,35 @@ def test_rates_at_their_bound_shift_the_load_to_mixed_documents(spark, classifie
     assert rates[400] == 1
 
 
+def test_a_scarce_domain_gives_all_it_has_and_the_totals_are_a_dense_solvers(spark, classifier):
+    mixture = fit_mixture(documents(spark, ROWS), classifier, WEIGHTS, max_rate=1.5)
+    rates, targets = mixture.rates.collect(), mixture.target_tokens
+    budget, french = sum(row.n_tokens for row in rates), targets["fr"]
+    tokens = np.array([[row.n_tokens * row.membership[it] for it in targets] for row in rates])
+    assert french == pytest.approx(1.5 * tokens[:, list(targets).index("fr")].sum(), rel=0.01)
+    assert mixture.shortfall_tokens == pytest.approx({"fr": budget / 4 - french})
+    assert sum(targets.values()) == pytest.approx(budget) and mixture.converged
+
+    solved, missing = np.zeros(len(rates)), np.array(list(targets.values()))
+    for at in list(range(len(rates))) * 100:
+        moved = np.clip(solved[at] + tokens[at] @ missing / (tokens[at] @ tokens[at]), 0, 1.5)
+        missing, solved[at] = missing - (moved - solved[at]) * tokens[at], moved
+    totals = list(mixture.expected_tokens.values())
+    assert totals == pytest.approx(solved @ tokens, abs=budget / 500)
+
+
+@pytest.mark.parametrize("max_rate", [1.0, 4.0])
+def test_one_document_of_a_rare_domain_changes_next_to_nothing(spark, classifier, max_rate):
+    def copies(rows):
+        weights = dict.fromkeys(LANGUAGES, 1)
+        mixture = fit_mixture(documents(spark, rows), classifier, weights, max_rate=max_rate)
+        assert set(mixture.shortfall_tokens) == {"de", "es", "fr"}
+        return [row.copies for row in mixture.rates.collect()]
+
+    assert copies(ROWS[:300]).count(1) >= 297
+    assert copies([*ROWS[:300], (999, prose(0, 60, "es"))]).count(1) >= 292
+
+
 def test_an_impossible_budget_is_reported(spark, classifier):
     mixture = fit_mixture(documents(spark, ROWS), classifier, WEIGHTS, token_budget=10**7)
     assert not mixture.converged
@@ -85,7 +116,7 @@ def test_awkward_rows_each_get_a_rate_and_that_many_copies(spark, classifier):
 
 def test_with_nothing_to_steer_by_every_document_stays(spark, classifier):
     untaught = fit_classifier(spark.createDataFrame([], "text string, domain string"), BYTE_BPE)
-    for model, weights in (untaught, WEIGHTS), (classifier, {"fr": 1}), (classifier, WEIGHTS):
+    for model, weights in (untaught, WEIGHTS), (classifier, {"xx": 1}), (classifier, WEIGHTS):
         mixture = fit_mixture(documents(spark, ROWS[:9]), model, weights, max_rate=1.0)
         assert [row.copies for row in mixture.rates.collect()] == [1] * 9
 
