@@ -35,14 +35,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def language_classifier(
-    spark: SparkSession, data_dir: str, max_examples: int = 4000
-) -> domains.DomainClassifier:
-    """Languages as domains, learnt from at most `max_examples` documents labelled as good."""
+def trusted_documents(spark: SparkSession, data_dir: str, max_examples: int = 4000) -> DataFrame:
+    """At most `max_examples` documents that are labelled as good, for models to be fitted on."""
     good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
     examples = good.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    docs = read_table(spark, data_dir, "documents").join(F.broadcast(examples), "doc_id", "semi")
-    labelled = docs.select("text", F.col("lang").alias("domain"))
+    return read_table(spark, data_dir, "documents").join(F.broadcast(examples), "doc_id", "semi")
+
+
+def language_classifier(spark: SparkSession, data_dir: str) -> domains.DomainClassifier:
+    """Languages as domains, learnt from the trusted documents."""
+    labelled = trusted_documents(spark, data_dir).select("text", F.col("lang").alias("domain"))
     return domains.fit_classifier(labelled, TRAINING_TOKENIZER)
 
 
@@ -77,9 +79,9 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts, its distances from the corpus's languages, and whether it stays."""
-    docs = read_table(spark, data_dir, "documents")
-    return quality.assess_quality(docs, quality.language_references(docs))
+    """Each document's counts, its distances from trusted text, and whether it stays."""
+    references = quality.language_references(trusted_documents(spark, data_dir))
+    return quality.assess_quality(read_table(spark, data_dir, "documents"), references)
 
 
 def quality_scores(spark: SparkSession, data_dir: str, max_examples: int = 12_000) -> DataFrame:
