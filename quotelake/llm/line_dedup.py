@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.llm.expressions import bind, digest, has_word, indices, row_key
+from quotelake.llm.expressions import bind, digest, doc_id, has_word, indices, row_key, words
 from quotelake.llm.frames import look_up, unused_name
 from quotelake.session import checkpointed
 
@@ -41,25 +41,30 @@ def remove_boilerplate(
     sketch_bits: int = SKETCH_BITS,
     count_as: str | None = None,
     spare_copies: bool = False,
+    min_words: int = 0,
 ) -> DataFrame:
     """Every row of `docs`, without the lines of its text that are on `min_sites` sites or more.
 
     All their occurrences go; the other lines, blank ones included, stay in order. `n_chars`, if
     present, follows a changed text. `count_as` names a column for the number of lines removed.
-    With `spare_copies`, a text that would lose all its words stays as it is: it is a whole document
-    that many sites carry, and the removal of near duplicates can then keep one copy of it.
+    A row goes altogether if it loses lines and is left with fewer than `min_words` words.
 
-    A null text stays null, and a text of nothing but boilerplate becomes empty. A row with a null
-    site loses boilerplate but adds to no line's sites, and neither does a repeated row. Null and
-    repeated ids each keep their row. Other columns pass through, whatever their names, and an empty
-    table stays empty.
+    A text that would lose over half its bytes is no page with a banner, but an article that many
+    sites carry. With `spare_copies`, each line of such texts stays in one of them: that which would
+    lose most, and in a tie that with the least id. So exactly one copy of the article stays whole.
+
+    A null text stays null, a long one is cleaned whole, and one of nothing but boilerplate becomes
+    empty. A row with a null site loses boilerplate but adds to no line's sites, and neither does a
+    repeated row. Null and repeated ids each keep their row. Other columns pass through, whatever
+    their names, and an empty table stays empty.
     """
-    occurrences = _occurrences(docs, site)
+    sizes = [F.octet_length(it).alias(f"{it}_bytes") for it in ("line", "text")]
+    occurrences = _occurrences(docs, site, *([doc_id(), *sizes] if spare_copies else []))
     spread = _spread(occurrences, min_sites, sketch_bits).drop("n_sites", "is_exact")
     key, removed = unused_name(docs, "row_key"), unused_name(docs, "removed_lines")
+    shared = look_up(occurrences, spread, "line_hash", "row_key").where("is_boilerplate")
     removals = (
-        look_up(occurrences, spread, "line_hash", "row_key")
-        .where("is_boilerplate")
+        (_not_spared(shared) if spare_copies else shared)
         .groupBy(F.col("row_key").alias(key))
         .agg(F.collect_set("line_number").alias(removed))
     )
@@ -70,9 +75,9 @@ def remove_boilerplate(
     changed = F.col(removed).isNotNull()
     remaining = F.array_join(bind(F.split("text", "\n"), other_lines), "\n")
     marked = docs.join(removals, row_key() == F.col(key), "left")
-    if spare_copies:
-        marked = marked.withColumn(removed, F.when(changed & has_word(remaining), F.col(removed)))
     cleaned = marked.withColumn("text", F.when(changed, remaining).otherwise(F.col("text")))
+    if min_words:
+        cleaned = cleaned.where(~changed | (F.size(words(F.col("text"))) >= min_words))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         cleaned = cleaned.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))
@@ -82,18 +87,29 @@ def remove_boilerplate(
     return cleaned.drop(*{key, removed} - {count_as})
 
 
-def _occurrences(docs: DataFrame, site: str) -> DataFrame:
+def _occurrences(docs: DataFrame, site: str, *details: Column) -> DataFrame:
     name = F.col(site).cast("string")
-    lines = docs.select(
-        row_key().alias("row_key"), F.when(name.isNotNull(), F.xxhash64(name)).alias("site"), "text"
-    ).select("row_key", "site", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
+    keys = row_key().alias("row_key"), F.when(name.isNotNull(), F.xxhash64(name)).alias("site")
+    numbered = F.posexplode(F.split("text", "\n")).alias("line_number", "line")
+    lines = docs.select(*keys, "doc_id", "text").select("*", numbered)
     return checkpointed(
         lines.where(has_word(F.col("line"))).select(
-            "row_key", "site", "line_number", digest(F.col("line")).alias("line_hash")
+            "row_key", "site", "line_number", digest(F.col("line")).alias("line_hash"), *details
         )
     )
 
 
+def _not_spared(shared: DataFrame) -> DataFrame:
+    """The occurrences of shared lines, except in the one copy of an article that keeps each."""
+    loss = F.sum("line_bytes").over(Window.partitionBy("row_key"))
+    lines = checkpointed(shared.drop("site").distinct().withColumn("loss", loss))
+    rank = F.struct(-F.col("loss"), F.col("doc_id").isNull(), "doc_id", "row_key")
+    keeper = F.min(F.when(2 * F.col("loss") > F.col("text_bytes"), rank))["row_key"]
+    keepers = lines.groupBy("line_hash").agg(keeper.alias("keeper"), F.count("*").alias("n_rows"))
+    marked = look_up(lines, checkpointed(keepers), "line_hash", "row_key")
+    return marked.where("keeper IS DISTINCT FROM row_key")
+
+
 def _spread(occurrences: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
     if min_sites < 2:
         raise ValueError("boilerplate is on at least two sites")

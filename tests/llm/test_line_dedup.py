@@ -4,7 +4,7 @@ from collections import defaultdict
 
 from quotelake.llm.line_dedup import line_spread, remove_boilerplate
 from tests.llm import corpus
-from tests.llm.corpus import documents, in_any_order, words_of
+from tests.llm.corpus import documents, in_any_order, prose, words_of
 
 
 def brute_force(rows, min_sites):
@@ -40,16 +40,26 @@ def test_only_lines_on_enough_different_sites_go(spark):
     assert not corpus.runs_python(cleaned)
 
 
-def test_whole_copies_can_be_spared(spark):
+def test_one_whole_copy_can_be_spared(spark):
     rows = [(1, "menu\n\nstory", "en", "a"), (2, "menu\nstory", "en", "b"), (3, "menu\nown")]
     cleaned = remove_boilerplate(documents(spark, rows), 2, count_as="n", spare_copies=True)
     assert [(row.text, row.n) for row in cleaned.sort("doc_id").collect()] == [
         ("menu\n\nstory", 0),
-        ("menu\nstory", 0),
+        ("", 2),
         ("own", 1),
     ]
 
 
+def test_an_article_on_many_sites_stays_once_and_leaves_no_scraps(spark):
+    lines = [prose(number, 60) for number in range(8)]
+    rows = [(n, "\n".join([f"Posted by user {n}", *lines]), "en", f"site {n}") for n in range(1, 7)]
+    excerpt, short = (0, lines[0], "en", "site 0"), (None, "Never long.", "en", None)
+    docs = corpus.with_clashing_columns(documents(spark, [*rows, rows[3], excerpt, short]))
+    cleaned = remove_boilerplate(docs, spare_copies=True, min_words=50)
+    assert in_any_order(row[:4] for row in cleaned.collect()) == [rows[0], short]
+    assert not corpus.runs_python(cleaned)
+
+
 def test_awkward_rows_are_cleaned_as_by_a_brute_force_version(spark):
     rng = random.Random(1)
     lines, sites = ["", " ", *(f"line {n}" for n in range(150))], [None, *"abcdefghij"]
