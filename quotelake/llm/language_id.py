@@ -21,7 +21,7 @@ from quotelake.llm.suffix_automaton import FILLER, CrossParser
 UNDETERMINED = "und"
 
 _PASSAGE_CHARS = 128
-# Texts are parsed in stretches of so many bytes, which adds at most one phrase to each.
+# Stretches of so many bytes are parsed side by side. A phrase may reach across any number of them.
 _STRETCH_BYTES = 256
 
 
@@ -30,7 +30,7 @@ def learn_languages(labelled: DataFrame, sample_chars: int = 1 << 17) -> dict[st
 
     All texts are cut into short passages, from which a hash picks up to the same number for each
     language. Only `text` and `lang` matter: row order and copies do not. Rows without a language or
-    without a letter teach nothing.
+    without a letter teach nothing, and an empty table gives no languages.
     """
     texts = labelled.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
     languages = texts.select("lang").distinct().count()
@@ -107,9 +107,9 @@ def _bits_per_byte(texts: pa.Array, parsers: Sequence[CrossParser]) -> np.ndarra
     rows = np.full((len(lengths), _STRETCH_BYTES), FILLER, np.uint8)
     rows[np.arange(_STRETCH_BYTES) < lengths[:, None]] = data
     columns, fillers = np.ascontiguousarray(rows.T), _STRETCH_BYTES - lengths
-    bits = [
-        # A phrase is a place in the known text or, failing that, one of 256 bytes.
-        range_sums(it.count_phrases(columns) - fillers, first_stretches) * np.log2(it.size + 256)
-        for it in parsers
-    ]
-    return np.array(bits) / np.diff(offsets)
+    continues = np.ones(len(lengths), bool)
+    continues[first_stretches[:-1]] = False
+    phrases = [it.count_phrases(columns, continues) - fillers for it in parsers]
+    # A phrase is a place in the known text or, failing that, one of 256 bytes.
+    phrase_bits = np.log2([it.size + 256 for it in parsers])
+    return (range_sums(np.transpose(phrases), first_stretches) * phrase_bits).T / np.diff(offsets)

@@ -11,6 +11,9 @@ import numpy as np
 # Never occurs in UTF-8, so it matches nothing and each one is a phrase of its own.
 FILLER = 0xFF
 
+# Two parses of prose nearly always fall into step within so many bytes, wherever they begin.
+_RUN_UP = 96
+
 
 class CrossParser:
     """The automaton as one table, of at most `2 * len(known) + 256` rows of 256 integers.
@@ -36,13 +39,33 @@ class CrossParser:
         table *= width
         self._table, self._first_rows_end = table.ravel(), width * width
 
-    def count_phrases(self, columns: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column of a matrix of bytes, all parsed side by side."""
-        states, phrases = np.zeros((2, columns.shape[1]), np.int32)
+    def count_phrases(self, columns: np.ndarray, continues: np.ndarray) -> np.ndarray:
+        """The number of phrases that begin in each column of a matrix of bytes.
+
+        A column that `continues` the one before starts in the state in which that one ends. To
+        parse all side by side, that state is first guessed from a short run-up; where the guess
+        proves wrong, the column is parsed again. So the counts are those of one pass over the text.
+        """
+        entries = np.zeros(columns.shape[1], np.int32)
+        entries[1:] = self._walk(entries[1:], columns[-_RUN_UP:, :-1])[0] * continues[1:]
+        exits, phrases = self._walk(entries, columns)
+        table = memoryview(self._table)
+        for at in np.flatnonzero(continues & (entries != np.roll(exits, 1))):
+            while at < len(entries) and continues[at] and entries[at] != exits[at - 1]:
+                state, count = int(exits[at - 1]), 0
+                for symbol in self._symbols[columns[:, at]].tolist():
+                    state = table[state + symbol]
+                    count += state < self._first_rows_end
+                entries[at], exits[at], phrases[at] = exits[at - 1], state, count
+                at += 1
+        return phrases
+
+    def _walk(self, states: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        phrases = np.zeros_like(states)
         for row in columns:
             states = self._table.take(states + self._symbols.take(row))
             phrases += states < self._first_rows_end
-        return phrases
+        return states, phrases
 
 
 def _transitions(symbols: list[int]) -> list[dict[int, int]]:

@@ -32,11 +32,27 @@ def greedy_phrases(text, known):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text("abé", max_size=40), st.text("abcé", max_size=40))
-def test_phrases_are_the_longest_matches(known, text):
-    column = np.frombuffer(text.encode(), np.uint8)[:, None]
-    phrases = CrossParser(known.encode()).count_phrases(column)
-    assert phrases.tolist() == [greedy_phrases(text.encode(), known.encode())]
+@given(st.text("abé", max_size=40), st.text("abcé", min_size=7, max_size=80), st.integers(1, 7))
+def test_phrases_are_the_longest_matches_however_the_text_is_cut(known, text, height):
+    whole = text.encode()[: len(text.encode()) // height * height]
+    columns = np.frombuffer(whole, np.uint8).reshape(-1, height).T
+    phrases = CrossParser(known.encode()).count_phrases(columns, np.arange(columns.shape[1]) > 0)
+    assert phrases.sum() == greedy_phrases(whole, known.encode())
+
+
+def test_long_texts_get_the_costs_of_a_brute_force_parse(spark):
+    def letters(text):
+        return f" {text.replace('.', '').lower()} "
+
+    known = {lang: letters(prose("known", 600, lang)) for lang in LANGUAGES} | {"xx": "a" * 301}
+    texts = [prose("known", 600), "a" * 5000, *(prose("new", 900, lang) for lang in LANGUAGES)]
+    found = identify_languages(documents(spark, list(enumerate(texts))), known).collect()
+    for text, row in zip((letters(it).encode() for it in texts), found, strict=True):
+        (best, lang), (second, _), *_ = sorted(
+            (greedy_phrases(text, its.encode()) * np.log2(len(its.encode()) + 256) / len(text), lang)
+            for lang, its in known.items()
+        )
+        assert row[1:] == (lang, pytest.approx(1 - best / second), pytest.approx(best))
 
 
 def test_unseen_texts_get_their_language_whatever_their_label_says(spark, known):
