@@ -5,6 +5,10 @@ edit distance" (2019). The k-mers of a text are numbered by occurrence, so that
 entry of the signature takes the few k-mers that are least under one random order, puts them back
 into text order, and hashes that tuple. Two texts agree in an entry only if they have the same least
 k-mers in the same order. Everything here is a built-in column expression.
+
+Each entry's order starts with the k-mers whose hashes lie in that entry's own part of the hash
+range, so one sort serves all entries of a long text. The other k-mers follow by a hash seeded with
+the entry's number, which keeps the entries of a short text independent.
 """
 
 from __future__ import annotations
@@ -20,11 +24,12 @@ from quotelake.llm.expressions import (
     window,
     window_hashes,
     with_position,
-    words,
 )
 from quotelake.llm.frames import staged, unused_name
 
 _ENTRY_DIGITS = 8
+# A word of up to 32 characters, or else a single character.
+_UNIT = r"(?<!\S)\S{1,32}+(?!\S)|\S"
 
 
 def with_fingerprint(
@@ -37,31 +42,34 @@ def with_fingerprint(
 ) -> DataFrame:
     """`rows` with the signature of each whole `text` as `name`: eight hex digits per entry.
 
-    A k-mer is `k` adjoining words. The text is padded at both ends, so every word lies in `k`
-    k-mers and the shortest texts have some too. Equal texts get equal fingerprints, and null, empty
-    and blank texts share one. Every row stays, and every column but an earlier `name`; an empty
-    table stays empty. Nothing is shuffled.
+    A k-mer is `k` adjoining units. These are words, but a word of over 32 characters, as in scripts
+    without spaces, is cut into its characters. The text is padded at both ends, so every unit lies
+    in `k` k-mers and the shortest texts have some too. Equal texts get equal fingerprints, and null,
+    empty and blank texts share one. Every row stays, and every column but an earlier `name`; an
+    empty table stays empty. Nothing is shuffled.
     """
     if k < 2 or tuple_size < 1 or entries < 1:
         raise ValueError("k must be at least 2, tuple_size and entries at least 1")
-    padded, ranked = unused_name(rows, f"{name}_words"), unused_name(rows, f"{name}_kmers")
+    padded, ranked, cuts = (unused_name(rows, f"{name}_{it}") for it in ("words", "kmers", "cuts"))
+    units = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_UNIT), 0)
     padding = F.array_repeat(F.lit(""), k - 1)
-    rows = staged(rows, padded, F.concat(padding, words(F.coalesce(text, F.lit(""))), padding))
+    rows = staged(rows, padded, F.concat(padding, units, padding))
     rows = staged(rows, ranked, F.sort_array(window_hashes(F.col(padded), k)))
     rows = staged(rows, ranked, F.sort_array(_numbered(F.col(ranked))))
+    origins = constant([(n << 64) // entries - (1 << 63) for n in range(entries)], "array<long>")
+    firsts = F.transform(origins, lambda origin: count_below(F.col(ranked), origin))
+    rows = staged(rows, cuts, F.array_append(firsts, F.size(ranked)))
 
-    def entry(origin: Column) -> Column:
-        kmers = F.transform(
-            _least_in_text_order(F.col(ranked), origin, tuple_size),
-            lambda at: F.xxhash64(*window(F.col(padded), at, k)),
-        )
+    def entry(number: Column) -> Column:
+        least = _least(F.col(ranked), F.col(cuts), number, tuple_size)
+        in_text_order = F.sort_array(F.transform(least, position_part))
+        kmers = F.transform(in_text_order, lambda at: F.xxhash64(*window(F.col(padded), at, k)))
         hashed = F.shiftrightunsigned(F.xxhash64(kmers), 64 - 4 * _ENTRY_DIGITS)
         return F.lpad(F.hex(hashed), _ENTRY_DIGITS, "0")
 
-    # The random orders are rotations of one hash, so that a single sort serves them all.
-    origins = constant([(n << 64) // entries - (1 << 63) for n in range(entries)], "array<long>")
-    signature = F.lower(F.array_join(F.transform(origins, entry), ""))
-    return staged(rows, name, signature).drop(padded, ranked)
+    numbers = F.sequence(F.lit(0), F.lit(entries - 1))
+    signature = F.lower(F.array_join(F.transform(numbers, entry), ""))
+    return staged(rows, name, signature).drop(padded, ranked, cuts)
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -86,11 +94,14 @@ def _numbered(kmers: Column) -> Column:
     return F.transform(kmers, number)
 
 
-def _least_in_text_order(ranked: Column, origin: Column, count: int) -> Column:
-    """The positions of the `count` k-mers whose hashes follow `origin` on the circle of hashes."""
+def _least(ranked: Column, cuts: Column, number: Column, count: int) -> Column:
+    """The first `count` k-mers in the order of the entry `number`, whose own lie between `cuts`."""
 
-    def positions(first: Column) -> Column:
-        picks = [ranked[(first + n) % F.size(ranked)] for n in range(count)]
-        return F.sort_array(F.array(*map(position_part, picks)))
+    def reseeded(kmer: Column) -> Column:
+        return with_position(F.xxhash64(hash_part(kmer), number), position_part(kmer))
 
-    return bind(count_below(ranked, origin), positions)
+    first, end = cuts[number], cuts[number + 1]
+    own = F.slice(ranked, first + 1, F.least(end - first, F.lit(count)))
+    others = F.concat(F.slice(ranked, F.lit(1), first), F.slice(ranked, end + 1, F.size(ranked)))
+    filling = F.slice(F.sort_array(F.transform(others, reseeded)), F.lit(1), count - (end - first))
+    return F.when(end - first >= count, own).otherwise(F.concat(own, filling))

@@ -1,3 +1,4 @@
+import random
 import struct
 from collections import Counter
 
@@ -18,16 +19,23 @@ def chained_hash(parts):
 
 
 def brute_force(text, k=5, tuple_size=2, entries=64):
-    padded = [word.encode() for word in [""] * (k - 1) + words_of(text) + [""] * (k - 1)]
+    units = [unit for word in words_of(text) for unit in (word if len(word) > 32 else [word])]
+    padded = [unit.encode() for unit in [""] * (k - 1) + units + [""] * (k - 1)]
     kmers = [chained_hash(padded[at : at + k]) for at in range(len(padded) - k + 1)]
     seen, priorities = Counter(), []
     for kmer in (it >> 31 << 31 for it in kmers):
         numbered = chained_hash([struct.pack("<q", kmer), struct.pack("<i", seen[kmer])])
         priorities.append(numbered >> 31 << 31 if seen[kmer] else kmer)
         seen[kmer] += 1
+
+    def rank(priority, number):
+        if (priority + 2**63) * entries >> 64 == number:
+            return 0, priority
+        return 1, chained_hash([struct.pack("<q", priority), struct.pack("<i", number)]) >> 31
+
     signature = ""
-    for origin in range(-(2**63), 2**63, 2**64 // entries):
-        least = sorted(range(len(kmers)), key=lambda at: (priorities[at] - origin) % 2**64)
+    for number in range(entries):
+        least = sorted(range(len(kmers)), key=lambda at: rank(priorities[at], number))
         entry = chained_hash(struct.pack("<q", kmers[at]) for at in sorted(least[:tuple_size]))
         signature += f"{entry % 2**64 >> 32:08x}"
     return signature
@@ -64,6 +72,18 @@ def test_reordering_and_repetition_count_although_the_kmers_stay(spark):
     assert reordered < 0.35 and 0.1 < doubled < 0.4
 
 
+def test_one_edit_barely_changes_a_long_text_without_spaces(spark):
+    text = "".join(map(chr, random.Random(1).choices(range(0x4E00, 0x5200), k=2000)))
+    edited = [text[:-1] + "終", text[:1000] + text[1001:], text[::-1]]
+    last_changed, one_deleted, reversed_ = likeness_to(spark, text, edited)
+    assert min(last_changed, one_deleted) > 0.9 and reversed_ == 0
+
+
+def test_the_entries_of_a_short_text_are_drawn_independently(spark):
+    fingerprint = with_fingerprint(documents(spark, [(1, prose(1, 12))])).first().fingerprint
+    assert len({fingerprint[at : at + 8] for at in range(0, 512, 8)}) > 40
+
+
 def test_likeness_to_a_missing_fingerprint_is_null(spark):
     missing = likeness(F.lit("0123abcd"), F.lit(None).cast("string"))
     assert spark.range(1).select(missing).first()[0] is None
