@@ -1,18 +1,21 @@
 """Vantage-point trees that find all pairs of 64-bit fingerprints within a Hamming distance.
 
-A node measures the distance of every point to its vantage point. Points beyond its radius go to the
-outer branch; points within the radius plus `reach` go to the inner one, so the two overlap at the
-boundary. If one of two points at most `reach` apart is within the radius, the triangle inequality
-puts both in the inner branch; otherwise both are in the outer. Pairs across branches are therefore
-never compared, and no pair is lost.
-
-Near copies of one text can lie so close together that every boundary would overlap most of them.
-There a node divides the bits into `reach` + 1 groups instead. Two near points are at distance zero
-within at least one group, so they meet in the branch for that group and its value.
-
-The top of the tree deals fingerprints out to shards, and each task grows the rest for its shard.
-That top is built on the executors, a storey per shuffle, so no machine ever holds more than a small
-subtree. For unrelated fingerprints and a reach of 3, the work grows as about n ** 1.5.
+A node measures each point's distance to its vantage point. Points within its radius have their home
+in the inner branch, and the others in the outer. By the triangle inequality, a point is at least as
+far from everything in the other branch as it is from the boundary, so it visits that branch only if
+the bound allows a near pair there. Every point has one home leaf, and is compared only with the
+homes of the leaves that it reaches.
+
+Distances over all 64 bits crowd around their mean, where one such bound prunes little, and among
+near copies nothing. So a node measures within one byte. A Hamming distance is the sum of those of
+its bytes, and the bounds from the vantage points of different bytes therefore add up: a visitor is
+pruned as soon as their sum exceeds the reach. The same rule serves at every size and density.
+
+A point's `bounds` are one word in which each byte has as many ones as the best bound for that byte.
+Raising a bound is then an OR, their sum a bit count, and a point is at home where they are zero.
+
+The top of the tree deals points out to shards, which overlap in their visitors, and each task grows
+the rest for its shard. That top is built on the executors, a storey per shuffle.
 """
 
 from __future__ import annotations
@@ -29,49 +32,42 @@ from pyspark.sql import functions as F
 
 from quotelake.session import checkpointed
 
-SHARD_SIZE = 1 << 18
+SHARD_SIZE = 1 << 16
 MAX_SHRINK = 64
 
 _LEAST_SHARDS = 8
 _SAMPLE_PER_SHARD = 48
-# Up to so many points, comparing all pairs is quicker than a split in two, or one by bit groups.
-_LEAF_SIZE, _DENSE_LEAF_SIZE = 384, 12_000
+_LEAF_SIZE = 128
 _PAIRS_AT_ONCE = 1 << 20
-_VANTAGE_TRIALS = 4
-_BRANCHES_PER_GROUP = 16
-# A split is worth its copies only if it leaves at most this share of the pairs to compare.
-_MOST_PAIRS_LEFT = 0.9
-_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_VANTAGE_TRIALS, _TRIAL_POINTS = 4, 256
 
 
 class Boundary(NamedTuple):
-    """A split into two overlapping branches, by the distance to a vantage point."""
+    """A split by the distance to a vantage point within one byte."""
 
     vantage: np.uint64
+    byte: int
     radius: int
-    reach: int
 
-    def branches(self, points: np.ndarray) -> list[np.ndarray]:
-        distances = np.bitwise_count(points ^ self.vantage)
-        return [distances <= self.radius + self.reach, distances > self.radius]
-
-
-class BitGroups(NamedTuple):
-    """A split by a hash of how a point differs from the vantage point within each group of bits."""
-
-    vantage: np.uint64
-    masks: list[np.uint64]
-
-    def branches(self, points: np.ndarray) -> list[np.ndarray]:
-        mixed = [(((points ^ self.vantage) & mask) + mask) * _HASH_FACTOR for mask in self.masks]
-        hashes = [((it ^ it >> 32) * _HASH_FACTOR >> 32) % _BRANCHES_PER_GROUP for it in mixed]
-        return [it == value for it in hashes for value in range(_BRANCHES_PER_GROUP)]
+    def branches(
+        self, points: np.ndarray, bounds: np.ndarray, reach: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For the inner and the outer branch, which points enter it, and their bounds there."""
+        distances = np.bitwise_count((points ^ self.vantage) >> 8 * self.byte & 0xFF)
+        beyond = np.arange(9) - self.radius
+        # A pair is found once if, of two homes that part here, only the inner one pays a visit.
+        admitted = (bounds != 0) | (distances <= self.radius)
+        for gaps, may_enter in (beyond, admitted), (1 - beyond, True):
+            ones = ((1 << gaps.clip(0)) - 1).astype(np.uint64) << 8 * self.byte
+            raised = bounds | ones[distances]
+            enters = may_enter & (np.bitwise_count(raised) <= reach)
+            yield enters, raised[enters]
 
 
 class Node(NamedTuple):
     """An inner node of the top tree. A branch leads to another node or to a shard's number."""
 
-    split: Boundary | BitGroups
+    split: Boundary
     children: list[Node | int]
 
 
@@ -85,8 +81,9 @@ def hamming_links(
     """
 
     def link(shard: pa.Table) -> pa.Table:
-        members = np.unique(_points(shard).view(np.int64))
-        roots = members[connect(members.view(np.uint64), reach)]
+        points, bounds = _columns(shard.sort_by("fingerprint"))
+        members = points.view(np.int64)
+        roots = members[connect(points, reach, bounds)]
         return pa.table({"node": members, "neighbour": roots}).filter(members != roots)
 
     dealt = deal_to_shards(fingerprints, reach, shard_size, max_shrink)
@@ -96,47 +93,50 @@ def hamming_links(
 def deal_to_shards(
     fingerprints: DataFrame, reach: int, shard_size: int = SHARD_SIZE, max_shrink: int = MAX_SHRINK
 ) -> DataFrame:
-    """Rows of `shard` and `fingerprint`, in which any two within `reach` share a shard.
+    """Rows of `shard`, `fingerprint` and `bounds`. Any two within `reach` meet in the home of one.
 
-    Each storey makes shards up to `max_shrink` times smaller, until they hold about `shard_size`.
+    Each storey makes shards up to `max_shrink` times smaller, until each is the home of about
+    `shard_size` points.
     """
     if shard_size < 1 or max_shrink < 2:
         raise ValueError("shard_size must be at least 1, and max_shrink at least 2")
     parts = max(_LEAST_SHARDS, math.ceil(fingerprints.count() / shard_size))
     storeys = next(n for n in itertools.count(1) if max_shrink**n >= parts)
     shrink = next(n for n in itertools.count(2) if n**storeys >= parts)
-    dealt = fingerprints.select(F.lit(0).cast("long").alias("shard"), "fingerprint")
+    dealt = fingerprints.selectExpr("0L AS shard", "fingerprint", "0L AS bounds")
     for storey in range(storeys):
         stored = checkpointed(dealt) if storey else dealt
         dealt = _divide_shards(stored, reach, shrink, math.ceil(parts / shrink**storey))
     return dealt
 
 
-def fit_tree(sample: np.ndarray, reach: int, leaf_size: int) -> Node | int:
-    """A tree whose leaves hold at most `leaf_size` of the sample, unless they cannot be divided."""
+def fit_tree(sample: np.ndarray, bounds: np.ndarray, reach: int, leaf_size: int) -> Node | int:
+    """A tree whose leaves are each the home of at most `leaf_size` of some distinct points."""
     shard_numbers = itertools.count()
 
-    def grow(points: np.ndarray) -> Node | int:
-        if split := len(points) > leaf_size and _best_split(points, reach):
-            return Node(split, [grow(points[branch]) for branch in split.branches(points)])
-        return next(shard_numbers)
+    def grow(points: np.ndarray, bounds: np.ndarray) -> Node | int:
+        if np.count_nonzero(bounds == 0) <= leaf_size:
+            return next(shard_numbers)
+        split = _best_boundary(points, bounds)
+        branches = split.branches(points, bounds, reach)
+        return Node(split, [grow(points[enters], raised) for enters, raised in branches])
 
-    return grow(sample)
+    return grow(sample, bounds)
 
 
-def route(tree: Node | int, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that gets any of `points`, with those that it gets."""
-    if not len(points):
-        return
+def route(
+    tree: Node | int, points: np.ndarray, bounds: np.ndarray, reach: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each shard's number, with the points that reach it and their bounds."""
     if isinstance(tree, int):
-        yield tree, points
+        yield tree, points, bounds
         return
-    for child, branch in zip(tree.children, tree.split.branches(points)):
-        yield from route(child, points[branch])
+    for child, (enters, raised) in zip(tree.children, tree.split.branches(points, bounds, reach)):
+        yield from route(child, points[enters], raised, reach)
 
 
-def connect(points: np.ndarray, reach: int) -> np.ndarray:
-    """For each point, the least index that a chain of pairs within `reach` leads to."""
+def connect(points: np.ndarray, reach: int, bounds: np.ndarray | None = None) -> np.ndarray:
+    """For each point, the least index that a chain of `near_pairs` leads to."""
     parents = np.arange(len(points))
 
     def roots(of: np.ndarray) -> np.ndarray:
@@ -145,7 +145,7 @@ def connect(points: np.ndarray, reach: int) -> np.ndarray:
             parents[of] = found = above
         return found
 
-    for left, right in near_pairs(points, reach):
+    for left, right in near_pairs(points, reach, bounds):
         while len(left):
             left, right = roots(left), roots(right)
             apart = left != right
@@ -154,22 +154,35 @@ def connect(points: np.ndarray, reach: int) -> np.ndarray:
     return roots(np.arange(len(points)))
 
 
-def near_pairs(points: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The indices of all pairs within `reach`, each at least once, in portions of bounded size."""
-    branches = [np.arange(len(points))]
-    while branches:
-        members = branches.pop()
-        values = points[members]
-        find_split = _best_split if len(members) > _DENSE_LEAF_SIZE else _best_boundary
-        if split := len(members) > _LEAF_SIZE and find_split(values, reach):
-            branches.extend(members[branch] for branch in split.branches(values))
+def near_pairs(
+    points: np.ndarray, reach: int, bounds: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The indices of the pairs within `reach` of which one is at home, in portions of bounded size.
+
+    The points are distinct, and without `bounds` all are at home.
+    """
+    for members, homes in leaves(points, reach, bounds):
+        rows = _PAIRS_AT_ONCE // _LEAF_SIZE
+        for portion in np.split(members, range(rows, len(members), rows)):
+            near = np.bitwise_count(points[portion, None] ^ points[homes]) <= reach
+            row, column = np.divmod(np.flatnonzero(near), len(homes))
+            left, right = np.sort([portion[row], homes[column]], axis=0)
+            yield left[left < right], right[left < right]
+
+
+def leaves(
+    points: np.ndarray, reach: int, bounds: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Grow a tree, and give for each leaf the indices of all its points and of those at home."""
+    pending = [(np.arange(len(points)), np.zeros_like(points) if bounds is None else bounds)]
+    while pending:
+        members, bounds = pending.pop()
+        if len(homes := members[bounds == 0]) <= _LEAF_SIZE:
+            yield members, homes
             continue
-        rows = max(1, _PAIRS_AT_ONCE // max(len(members), 1))
-        for first in range(0, len(members), rows):
-            near = np.bitwise_count(values[first : first + rows, None] ^ values[first:]) <= reach
-            left, right = np.divmod(np.flatnonzero(near), near.shape[1])
-            once = left < right
-            yield members[first + left[once]], members[first + right[once]]
+        values = points[members]
+        for enters, raised in _best_boundary(values, bounds).branches(values, bounds, reach):
+            pending.append((members[enters], raised))
 
 
 def _divide_shards(dealt: DataFrame, reach: int, shrink: int, parts: int) -> DataFrame:
@@ -180,56 +193,55 @@ def _divide_shards(dealt: DataFrame, reach: int, shrink: int, parts: int) -> Dat
     """
 
     def deal(rows: pa.Table) -> pa.Table:
-        points, is_sample = _points(rows), rows["is_sample"].to_numpy()
-        sample = np.sort(points[is_sample])
-        tree = fit_tree(sample, reach, max(len(sample) // shrink, 2))
-        leaves = dict(route(tree, points[~is_sample]))
-        numbers = np.repeat(np.array([*leaves], np.int64), [len(it) for it in leaves.values()])
+        is_sample = rows["is_sample"].to_numpy()
+        sample, bounds = _columns(rows.filter(is_sample).sort_by("fingerprint"))
+        tree = fit_tree(sample, bounds, reach, max(np.count_nonzero(bounds == 0) // shrink, 2))
+        numbers, points, bounds = zip(*route(tree, *_columns(rows.filter(~is_sample)), reach))
+        leaf = np.repeat(numbers, [len(it) for it in points])
         return pa.table(
             {
-                "shard": np.full(len(numbers), rows["shard"][0].as_py(), np.int64),
-                "leaf": numbers,
-                "fingerprint": np.concatenate([points[:0], *leaves.values()]).view(np.int64),
+                "shard": np.full(len(leaf), rows["shard"][0].as_py(), np.int64),
+                "leaf": leaf,
+                "fingerprint": np.concatenate(points).view(np.int64),
+                "bounds": np.concatenate(bounds).view(np.int64),
             }
         )
 
     draw = F.xxhash64("shard", "fingerprint")
+    slot = F.pmod(draw, F.lit(shrink * _SAMPLE_PER_SHARD))
     samples = (
-        dealt.groupBy("shard", F.pmod(draw, F.lit(shrink * _SAMPLE_PER_SHARD)))
-        .agg(F.min_by("fingerprint", draw).alias("fingerprint"))
+        dealt.groupBy("shard", slot, F.col("bounds") == 0)
+        .agg(*(F.min_by(name, draw).alias(name) for name in ("fingerprint", "bounds")))
         .select(*dealt.columns, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))), F.lit(True))
     )
     return (
         dealt.withColumns({"part": F.pmod(draw, F.lit(parts)), "is_sample": F.lit(False)})
         .union(samples)
         .groupBy("shard", "part")
-        .applyInArrow(deal, "shard long, leaf long, fingerprint long")
-        .select(F.xxhash64("shard", "leaf").alias("shard"), "fingerprint")
+        .applyInArrow(deal, "shard long, leaf long, fingerprint long, bounds long")
+        .select(F.xxhash64("shard", "leaf").alias("shard"), "fingerprint", "bounds")
     )
 
 
-def _best_split(points: np.ndarray, reach: int) -> Boundary | BitGroups | None:
-    return _best_boundary(points, reach) or _bit_groups(points, reach)
+def _best_boundary(points: np.ndarray, bounds: np.ndarray) -> Boundary:
+    """An even split of the homes, in a byte that can still add to the bounds of most visitors."""
+    homes = _spaced(points[bounds == 0], _TRIAL_POINTS)
+    vantages = _spaced(homes, _VANTAGE_TRIALS)
+    distances = np.bitwise_count(_bytes(homes[:, None] ^ vantages))
+    inner = (distances[..., None] <= np.arange(8)).mean(axis=0)
+    spent = (_bytes(_spaced(bounds, _TRIAL_POINTS)) != 0).mean(axis=0)
+    flaws = np.where(inner < 1, np.abs(inner - 0.5) + spent[:, None], np.inf)
+    trial, byte, radius = np.unravel_index(flaws.argmin(), flaws.shape)
+    return Boundary(vantages[trial], int(byte), int(radius))
 
 
-def _best_boundary(points: np.ndarray, reach: int) -> Boundary | None:
-    best, least_pairs = None, _MOST_PAIRS_LEFT * len(points) ** 2
-    for vantage in points[:: -(-len(points) // _VANTAGE_TRIALS)]:
-        within = np.bincount(np.bitwise_count(points ^ vantage), minlength=65 + reach).cumsum()
-        pairs = within[reach:] ** 2.0 + (len(points) - within[:65]) ** 2.0
-        if pairs.min() < least_pairs:
-            best, least_pairs = Boundary(vantage, int(pairs.argmin()), reach), pairs.min()
-    return best
+def _spaced(values: np.ndarray, count: int) -> np.ndarray:
+    return values[:: -(-len(values) // count)]
 
 
-def _bit_groups(points: np.ndarray, reach: int) -> BitGroups | None:
-    """The bits that vary most are dealt out first, so that every group gets its share of them."""
-    bits = np.uint64(1) << np.arange(64, dtype=np.uint64)
-    bits = bits[np.argsort([abs(2 * np.count_nonzero(points & bit) - len(points)) for bit in bits])]
-    groups = BitGroups(points[0], [bits[first :: reach + 1].sum() for first in range(reach + 1)])
-    pairs = sum(np.count_nonzero(branch) ** 2.0 for branch in groups.branches(points))
-    return groups if pairs < _MOST_PAIRS_LEFT * len(points) ** 2 else None
+def _bytes(words: np.ndarray) -> np.ndarray:
+    return words[..., None] >> np.arange(0, 64, 8, dtype=np.uint64) & 0xFF
 
 
-def _points(rows: pa.Table) -> np.ndarray:
-    return rows["fingerprint"].to_numpy().view(np.uint64)
+def _columns(rows: pa.Table) -> list[np.ndarray]:
+    return [rows[name].to_numpy().view(np.uint64) for name in ("fingerprint", "bounds")]

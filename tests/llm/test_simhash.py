@@ -72,9 +72,17 @@ def test_the_tree_finds_exactly_the_near_pairs(reach):
 @pytest.mark.parametrize("flip_rate", [0.5, 0.1])
 def test_shards_are_small_and_leave_few_pairs_even_in_one_dense_cluster(flip_rate):
     points = cloud(50_000, flip_rate)
-    tree = vantage_tree.fit_tree(points[:3000], reach=3, leaf_size=50)
-    sizes = np.array([len(members) for _, members in vantage_tree.route(tree, points)])
-    assert sizes.max() < len(points) / 20 and (sizes**2).sum() < len(points) ** 2 / 5
+    at_home = np.zeros_like(points)
+    tree = vantage_tree.fit_tree(points[:3000], at_home[:3000], reach=3, leaf_size=50)
+    homes = [its[bounds == 0] for _, its, bounds in vantage_tree.route(tree, points, at_home, 3)]
+    assert np.array_equal(np.sort(np.concatenate(homes)), np.sort(points))
+    assert max(map(len, homes)) < len(points) / 20
+
+    def share_compared(some):
+        compared = sum(len(all_) * len(own) for all_, own in vantage_tree.leaves(some, 3))
+        return compared / len(some) ** 2
+
+    assert share_compared(points) < min(1 / 10, share_compared(points[:5000]) / 2.5)
 
 
 @pytest.mark.parametrize("max_shrink", [64, 4])
@@ -95,8 +103,9 @@ def test_storeys_give_small_shards_that_do_not_depend_on_the_partitions(spark):
 
     rows = dealt(1)
     assert rows == dealt(7)
-    assert len(rows["fingerprint"].unique()) == 30_000
-    assert np.unique(rows["shard"], return_counts=True)[1].max() < 2000
+    homes = rows.filter(rows["bounds"].to_numpy() == 0)
+    assert len(homes) == len(homes["fingerprint"].unique()) == 30_000
+    assert np.unique(homes["shard"], return_counts=True)[1].max() < 2000
 
 
 def test_a_long_chain_and_a_hub_are_components(spark):
