@@ -25,6 +25,8 @@ from quotelake.sources.folders import Folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_REMARKS = "stage_remarks"
+
 logger = logging.getLogger(__name__)
 
 
@@ -38,10 +40,20 @@ class Receipt(NamedTuple):
     seconds: float
     schema: dict
 
+    @property
+    def remarks(self) -> dict:
+        """What the stage has said about its result through `with_remarks`."""
+        return self.schema["fields"][0]["metadata"].get(_REMARKS, {})
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(StructType.fromJson(self.schema)).parquet(self.path)
 
 
+def with_remarks(result: DataFrame, **remarks: object) -> DataFrame:
+    """A stage's result with JSON values in its schema, and so in its files and in its receipt."""
+    return result.withMetadata(result.columns[0], {_REMARKS: remarks})
+
+
 def run_stages(
     spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str, work_dir: str
 ) -> list[Receipt]:

@@ -52,6 +52,32 @@ def test_every_id_is_placed_once_and_one_window_at_most_has_much_room(lengths, l
     assert sum(window.free > padding for window in windows) <= 1
 
 
+def naive_best_fit(lengths, capacity, limit, padding):
+    """Windows as lists of (document, length); the open ones are kept in the order of last change."""
+    closed, still_open = [], []
+
+    def free(window):
+        return capacity - sum(length for _, length in window)
+
+    for number, length in enumerate(lengths):
+        if len(still_open) == limit and max(map(free, still_open)) < length < capacity:
+            still_open.remove(fullest := min(still_open, key=free))
+            if (room := free(fullest)) > padding:
+                fullest, length = [*fullest, (number, room)], length - room
+            closed.append(fullest)
+        if best := min((it for it in still_open if free(it) >= length), key=free, default=[]):
+            still_open.remove(best)
+        (still_open if free(best) > length else closed).append([*best, (number, length)])
+    return closed + sorted(still_open, key=free)
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 20), max_size=60), st.integers(1, 6), st.integers(0, 5))
+def test_the_windows_are_those_of_a_naive_packer(lengths, limit, padding):
+    windows = best_fit(pieces_of(lengths), 20, limit, padding)
+    assert layout(windows) == naive_best_fit(lengths, 20, limit, padding)
+
+
 def test_awkward_rows_are_packed_whole_without_gaps(spark):
     rows = corpus.awkward_rows() + [(100 + n, prose(n, 5 + 7 * n)) for n in range(80)]
     docs = corpus.with_clashing_columns(documents(spark, rows))

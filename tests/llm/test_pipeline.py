@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from quotelake.llm import queries
+from quotelake.llm.stages import run_stages
 from tests.llm import corpus
 from tests.llm.corpus import documents, library_ids, prose
 
@@ -35,11 +36,20 @@ def test_the_decisions_of_every_stage_take_effect(spark, sample):
     assert {row.text for row in results["line_dedup"]} == {text for _, text in clean}
     assert sorted(row[:2] for row in results["simhash_near_dedup"]) == clean
     languages = Counter(row.lang for row in results["mixing"])
-    assert languages["de"] >= 7 and 10 < languages["en"] < 45
+    assert languages["de"] == 20 and 60 < languages["en"] < 85
+    copies = Counter(row.doc_id for row in results["mixing"])
     packed = Counter()
     for piece in results["packing"]:
         packed[piece.doc_id] += piece.length
-    assert packed == {row.doc_id: len(library_ids(row.text)) + 1 for row in results["mixing"]}
+    assert packed == {n: times * (len(library_ids(clean[n][1])) + 1) for n, times in copies.items()}
+    assert packed.total() == pytest.approx(sum(len(library_ids(it)) for _, it in clean), rel=0.1)
+
+
+def test_one_language_alone_stays_whole_and_the_receipt_names_what_lacks(spark, sample, tmp_path):
+    stages = [("english", lambda spark, docs, folder: docs.where("lang = 'en' AND text != ''"))]
+    english, mixed = run_stages(spark, [*stages, corpus_pipeline.STAGES[3]], sample, str(tmp_path))
+    assert mixed.rows == pytest.approx(english.rows, rel=0.02)
+    assert set(mixed.remarks["shortfall_tokens"]) == {"de", "es", "fr"}
 
 
 @pytest.mark.parametrize(
@@ -61,7 +71,7 @@ def test_mixing_and_packing_stages_on_awkward_rows(spark, sample):
     docs = corpus.with_clashing_columns(documents(spark, corpus.awkward_rows()))
     mixed = corpus_pipeline.mix_languages(spark, docs, sample)
     assert mixed.dtypes == docs.dtypes[:5]
-    assert Counter(row[:4] for row in mixed.collect()) <= Counter(corpus.awkward_rows())
+    assert Counter(row[:4] for row in mixed.collect()) <= Counter(corpus.awkward_rows() * 2)
     pieces = corpus_pipeline.pack_sequences(spark, docs, sample)
     assert pieces.where("start = 0").count() == docs.count()
 
