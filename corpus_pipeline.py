@@ -14,36 +14,59 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.llm import line_dedup, mixing, packing, quality, queries, simhash
 from quotelake.llm.queries import DOCUMENT_COLUMNS
-from quotelake.llm.stages import run_stages
+from quotelake.llm.stages import run_stages, with_remarks
 from quotelake.session import build_session, scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short (null and empty texts too), repetitive, or unlike every language."""
-    docs = docs.select(*DOCUMENT_COLUMNS)
-    return quality.filter_by_quality(docs, quality.language_references(docs))
+    """Drop what is too short (null and empty texts too), repetitive, or unlike trusted text.
+
+    Each row is judged on its own, whole text, so repeated rows and null ids stay or go like others.
+    """
+    references = quality.language_references(queries.trusted_documents(spark, sf_dir))
+    return quality.filter_by_quality(docs.select(*DOCUMENT_COLUMNS), references)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share. Whole copies are left for the next stage."""
-    return line_dedup.remove_boilerplate(docs.select(*DOCUMENT_COLUMNS), spare_copies=True)
+    """Remove the lines that many sources share, but leave one whole copy of a shared article.
+
+    A text that this makes too short for the quality rules goes. All other rows stay, with null
+    texts, ids or sources too, and repeated rows are cleaned alike.
+    """
+    docs, min_words = docs.select(*DOCUMENT_COLUMNS), quality.Limits.min_words
+    return line_dedup.remove_boilerplate(docs, spare_copies=True, min_words=min_words)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of exact and near copies."""
+    """Keep one row, that with the least id, of each group of exact and near copies.
+
+    Repeated rows are one group, and so are all null and empty texts. Null ids come last.
+    """
     return simhash.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=3, max_bits=3)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin the documents out to the target weights. None is repeated, so no copies come back."""
+    """Give the languages their weights in as many tokens as there are: thin out the plentiful, and
+    take documents of the scarce up to twice. What a language still lacks is remarked on.
+
+    Null and empty texts go, having no tokens. Null ids and repeated rows are drawn like others.
+    """
     docs = docs.select(*DOCUMENT_COLUMNS)
     classifier = queries.language_classifier(spark, sf_dir)
-    mixture = mixing.fit_mixture(docs, classifier, queries.LANGUAGE_WEIGHTS, max_rate=1.0)
-    return mixing.apply_mixture(docs, mixture)
+    mixture = mixing.fit_mixture(docs, classifier, queries.LANGUAGE_WEIGHTS, max_rate=2.0)
+    return with_remarks(
+        mixing.apply_mixture(docs, mixture),
+        expected_tokens=mixture.expected_tokens,
+        shortfall_tokens=mixture.shortfall_tokens,
+        converged=mixture.converged,
+    )
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents with their ids, placed in sequences of 1,024 tokens."""
+    """The pieces of all documents with their ids, placed in sequences of 1,024 tokens.
+
+    A null or empty text is its end id alone, a long one is cut, and a repeated row is packed again.
+    """
     return queries.list_pieces(packing.pack_documents(docs, queries.TRAINING_TOKENIZER, end_id=0))
 
 
@@ -69,6 +92,8 @@ def main() -> None:
     arguments = parser.parse_args()
     for it in run_stages(build_session(), STAGES, arguments.data_dir, arguments.work_dir):
         print(f"{it.stage}: {it.rows} rows in {it.seconds} s, at {it.path}")
+        for name, value in it.remarks.items():
+            print(f"  {name}: {value}")
 
 
 if __name__ == "__main__":
