@@ -87,16 +87,25 @@ def unnumbered_fault() -> Column:
 
 
 def check_rows(rows: DataFrame, spec: TableSpec, *more_faults: Column) -> DataFrame:
-    """Check typed rows, cast to the table's types. A bad row gets its JSON as `line_text`."""
+    """Check typed rows as they were sent, and give them the table's types.
+
+    Decimals are rounded half away from zero, but a whole number must be whole already. A bad row
+    gets its JSON, with the values as they were sent, as `line_text`.
+    """
     require_columns(rows, spec.columns)
-    given = dict(rows.dtypes)
-    mistyped = [field for field in spec.fields if given[field.name] != field.type]
-    casts = {field.name: F.col(field.name).cast(field.type) for field in mistyped}
-    faults = [fault for field in spec.fields for fault in _value_faults(field, F.col(field.name))]
+    given, casts, faults = dict(rows.dtypes), {}, []
+    for field in spec.fields:
+        sent = F.col(field.name)
+        if given[field.name] != field.type.replace(" ", ""):
+            sent = F.col(f"_sent.{field.name}")
+            casts[field.name], fault = _conversion(field, sent, given[field.name])
+            faults.append(fault)
+        faults += _value_faults(field, sent)
     return (
-        normalised(rows.withColumns(casts), spec)
+        normalised(rows.withColumn("_sent", F.struct("*")).withColumns(casts), spec)
         .withColumn("faults", fault_list(*faults, *more_faults))
-        .withColumn("line_text", F.when(~is_valid(), json_values.json_line(*rows.columns)))
+        .withColumn("line_text", F.when(~is_valid(), json_values.json_line("_sent.*")))
+        .drop("_sent")
     )
 
 
@@ -150,6 +159,28 @@ def audit(rows: DataFrame, spec: TableSpec, tenants: DataFrame) -> DataFrame:
     return totals.unpivot(["table_name", "row_count"], rules, "rule", "violations")
 
 
+def _conversion(field: Field, sent: Column, sent_type: str) -> tuple[Column, Column]:
+    """A value of another type as the field's, or else null, and the fault that it then has."""
+    is_whole = field.type in ("int", "bigint")
+    if not (is_whole or field.type.startswith(("decimal", "double"))):
+        read = _TIME_READERS.get(field.type) if sent_type == "string" else None
+        value, is_number = read(sent) if read else sent.try_cast(field.type), F.lit(False)
+    elif sent_type in ("string", "float", "boolean"):
+        # A float goes by its shortest spelling, not by the digits that widening would add.
+        text = sent.cast("string")
+        is_number = spells_whole_number(text) if is_whole else spells_number(text)
+        if field.type == "double":
+            is_number |= text.isin("NaN", "Infinity", "-Infinity")
+        value = F.when(is_number, read_as(text, field.type))
+    else:
+        is_number = ~F.isnan(sent) & (sent % 1 == 0) if is_whole else ~F.isnan(sent)
+        # Spark's cast would take the double 2 ** 63 for the greatest bigint.
+        fits = sent < 2.0**63 if is_whole and sent_type == "double" else F.lit(True)
+        value = F.when(is_number & fits, sent.try_cast(field.type))
+    reason = F.when(is_number, f"range:{field.name}").otherwise(f"type:{field.name}")
+    return value, F.when(sent.isNotNull() & value.isNull(), reason)
+
+
 def _json_member(field: Field, member: Column, text: Column) -> tuple[Column, Column]:
     """How to get a member's `text`, and whether that is spelled as the field's type demands."""
     content, quoted = json_values.as_text(member), json_values.is_string(member)

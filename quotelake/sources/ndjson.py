@@ -13,6 +13,8 @@ from quotelake.functions.json_values import json_line
 # Lines that come from files follow each other by path, then by place in the file.
 FILE_ORDER = ("file_path", "line_id")
 
+_GZIP_START = b"\x1f\x8b\x08"
+
 
 def compression_for(path: str) -> str:
     return "gzip" if str(path).rstrip("/").endswith(".gz") else "none"
@@ -42,8 +44,14 @@ def as_lines(text: DataFrame, tenant: str | None) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str, tenant: str | None = None) -> DataFrame:
-    """The lines of a file, a folder or a glob, to be loaded under `tenant`."""
-    return as_lines(spark.read.text(str(path), recursiveFileLookup=True), tenant)
+    """The lines of a file, a folder or a glob, to be loaded under `tenant`.
+
+    Spark knows gzip only by its ending, so a gzip file under another name fails the read.
+    """
+    lines = as_lines(spark.read.text(str(path), recursiveFileLookup=True), tenant)
+    refusal = F.raise_error(F.concat("file_path", F.lit(" is gzip; its name must end in .gz")))
+    is_gzip = F.startswith(F.left("line_text", F.lit(3)).cast("binary"), F.lit(_GZIP_START))
+    return lines.withColumn("line_text", F.when(is_gzip, refusal).otherwise(F.col("line_text")))
 
 
 def write_ndjson(

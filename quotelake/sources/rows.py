@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from datetime import datetime
-from decimal import ROUND_HALF_UP, Context, Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal, InvalidOperation
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType, DecimalType, StructType, TimestampType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType, TimestampType
 
 from quotelake.functions.times import instant
 
@@ -25,7 +25,7 @@ def from_records(
     """Rows from dicts or from objects with attributes. None is skipped, absent values are null.
 
     With `first_seq`, a column `seq` numbers the rows in the order given, which is how writers
-    know the later of two rows with the same key.
+    know the later of two rows with the same key. A number that its type cannot hold is refused.
     """
     fields = StructType.fromDDL(schema)
     rows = [
@@ -48,5 +48,10 @@ def _fitted(value: object, data_type: DataType) -> object:
         return instant(value)
     if isinstance(data_type, DecimalType) and value is not None:
         context = Context(prec=data_type.precision, rounding=ROUND_HALF_UP)
-        return context.quantize(Decimal(str(value)), Decimal(10) ** -data_type.scale)
+        try:
+            return context.quantize(Decimal(str(value)), Decimal(10) ** -data_type.scale)
+        except InvalidOperation:
+            raise ValueError(f"{value!r} does not fit {data_type.simpleString()}") from None
+    if isinstance(data_type, IntegralType) and isinstance(value, (float, Decimal)) and value % 1:
+        raise ValueError(f"{value!r} is not a whole number")
     return value
