@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quotelake.catalog import Field, TableSpec, ddl
 from quotelake.functions.times import LOSSLESS_TIMES
 from quotelake.session import computed_once
+from quotelake.sources.csv_records import read_records
 from quotelake.sources.ndjson import compression_for, with_origin
 
 
@@ -21,8 +22,8 @@ class CsvFormat:
     """How a CSV file is laid out.
 
     An unquoted empty field is null, as is `null_text` if set, while `""` is empty text. Without
-    `multiline`, fields cannot hold line breaks, but a large plain file can be read in parallel.
-    Unset, it is on only for files with a column of free text, such as headlines.
+    `multiline`, fields cannot hold line breaks, and a plain file is read without a shuffle (see
+    `csv_records`). Unset, it is on only for files with a column of free text, such as headlines.
     """
 
     delimiter: str = ","
@@ -64,7 +65,8 @@ def read_csv(
     spark: SparkSession, path: str, fields: Sequence[Field], layout: CsvFormat = CsvFormat()
 ) -> DataFrame:
     """The rows of a dump exactly as they were written; a record that does not fit is an error."""
-    return _read(spark, path, ddl(fields), layout.fitted_to(fields), mode="FAILFAST")
+    rows = _read(spark, path, ddl(fields), layout.fitted_to(fields), mode="FAILFAST")
+    return rows.select(*(field.name for field in fields))
 
 
 def read_csv_records(
@@ -76,10 +78,10 @@ def read_csv_records(
         spark, path, f"{_texts(spec)}, broken string", layout, columnNameOfCorruptRecord="broken"
     )
     record = F.struct(*spec.columns)
-    return with_origin(texts, tenant).select(
+    return texts.select(
         "line_id",
         "file_path",
-        "session_tenant",
+        F.lit(tenant).cast("string").alias("session_tenant"),
         F.coalesce("broken", F.to_csv(record, layout.options)).alias("line_text"),
         F.when(F.col("broken").isNull(), record).alias("record"),
     )
@@ -106,13 +108,14 @@ def _texts(spec: TableSpec) -> str:
 
 
 def _read(spark: SparkSession, path: str, schema: str, layout: CsvFormat, **more: str) -> DataFrame:
+    """The records with their origin. Gzip cannot be split, so Spark's own reader does as well."""
     # Spark takes `""` for null unless the null marker is some other text, so name an unused one.
     null_text = layout.null_text or uuid.uuid4().hex
-    return spark.read.options(**layout.options, **more, timeZone="UTC").csv(
-        str(path),
-        schema,
-        header=layout.header,
-        multiLine=layout.multiline,
-        nullValue=null_text,
-        recursiveFileLookup=True,
-    )
+    options = {**layout.options, **more, "timeZone": "UTC", "nullValue": null_text}
+    reader = spark.read.options(**options, recursiveFileLookup=True)
+    scan = reader.csv(str(path), schema, header=layout.header, multiLine=layout.multiline)
+    if not layout.multiline or all(file.endswith(".gz") for file in scan.inputFiles()):
+        return with_origin(scan, None)
+    records = read_records(spark, path, layout.delimiter, layout.header)
+    fields = F.inline(F.array(F.from_csv("line_text", schema, options)))
+    return records.select("line_id", "file_path", fields)
