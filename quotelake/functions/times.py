@@ -35,6 +35,11 @@ def micros(span: timedelta) -> int:
     return span // MICROSECOND
 
 
+def interval(span: timedelta) -> str:
+    """`span` as the text that triggers, watermarks and windows take."""
+    return f"{micros(span)} microseconds"
+
+
 def shifted(time: Column | str, span: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + micros(span))
 

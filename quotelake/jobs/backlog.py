@@ -27,9 +27,9 @@ def bound_backlog(
     backlog = checkpointed(numbered.dropDuplicates(["seq"]))
     newest = first_places(backlog, BUFFER, [F.desc("seq")], capacity).drop("place")
     topic = store.topic(name)
-    topic.add(batch, newest.write.parquet)
+    topic.append(batch, newest)
 
-    kept = store.spark.read.schema(backlog.schema).parquet(f"{topic.path}/{batch}")
+    kept = topic.read_batch(batch, backlog.schema.toDDL())
     buffers = checkpointed(
         backlog.select(*BUFFER, "seq")
         .unionByName(kept.selectExpr(*BUFFER, "seq AS kept_seq"), allowMissingColumns=True)

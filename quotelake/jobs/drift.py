@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.times import instant
 from quotelake.operators import drift
 from quotelake.session import cached
+from quotelake.sources.event_log import EventLog
 from quotelake.sources.folders import Folder
 from quotelake.sources.schema_files import read_documents
 
@@ -31,7 +32,7 @@ class DriftReport(NamedTuple):
 
 
 def check_folders(
-    local_path: str, registry_path: str, report: Folder, events: Folder | None = None
+    local_path: str, registry_path: str, report: Folder, events: EventLog | None = None
 ) -> DriftReport:
     """`check_documents` for a folder of SERVICE/NAME.json and one of TRACK/NAME.json."""
     local, registry = (read_documents(report.spark, path) for path in (local_path, registry_path))
@@ -39,7 +40,7 @@ def check_folders(
 
 
 def check_documents(
-    local: DataFrame, registry: DataFrame, report: Folder, events: Folder | None = None
+    local: DataFrame, registry: DataFrame, report: Folder, events: EventLog | None = None
 ) -> DriftReport:
     """Write `schemas/` (JSON lines) and `totals.json` to the new folder `report`.
 
@@ -54,7 +55,7 @@ def check_documents(
         if events is not None and not totals["passed"]:
             messages = drift.drift_messages(compared, checked_at)
             try:
-                events.add(uuid.uuid4().hex, messages.write.parquet)
+                events.append(uuid.uuid4().hex, messages)
             except Exception:
                 logger.exception("could not announce the drifted schemas in %s", events.path)
     return DriftReport(totals, report.spark.read.json(f"{report.path}/schemas", compared.schema))

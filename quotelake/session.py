@@ -13,6 +13,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource
 
 T = TypeVar("T")
 
@@ -40,6 +41,10 @@ _PREFERRED_SETTINGS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Spark starts a job to list more than 32 paths, but single files are quicker to look up.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # Up to some eight million keys of a batch make a Bloom filter of 4 MB for the stored rows.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "128m",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": "33554432",
 }
 
 
@@ -62,9 +67,26 @@ def prepared(spark: SparkSession) -> SparkSession:
     for key, value in _PREFERRED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    # Any scan that is too large to broadcast is worth filtering before it is shuffled.
+    spark.conf.set(
+        "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold",
+        spark.conf.get("spark.sql.autoBroadcastJoinThreshold"),
+    )
     return spark
 
 
+def activated(spark: SparkSession) -> SparkSession:
+    """`spark` as this thread's active session, where Spark looks for it outside of a query."""
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+    return spark
+
+
+def registered(spark: SparkSession, source: type[DataSource]) -> str:
+    """The format name of a Python data source, which this thread can now use in `spark`."""
+    activated(spark).dataSource.register(source)
+    return source.name()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 

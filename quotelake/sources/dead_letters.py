@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from quotelake.functions.json_values import is_json, json_line
 from quotelake.functions.times import instant
 from quotelake.sources.dataset import LINES_SCHEMA
-from quotelake.sources.folders import Folder
+from quotelake.sources.event_log import EventLog
 from quotelake.sources.ndjson import FILE_ORDER, read_lines
 from quotelake.sources.rows import no_rows
 
 
 def append_dead_letters(
-    folder: Folder, batch: str, rows: DataFrame, error: Column, metadata: Sequence[str]
+    letters: EventLog, batch: str, rows: DataFrame, error: Column, metadata: Sequence[str]
 ) -> None:
     """Add a record for the `line_text` of each row, unless `batch` was added before.
 
@@ -35,7 +35,7 @@ def append_dead_letters(
     )
     unclosed = F.regexp_replace(head, r"\}\z", "")
     records = rows.select(F.concat(unclosed, F.lit(',"items":['), item, F.lit("]}")))
-    folder.add(batch, records.write.text)
+    letters.append(batch, records.toDF("value"), "text")
 
 
 def read_dead_letters(
@@ -43,7 +43,7 @@ def read_dead_letters(
 ) -> DataFrame:
     """The lines of dead-letter files, or only the first `max_records`; none for a missing path."""
     try:
-        lines = read_lines(spark, path, tenant)
+        lines = EventLog(spark, path).scan(lambda files: read_lines(spark, files, tenant))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

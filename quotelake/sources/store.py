@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.catalog import PENDING_RECORDS, QUARANTINE, TABLES, TableSpec
 from quotelake.functions.times import Instant
 from quotelake.session import prepared
+from quotelake.sources.event_log import EventLog
 from quotelake.sources.folders import Folder
 from quotelake.sources.table import Table
 
@@ -46,13 +47,13 @@ class Store:
         tables = [*map(self.table, TABLES), *map(self.quarantine, TABLES)]
         return [path for table in tables for path in table.obsolete_files()]
 
-    def dead_letters(self, name: str) -> Folder:
+    def dead_letters(self, name: str) -> EventLog:
         """NDJSON files of what a stream or buffer could not write to the table `name`."""
-        return Folder(self.spark, f"{self.root}/dead_letters/{name}")
+        return EventLog(self.spark, f"{self.root}/dead_letters/{name}")
 
-    def topic(self, name: str) -> Folder:
+    def topic(self, name: str) -> EventLog:
         """An append-only folder of events, which other programs can read as a file stream."""
-        return Folder(self.spark, f"{self.root}/topics/{name}")
+        return EventLog(self.spark, f"{self.root}/topics/{name}")
 
     def write_log(self) -> Folder:
         """One entry for each attempt to write a batch."""

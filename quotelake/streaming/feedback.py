@@ -15,7 +15,6 @@ from quotelake.jobs.rejects import route
 from quotelake.jobs.writes import WriteReport, accumulate
 from quotelake.operators import telemetry
 from quotelake.operators.ordered import last_by
-from quotelake.session import cached
 from quotelake.sources.store import Store
 from quotelake.sources.table import Mark
 from quotelake.streaming.ingest import dead_letter
@@ -34,7 +33,7 @@ def publish(store: Store, lines: DataFrame, mark: Mark) -> WriteReport:
 
     def write(valid: DataFrame) -> WriteReport:
         messages = telemetry.feedback_messages(valid, instant())
-        store.topic(FEEDBACK_TOPIC).add(mark.name, messages.write.parquet)
+        store.topic(FEEDBACK_TOPIC).append(mark.name, messages)
         return WriteReport()
 
     report = _deliver(lines, write, partial(dead_letter, store, FEEDBACK_TOPIC, mark))
@@ -49,7 +48,7 @@ def archive(store: Store, lines: DataFrame, mark: Mark) -> WriteReport:
     """Keep every valid event."""
 
     def write(valid: DataFrame) -> WriteReport:
-        store.topic(ARCHIVE_TOPIC).add(mark.name, telemetry.feedback_events(valid).write.parquet)
+        store.topic(ARCHIVE_TOPIC).append(mark.name, telemetry.feedback_events(valid))
         return WriteReport()
 
     report = _deliver(lines, write)
@@ -77,5 +76,5 @@ def _deliver(
     write: Callable[[DataFrame], WriteReport],
     set_aside: Callable[[DataFrame], None] = lambda rejects: None,
 ) -> WriteReport:
-    with cached(telemetry.check_feedback(lines.where(F.col("kind") == "feedback"))) as checked:
-        return route(checked, write, set_aside)
+    checked = telemetry.check_feedback(lines.where(F.col("kind") == "feedback"))
+    return route(checked, write, set_aside)

@@ -6,6 +6,7 @@ import pytest
 
 from quotelake.jobs import drift
 from quotelake.operators.registry import validate_events
+from quotelake.sources.event_log import EventLog
 from quotelake.sources.folders import Folder
 from quotelake.sources.schema_files import read_documents
 from tests import brute_force
@@ -30,7 +31,7 @@ def folders(tmp_path):
 
 
 def test_the_check_writes_a_report_and_an_event_per_drifted_schema(spark, folders, tmp_path):
-    events = Folder(spark, tmp_path / "events")
+    events = EventLog(spark, tmp_path / "events")
     report = drift.check_folders(*folders, Folder(spark, tmp_path / "report"), events)
     assert not report.passed
     assert values(report.schemas, "service", "schema_name", "track", "status") == [
@@ -51,7 +52,7 @@ def test_the_check_writes_a_report_and_an_event_per_drifted_schema(spark, folder
 
 
 def test_the_check_stands_if_events_cannot_be_written(spark, folders, tmp_path):
-    below_a_file = Folder(spark, f"{write_lines(tmp_path / 'file', [])}/events")
+    below_a_file = EventLog(spark, f"{write_lines(tmp_path / 'file', [])}/events")
     report = drift.check_folders(*folders, Folder(spark, tmp_path / "report"), below_a_file)
     assert report.totals["drifted"] == 1
 
