@@ -322,6 +322,34 @@ HOURLY_BARS = replace(DAILY_BARS, name="hourly_bars", chunk_days=30)
 # The bars that the hourly rollup has received, from which it recomputes an hour.
 INTRADAY_BARS = replace(BARS, name="intraday_bars")
 
+# Every edition in which an hour of provider bars was published, and the newest of each hour.
+BAR_EDITIONS = TableSpec(
+    "bar_editions",
+    fields=(
+        *PROVIDER_BARS.fields[:3],
+        Field("bucket_start", "timestamp", required=True),
+        Field("published_at", "timestamp", required=True),
+        Field("edition", "int", required=True),
+        *PROVIDER_BARS.value_fields,
+        Field("bar_count", "bigint"),
+    ),
+    key=(*PROVIDER_BARS.series, "bucket_start", "published_at"),
+    time_column="bucket_start",
+    chunk_days=30,
+    series=PROVIDER_BARS.series,
+)
+NEWEST_EDITIONS = replace(
+    BAR_EDITIONS, name="newest_editions", key=BAR_EDITIONS.key[:-1], bookkeeping=_AUDIT
+)
+# The bars of the newest editions, from which an hour is restated.
+PUBLISHED_BARS = replace(PROVIDER_BARS, name="published_bars", chunk_days=30)
+# The deliveries that wait for the refresh `due_at`.
+UNPUBLISHED_BARS = TableSpec(
+    "unpublished_bars",
+    fields=(*PROVIDER_BARS.fields, SEQ, Field("due_at", "timestamp", required=True)),
+    key=(*PROVIDER_BARS.key, "due_at"),
+)
+
 LATEST_PRICES = TableSpec(
     "latest_prices",
     fields=(
@@ -391,11 +419,9 @@ QUARANTINE = TableSpec(
     ),
     key=("reject_id",),
     bookkeeping=(Field("created_at", "timestamp"),),
-    # By origin where it is known, so that even a load with many rejects touches few buckets.
-    bucket=(
-        "pmod(nvl2(line_id, xxhash64(file_path, line_id div 1048576), "
-        "xxhash64(left(reject_id, 1))), 256)"
-    ),
+    time_column="created_at",
+    chunk_days=7,
+    series=("file_path", "line_id"),
 )
 
 PENDING_RECORDS = TableSpec(
@@ -414,6 +440,10 @@ TABLES = (
     *TENANT_OWNED,
     *FEED_TABLES,
     *CONFIRMATIONS.values(),
+    BAR_EDITIONS,
+    NEWEST_EDITIONS,
+    PUBLISHED_BARS,
+    UNPUBLISHED_BARS,
     CURRENT_SIGNALS,
     RUN_EVENTS,
     JOB_RUNS,

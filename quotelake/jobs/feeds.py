@@ -8,11 +8,9 @@ the time of the write, dates the rows that a numbered feed changes.
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import nullcontext
-from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.catalog import (
@@ -30,17 +28,10 @@ from quotelake.functions.json_values import json_line
 from quotelake.functions.times import Instant, chunk_start, instant
 from quotelake.jobs.rejects import quarantine, route
 from quotelake.jobs.write_log import logged
-from quotelake.jobs.writes import (
-    ReplayReport,
-    WriteReport,
-    apply_changes,
-    merge_into,
-    upsert,
-    upsert_latest,
-)
+from quotelake.jobs.writes import ReplayReport, WriteReport, apply_changes, merge_into, upsert
 from quotelake.operators import feeds, landing, merge
 from quotelake.operators.merge import ACTION, INSERT, KEEP, UPDATE
-from quotelake.operators.ordered import block_among, keep_last, quantile_cuts
+from quotelake.operators.ordered import keep_last, quantile_cuts
 from quotelake.operators.validation import check_rows, is_valid, require_columns, unnumbered_fault
 from quotelake.session import cached, checkpointed
 from quotelake.sources.dead_letters import read_dead_letters
@@ -58,52 +49,55 @@ def write_signals(store: Store, feed: DataFrame, *, now: Instant | None = None)
     return _write_feed(store, SIGNALS, feed, now)
 
 
-def check_feed(feed: DataFrame, spec: TableSpec, now: Instant | None = None) -> DataFrame:
+def check_feed(
+    feed: DataFrame, spec: TableSpec, now: Instant | None = None, *more_faults: Column
+) -> DataFrame:
     """The numbered deliveries with their `faults`. A feed that lacks a column is refused."""
     needed = [*spec.columns, "seq"]
     require_columns(feed, needed)
     optional = [name for name in ("received_at", "load_id") if name in feed.columns]
-    checked = check_rows(feed.select(*needed, *optional), spec, unnumbered_fault())
+    checked = check_rows(feed.select(*needed, *optional), spec, unnumbered_fault(), *more_faults)
     if "received_at" in optional:
         return checked
     return checked.withColumn("received_at", F.lit(instant(now)))
 
 
-def apply_in_order(
-    table: Table,
-    valid: DataFrame,
+def route_in_order(
+    store: Store,
+    spec: TableSpec,
+    checked: DataFrame,
+    set_aside: Callable[[DataFrame], object],
     on_stale: Callable[[DataFrame], object],
     mark: Mark | None = None,
     on_changes: Callable[[DataFrame], object] | None = None,
 ) -> WriteReport:
-    """Apply checked deliveries as if one by one, counting and dating every real change.
+    """Apply the valid deliveries as if one by one, counting and dating every real change.
 
     A delivery that goes back behind those of earlier writes cannot be put in its place. If it
     contradicts the stored row, it is rejected and handed to `on_stale`. `on_changes` gets the
     deliveries that insert or update. Both are called before the table is committed.
+
+    Like `apply_in_any_order`, this leaves each key's greatest `seq` in its row or, if that needs no
+    rewriting, among the confirmations.
     """
-    spec, deliveries = table.spec, valid.drop("faults", "line_text")
-
-    def reject_stale(stored: DataFrame, last_seq: int) -> int:
-        with cached(merge.stale_deliveries(stored, deliveries, spec, last_seq)) as stale:
-            if count := stale.count():
-                why = {"faults": F.lit(["stale:seq"]), "line_text": json_line(*spec.columns, "seq")}
-                on_stale(stale.withColumns(why))
-        return count
-
-    def write(snapshot: Snapshot, stored: DataFrame) -> WriteReport:
-        numbers = F.min("seq"), F.max("seq"), quantile_cuts(deliveries, "seq")
-        (first, last, cuts), applied = deliveries.agg(*numbers).first(), snapshot.last_seq
-        rejected = reject_stale(stored, applied) if applied is not None and first <= applied else 0
-        block = block_among(cuts, F.col("seq"))
-        effective = merge.effective_deliveries(stored, deliveries, spec, applied, block)
-        with cached(effective) if on_changes else nullcontext():
+    confirmed = store.table(CONFIRMATIONS[spec]).snapshot()
+
+    def reject(stale: DataFrame) -> None:
+        why = {"faults": F.lit(["stale:seq"]), "line_text": json_line(*spec.columns, "seq")}
+        on_stale(stale.withColumns(why))
+
+    def apply(valid: DataFrame, cuts: list[int]) -> WriteReport:
+        deliveries = valid.drop("faults", "line_text")
+
+        def write(snapshot: Snapshot, stored: DataFrame) -> WriteReport:
+            sequences = merge.Sequences(stored, deliveries, spec, snapshot.last_seq, cuts)
             if on_changes:
-                on_changes(effective)
-            report = apply_changes(snapshot, merge.net_changes(effective, spec), mark, last)
-        return replace(report, rejected=rejected)
+                on_changes(sequences.effective())
+            return apply_changes(snapshot, sequences.outcomes(), mark, confirmed, reject)
+
+        return merge_into(store.table(spec), deliveries.select(*spec.key).distinct(), write, mark)
 
-    return merge_into(table, deliveries.select(*spec.key).distinct(), write, mark)
+    return route(checked, apply, set_aside, cuts=quantile_cuts(checked, "seq"))
 
 
 def apply_in_any_order(
@@ -116,8 +110,7 @@ def apply_in_any_order(
     """Keep the checked delivery with the greatest `seq` of each key, whichever batch it is in."""
     stored = [field.name for field in spec.stored_fields if field.name in valid.columns]
     last = keep_last(valid.select(*stored), spec.key, "seq")
-    tables = store.table(spec), store.table(CONFIRMATIONS[spec])
-    return upsert_latest(*tables, last, now=now, mark=mark)
+    return _upsert_changed(store, spec, last, now=now, only_newer=True, mark=mark)
 
 
 def replay_dead_letters(
@@ -132,15 +125,15 @@ def replay_dead_letters(
     with cached(landing.dead_letter_texts(read_dead_letters(store.spark, path))) as letters:
         skipped = letters.where(F.col("items").isNull()).count()
         items = landing.typed_items(letters, ddl([*spec.fields, SEQ, LOAD_ID]))
-        checked = checkpointed(
+        checked = (
             check_rows(items, spec, unnumbered_fault())
             .withColumn("faults", F.expr("if(malformed, array('malformed'), faults)"))
             .withColumn("line_text", F.when(~is_valid(), F.col("item_text")))
             .drop("malformed", "item_text")
         )
-    write = partial(apply_in_any_order, store, spec, now=now)
-    replay = partial(route, checked, write, partial(quarantine, store, spec))
-    return ReplayReport(logged(store, spec.name, replay), skipped)
+        write = partial(apply_in_any_order, store, spec, now=now)
+        replay = partial(route, checked, write, partial(quarantine, store, spec))
+        return ReplayReport(logged(store, spec.name, replay), skipped)
 
 
 def merge_backfill(store: Store, feed: DataFrame, *, now: Instant | None = None) -> DataFrame:
@@ -153,7 +146,7 @@ def merge_backfill(store: Store, feed: DataFrame, *, now: Instant | None = None)
     groups = ["provider", chunk_start("ts", PROVIDER_BARS.chunk_days).alias("chunk_start")]
     with cached(feeds.as_stored(feed.drop("received_at"), PROVIDER_BARS)) as delivery:
         sent = checkpointed(delivery.groupBy(*groups).agg(F.count("*").alias("delivered")))
-        upsert(table, delivery, now=write_time, only_changed=True)
+        _upsert_changed(store, PROVIDER_BARS, delivery, now=write_time)
 
     stored = table.read().select(*groups, merge.action_at(write_time))
     inserted, updated, untouched = (
@@ -172,19 +165,20 @@ def merge_backfill(store: Store, feed: DataFrame, *, now: Instant | None = None)
     )
 
 
+def _upsert_changed(store: Store, spec: TableSpec, rows: DataFrame, **options) -> WriteReport:
+    table, confirmations = store.table(spec), store.table(CONFIRMATIONS[spec])
+    return upsert(table, rows, only_changed=True, confirmations=confirmations, **options)
+
+
 def _write_feed(store: Store, spec: TableSpec, feed: DataFrame, now: Instant | None) -> WriteReport:
-    table, set_aside = store.table(spec), partial(quarantine, store, spec)
+    set_aside = partial(quarantine, store, spec)
 
     def write() -> WriteReport:
         if "seq" in feed.columns:
-            checked = check_feed(feed, spec, now)
-            apply = partial(apply_in_order, table, on_stale=set_aside)
-        else:
-            require_columns(feed, spec.columns)
-            checked = check_rows(feed.select(*spec.columns), spec)
-            apply = partial(_overwrite, table, now=now)
-        with cached(checked):
-            return route(checked, apply, set_aside)
+            return route_in_order(store, spec, check_feed(feed, spec, now), set_aside, set_aside)
+        require_columns(feed, spec.columns)
+        checked = check_rows(feed.select(*spec.columns), spec)
+        return route(checked, partial(_overwrite, store.table(spec), now=now), set_aside)
 
     return logged(store, spec.name, write)
 

@@ -8,7 +8,8 @@ Parsing is the costly step, so its result is checkpointed and not redone when an
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 
@@ -25,11 +26,11 @@ from quotelake.catalog import (
     table_for_kind,
     table_named,
 )
-from quotelake.functions.times import Instant
+from quotelake.functions.times import Instant, instant
 from quotelake.jobs.rejects import quarantine, route
 from quotelake.jobs.write_log import logged
-from quotelake.jobs.writes import ReplayReport, WriteReport, rows_near, upsert
-from quotelake.operators import landing, news, validation
+from quotelake.jobs.writes import ReplayReport, WriteReport, rows_near, stored_matches, upsert
+from quotelake.operators import landing, merge, news, validation
 from quotelake.operators.ordered import keep_last
 from quotelake.operators.tenancy import require_tenant, with_known_tenant
 from quotelake.session import cached, checkpointed, spread
@@ -62,7 +63,33 @@ def ingest_lines(
 ) -> WriteReport:
     """Load NDJSON lines, each under its own `session_tenant`."""
     checked = validation.check_json_lines(spread(lines), spec, store.read(TENANTS))
-    return _load(store, spec, checkpointed(checked), order, now)
+    return _load(store, spec, checked, order, now)
+
+
+def preview_lines(
+    store: Store, spec: TableSpec, lines: DataFrame, order: Sequence[str] = LANDING_ORDER
+) -> DataFrame:
+    """What loading `lines` would do, per tenant and vendor, without writing anything.
+
+    Of the rows that the load would write, `new_rows` are not stored yet, `changed_rows` would get
+    other values, and `same_rows` have theirs already.
+    """
+    checked = validation.check_json_lines(spread(lines), spec, store.read(TENANTS))
+    table = store.table(spec)
+    with _last_rows(table, checked.where(validation.is_valid()), order) as rows, cached(rows):
+        (stored,) = stored_matches(rows, table.snapshot())
+        changes = merge.upsert_changes(stored, rows, spec, instant(), only_changed=True)
+        action = F.col(merge.ACTION)
+        new, changed = (F.count_if(action == it) for it in (merge.INSERT, merge.UPDATE))
+        return checkpointed(
+            rows.unionByName(changes, allowMissingColumns=True)
+            .groupBy("tenant_id", "vendor")
+            .agg(
+                new.alias("new_rows"),
+                changed.alias("changed_rows"),
+                (F.count_if(action.isNull()) - new - changed).alias("same_rows"),
+            )
+        )
 
 
 def restore_csv(
@@ -124,8 +151,8 @@ def replay_lines(
     with cached(landing.dead_letter_records(spread(lines))) as records:
         skipped = records.where(F.col("items").isNull()).count()
         items = landing.dead_letter_items(records)
-        checked = checkpointed(validation.check_json_lines(items, spec, store.read(TENANTS)))
-    return ReplayReport(_load(store, spec, checked, (*order, "item"), now), skipped)
+        checked = validation.check_json_lines(items, spec, store.read(TENANTS))
+        return ReplayReport(_load(store, spec, checked, (*order, "item"), now), skipped)
 
 
 def upsert_rows(
@@ -137,7 +164,7 @@ def upsert_rows(
     now: Instant | None = None,
     mark: Mark | None = None,
 ) -> WriteReport:
-    """Load rows that have the table's columns and types.
+    """Load rows that have the table's columns. A value that does not fit its type is a fault.
 
     A column `seq` decides between rows with the same key. Without it, such rows are an error.
     """
@@ -148,15 +175,21 @@ def upsert_rows(
         if repeated := counts.where(F.col("count") > 1).first():
             raise ValueError(f"the input has no column seq to decide between copies of {repeated}")
         rows = rows.withColumn("seq", F.lit(0))
+    return _load(store, spec, check_tenant_rows(store, spec, rows, tenant), ["seq"], now, mark)
+
+
+def check_tenant_rows(
+    store: Store, spec: TableSpec, rows: DataFrame, tenant: str | None
+) -> DataFrame:
+    """Numbered, typed rows with their `faults` when they are written under `tenant`."""
     session = rows.withColumn("session_tenant", F.lit(require_tenant(tenant)))
-    checked = validation.check_rows(
+    return validation.check_rows(
         with_known_tenant(session, store.read(TENANTS)),
         spec,
         validation.unknown_tenant_fault(),
         validation.tenancy_fault(),
         validation.unnumbered_fault(),
     )
-    return _load(store, spec, checked, ["seq"], now, mark)
 
 
 def upsert_last(
@@ -170,16 +203,22 @@ def upsert_last(
     mark: Mark | None = None,
 ) -> WriteReport:
     """Upsert the last of the checked rows of each key, or for news of each story."""
+    with _last_rows(table, valid, order) as rows:
+        return upsert(table, rows, now=now, only_newer=only_newer, spared=spared, mark=mark)
+
+
+@contextmanager
+def _last_rows(table: Table, valid: DataFrame, order: Sequence[str]) -> Iterator[DataFrame]:
     spec = table.spec
     last = keep_last(valid.select(*spec.columns, *order), _identity(spec), *order)
     # Only the numbers of landed lines can be compared between loads, so no others are stored.
     seq = F.col("line_id") if order[0] == "line_id" else F.lit(None).cast("bigint")
     rows = last.select(*spec.columns, seq.alias("seq"))
-    write = partial(upsert, table, now=now, only_newer=only_newer, spared=spared, mark=mark)
     if spec is not NEWS:
-        return write(rows)
+        yield rows
+        return
     with cached(rows) as stories:
-        return write(news.with_row_ids(stories, *rows_near(stories, table.snapshot())))
+        yield news.with_row_ids(stories, *rows_near(stories, table.snapshot()))
 
 
 def _identity(spec: TableSpec) -> tuple[str, ...]:
@@ -210,7 +249,7 @@ def _restore(
     spared: Sequence[str],
     now: Instant | None,
 ) -> WriteReport:
-    checked = checkpointed(validation.check_csv_records(records, held, store.read(TENANTS)))
+    checked = validation.check_csv_records(records, held, store.read(TENANTS))
     absent = {it.name: F.lit(None).cast(it.type) for it in spec.fields if it not in held.fields}
     return _load(store, spec, checked.withColumns(absent), order, now, spared=spared)
 

@@ -20,6 +20,7 @@ from quotelake.jobs.writes import (
 )
 from quotelake.operators.content import require_same_rows
 from quotelake.operators.news import one_per_story
+from quotelake.operators.ordered import keep_last
 from quotelake.operators.selection import Selection
 from quotelake.operators.tenancy import require_tenant
 from quotelake.session import checkpointed, side_by_side
@@ -66,8 +67,8 @@ def compact(table: Table, before: Instant | None = None) -> list[str]:
     cold = snapshot.files if before is None else snapshot.files_before(before)
     chunks = {chunk_of(file) for file in cold if not is_compacted(file)}
     if old := [file for file in cold if chunk_of(file) in chunks]:
-        new = snapshot.write(table.scan(old), compact=True)
-        require_same_rows(*(table.scan(files).drop(FILE) for files in (old, new)), "the rewrite")
+        new = snapshot.write(rows := _worth_keeping(table, old), compact=True)
+        require_same_rows(rows, table.scan(new).drop(FILE), "the rewrite")
         snapshot.commit(new, old)
     return sorted(chunks)
 
@@ -105,7 +106,7 @@ def merge_small_files(table: Table, smaller_than: int = SMALL_FILE_BYTES) -> int
     small = [row.file for row in sizes.where(F.col("length") < smaller_than).collect()]
     per_chunk = Counter(map(chunk_of, small))
     if crowded := [file for file in small if per_chunk[chunk_of(file)] > 1]:
-        snapshot.commit(snapshot.write(table.scan(crowded)), crowded)
+        snapshot.commit(snapshot.write(_worth_keeping(table, crowded)), crowded)
     return len(crowded)
 
 
@@ -155,6 +156,14 @@ def collapse_news(store: Store) -> DataFrame:
     return stories
 
 
+def _worth_keeping(table: Table, files: Sequence[str]) -> DataFrame:
+    """The rows of some files. Of a key's confirmations, only the last still tells anything."""
+    rows = table.scan(files).drop(FILE)
+    if table.spec in CONFIRMATIONS.values():
+        return keep_last(rows, table.spec.key, "seq").select(*rows.columns)
+    return rows
+
+
 def _chunk_bytes(snapshot: Snapshot, name: str) -> DataFrame:
     sizes = snapshot.table.data.sizes(snapshot.files)
     chunk = F.regexp_extract("file", "/chunk=(.+)/", 1).try_cast("date")

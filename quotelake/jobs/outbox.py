@@ -14,7 +14,6 @@ from quotelake.jobs.rejects import quarantine, route
 from quotelake.jobs.writes import WriteReport, insert_absent
 from quotelake.operators.feeds import intraday_gaps
 from quotelake.operators.outbox import check_requests, first_offers
-from quotelake.session import cached
 from quotelake.sources.store import Store
 
 _GAP_KEY_PREFIX = "gap-"
@@ -26,12 +25,11 @@ _GAP_SCHEMA = (
 
 def enqueue(store: Store, requests: DataFrame) -> WriteReport:
     """Turn the first valid request of each new key into a job; later requests change nothing."""
-    with cached(check_requests(requests, store.read(TENANTS))) as checked:
-        return route(
-            checked,
-            lambda valid: insert_absent(store.table(OUTBOX), first_offers(valid)),
-            partial(quarantine, store, OUTBOX),
-        )
+    return route(
+        check_requests(requests, store.read(TENANTS)),
+        lambda valid: insert_absent(store.table(OUTBOX), first_offers(valid)),
+        partial(quarantine, store, OUTBOX),
+    )
 
 
 def plan_backfills(store: Store, provider_bars: DataFrame) -> WriteReport:

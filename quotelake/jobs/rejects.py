@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from quotelake.catalog import TableSpec
 from quotelake.functions.json_values import stable_id
 from quotelake.functions.times import instant
-from quotelake.jobs.writes import WriteReport, insert_absent
+from quotelake.jobs.writes import WriteReport, add_rows, sharing_keys
 from quotelake.operators.validation import is_valid
+from quotelake.session import checkpointed_with
 from quotelake.sources.store import Store
 
 _ORIGIN = ("session_tenant", "file_path", "line_id", "item", "line_text")
@@ -23,25 +24,33 @@ logger = logging.getLogger(__name__)
 
 def route(
     checked: DataFrame,
-    write: Callable[[DataFrame], WriteReport],
+    write: Callable[..., WriteReport],
     set_aside: Callable[[DataFrame], object],
+    **facts: Column,
 ) -> WriteReport:
     """Hand the rejected rows to `set_aside`, and then the valid ones to `write`.
 
-    So no write is ever committed while its rejects are unaccounted for. `checked` is read several
-    times, so callers materialise it.
+    So no write is ever committed while its rejects are unaccounted for. `checked` is evaluated
+    once, into a checkpoint, and is counted while that is written. Each of the aggregates `facts` is
+    taken in the same pass, and reaches `write` under its keyword.
     """
-    submitted, accepted = checked.agg(F.count("*"), F.count_if(is_valid())).first()
+    counts = F.count("*"), F.count_if(is_valid())
+    batch, (submitted, accepted, *found) = checkpointed_with(checked, *counts, *facts.values())
     if accepted < submitted:
-        set_aside(checked.where(~is_valid()))
-    report = write(checked.where(is_valid())) if accepted else WriteReport()
+        set_aside(batch.where(~is_valid()))
+    valid = batch.where(is_valid())
+    report = write(valid, **dict(zip(facts, found))) if accepted else WriteReport()
     report = replace(report, submitted=submitted, rejected=report.rejected + submitted - accepted)
     logger.info("batch done: %s", report)
     return report
 
 
 def quarantine(store: Store, spec: TableSpec, rejects: DataFrame) -> WriteReport:
-    """Keep rejected input with its faults. The same input is kept once, however often it comes."""
+    """Keep rejected input with its faults. The same input is kept once, however often it comes.
+
+    A load adds few files of its own. Their statistics of paths and line numbers let a later load
+    pass over those that cannot hold any of its rejects.
+    """
     origin = [column for column in _ORIGIN if column in rejects.columns]
     # A row that did not come from a file has its `seq`, if any, as its place.
     place = {
@@ -55,4 +64,18 @@ def quarantine(store: Store, spec: TableSpec, rejects: DataFrame) -> WriteReport
         "faults",
         F.lit(instant()).alias("created_at"),
     )
-    return insert_absent(store.quarantine(spec), rows.dropDuplicates(["reject_id"]))
+    table, new = store.quarantine(spec), rows.dropDuplicates(["reject_id"])
+    snapshot = table.snapshot()
+    if snapshot.chunks:
+        earlier = table.scan(snapshot.files).where(_among_places_of(rows))
+        new = new.join(sharing_keys(earlier, rows, table.spec), "reject_id", "anti")
+    return add_rows(snapshot, new, in_ranges=False)
+
+
+def _among_places_of(rows: DataFrame) -> Column:
+    names, inside = ("file_path", "line_id"), F.lit(True)
+    spans = (F.struct(F.every(F.isnotnull(name)), F.min(name), F.max(name)) for name in names)
+    for name, (is_known, least, greatest) in zip(names, rows.agg(*spans).first()):
+        if is_known:
+            inside &= F.col(name).between(least, greatest)
+    return inside

@@ -1,29 +1,27 @@
 """Keyed writes to a stored table: upsert, insert if absent, accumulate, append and delete.
 
 The cost of a write follows the batch, not the table. Only the time ranges that the batch touches
-are searched, and only the files that hold a changed row are written again; new keys just add
-files. All that comes back from the executors is a row per chunk or per file.
+are searched, stored rows of other keys are dropped before any shuffle, and only the files that hold
+a changed row are written again; new keys just add files. Counts are taken while rows are written.
+Beyond those, all that comes back from the executors is the names of chunks and files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.catalog import TableSpec
 from quotelake.functions.times import Instant, instant
 from quotelake.operators import merge
 from quotelake.operators.spans import Spans
-from quotelake.session import cached, side_by_side
+from quotelake.session import cached, checkpointed_with, observed, side_by_side
 from quotelake.sources.table import FILE, Mark, Snapshot, Table
 
-# Per replaced file, or None for new keys: the number of changed rows and of their updates.
-_Tally = Sequence[tuple[str | None, int, int]]
-
 
 @dataclass(frozen=True)
 class WriteReport:
@@ -80,14 +78,93 @@ def rows_near(incoming: DataFrame, *snapshots: Snapshot) -> list[DataFrame]:
     return [it.table.scan(it.files_in(spans.chunks)).where(covered) for it in snapshots]
 
 
+def sharing_keys(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
+    """The `stored` rows that have a key of `incoming`, and now and then another of the same hash.
+
+    Keys are matched by one 64-bit hash. If the batch is small enough, Spark broadcasts its hashes
+    and no stored row is shuffled. If not, and the batch is cached, Spark makes them a runtime Bloom
+    filter, which drops the other stored rows in their scan. Only beyond the size of that filter
+    (see `session`) are all `stored` rows shuffled.
+    """
+    types = {field.name: field.type for field in spec.stored_fields}
+    typed = ", ".join(f"CAST(`{name}` AS {types[name]})" for name in spec.key)
+    hashes = incoming.selectExpr(f"xxhash64({typed}) AS _key_hash")
+    return stored.join(hashes, F.expr(f"xxhash64({typed}) = _key_hash"), "semi")
+
+
+def stored_matches(incoming: DataFrame, *snapshots: Snapshot) -> list[DataFrame]:
+    """For tables with the same keys and chunks, their rows that share a key with a cached batch."""
+    table = snapshots[0].table
+    column = table.spec.time_column or table.spec.key[0]
+    spans = Spans(incoming, column, table.chunk())
+    covered = spans.cover(column)
+    # This holds for the whole batch, but Spark builds a Bloom filter only from a filtered side.
+    batch = incoming.where(covered)
+    near = (it.table.scan(it.files_in(spans.chunks)).where(covered) for it in snapshots)
+    return [sharing_keys(rows, batch, table.spec) for rows in near]
+
+
 def apply_changes(
-    snapshot: Snapshot, changes: DataFrame, mark: Mark | None = None, last_seq: int | None = None
+    snapshot: Snapshot,
+    outcomes: DataFrame,
+    mark: Mark | None = None,
+    confirmed: Snapshot | None = None,
+    on_stale: Callable[[DataFrame], object] | None = None,
+) -> WriteReport:
+    """Commit the result of a merge operator.
+
+    Keys that it only confirms are noted in `confirmed`, and its stale deliveries go to `on_stale`.
+    Both happen first, so a batch that stops half way is repeated and finds them done.
+    """
+    if not snapshot.chunks:
+        return add_rows(snapshot, outcomes, mark, are_changes=True)
+    changed, confirms = merge.is_change(), merge.only_confirms() & F.lit(confirmed is not None)
+    outcomes, (inserted, updated, replaced, n_confirms, n_stale, last_seq) = checkpointed_with(
+        outcomes,
+        F.count_if(F.col(merge.ACTION) == merge.INSERT),
+        F.zeroifnull(F.sum(merge.UPDATES)),
+        F.collect_set(F.when(changed, F.col(FILE))),
+        F.count_if(confirms),
+        F.count(merge.STALE if on_stale else F.lit(None)),
+        _greatest_seq(outcomes),
+    )
+    table = snapshot.table
+    if n_stale:
+        stale = outcomes.where(F.isnotnull(merge.STALE))
+        on_stale(stale.select(*table.spec.key, f"{merge.STALE}.*"))
+
+    def write_changes() -> list[str]:
+        changes = outcomes.where(changed)
+        if replaced:
+            outdated = changes.where(F.col(FILE).isNotNull())
+            neighbours = table.scan(replaced).join(outdated, list(table.spec.key), "anti")
+            changes = changes.unionByName(neighbours, allowMissingColumns=True)
+        return snapshot.write(changes) if inserted or replaced else []
+
+    def note_confirmations() -> None:
+        confirmed.commit(confirmed.write(outcomes.where(confirms), in_ranges=False))
+
+    writes = [write_changes, note_confirmations] if n_confirms else [write_changes]
+    added, *_ = side_by_side(table.spark, writes)
+    snapshot.commit(added, replaced, mark, last_seq, inserted=inserted, updated=updated)
+    return WriteReport(rejected=n_stale, inserted=inserted, updated=updated)
+
+
+def add_rows(
+    snapshot: Snapshot,
+    rows: DataFrame,
+    mark: Mark | None = None,
+    *,
+    in_ranges: bool = True,
+    are_changes: bool = False,
 ) -> WriteReport:
-    """Commit the result of a merge operator, which is evaluated once."""
-    with cached(changes):
-        tally = changes.groupBy(FILE).agg(F.count("*"), F.sum(merge.UPDATES)).collect()
-        added = _write_changes(snapshot, changes, tally)
-    return _commit_changes(snapshot, added, tally, mark, last_seq)
+    """Commit rows that replace none. If they `are_changes`, their updates so far are reported."""
+    dealt = snapshot.deal(rows, in_ranges)
+    updates = "update_count" if are_changes and "update_count" in dealt.columns else F.lit(0)
+    totals = F.count("*"), F.zeroifnull(F.sum(updates)), _greatest_seq(dealt)
+    files, (inserted, updated, last_seq) = observed(dealt, snapshot.write_dealt, *totals)
+    snapshot.commit(files, (), mark, last_seq, inserted=inserted, updated=updated)
+    return WriteReport(inserted=inserted, updated=updated)
 
 
 def merge_into(
@@ -107,11 +184,9 @@ def merge_into(
         return WriteReport(**snapshot.counts_at(mark))
     if not snapshot.chunks:
         return write(snapshot, *(it.table.scan([]) for it in (snapshot, *beside)))
-    # Once cached, the batch has a known size. Spark broadcasts it only if that is small enough,
-    # and the stored rows are then searched without being shuffled.
+    # Once cached, the batch has a known size, by which Spark chooses how to match it.
     with cached(incoming):
-        near = rows_near(incoming, snapshot, *beside)
-        return write(snapshot, *(it.join(incoming, list(table.spec.key), "semi") for it in near))
+        return write(snapshot, *stored_matches(incoming, snapshot, *beside))
 
 
 def upsert(
@@ -123,54 +198,23 @@ def upsert(
     only_newer: bool = False,
     spared: Collection[str] = (),
     mark: Mark | None = None,
+    confirmations: Table | None = None,
 ) -> WriteReport:
-    """Insert or overwrite rows with distinct keys; see `merge.upsert_changes` for the options."""
-    options = {"only_changed": only_changed, "only_newer": only_newer, "spared": spared}
-
-    def write(snapshot: Snapshot, stored: DataFrame) -> WriteReport:
-        changes = merge.upsert_changes(stored, rows, table.spec, instant(now), **options)
-        return apply_changes(snapshot, changes.where(~merge.only_confirms()), mark)
-
-    return merge_into(table, rows, write, mark)
-
-
-def upsert_latest(
-    table: Table,
-    confirmations: Table,
-    rows: DataFrame,
-    *,
-    now: Instant | None = None,
-    mark: Mark | None = None,
-) -> WriteReport:
-    """Give each of some distinct keys the values of its greatest `seq`, whenever that arrives.
+    """Insert or overwrite rows with distinct keys; see `merge.upsert_changes` for the options.
 
-    A later row that repeats the stored values rewrites nothing. Its key and `seq` are appended to
-    `confirmations`, so that a row from between the two is still known to be outdated.
+    With `only_changed`, a later row that repeats the stored values rewrites nothing. Its key and
+    `seq` are appended to `confirmations`, so that `only_newer` still knows a row from between the
+    two to be outdated.
     """
-    confirmed = confirmations.snapshot()
+    options = {"only_changed": only_changed, "only_newer": only_newer, "spared": spared}
+    confirmed = confirmations and confirmations.snapshot()
 
-    def write(snapshot: Snapshot, stored: DataFrame, vouched: DataFrame) -> WriteReport:
-        fresh = merge.newer_than(rows, vouched, table.spec)
-        options = {"only_changed": True, "only_newer": True}
+    def write(snapshot: Snapshot, stored: DataFrame, *vouched: DataFrame) -> WriteReport:
+        fresh = merge.newer_than(rows, *vouched, table.spec) if vouched else rows
         outcomes = merge.upsert_changes(stored, fresh, table.spec, instant(now), **options)
-        confirms = merge.only_confirms()
-        with cached(outcomes):
-            groups = (
-                outcomes.groupBy(confirms.alias("confirms"), FILE)
-                .agg(F.count("*"), F.sum(merge.UPDATES), F.max("seq").alias("last_seq"))
-                .collect()
-            )
-            tally = [group[1:4] for group in groups if not group.confirms]
-            writes = [partial(_write_changes, snapshot, outcomes.where(~confirms), tally)]
-            if len(tally) < len(groups):
-                writes.append(partial(confirmed.write, outcomes.where(confirms), in_ranges=False))
-            added, *noted = side_by_side(table.spark, writes)
-        # In this order, a batch that stops in between is repeated and finds them already noted.
-        confirmed.commit(*noted)
-        last_seq = max((group.last_seq for group in groups), default=None)
-        return _commit_changes(snapshot, added, tally, mark, last_seq)
-
-    return merge_into(table, rows, write, mark, [confirmed])
+        return apply_changes(snapshot, outcomes, mark, confirmed)
+
+    return merge_into(table, rows, write, mark, [confirmed] if confirmed and only_newer else [])
 
 
 def accumulate(
@@ -198,7 +242,8 @@ def insert_absent(table: Table, rows: DataFrame) -> WriteReport:
 
     def write(snapshot: Snapshot, stored: DataFrame) -> WriteReport:
         absent = rows.join(stored, list(table.spec.key), "anti")
-        return _add(snapshot, absent.withColumn("added_in", F.lit(snapshot.number + 1)))
+        numbered = absent.withColumn("added_in", F.lit(snapshot.number + 1))
+        return add_rows(snapshot, numbered, in_ranges=not table.spec.bucket)
 
     return merge_into(table, rows, write)
 
@@ -208,7 +253,7 @@ def append(table: Table, rows: DataFrame, mark: Mark) -> WriteReport:
     snapshot = table.snapshot()
     if snapshot.has_applied(mark):
         return WriteReport(**snapshot.counts_at(mark))
-    return _add(snapshot, rows, mark)
+    return add_rows(snapshot, rows, mark)
 
 
 def delete_where(
@@ -235,29 +280,5 @@ def finish_deletes(deleted: Mapping[str, int], tables: Iterable[Table]) -> Delet
     return DeleteReport({name: count for name, count in deleted.items() if count}, files_left)
 
 
-def _add(snapshot: Snapshot, rows: DataFrame, mark: Mark | None = None) -> WriteReport:
-    """Commit rows that replace none. They are counted in the written files."""
-    files = snapshot.write(rows, in_ranges=not snapshot.table.spec.bucket)
-    inserted = snapshot.table.scan(files).count()
-    snapshot.commit(files, mark=mark, inserted=inserted)
-    return WriteReport(inserted=inserted)
-
-
-def _write_changes(snapshot: Snapshot, changes: DataFrame, tally: _Tally) -> list[str]:
-    """Write the changed rows, with the other rows of the files that they replace."""
-    if replaced := [file for file, _, _ in tally if file]:
-        table, outdated = snapshot.table, changes.where(F.col(FILE).isNotNull())
-        neighbours = table.scan(replaced).join(outdated, list(table.spec.key), "anti")
-        changes = changes.unionByName(neighbours, allowMissingColumns=True)
-    return snapshot.write(changes) if tally else []
-
-
-def _commit_changes(
-    snapshot: Snapshot, added: list[str], tally: _Tally, mark: Mark | None, last_seq: int | None
-) -> WriteReport:
-    counts = {
-        "inserted": sum(count for file, count, _ in tally if not file),
-        "updated": sum(updates for _, _, updates in tally),
-    }
-    snapshot.commit(added, [file for file, _, _ in tally if file], mark, last_seq, **counts)
-    return WriteReport(**counts)
+def _greatest_seq(rows: DataFrame) -> Column:
+    return F.max("seq" if "seq" in rows.columns else F.lit(None).cast("bigint"))

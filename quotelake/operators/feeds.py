@@ -28,6 +28,24 @@ def as_stored(feed: DataFrame, spec: TableSpec) -> DataFrame:
     return keep_last(accepted(feed, spec), spec.key, "seq")
 
 
+def as_tenant_bars(feed: DataFrame, tenant_id: str, *more: Column | str) -> DataFrame:
+    """Provider bars under the names of a tenant's table, with their values as they were sent.
+
+    The vendor is the provider up to its first underscore.
+    """
+    length = F.col("bar_interval")
+    timeframe = F.when(length == "1min", "1m").when(length == "5min", "5m").otherwise(length)
+    return feed.select(
+        "ts",
+        F.lit(tenant_id).alias("tenant_id"),
+        F.substring_index("provider", "_", 1).alias("vendor"),
+        "symbol",
+        timeframe.alias("timeframe"),
+        *(field.name for field in PROVIDER_BARS.value_fields),
+        *more,
+    )
+
+
 def stack_feeds(tables: Mapping[TableSpec, DataFrame], *more: Column | str) -> DataFrame:
     """Provider bars and signals in one table, with the interval or signal name as `series`."""
     parts = [

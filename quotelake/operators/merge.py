@@ -1,8 +1,8 @@
 """Decide what a batch does to stored rows.
 
 Each operator takes a batch and stored rows, among them all that share a key with the batch. It
-returns the rows to write, each with the `FILE` of the row that it replaces, if any, and with its
-number of `UPDATES`. Keys that need no write are left out, which is why a replay touches no file.
+returns a row per key, with its `ACTION`, the `FILE` of the row that it replaces, if any, and its
+number of `UPDATES`. Only what `is_change` is written, which is why a replay touches no file.
 """
 
 from __future__ import annotations
@@ -12,15 +12,16 @@ from datetime import datetime
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.catalog import TableSpec
 from quotelake.functions.json_values import same_json
-from quotelake.operators.ordered import keep_last, last_by, over_preceding
+from quotelake.operators.ordered import block_among
 from quotelake.sources.table import FILE
 
 UPDATES = "_updates"
+STALE = "stale"
 ACTION = "action"
 INSERT = "insert"
 UPDATE = "update"
@@ -45,15 +46,16 @@ def upsert_changes(
 
     With `only_changed`, a row whose values are stored already keeps its `updated_at`. With
     `only_newer`, a row is ignored unless its `seq` is above the stored one, so the outcome does
-    not depend on the order in which batches arrive. With both, the result also has the rows that
-    `only_confirms` finds. A known key keeps its values in the columns `spared`.
+    not depend on the order in which batches arrive. A known key keeps its values in the columns
+    `spared`. Rows without effect are left out, except those that `only_confirms` finds.
     """
     paired = _with_stored(incoming, stored, spec, "left")
     action = F.when(F.col("stored").isNull(), INSERT)
     if only_newer:
         action = action.when(F.col("seq") <= F.col("stored.seq"), KEEP)
-    if only_changed and only_newer:
-        action = action.when(_has_values_of("stored", spec, as_spelled=True), CONFIRM)
+    if only_changed and "seq" in incoming.columns:
+        is_later = F.coalesce(F.col("seq") > F.col("stored.seq"), F.isnotnull("seq"))
+        action = action.when(is_later & _has_values_of("stored", spec, only_newer), CONFIRM)
     if only_changed:
         action = action.when(_has_values_of("stored", spec), RESPELL if only_newer else KEEP)
     is_new, respelled = F.col(ACTION) == INSERT, F.col(ACTION) == RESPELL
@@ -76,10 +78,15 @@ def upsert_changes(
 
 
 def only_confirms() -> Column:
-    """Whether a row of `upsert_changes` repeats the stored values under a greater `seq`."""
+    """Whether a row repeats the stored values under a greater `seq`."""
     return F.col(ACTION) == CONFIRM
 
 
+def is_change() -> Column:
+    """Whether a row has to be written."""
+    return F.col(ACTION).isin(INSERT, UPDATE, RESPELL)
+
+
 def newer_than(incoming: DataFrame, confirmed: DataFrame, spec: TableSpec) -> DataFrame:
     """The incoming rows whose `seq` is above all that are confirmed for their key."""
     same_key = " AND ".join(f"incoming.{name} = confirmed.{name}" for name in spec.key)
@@ -87,73 +94,103 @@ def newer_than(incoming: DataFrame, confirmed: DataFrame, spec: TableSpec) -> Da
     return incoming.alias("incoming").join(confirmed.alias("confirmed"), outdated, "anti")
 
 
-def stale_deliveries(
-    stored: DataFrame, deliveries: DataFrame, spec: TableSpec, last_seq: int
-) -> DataFrame:
-    """The deliveries that go back to `last_seq` or before and contradict their stored row.
-
-    Only the last such delivery of a key is judged, so a repeat of its whole history is no fault.
-    """
-    earlier = keep_last(deliveries.where(F.col("seq") <= last_seq), spec.key, "seq")
-    paired = _with_stored(earlier, stored, spec, "inner")
-    return paired.where(~_has_values_of("stored", spec)).select(*deliveries.columns)
+class Sequences:
+    """What deliveries do to their keys when they are applied one by one in `seq` order.
 
+    A delivery is measured against the one before it, and the first against the stored row. The
+    numbers `cuts` divide each key's deliveries into blocks, which are compared within themselves
+    and then, by one row each, with one another. So one key may be delivered any number of times.
 
-def effective_deliveries(
-    stored: DataFrame, deliveries: DataFrame, spec: TableSpec, last_seq: int | None, block: Column
-) -> DataFrame:
-    """The deliveries that insert or update their key when applied one by one in `seq` order.
-
-    A delivery is measured against the one before it, or against the stored row if that is
-    later; for a stored key, deliveries up to `last_seq` have no effect. The stored row reaches its
-    deliveries as the head of their sequence and not through a join, and sequences are cut by
-    `block`, so one key may be delivered any number of times.
+    For a stored key, deliveries up to `last_seq`, which the table has seen, have no effect.
     """
-    version = F.struct("seq", *(field.name for field in spec.value_fields))
-    heads = stored.withColumn("seq", F.greatest("seq", F.lit(last_seq))).select(
-        *spec.key,
-        version.alias("version"),
-        F.struct("created_at", "update_count", FILE).alias("stored"),
-    )
-    deliveries = deliveries.dropDuplicates([*spec.key, "seq"])
-    sequences = over_preceding(
-        deliveries.withColumn("version", version).unionByName(heads, allowMissingColumns=True),
-        spec.key,
-        ["seq"],
-        block,
-        before=(F.max, F.col("version")),
-        stored=(F.max, F.col("stored")),
-    )
-    action = (
-        F.when(F.col("before").isNull(), INSERT)
-        .when(F.col("seq") <= F.col("before.seq"), KEEP)
-        .when(_has_values_of("before", spec), KEEP)
-        .otherwise(UPDATE)
-    )
-    return (
-        sequences.where(F.col("seq").isNotNull())
-        .withColumn(ACTION, action)
-        .where(F.col(ACTION) != KEEP)
-        .drop("version", "before")
-    )
 
+    def __init__(
+        self,
+        stored: DataFrame,
+        deliveries: DataFrame,
+        spec: TableSpec,
+        last_seq: int | None,
+        cuts: Sequence[int],
+    ):
+        self._spec = spec
+        values = ", ".join(field.name for field in spec.value_fields)
+        row = f"struct({', '.join(name for name in deliveries.columns if name not in spec.key)})"
+        block = block_among(sorted({*cuts, last_seq} - {None}), F.col("seq"))
+        in_block = Window.partitionBy(*spec.key, "block").orderBy("seq")
+        differs = (F.col("before.seq") < F.col("seq")) & ~_has_values_of("before", spec)
+        self._compared = (
+            deliveries.withColumn("block", block)
+            .withColumn("before", F.expr(f"lag(struct(seq, {values}))").over(in_block))
+            .withColumn("differs", differs)
+        )
+        blocks = self._compared.groupBy(*spec.key, "block").agg(
+            F.expr(f"min_by({row}, seq) AS opening"),
+            F.expr(f"max_by({row}, if(differs, seq, NULL)) AS last_change"),
+            F.expr("count_if(differs) AS n_changes"),
+            F.expr("max(seq) AS last_seq"),
+        )
+        is_old = F.col("stored").isNotNull() & (F.col("last_seq") <= last_seq).eqNullSafe(True)
+        in_key = Window.partitionBy(*spec.key).orderBy("block")
+        action = (
+            F.when(F.col("is_old"), KEEP)
+            .when(F.expr("before IS NULL AND stored IS NULL"), INSERT)
+            .when(F.col("before").isNull() & _has_values_of("stored", spec), KEEP)
+            .when(F.col("before").isNotNull() & _has_values_of("before", spec), KEEP)
+            .otherwise(UPDATE)
+        )
+        self._openings = (
+            _with_stored(blocks, stored, spec, "left")
+            .select("*", "opening.*", is_old.alias("is_old"))
+            .withColumn("closing", F.coalesce("last_change", "opening"))
+            .withColumn("before", F.expr("lag(if(is_old, NULL, closing))").over(in_key))
+            .withColumn(ACTION, action)
+        )
 
-def net_changes(effective: DataFrame, spec: TableSpec) -> DataFrame:
-    """Fold `effective_deliveries` into one row per key, dated by their `received_at`."""
-    carried = [name for name in effective.columns if name not in (*spec.key, "received_at", ACTION)]
-    folded = effective.groupBy(*spec.key).agg(
-        *last_by(carried, "seq"),
-        F.min_by("received_at", "seq").alias("created_at"),
-        F.max_by("received_at", "seq").alias("updated_at"),
-        F.count_if(F.col(ACTION) == UPDATE).alias(UPDATES),
-    )
-    return folded.withColumns(
-        {
-            "created_at": F.coalesce("stored.created_at", "created_at"),
-            "update_count": F.zeroifnull("stored.update_count") + F.col(UPDATES),
-            FILE: F.col(f"stored.{FILE}"),
-        }
-    ).drop("stored")
+    def effective(self) -> DataFrame:
+        """`seq`, the table's columns and `ACTION` of each delivery that inserts or updates."""
+        spec, fresh = self._spec, self._openings.where("NOT is_old")
+        later = self._compared.where("differs").join(fresh, [*spec.key, "block"], "semi")
+        both = fresh.where(is_change()), later.withColumn(ACTION, F.lit(UPDATE))
+        return reduce(DataFrame.union, (rows.select("seq", *spec.columns, ACTION) for rows in both))
+
+    def outcomes(self) -> DataFrame:
+        """Each key's last effective delivery under its greatest `seq`, dated by `received_at`.
+
+        `STALE` holds the last of its deliveries without effect, if that contradicts the stored row.
+        A repeat of a key's whole history is therefore no fault.
+        """
+        spec, opens = self._spec, f"if({ACTION} = '{KEEP}', NULL, opening)"
+        blocks = self._openings.selectExpr(
+            "*", f"if(is_old, NULL, coalesce(last_change, {opens})) AS effective"
+        )
+        folded = blocks.groupBy(*spec.key).agg(
+            F.expr("max_by(effective, if(effective IS NULL, NULL, block)) AS effective"),
+            F.expr(f"sum(if(is_old, 0, n_changes + int({ACTION} = '{UPDATE}'))) AS {UPDATES}"),
+            F.expr("min_by(received_at, block) AS first_received"),
+            F.expr("max(last_seq) AS last_seq"),
+            F.expr("max(if(is_old, last_seq, NULL)) AS last_old_seq"),
+            F.expr("max_by(closing, if(is_old, block, NULL)) AS old"),
+            F.expr("first(stored) AS stored"),
+        )
+        contradicts = F.col("old").isNotNull() & ~_has_values_of("stored", spec, own="old.")
+        action = (
+            F.when(F.col("stored").isNull(), INSERT)
+            .when(F.col("effective").isNotNull(), UPDATE)
+            .when(F.col("last_seq") == F.col("last_old_seq"), KEEP)
+            .otherwise(CONFIRM)
+        )
+        return folded.select(
+            *spec.key,
+            "effective.*",
+            "last_seq",
+            action.alias(ACTION),
+            UPDATES,
+            F.expr("coalesce(stored.created_at, first_received) AS created_at"),
+            F.expr("effective.received_at AS updated_at"),
+            F.expr(f"zeroifnull(stored.update_count) + {UPDATES} AS update_count"),
+            f"stored.{FILE}",
+            F.when(contradicts, F.col("old").withField("seq", F.col("last_old_seq"))).alias(STALE),
+        ).selectExpr("* EXCEPT (seq, last_seq)", "last_seq AS seq")
 
 
 def combined_changes(
@@ -170,6 +207,7 @@ def combined_changes(
             F.bool_or(F.col(FILE).isNull()).alias("in_batch"),
         )
         .where("in_batch")
+        .withColumn(ACTION, F.when(F.col(FILE).isNull(), INSERT).otherwise(UPDATE))
     )
 
 
@@ -188,10 +226,10 @@ def _with_stored(rows: DataFrame, stored: DataFrame, spec: TableSpec, how: str)
     return rows.join(stored.select(*spec.key, others.alias("stored")), list(spec.key), how)
 
 
-def _has_values_of(other: str, spec: TableSpec, as_spelled: bool = False) -> Column:
+def _has_values_of(other: str, spec: TableSpec, as_spelled: bool = False, own: str = "") -> Column:
     """Whether a row's values equal those in the struct `other`; nulls and NaNs equal themselves."""
     tests = []
     for field in spec.value_fields:
         equal = same_json if field.holds_json and not as_spelled else F.equal_null
-        tests.append(equal(F.col(field.name), F.col(f"{other}.{field.name}")))
+        tests.append(equal(F.col(own + field.name), F.col(f"{other}.{field.name}")))
     return reduce(and_, tests)

@@ -3,11 +3,13 @@
 import gzip
 import json
 import math
+import time
 from contextlib import contextmanager
 from datetime import timedelta
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from quotelake.catalog import ddl
@@ -15,6 +17,7 @@ from quotelake.functions.times import instant
 from quotelake.sources.dataset import SCHEMAS
 from quotelake.sources.rows import from_records
 from quotelake.sources.table import Snapshot
+from quotelake.streaming import runner
 
 # A Thursday, and so the first day of a seven-day chunk.
 START = instant("2025-01-02T00:00:00Z")
@@ -77,6 +80,15 @@ def write_lines(path, records):
     return str(path)
 
 
+def arrive(spark, inbox, table, rows, **options):
+    """Land `rows` of an input table as one Parquet file, and return the stream of all so far."""
+    inbox.mkdir(exist_ok=True)
+    if rows:
+        landing = frame(spark, table, rows).toArrow()
+        pq.write_table(landing, inbox / f"{time.time_ns()}.parquet", **options)
+    return runner.watch(spark, inbox, SCHEMAS[table])
+
+
 def read_parts(folder):
     """The lines of the part files below `folder`, in the order of their names."""
     parts = sorted(Path(folder).rglob("part-*"))
@@ -123,6 +135,19 @@ def _order(row):
     return [place(value) for value in row]
 
 
+@contextmanager
+def jobs_of(spark):
+    """A list that, after the block, holds the ids of the Spark jobs that the block has run."""
+    context, group, jobs = spark.sparkContext, str(time.time_ns()), []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs.extend(context.statusTracker().getJobIdsForGroup(group))
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

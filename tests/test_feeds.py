@@ -1,18 +1,21 @@
 import json
 import math
 import random
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from quotelake.catalog import OUTBOX, PROVIDER_BARS, SIGNALS
+from quotelake.catalog import CONFIRMATIONS, OUTBOX, PROVIDER_BARS, SIGNALS
 from quotelake.functions.times import instant
-from quotelake.jobs import feeds, ledger, loads, outbox, write_log
+from quotelake.jobs import feeds, ledger, loads, maintenance, outbox, write_log
 from quotelake.jobs.backlog import bound_backlog
 from quotelake.jobs.rejects import route
 from quotelake.jobs.writes import WriteReport
 from quotelake.operators.write_attempts import sink_summary
-from quotelake.sources.table import chunk_of
+from quotelake.sources.dataset import FEED_OF
+from quotelake.sources.table import Mark, chunk_of
+from quotelake.streaming import ingest
 from tests.support import Stopped, at, delivery, frame, signal, stop_at_commit, values, write_lines
 
 
@@ -104,6 +107,37 @@ def test_dead_letters_of_a_feed_come_back_exactly_and_undo_no_correction(spark,
     assert feeds.replay_dead_letters(store, "signals", f"{folder}/none") == (WriteReport(), 0)
 
 
+@pytest.mark.parametrize("writer", ["in order", "streamed", "changes", "backfill", "tracked"])
+@pytest.mark.parametrize("calls", [[(1, 5)], [(1,), (5,)]])
+def test_an_old_letter_undoes_no_replay_whichever_writer_took_it(store, tmp_path, writer, calls):
+    spec, row, value = PROVIDER_BARS, delivery, "volume"
+    if writer == "changes":
+        spec, row, value = SIGNALS, signal, "signal_value"
+    for position, numbers in enumerate(calls):
+        feed = frame(store.spark, FEED_OF[spec], [row(seq, load_id=seq) for seq in numbers])
+        mark = Mark("stream", position)
+        {
+            "in order": feeds.write_bars,
+            "streamed": partial(ingest.store_provider_bars, mark=mark),
+            "changes": partial(ingest.store_and_pass_on_signals, mark=mark),
+            "backfill": feeds.merge_backfill,
+            "tracked": loads.run_loads,
+        }[writer](store, feed)
+    letter = write_lines(tmp_path / "letter.ndjson", [{"items": [row(3, **{value: 99.0})]}])
+    assert feeds.replay_dead_letters(store, spec.name, letter) == (WriteReport(submitted=1), 0)
+    assert values(store.read(spec), value) == [row(1)[value]]
+
+
+@pytest.mark.parametrize("tidy", [maintenance.compact, maintenance.merge_small_files])
+def test_tidying_keeps_only_the_last_confirmation_of_a_key(store, tidy):
+    for seq in (1, 5, 7):
+        write(store, delivery(seq))
+    confirmations = store.table(CONFIRMATIONS[PROVIDER_BARS])
+    assert values(confirmations.read(), "seq") == [5, 7]
+    tidy(confirmations)
+    assert values(confirmations.read(), "seq") == [7]
+
+
 def test_a_delivery_without_a_number_is_quarantined(store):
     assert write(store, delivery(1) | {"seq": None}) == WriteReport(submitted=1, rejected=1)
     assert values(store.quarantine(PROVIDER_BARS).read(), "faults") == [["required:seq"]]

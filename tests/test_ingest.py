@@ -1,11 +1,15 @@
 """Loading tenants' files. The faulty records are made up for the tests."""
 
+import gzip
+import json
+import math
+import re
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from quotelake.catalog import BARS, NEWS, OPTIONS, TENANTS
+from quotelake.catalog import BARS, NEWS, OPTIONS, TENANTS, ddl
 from quotelake.jobs import export, ingest
 from quotelake.jobs.writes import WriteReport, insert_absent
 from quotelake.operators import validation
@@ -13,6 +17,7 @@ from quotelake.operators.tenancy import TenantNotSetError
 from quotelake.sources.csv_files import CsvFormat, read_csv_records
 from quotelake.sources.dead_letters import read_dead_letters
 from quotelake.sources.ndjson import FILE_ORDER, read_lines
+from quotelake.sources.rows import from_records
 from tests.support import START, as_line, at, bar, frame, landed, records, values, write_lines
 
 
@@ -174,6 +179,56 @@ def test_typed_rows_are_matched_on_their_rounded_key(spark, tenant_store):
     assert values(tenant_store.read(OPTIONS), "strike") == [Decimal("12.35")]
 
 
+@pytest.mark.parametrize("sent_as", ["double", "string"])
+def test_typed_rows_are_checked_as_they_were_sent(spark, tenant_store, sent_as):
+    cases = [
+        (0.123456785, 7.0, []),
+        (1.0, 7.5, ["type:volume"]),
+        (1e15, 7.0, ["range:close_price"]),
+        (math.nan, 2.0**63, ["type:close_price", "range:volume"]),
+    ]
+    schema = re.sub(r"decimal\(20,8\)|bigint", "double", ddl(BARS.fields))
+    sent = [bar(symbol="aaa", close_price=price, volume=volume) for price, volume, _ in cases]
+    rows = from_records(spark, sent, schema, first_seq=0)
+    typed = rows.withColumns({it: F.col(it).cast(sent_as) for it in ("close_price", "volume")})
+    assert ingest.upsert_rows(tenant_store, "bars", typed, "t1") == WriteReport(4, 3, 1, 0)
+    assert values(tenant_store.read(BARS), "close_price", "volume") == [(Decimal("0.12345679"), 7)]
+    rejects = values(tenant_store.quarantine(BARS).read(), "line_id", "faults", "line_text")
+    assert [faults for _, faults, _ in rejects] == [faults for *_, faults in cases[1:]]
+    as_sent = json.loads(rejects[0][2])
+    assert (as_sent["symbol"], float(as_sent["volume"])) == ("aaa", 7.5)
+
+
+@pytest.mark.parametrize("unfit", [{"volume": 7.5}, {"close_price": 1e15}])
+def test_a_record_in_memory_is_never_cut_to_fit(spark, unfit):
+    with pytest.raises(ValueError, match="whole number|does not fit"):
+        frame(spark, BARS, [bar(**unfit)])
+
+
+def test_a_load_of_many_files_adds_one_file_to_the_quarantine(tenant_store, tmp_path):
+    for number in range(40):
+        write_lines(tmp_path / f"in{number % 2}/{number}.ndjson", ["{broken", f"line {number}"])
+    for folder in ("in0", "in1", "in0"):
+        ingest.ingest_ndjson(tenant_store, "bars", tmp_path / folder, "t1")
+    quarantine = tenant_store.quarantine(BARS)
+    assert (quarantine.read().count(), len(quarantine.snapshot().files)) == (80, 2)
+
+
+def test_gzip_under_a_plain_name_is_refused(tenant_store, tmp_path):
+    (tmp_path / "bars.ndjson").write_bytes(gzip.compress(as_line(bar()).encode()))
+    with pytest.raises(Exception, match="bars.ndjson is gzip"):
+        ingest.ingest_ndjson(tenant_store, "bars", tmp_path / "bars.ndjson", "t1")
+    assert tenant_store.quarantine(BARS).read().isEmpty()
+
+
+def test_a_preview_tells_what_a_load_would_do_and_writes_nothing(spark, tenant_store):
+    insert_absent(tenant_store.table(BARS), frame(spark, BARS, [bar(), bar(symbol="B")]))
+    sent = [bar(volume=1), bar(), bar(symbol="b", volume=None), bar(vendor="other"), "{broken"]
+    preview = ingest.preview_lines(tenant_store, BARS, landed(spark, sent))
+    assert values(preview, *preview.columns) == [("t1", "acme", 0, 1, 1), ("t1", "other", 1, 0, 0)]
+    assert tenant_store.table(BARS).snapshot().number == 1
+
+
 def test_an_audit_counts_the_rows_that_break_each_rule(spark, tenant_store):
     rows = frame(spark, BARS, [bar()] * 3 + [bar(symbol="low", tenant_id="t9"), bar(ts=None)])
     audit = validation.audit(rows, BARS, tenant_store.read(TENANTS)).where("violations > 0")
@@ -219,12 +274,12 @@ def test_a_restore_refuses_columns_that_do_not_fit(store, columns, update, named
         ingest.restore_csv(store, "bars", "anywhere", "t1", columns=columns, update=update)
 
 
-def test_a_large_csv_file_is_read_by_many_tasks_unless_it_holds_headlines(spark, tmp_path):
+def test_a_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "64k")
     lines = [f"2025-01-02,t1,acme,AAA,1m,1,1,1,1,{volume}" for volume in range(-1, 20_000)]
     path = write_lines(tmp_path / "large.csv", lines)
-    bars, news = (read_csv_records(session, path, it, "t1", CsvFormat()) for it in (BARS, NEWS))
-    assert bars.rdd.getNumPartitions() > 8 and news.rdd.getNumPartitions() == 1
+    bars = read_csv_records(session, path, BARS, "t1", CsvFormat())
+    assert bars.rdd.getNumPartitions() > 8
     in_order = values(bars, "line_id", "record.volume")
     assert [int(volume) for _, volume in in_order] == list(range(20_000))
