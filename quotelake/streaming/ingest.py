@@ -5,25 +5,42 @@ No row is too late. Where a source numbers its rows, a key's greatest number win
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.catalog import KINDS, PROVIDER_BARS, SIGNALS, TENANTS, TableSpec, ddl, table_for_kind
-from quotelake.jobs.feeds import apply_in_any_order, apply_in_order, check_feed
-from quotelake.jobs.ingest import LANDING_ORDER, upsert_last, upsert_rows
+from quotelake.catalog import (
+    BARS,
+    KINDS,
+    PROVIDER_BARS,
+    SIGNALS,
+    TENANTS,
+    TableSpec,
+    ddl,
+    table_for_kind,
+)
+from quotelake.functions.json_values import json_line
+from quotelake.functions.retries import RetryPolicy
+from quotelake.functions.times import MINUTE, interval
+from quotelake.jobs.feeds import apply_in_any_order, check_feed, route_in_order
+from quotelake.jobs.ingest import LANDING_ORDER, check_tenant_rows, upsert_last, upsert_rows
 from quotelake.jobs.ledger import record_events
 from quotelake.jobs.rejects import route
-from quotelake.jobs.writes import WriteReport
-from quotelake.operators.tenancy import require_tenant
-from quotelake.operators.validation import check_json_lines
-from quotelake.session import cached, spread
+from quotelake.jobs.writes import WriteReport, upsert
+from quotelake.operators.feeds import as_tenant_bars
+from quotelake.operators.ordered import keep_last
+from quotelake.operators.tenancy import require_tenant, resolve_tenant
+from quotelake.operators.validation import check_json_lines, is_valid, require_columns
+from quotelake.session import spread
 from quotelake.sources.dead_letters import append_dead_letters
 from quotelake.sources.ndjson import FILE_ORDER
 from quotelake.sources.store import Store
 from quotelake.sources.table import Mark
+from quotelake.streaming import runner
 from quotelake.streaming.runner import Sink
 
 SIGNAL_CHANGES = "signal_changes"
@@ -58,6 +75,28 @@ def row_sink(kind: str, tenant: str | None) -> Sink:
     return lambda store, rows, mark: upsert_rows(store, kind, rows, tenant, mark=mark)
 
 
+def start_tenant_feed(
+    store: Store,
+    name: str,
+    tenant: str | None,
+    feed: DataFrame,
+    max_rows: int,
+    batching: runner.Batching = runner.Batching(),
+    retry: RetryPolicy = RetryPolicy(),
+) -> runner.Running:
+    """Stream a provider's numbered bars, from any source, into the bars of a tenant (name or id).
+
+    No batch has more than `max_rows` rows. A bar's greatest `seq` overwrites all its values, so a
+    series should have no second numbered source. A row with a value that its column cannot hold
+    becomes a dead letter as it was sent. The write log has the counts of each batch.
+    """
+    require_columns(feed, [*PROVIDER_BARS.columns, "seq"])
+    tenant_id = resolve_tenant(store.read(TENANTS), tenant)
+    batching = replace(batching, max_rows=max_rows, order=())
+    sinks = {BARS.name: partial(_store_tenant_feed, name, tenant_id)}
+    return runner.start(store, name, feed, sinks, batching, retry)
+
+
 def store_provider_bars(store: Store, feed: DataFrame, mark: Mark) -> WriteReport:
     """Apply corrections and let identical replays leave `updated_at` as it is."""
     return store_feed(PROVIDER_BARS, store, feed, mark)
@@ -71,7 +110,22 @@ def store_signals(store: Store, feed: DataFrame, mark: Mark) -> WriteReport:
 def store_feed(spec: TableSpec, store: Store, feed: DataFrame, mark: Mark) -> WriteReport:
     """Keep the delivery with the greatest `seq` of each key; rejects become dead letters."""
     write = partial(apply_in_any_order, store, spec, mark=mark)
-    return _route_feed(store, spec, feed, mark, write)
+    return route(check_feed(feed, spec), write, partial(dead_letter, store, spec.name, mark))
+
+
+def without_repeats(stream: DataFrame, within: timedelta = 10 * MINUTE) -> DataFrame:
+    """Drop each row that equals, in every column, one that arrived `within` some time before.
+
+    This spares the sinks what an at-least-once source sends twice. A correction differs in some
+    column, and so does a replay under a new `seq`; both always pass. So does a repeat that comes
+    later, which the merge then finds to have no effect.
+
+    Rows are dated by their arrival here, so none is late unless the driver's clock is set back by
+    more than `within`. The state is a digest of each distinct row of that time.
+    """
+    marks = {"_digest": F.unhex(F.md5(json_line("*"))), "_arrived": F.current_timestamp()}
+    dated = stream.withColumns(marks).withWatermark("_arrived", interval(within))
+    return dated.dropDuplicatesWithinWatermark(["_digest"]).drop(*marks)
 
 
 def store_and_pass_on_signals(store: Store, feed: DataFrame, mark: Mark) -> WriteReport:
@@ -82,16 +136,13 @@ def store_and_pass_on_signals(store: Store, feed: DataFrame, mark: Mark) -> Writ
     """
 
     def publish(changes: DataFrame) -> None:
-        rows = changes.select("seq", *SIGNALS.columns, "action")
-        store.topic(SIGNAL_CHANGES).add(mark.name, rows.write.parquet)
+        store.topic(SIGNAL_CHANGES).append(mark.name, changes)
 
     def on_stale(stale: DataFrame) -> None:
         dead_letter(store, SIGNALS.name, Mark(f"{mark.source}.stale", mark.position), stale)
 
-    def write(valid: DataFrame) -> WriteReport:
-        return apply_in_order(store.table(SIGNALS), valid, on_stale, mark, publish)
-
-    return _route_feed(store, SIGNALS, feed, mark, write)
+    checked, set_aside = check_feed(feed, SIGNALS), partial(dead_letter, store, SIGNALS.name, mark)
+    return route_in_order(store, SIGNALS, checked, set_aside, on_stale, mark, publish)
 
 
 def signal_changes(store: Store) -> DataFrame:
@@ -116,12 +167,17 @@ def _store_lines(
 ) -> WriteReport:
     checked = check_json_lines(spread(lines), spec, store.read(TENANTS))
     write = partial(upsert_last, store.table(spec), order=order, only_newer=True, mark=mark)
-    with cached(checked):
-        return route(checked, write, partial(dead_letter, store, spec.name, mark))
+    return route(checked, write, partial(dead_letter, store, spec.name, mark))
 
 
-def _route_feed(
-    store: Store, spec: TableSpec, feed: DataFrame, mark: Mark, write: Callable[..., WriteReport]
+def _store_tenant_feed(
+    name: str, tenant_id: str, store: Store, feed: DataFrame, mark: Mark
 ) -> WriteReport:
-    with cached(check_feed(feed, spec)) as checked:
-        return route(checked, write, partial(dead_letter, store, spec.name, mark))
+    def write(valid: DataFrame) -> WriteReport:
+        last = keep_last(valid.select(*BARS.columns, "seq"), BARS.key, "seq")
+        return upsert(store.table(BARS), last, only_newer=True, mark=mark)
+
+    bars = as_tenant_bars(feed, tenant_id, "seq", F.struct("*").alias("delivery"))
+    as_sent = F.when(~is_valid(), json_line("delivery.*"))
+    checked = check_tenant_rows(store, BARS, bars, tenant_id).withColumn("line_text", as_sent)
+    return route(checked.drop("delivery"), write, partial(dead_letter, store, name, mark))

@@ -8,9 +8,13 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.arrays import constant, count_below
 from quotelake.sources.folders import Folder
 from quotelake.streaming.runner import Batching, watch
 
+# The history is measured in so many equal steps, in the pass that also counts it.
+_STEPS = 4096
+
 
 def replay(
     history: DataFrame,
@@ -34,10 +38,11 @@ def replay(
     """
     spark = history.sparkSession
     ranked = history.withColumn("_arrival", arrival.cast("double"))
-    batches = max(min_batches, math.ceil(history.count() / max_batch_rows))
-    shares = [batch / batches for batch in range(1, batches)]
-    cuts = F.lit(ranked.approxQuantile("_arrival", shares, 0.1 / batches)).cast("array<double>")
-    batch = F.size(F.filter(cuts, lambda cut: cut < F.col("_arrival")))
+    shares = constant([step / _STEPS for step in range(_STEPS)], "array<double>")
+    count, steps = ranked.agg(F.count("*"), F.percentile_approx("_arrival", shares, _STEPS)).first()
+    batches = max(min_batches, math.ceil(count / max_batch_rows))
+    cuts = [steps[_STEPS * batch // batches] for batch in range(1, batches) if steps]
+    batch = count_below(constant(cuts, "array<double>"), F.col("_arrival"))
     labelled = ranked.withColumn("batch", F.format_string("%06d", batch)).drop("_arrival")
 
     root = Folder(spark, folder)

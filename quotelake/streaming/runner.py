@@ -1,15 +1,16 @@
 """Run streams into a store: batching, retries, draining and fan-out.
 
 A sink is a function `(store, batch, mark) -> WriteReport`. Spark may hand it a batch again after
-a restart, with the same `mark`; the store's tables and folders take each mark only once.
+a restart, with the same `mark`; the store's tables and logs take each mark only once.
 """
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import closing, nullcontext
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import partial
 
@@ -20,16 +21,26 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quotelake.functions.retries import RetryPolicy
-from quotelake.functions.times import SECOND, micros
+from quotelake.functions.times import SECOND, interval
 from quotelake.jobs.write_log import logged
 from quotelake.jobs.writes import WriteReport
-from quotelake.operators.ordered import running_totals
-from quotelake.session import cached, side_by_side
+from quotelake.session import cached, checkpointed_with, side_by_side
+from quotelake.sources.folders import Folder
 from quotelake.sources.ndjson import as_lines
+from quotelake.sources.rows import no_rows
 from quotelake.sources.store import Store
 from quotelake.sources.table import Mark
+from quotelake.streaming.row_source import bounded_rows
+from quotelake.streaming.spool import Spool
 
 Sink = Callable[[Store, DataFrame, Mark], WriteReport]
+# Turns the stream into what the sinks get, and keeps what it must remember in Spark's state store.
+Stateful = Callable[[DataFrame], DataFrame]
+
+# For streams that need some row bound: one task can hold so many rows of a hot key.
+USUAL_MAX_ROWS = 2_000_000
+
+_POLL = SECOND / 10
 
 logger = logging.getLogger(__name__)
 
@@ -41,9 +52,8 @@ class Batching:
     A batch starts `every` so often; with None, the stream writes what is there and stops. A
     batch holds at most `max_files` files if that is set, and otherwise about `max_bytes`.
 
-    With `max_rows`, a larger batch reaches the sinks in parts of that many rows, one after the
-    other. They follow the columns `order`, in which only copies may tie. Change neither while a
-    batch is pending.
+    With `max_rows`, what arrives reaches the sinks in batches of at most that many rows, sorted by
+    the columns `order`. The bound may change between runs, but should not be set or lifted.
     """
 
     every: timedelta | None = 5 * SECOND
@@ -52,6 +62,46 @@ class Batching:
     max_rows: int | None = None
     order: Sequence[str] = ("seq",)
 
+    @property
+    def trigger(self) -> dict[str, object]:
+        if self.every is None:
+            return {"availableNow": True}
+        return {"processingTime": interval(self.every)}
+
+
+@dataclass(frozen=True)
+class Chain:
+    """Queries of which each feeds the next, handled like a single one."""
+
+    queries: Sequence[StreamingQuery]
+    until_idle: bool
+    tidy: Callable[[], None] = lambda: None
+
+    @property
+    def isActive(self) -> bool:
+        return all(query.isActive for query in self.queries)
+
+    def processAllAvailable(self) -> None:
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def awaitTermination(self) -> None:
+        try:
+            if self.until_idle:
+                self.processAllAvailable()
+            while not self.until_idle and not any(it.awaitTermination(1) for it in self.queries):
+                continue
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+        self.tidy()
+
+
+Running = StreamingQuery | Chain
+
 
 def watch(
     spark: SparkSession,
@@ -80,41 +130,65 @@ def start(
     sinks: Mapping[str, Sink],
     batching: Batching = Batching(),
     retry: RetryPolicy = RetryPolicy(),
-) -> StreamingQuery:
+    stateful: Stateful | None = None,
+) -> Running:
     """Hand each batch to all `sinks`. A stream goes on where the last one of its `name` stopped.
 
     Every attempt is logged. A failure that `retry` does not get past stops the stream with the
     batch still pending.
+
+    Few sources can bound a batch by rows. So under a row bound each arrival is read once into a
+    spool, in order and in row groups that fit a batch, and the sinks `follow` the spool.
     """
+    if batching.max_rows is None:
+        return _feed(store, name, store.checkpoint(name), stream, sinks, batching, retry, stateful)
 
-    def write(sink: str, rows: DataFrame, mark: Mark) -> None:
-        once = partial(sinks[sink], store, rows, mark)
-        retry.run(partial(logged, store, sink, once, name, mark))
+    spool, schema = Spool(store.spark, f"{store.root}/spools/{name}"), _rows(stream).schema
+    taking = follow(store, name, spool.path, schema, sinks, batching, retry, stateful)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # The query id lives in the checkpoint, so a stream that starts afresh gets new marks.
-        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if "_metadata" in batch.columns:
-            batch = as_lines(batch, None)
-        with closing(_parts(batch, batching)) as parts:
-            for number, rows in enumerate(parts):
-                mark = Mark(f"{query_id}.{number}" if number else query_id, batch_id)
-                with cached(rows) if len(sinks) > 1 else nullcontext():
-                    side_by_side(store.spark, [partial(write, it, rows, mark) for it in sinks])
-
-    if batching.every is None:
-        trigger = {"availableNow": True}
-    else:
-        trigger = {"processingTime": f"{micros(batching.every)} microseconds"}
-    return (
-        stream.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", store.checkpoint(name))
-        .trigger(**trigger)
-        .start()
-    )
-
-
-def drain(query: StreamingQuery) -> None:
+    def tidy() -> None:
+        if progress := taking.queries[0].lastProgress:
+            offsets = (source["endOffset"] or {} for source in json.loads(progress.json)["sources"])
+            spool.remove_own_arrivals(max((it.get("finished", "") for it in offsets), default=""))
+
+    def fill(arrival: DataFrame, mark: Mark) -> None:
+        tidy()
+        spool.add_arrival(mark.name, _rows(arrival), batching.order, batching.max_rows)
+
+    try:
+        filling = _for_each_batch(stream, fill, store.checkpoint(name), batching)
+    except BaseException:
+        taking.stop()
+        raise
+    return replace(taking, queries=[filling, *taking.queries], tidy=tidy)
+
+
+def follow(
+    store: Store,
+    name: str,
+    path: str,
+    schema: str | StructType,
+    sinks: Mapping[str, Sink],
+    batching: Batching,
+    retry: RetryPolicy = RetryPolicy(),
+    stateful: Stateful | None = None,
+) -> Chain:
+    """Like `start` under a row bound, but without a copy: for the Parquet files that appear below
+    `path`, whose rows are taken in the order in which they lie. See `bounded_rows`.
+    """
+    checkpoint = bounded_checkpoint(store, name)
+    inbox, state = Folder(store.spark, path), Folder(store.spark, f"{checkpoint}/files")
+    rows = bounded_rows(inbox, schema, state, batching.max_rows or 0, batching.max_bytes)
+    query = _feed(store, name, checkpoint, rows, sinks, Batching(_POLL), retry, stateful)
+    return Chain([query], until_idle=batching.every is None)
+
+
+def bounded_checkpoint(store: Store, name: str) -> str:
+    """Where the offsets and the state of a stream under a row bound are kept."""
+    return store.checkpoint(f"{name}.bounded")
+
+
+def drain(query: Running) -> None:
     """Write everything that has arrived, then stop."""
     try:
         query.processAllAvailable()
@@ -128,7 +202,7 @@ def fan_out(
     stream: DataFrame,
     subscribers: Mapping[str, Sink],
     batching: Batching = Batching(),
-) -> dict[str, StreamingQuery]:
+) -> dict[str, Running]:
     """Give each subscriber a query of its own.
 
     One that fails or lags holds up no other, and catches up from its checkpoint when restarted.
@@ -139,7 +213,7 @@ def fan_out(
     }
 
 
-def drain_all(queries: Mapping[str, StreamingQuery]) -> list[str]:
+def drain_all(queries: Mapping[str, Running]) -> list[str]:
     """Drain every subscriber and return those that failed; the write log has their errors."""
     failed = []
     for subscriber, query in queries.items():
@@ -151,12 +225,52 @@ def drain_all(queries: Mapping[str, StreamingQuery]) -> list[str]:
     return failed
 
 
-def _parts(batch: DataFrame, batching: Batching) -> Iterator[DataFrame]:
-    """The batch itself or, under a row bound, its parts in order."""
-    if batching.max_rows is None:
-        yield batch
-        return
-    with cached(running_totals(batch, batching.order, _place=F.lit(1))) as numbered:
-        for first in range(0, numbered.count(), batching.max_rows):
-            last = first + batching.max_rows - 1
-            yield numbered.where(F.col("_place").between(first, last)).drop("_place")
+def _feed(
+    store: Store,
+    name: str,
+    checkpoint: str,
+    stream: DataFrame,
+    sinks: Mapping[str, Sink],
+    batching: Batching,
+    retry: RetryPolicy,
+    stateful: Stateful | None,
+) -> StreamingQuery:
+    def write(sink: str, rows: DataFrame, mark: Mark) -> None:
+        once = partial(sinks[sink], store, rows, mark)
+        retry.run(partial(logged, store, sink, once, name, mark))
+
+    def write_batch(batch: DataFrame, mark: Mark) -> None:
+        rows = _rows(batch)
+        with cached(rows) if len(sinks) > 1 else nullcontext():
+            side_by_side(store.spark, [partial(write, sink, rows, mark) for sink in sinks])
+
+    def write_updates(batch: DataFrame, mark: Mark) -> None:
+        # State moves on only if the whole batch is evaluated, which a sink need not do.
+        updates, (count,) = checkpointed_with(batch, F.count("*"))
+        if count:
+            # The union brings them to the store's session, in which adaptive execution is not off.
+            write_batch(no_rows(store.spark, updates.schema.toDDL()).union(updates), mark)
+
+    if stateful is None:
+        return _for_each_batch(stream, write_batch, checkpoint, batching)
+    return _for_each_batch(stateful(stream), write_updates, checkpoint, batching, "update")
+
+
+def _for_each_batch(
+    stream: DataFrame,
+    write: Callable[[DataFrame, Mark], None],
+    checkpoint: str,
+    batching: Batching,
+    mode: str = "append",
+) -> StreamingQuery:
+    def write_marked(batch: DataFrame, batch_id: int) -> None:
+        # The query id lives in the checkpoint, so a stream that starts afresh gets new marks.
+        query_id = stream.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        write(batch, Mark(query_id, batch_id))
+
+    writer = stream.writeStream.foreachBatch(write_marked).trigger(**batching.trigger)
+    return writer.start(outputMode=mode, checkpointLocation=checkpoint)
+
+
+def _rows(batch: DataFrame) -> DataFrame:
+    return as_lines(batch, None) if "_metadata" in batch.columns else batch

@@ -5,7 +5,6 @@ The failures and the cut-off lines are made up for the tests.
 
 import json
 import random
-from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,7 +19,7 @@ from quotelake.jobs.writes import WriteReport, insert_absent
 from quotelake.operators import write_attempts
 from quotelake.sources.dataset import SCHEMAS
 from quotelake.sources.table import Mark
-from quotelake.streaming import buffer, feedback, ingest, runner, views
+from quotelake.streaming import feedback, ingest, runner, views
 from quotelake.streaming.replay import replay
 from tests import brute_force
 from tests.support import (
@@ -197,63 +196,12 @@ def test_a_large_file_is_written_in_bounded_parts_under_the_callers_retry_test(s
     with pytest.raises(StreamingQueryException, match="TimeoutError"):
         stream()
     stream()
-    assert parts == [[1, 2], [3, 4], [3, 4], [1, 2], [3, 4], [5]]
+    assert parts == [[1, 2], [3, 4], [3, 4], [3, 4], [5]]
+    assert len(store.table(catalog.PROVIDER_BARS).snapshot().marks) == 1
     assert values(store.read(catalog.PROVIDER_BARS), "volume", "update_count") == [(5, 2)]
     assert values(write_log.totals(store), "batches", "submitted", "failures") == [(3, 5, 2)]
 
 
-@pytest.fixture
-def arrive(spark, tmp_path):
-    """Land some lines, and let a buffer take all that has landed."""
-
-    def land(records, first_id, *texts):
-        lines = landed(spark, texts, first_id=first_id)
-        lines.write.mode("append").parquet(f"{tmp_path}/inbox")
-        return records.start(runner.watch(spark, tmp_path / "inbox", lines.schema))
-
-    return land
-
-
-def batches_in(store):
-    received = store.topic("out").read(buffer.BATCH_SCHEMA).groupBy("batch_no")
-    batches = received.agg(F.sort_array(F.collect_list("line_id")).alias("ids"))
-    return values(batches, "batch_no", "ids")
-
-
-def test_a_buffer_fills_its_batches_across_arrivals_retries_and_stops(store, arrive, tmp_path):
-    write, attempts = buffer.parquet_files(store.topic("out")), tmp_path / "attempts"
-
-    def flaky(number, records):
-        if number == 2:
-            with attempts.open("a") as log:
-                log.write("x")
-            if len(attempts.read_text()) < 8:
-                raise KeyError("refused")
-        write(number, records)
-
-    strict = buffer.RecordBuffer(store, "b", flaky, max_rows=3)
-    patient = replace(strict, retry=RetryPolicy(first_wait_ms=1, is_retryable=lambda error: True))
-    arrive(strict, 1, "{}", "", "# note", "{cut", "{}", "{}", "[]", "{}").awaitTermination()
-    assert batches_in(store) == [(1, [1, 5, 6])]
-    for records, texts, so_far in (strict, ["{}"] * 6, 1), (patient, [], 6):
-        with pytest.raises(StreamingQueryException, match="batch 2: KeyError"):
-            arrive(records, 10, *texts).awaitTermination()
-        assert len(attempts.read_text()) == so_far
-
-    arrive(patient, 20, "{}").awaitTermination()
-    for _ in range(2):
-        patient.flush()
-    assert batches_in(store) == [(1, [1, 5, 6]), (2, [8, 10, 11]), (3, [12, 13, 14]), (4, [15, 20])]
-    assert len(read_parts(store.dead_letters("b").path)) == 2
-
-
-def test_a_buffer_also_cuts_by_bytes_and_keeps_nothing_beyond_its_time(store, arrive):
-    sink = buffer.parquet_files(store.topic("out"))
-    records = buffer.RecordBuffer(store, "b", sink, max_bytes=4, max_wait=SECOND / 10)
-    runner.drain(arrive(records, 1, *["{}"] * 5))
-    assert batches_in(store) == [(1, [1, 2]), (2, [3, 4]), (3, [5])]
-
-
 def test_the_greatest_line_wins_in_any_arrival_order(spark, tenant_store):
     sink = ingest.line_sinks()["bars"]
     for position, line_id in enumerate((20, 10)):
