@@ -1,32 +1,24 @@
-"""Deliver a stream of landed lines to the caller's own sink, in small batches of bounded size.
+"""Deliver a stream of landed lines to the caller's own outlet, in small batches of bounded size.
 
 This is for sinks such as a service that takes a thousand records at a time, where a Spark job per
-batch would be far too slow. Spark numbers the records of each arrival, and the executors call the
-sink for many batches at once. What does not fill a batch waits in a table for the next arrival.
+batch would be far too slow. Spark numbers the records of each arrival, and the executors hand many
+batches to the outlet at once. What does not fill a batch waits in a table for the next arrival.
 
-A batch always has the same number and records. After a failure or a stop the sink may get it again,
-so a sink that writes under the batch's number applies everything exactly once.
+The full batches of an arrival are one delivery in two phases (see `outlets`), so each is published
+exactly once. The outlet gets a batch as rows of `BATCH_SCHEMA`, in order.
 """
 
 from __future__ import annotations
 
-import sys
-import uuid
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import partial
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.catalog import PENDING_RECORDS, ddl
-from quotelake.functions import retries
 from quotelake.functions.json_values import json_object
 from quotelake.functions.retries import RetryPolicy
 from quotelake.functions.text_values import is_blank_or_comment
@@ -35,25 +27,14 @@ from quotelake.jobs.writes import WriteReport
 from quotelake.operators.ordered import running_totals
 from quotelake.operators.validation import fault_list
 from quotelake.session import cached
-from quotelake.sources.folders import Folder
 from quotelake.sources.store import Store
 from quotelake.sources.table import FILE, Mark
 from quotelake.streaming import runner
 from quotelake.streaming.ingest import dead_letter
+from quotelake.streaming.outlets import Outlet, deliver_batches
 
 BATCH_SCHEMA = f"batch_no bigint, {ddl(PENDING_RECORDS.fields)}"
 
-# Takes the number of a batch and its rows of `BATCH_SCHEMA`, in order. It runs on the executors.
-RecordSink = Callable[[int, pa.Table], None]
-
-# The code that tasks run travels with the job, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(retries)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-class DeliveryError(RuntimeError):
-    """A sink did not take a batch, and its error may not be retried, or not again."""
-
 
 @dataclass(frozen=True)
 class RecordBuffer:
@@ -66,7 +47,7 @@ class RecordBuffer:
 
     store: Store
     name: str
-    sink: RecordSink
+    outlet: Outlet
     max_rows: int = 1000
     max_bytes: int | None = None
     max_wait: timedelta | None = None
@@ -90,8 +71,8 @@ class RecordBuffer:
         faults = fault_list(F.when(json_object(text, []).isNull(), "malformed"))
         deliver = partial(self._deliver, mark=mark, everything=self.max_wait is not None)
         filled = lines.where(~is_blank_or_comment(text))
-        with cached(filled.withColumn("faults", faults)) as checked:
-            report = route(checked, deliver, partial(dead_letter, store, self.name, mark))
+        set_aside = partial(dead_letter, store, self.name, mark)
+        report = route(filled.withColumn("faults", faults), deliver, set_aside)
         return replace(report, inserted=report.accepted)
 
     def _deliver(self, arrived: DataFrame, mark: Mark, everything: bool) -> WriteReport:
@@ -108,7 +89,8 @@ class RecordBuffer:
             next_batch = still_open + everything
             batch_no = (first + self._cuts(F.col("place"), F.col("bytes"))).alias("batch_no")
             numbered = placed.select(batch_no, *PENDING_RECORDS.columns)
-            _send(numbered.where(F.col("batch_no") < next_batch), self.sink, self.retry)
+            full = numbered.where(F.col("batch_no") < next_batch)
+            deliver_batches(full, mark.name, self.outlet, self.retry)
             rest = snapshot.write(numbered.where(F.col("batch_no") == next_batch), in_ranges=False)
         snapshot.commit(rest, snapshot.files, mark, next_batch=next_batch)
         table.remove_own_obsolete_files()
@@ -120,33 +102,3 @@ class RecordBuffer:
         if self.max_bytes is None:
             return cuts
         return cuts + F.call_function("div", F.zeroifnull(size), F.lit(self.max_bytes))
-
-
-def parquet_files(folder: Folder) -> RecordSink:
-    """A sink that writes each batch as one file, which appears whole and only once."""
-    return partial(_write_file, folder.uri())
-
-
-def _write_file(uri: str, number: int, records: pa.Table) -> None:
-    files, folder = FileSystem.from_uri(uri)
-    files.create_dir(folder)
-    pending = f"{folder}/_pending-{uuid.uuid4().hex}"
-    pq.write_table(records, pending, filesystem=files)
-    files.move(pending, f"{folder}/batch-{number:012d}.parquet")
-
-
-def _send(records: DataFrame, sink: RecordSink, retry: RetryPolicy) -> None:
-    """Errors come back as rows, or Spark would retry the task whatever the policy says."""
-
-    def send(batch: pa.Table) -> pa.Table:
-        number, errors = batch["batch_no"][0].as_py(), []
-        try:
-            retry.run(lambda _: sink(number, batch.sort_by("line_id")))
-        except Exception as error:
-            errors.append(f"batch {number}: {type(error).__name__}: {error}")
-        return pa.table({"error": pa.array(errors, pa.string())})
-
-    errors = records.groupBy("batch_no").applyInArrow(send, "error string")
-    failed, example = errors.agg(F.count("*"), F.min("error")).first()
-    if failed:
-        raise DeliveryError(f"{failed} batches were not delivered, such as {example}")
