@@ -3,6 +3,7 @@
 import hashlib
 import json
 from collections import defaultdict
+from datetime import timedelta
 
 
 def digest(text):
@@ -31,3 +32,27 @@ def level_moves(entries):
             levels[entry["coordinator_id"]] = level
             moves.append((entry["entry_id"], level))
     return moves
+
+
+def queue_outcomes(feed, capacity, pace, strategy):
+    """By seq, the (outcome, settled_at, queue_size) of rows that are offered one by one."""
+    minute, outcomes, sizes = timedelta(minutes=1), {}, {}
+    queues, next_ticks = defaultdict(list), {}
+
+    def deliver(key, until):
+        while queues[key] and (until is None or next_ticks[key] <= until):
+            outcomes.update(dict.fromkeys(queues[key][:pace], ("delivered", next_ticks[key])))
+            queues[key], next_ticks[key] = queues[key][pace:], next_ticks[key] + minute
+
+    for (at, seq), row in sorted({(it["received_at"], it["seq"]): it for it in feed}.items()):
+        key = row["provider"], row["symbol"] and row["symbol"].upper()
+        deliver(key, at)
+        next_ticks[key] = at.replace(second=0, microsecond=0) + minute
+        queues[key].append(seq)
+        if len(queues[key]) > capacity:
+            place, outcome = (-1, "refused") if strategy == "error" else (0, "dropped")
+            outcomes[queues[key].pop(place)] = outcome, at
+        sizes[seq] = len(queues[key])
+    for key in queues:
+        deliver(key, None)
+    return {seq: (*outcome, sizes[seq]) for seq, outcome in outcomes.items()}
