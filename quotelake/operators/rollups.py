@@ -21,22 +21,26 @@ def bucket(width: timedelta) -> Column:
     return bucket_start("ts", width, FIRST_MONDAY).alias("bucket_start")
 
 
-def roll_up(bars: DataFrame, width: timedelta, keys: Sequence[str] = BARS.series) -> DataFrame:
-    """One bar per series and bucket, with the times of its first and last bar.
+def bucket_values() -> list[Column]:
+    """The aggregates that make one bar of several, and their number.
 
     The open is the first bar's and the close the last bar's, even if null; high, low and volume
     ignore nulls.
     """
-    return bars.groupBy(*keys, bucket(width)).agg(
+    return [
         F.min_by("open_price", "ts").alias("open_price"),
         F.max("high_price").alias("high_price"),
         F.min("low_price").alias("low_price"),
         F.max_by("close_price", "ts").alias("close_price"),
         F.sum("volume").alias("volume"),
         F.count("*").alias("bar_count"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-    )
+    ]
+
+
+def roll_up(bars: DataFrame, width: timedelta, keys: Sequence[str] = BARS.series) -> DataFrame:
+    """One bar per series and bucket, with the times of its first and last bar."""
+    times = F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    return bars.groupBy(*keys, bucket(width)).agg(*bucket_values(), *times)
 
 
 def resample(provider_bars: DataFrame, width: timedelta = HOUR) -> DataFrame:
