@@ -33,20 +33,26 @@ def recompute(
     bars: DataFrame | Table,
     changed: DataFrame,
     *,
+    ready: DataFrame | None = None,
     now: Instant | None = None,
     mark: Mark | None = None,
 ) -> WriteReport:
     """Roll up again the buckets, of a day or less, that hold one of the `changed` bars.
 
     A bucket is recomputed from all its `bars`, because a correction cannot be taken out of a high
-    or a low. Buckets that come out the same are not written.
+    or a low. Those that are `ready` are taken as they are instead. Buckets that come out the same
+    are not written.
     """
-    with cached(changed.select(*BARS.series, bucket(width)).distinct()) as touched:
+    key, columns = list(table.spec.key), table.spec.columns
+    ready = (table.scan([]) if ready is None else ready).select(*columns)
+    affected = changed.select(*BARS.series, bucket(width)).distinct()
+    with cached(affected.join(ready, key, "anti")) as touched:
         spans = Spans(touched, "bucket_start", chunk_start("bucket_start", BARS.chunk_days))
         if isinstance(bars, Table):
             bars = bars.scan(bars.snapshot().files_in(spans.chunks))
         buckets = roll_up(bars.where(spans.cover("ts", longer_by=width - MICROSECOND)), width)
-        return _write(table, buckets.join(touched, list(table.spec.key), "semi"), now, mark)
+        recomputed = buckets.join(touched, key, "semi").select(*columns)
+        return _write(table, recomputed.union(ready), now, mark)
 
 
 def _write(

@@ -57,22 +57,25 @@ def level() -> Column:
     return F.when(hard, "hard").when(soft, "soft").otherwise("ok")
 
 
+def pulled_level() -> Column:
+    """The level that one of `depth_entries` pulls its queue towards, if any."""
+    return F.when(F.greatest("last_soft", "last_hard", "last_drain").isNotNull(), level())
+
+
 def level_changes(entries: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """The entries at which a queue changes level. `earlier` holds the landmarks to go on from."""
-    before, pull = F.col("level_before"), F.col("pull")
-    moves = (pull != before) & ~((pull == "soft") & (before == "hard"))
-    return (
-        _with_level_before(entries, earlier)
-        .where(moves)
-        .withColumns(
-            {
-                "level": pull,
-                "reason": F.when(pull == "ok", "queue_recovered"),
-                "utilization": utilization(F.col("queue_size"), F.col("capacity")),
-            }
-        )
-        .select(*LEVEL_EVENTS.columns)
-    )
+    moves = "pull != level_before AND NOT (pull = 'soft' AND level_before = 'hard')"
+    return as_events(_with_level_before(entries, earlier).where(moves))
+
+
+def as_events(moves: DataFrame) -> DataFrame:
+    """Entries that moved their queue to the level of their `pull`, as rows of `LEVEL_EVENTS`."""
+    details = {
+        "level": F.col("pull"),
+        "reason": F.when(F.col("pull") == "ok", "queue_recovered"),
+        "utilization": utilization(F.col("queue_size"), F.col("capacity")),
+    }
+    return moves.withColumns(details).select(*LEVEL_EVENTS.columns)
 
 
 def episodes(entries: DataFrame) -> DataFrame:
@@ -96,8 +99,7 @@ def episodes(entries: DataFrame) -> DataFrame:
 
 def _with_level_before(entries: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Each new entry with the level that it meets, and the level it pulls towards, if any."""
-    pull = F.when(F.greatest("last_soft", "last_hard", "last_drain").isNotNull(), level())
-    rows = entries.distinct().withColumn("pull", pull)
+    rows = entries.distinct().withColumn("pull", pulled_level())
     if earlier is not None:
         heads = earlier.select("coordinator_id", *_LANDMARKS)
         rows = rows.unionByName(heads, allowMissingColumns=True)

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 from quotelake.catalog import BARS
-from quotelake.streaming import feedback, ingest, views
-from quotelake.streaming.runner import Sink
+from quotelake.sources.store import Store
+from quotelake.streaming import editions, feedback, ingest, stateful, views
+from quotelake.streaming.runner import Batching, Running, Sink, Stateful, start
 
 _ORDER = {
     "landing_lines": ("line_id",),
-    "ohlcv_feed": ("seq",),
+    "ohlcv_feed": ("received_at", "seq"),
     "signal_feed": ("seq",),
     "bars": ("updated_at", *BARS.key),
     "run_events": ("event_id", "run_id"),
@@ -22,16 +26,18 @@ _ORDER = {
 class StreamJob(NamedTuple):
     """Sinks by name, and the table in `sources.dataset` whose columns their stream has.
 
-    `order` names the columns that order its rows; `needs_order` says that batches must follow them.
+    `needs_order` says that batches must follow the order of that table, as they do under a row
+    bound. With `stateful`, the sinks get what that makes of the stream.
     """
 
     source: str
     sinks: Mapping[str, Sink]
     needs_order: bool = False
+    stateful: Stateful | None = None
 
-    @property
-    def order(self) -> tuple[str, ...]:
-        return _ORDER[self.source]
+    def start(self, store: Store, name: str, stream: DataFrame, batching: Batching) -> Running:
+        in_order = replace(batching, order=_ORDER[self.source])
+        return start(store, name, stream, self.sinks, in_order, stateful=self.stateful)
 
 
 STREAM_JOBS = {
@@ -45,8 +51,24 @@ STREAM_JOBS = {
     "current_signals": StreamJob("signal_feed", {"current_signals": views.keep_current_signals}),
     "latest_prices": StreamJob("bars", {"latest_prices": views.keep_latest_prices}),
     "hourly_bars": StreamJob("bars", {"hourly_bars": views.keep_hourly_bars}),
+    "bar_editions": StreamJob("ohlcv_feed", {"bar_editions": editions.publish}, needs_order=True),
     "job_runs": StreamJob("run_events", {"job_runs": ingest.track_runs}),
     "backpressure": StreamJob(
         "coordinator_log", {"level_events": views.raise_backpressure}, needs_order=True
     ),
+    "backpressure_from_state": StreamJob(
+        "coordinator_log",
+        {"level_events": stateful.store_level_changes},
+        needs_order=True,
+        stateful=stateful.level_changes,
+    ),
+    "hourly_bars_from_state": StreamJob(
+        "bars", {"hourly_bars": stateful.store_hours}, stateful=stateful.with_open_hours
+    ),
+    "provider_bars_without_repeats": StreamJob(
+        "ohlcv_feed", {"provider_bars": ingest.store_provider_bars}, stateful=ingest.without_repeats
+    ),
+    "signals_without_repeats": StreamJob(
+        "signal_feed", {"signals": ingest.store_signals}, stateful=ingest.without_repeats
+    ),
 }

@@ -40,18 +40,25 @@ def keep_latest_prices(store: Store, bars: DataFrame, mark: Mark) -> WriteReport
     return accumulate(store.table(LATEST_PRICES), closes, prices.newest_close(), mark)
 
 
-def keep_hourly_bars(store: Store, bars: DataFrame, mark: Mark) -> WriteReport:
+def intraday(bars: DataFrame) -> DataFrame:
+    """The bars that count towards the hourly rollup."""
+    return bars.dropna(subset=BARS.key).where(F.col("timeframe").isin(*INTRADAY_TIMEFRAMES))
+
+
+def keep_hourly_bars(
+    store: Store, bars: DataFrame, mark: Mark, ready: DataFrame | None = None
+) -> WriteReport:
     """Store intraday bars and recompute their hours, so that a bar that comes again counts once.
 
     Of a bar's versions that with the latest `updated_at` counts, or without one the last to arrive.
+    Hours that are `ready` need no recomputing.
     """
     stored, now = store.table(INTRADAY_BARS), F.lit(instant())
     written = F.coalesce("updated_at", now) if "updated_at" in bars.columns else now
-    intraday = bars.dropna(subset=BARS.key).where(F.col("timeframe").isin(*INTRADAY_TIMEFRAMES))
-    versions = intraday.select(*BARS.columns, F.unix_micros(written).alias("seq"))
+    versions = intraday(bars).select(*BARS.columns, F.unix_micros(written).alias("seq"))
     with cached(keep_last(versions, BARS.key, "seq")) as arrived:
         upsert(stored, arrived, only_newer=True, mark=mark)
-        report = recompute(store.table(HOURLY_BARS), HOUR, stored, arrived, mark=mark)
+        report = recompute(store.table(HOURLY_BARS), HOUR, stored, arrived, ready=ready, mark=mark)
     return replace(report, submitted=report.inserted + report.updated)
 
 
