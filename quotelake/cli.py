@@ -5,8 +5,8 @@ from __future__ import annotations
 import json
 import sys
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -38,10 +38,10 @@ from quotelake.session import build_session
 from quotelake.sources.csv_files import CsvFormat
 from quotelake.sources.dataset import SCHEMAS, Dataset
 from quotelake.sources.folders import Folder
-from quotelake.sources.ndjson import FILE_ORDER
+from quotelake.sources.ndjson import FILE_ORDER, read_lines
 from quotelake.sources.store import Store
-from quotelake.streaming import runner
-from quotelake.streaming.ingest import file_sink
+from quotelake.streaming import editions, queues, runner
+from quotelake.streaming.ingest import file_sink, start_tenant_feed
 from quotelake.streaming.jobs import STREAM_JOBS
 
 Argument = tuple[str, dict]
@@ -123,6 +123,7 @@ _FILTERS = (
     _arg("--start", "from this ISO-8601 time"),
     _arg("--end", "up to but excluding this time"),
 )
+_FORMAT = _arg("--format", "format of the files", choices=["parquet", "json"], default="parquet")
 _WATCH = (
     _arg("path", "folder to watch"),
     _arg("--every", "seconds between batches", type=float, default=5),
@@ -149,19 +150,19 @@ def _layout(args: Namespace) -> CsvFormat:
     return CsvFormat(args.delimiter, not args.no_header, args.null, args.multiline)
 
 
-def _follow(
-    store: Store,
-    args: Namespace,
-    name: str,
-    schema: str,
-    file_format: str,
-    sinks: Mapping[str, runner.Sink],
-    order: Sequence[str],
-) -> DataFrame:
+def _watched(
+    store: Store, args: Namespace, schema: str, file_format: str, needs_order: bool = False
+) -> tuple[DataFrame, runner.Batching]:
+    """The stream of a folder, and its bounds. Where order counts, what arrives is sorted whole."""
     every = None if args.once else args.every * SECOND
-    batching = runner.Batching(every, args.max_bytes, args.max_files, args.max_rows, order)
-    files = runner.watch(store.spark, args.path, schema, batching, file_format)
-    runner.start(store, name, files, sinks, batching).awaitTermination()
+    max_rows = args.max_rows or (runner.USUAL_MAX_ROWS if needs_order else None)
+    batching = runner.Batching(every, args.max_bytes, args.max_files, max_rows)
+    arrivals = replace(batching, max_bytes=None) if needs_order else batching
+    return runner.watch(store.spark, args.path, schema, arrivals, file_format), batching
+
+
+def _totals_after(store: Store, stream: runner.Running) -> DataFrame:
+    stream.awaitTermination()
     return write_log.totals(store)
 
 
@@ -195,6 +196,13 @@ def _ingest_ndjson(store, args):
     return ingest.ingest_ndjson(store, args.kind, args.path, _tenant(store, args))
 
 
+@_command(_KIND, _INPUT, _TENANT)
+def _preview_ndjson(store, args):
+    """Count the new, changed and unchanged rows in NDJSON files, without loading them."""
+    lines = read_lines(store.spark, args.path, _tenant(store, args))
+    return ingest.preview_lines(store, catalog.KINDS[args.kind], lines, FILE_ORDER)
+
+
 @_command(_FACT_TABLE, _INPUT, _TENANT, *_CSV, _arg("--update", "columns to overwrite", nargs="+"))
 def _restore_csv(store, args):
     """Check and upsert plain or gzip CSV files."""
@@ -364,23 +372,57 @@ def _check_drift(store, args):
     return drift.check_folders(args.local, args.registry, report, store.topic(DRIFT_TOPIC)).totals
 
 
-@_command(
-    _arg("job", "streaming job", choices=list(STREAM_JOBS)),
-    _arg("--format", "format of the files", choices=["parquet", "json"], default="parquet"),
-    *_WATCH,
-)
+@_command(_arg("job", "streaming job", choices=list(STREAM_JOBS)), _FORMAT, *_WATCH)
 def _stream(store, args):
     """Run a streaming job on the files that appear in a folder."""
     job = STREAM_JOBS[args.job]
-    return _follow(store, args, args.job, SCHEMAS[job.source], args.format, job.sinks, job.order)
+    files, batching = _watched(store, args, SCHEMAS[job.source], args.format, job.needs_order)
+    return _totals_after(store, job.start(store, args.job, files, batching))
 
 
 @_command(_KIND, _TENANT, *_WATCH)
 def _stream_ndjson(store, args):
     """Check and upsert the NDJSON files that appear in a folder."""
+    tenant, (files, batching) = _tenant(store, args), _watched(store, args, "value string", "text")
+    sinks, in_order = {args.kind: file_sink(args.kind, tenant)}, replace(batching, order=FILE_ORDER)
+    stream = runner.start(store, f"{args.kind}.{tenant}", files, sinks, in_order)
+    return _totals_after(store, stream)
+
+
+@_command(_TENANT, _FORMAT, *_WATCH)
+def _stream_tenant_feed(store, args):
+    """Check and upsert a feed of provider bars into one tenant's bars."""
     tenant = _tenant(store, args)
-    sinks = {args.kind: file_sink(args.kind, tenant)}
-    return _follow(store, args, f"{args.kind}.{tenant}", "value string", "text", sinks, FILE_ORDER)
+    feed, batching = _watched(store, args, SCHEMAS["ohlcv_feed"], args.format)
+    bounds = batching.max_rows or runner.USUAL_MAX_ROWS, batching
+    return _totals_after(store, start_tenant_feed(store, f"feed.{tenant}", tenant, feed, *bounds))
+
+
+@_command(
+    _arg("topic", "topic for the delivered signals, and name of the dead letters"),
+    _arg("--capacity", "rows that a queue holds", type=int, required=True),
+    _arg("--pace", "rows that a queue delivers in a minute", type=int, required=True),
+    _arg("--strategy", "what a full queue does", choices=queues.STRATEGIES, default="error"),
+    _arg("--finish", "take what is there, deliver all that waits, and stop", action="store_true"),
+    _FORMAT,
+    *_WATCH,
+)
+def _throttle(store, args):
+    """Pass a feed of signals through a bounded queue for each symbol."""
+    rules = args.capacity, args.pace, args.strategy
+    throttle = queues.BoundedQueues(store, args.topic, queues.topic_sink(args.topic), *rules)
+    stream = throttle.start(*_watched(store, args, SCHEMAS["signal_feed"], args.format, True))
+    if args.finish:
+        throttle.finish(stream)
+    else:
+        stream.awaitTermination()
+    return throttle.report()._asdict()
+
+
+@_command()
+def _flush_editions(store, args):
+    """Publish the hourly editions that still wait, once the stream `bar_editions` has ended."""
+    return {"published": editions.flush(store).inserted}
 
 
 @_command(on_store=False)

@@ -64,3 +64,10 @@ def csv_round_trip_news(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{scratch_folder(spark)}/news.csv.gz"
     export.back_up_csv(Dataset(spark, data_dir), NEWS.name, path)
     return read_csv(spark, path, NEWS.fields)
+
+
+def plain_csv_round_trip_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back up all headlines to plain CSV, which many tasks read despite quoted line breaks."""
+    path = f"{scratch_folder(spark)}/news.csv"
+    export.back_up_csv(Dataset(spark, data_dir), NEWS.name, path)
+    return read_csv(spark, path, NEWS.fields)

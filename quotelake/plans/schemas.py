@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.jobs.drift import check_documents, take_snapshots
 from quotelake.operators import drift, registry, telemetry
@@ -27,6 +28,17 @@ def check_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.schemas.select("service", "schema_name", "track", "status", "local_version")
 
 
+def announce_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drift events that a subscriber finds committed in their topic after a check."""
+    data = Dataset(spark, data_dir)
+    events = new_store(data).topic(drift.DRIFT_TOPIC)
+    check_documents(*_documents(data), Folder(spark, scratch_folder(spark)), events)
+    members = ("service", "schema", "track", "local_version")
+    return events.read("envelope string").select(
+        *(F.get_json_object("envelope", f"$.payload.{name}").alias(name) for name in members)
+    )
+
+
 def schema_drift_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The synced, drifted, missing and unreadable schemas of each service."""
     return drift.totals(drift.compare(*_documents(Dataset(spark, data_dir))), "service", "track")

@@ -7,26 +7,31 @@ resumes from its checkpoint for the next.
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import catalog
 from quotelake.catalog import BARS, FACT_TABLES, KINDS, TENANTS, TableSpec
-from quotelake.functions.times import SECOND, Instant
+from quotelake.functions.times import SECOND, Instant, instant
 from quotelake.jobs import write_log
 from quotelake.jobs.ledger import job_runs
 from quotelake.jobs.writes import WriteReport
-from quotelake.plans.defaults import AS_OF, new_store
-from quotelake.sources.dataset import Dataset
+from quotelake.operators.merge import ACTION, INSERT, UPDATE
+from quotelake.plans.defaults import AS_OF, TENANT, new_store
+from quotelake.session import side_by_side
+from quotelake.sources.dataset import SCHEMAS, Dataset
 from quotelake.sources.store import Store
 from quotelake.sources.table import Mark
-from quotelake.streaming import buffer, feedback, ingest, runner, views
+from quotelake.streaming import buffer, editions, feedback, ingest, outlets, queues, runner, views
 from quotelake.streaming.jobs import STREAM_JOBS, StreamJob
 from quotelake.streaming.replay import replay
 
 BATCHING = runner.Batching(every=SECOND / 20, max_bytes=4 << 30)
+# Where order counts, a delivery is taken whole and sorted, and only then cut by rows and size.
+WHOLE_DELIVERIES = runner.Batching(max_bytes=None)
+IN_ORDER = replace(BATCHING, max_rows=20_000_000)
 
 # The column by which the rows of each table arrive.
 _ARRIVAL = {
@@ -72,14 +77,14 @@ def stream_bounded_batches(
     """Deliver a mixed stream in batches of `max_rows` records, and describe each that arrived."""
     data = Dataset(spark, data_dir)
     store = new_store(data)
-    received = store.topic("batches")
-    records = buffer.RecordBuffer(store, "records", buffer.parquet_files(received), max_rows)
+    received = outlets.ParquetOutlet(store.topic("batches"))
+    records = buffer.RecordBuffer(store, "records", received, max_rows)
     for stream in replay(data.landed(*KINDS), F.col("line_id"), f"{store.root}/replay"):
         records.start(stream).awaitTermination()
     records.flush()
     names = ("bar_rows", "fundamental_rows", "news_rows", "option_rows")
     return (
-        received.read(buffer.BATCH_SCHEMA)
+        received.read(spark, buffer.BATCH_SCHEMA)
         .groupBy("batch_no")
         .agg(
             F.min("line_id").alias("first_line_id"),
@@ -90,6 +95,65 @@ def stream_bounded_batches(
     )
 
 
+def stream_news_to_outlet(spark: SparkSession, data_dir: str, *, max_rows: int = 1000) -> DataFrame:
+    """The headlines that an outside subscriber has after each batch was delivered in two phases."""
+    data = Dataset(spark, data_dir)
+    store, batching = new_store(data), replace(BATCHING, max_rows=max_rows)
+    subscriber = outlets.ParquetOutlet(store.topic("news"))
+    for stream in replay(data["news"], F.col("updated_at"), f"{store.root}/replay", BATCHING):
+        runner.drain(outlets.deliver(store, "news", stream, subscriber, batching))
+    return subscriber.read(spark, SCHEMAS["news"])
+
+
+def stream_feed_to_tenant_bars(
+    spark: SparkSession, data_dir: str, *, tenant: str = TENANT, max_rows: int | None = None
+) -> DataFrame:
+    """The bars that a provider's feed leaves in one tenant's table, and whether each is new there.
+
+    The feed arrives in halves or smaller. By default, a batch holds no more than a third of it.
+    """
+    data, began = Dataset(spark, data_dir), instant()
+    store, feed = new_store(data, TENANTS, BARS), data["ohlcv_feed"]
+    max_rows = max_rows or min(feed.count() // 3 + 1, IN_ORDER.max_rows)
+    for stream in replay(feed, F.col("received_at"), f"{store.root}/replay", min_batches=2):
+        runner.drain(ingest.start_tenant_feed(store, "feed", tenant, stream, max_rows, BATCHING))
+    action = F.when(F.col("created_at").between(began, instant()), INSERT).otherwise(UPDATE)
+    delivered = store.read(BARS).where(F.col("seq").isNotNull())
+    return delivered.select(*BARS.columns, "seq", action.alias(ACTION))
+
+
+def stream_bounded_queues(
+    spark: SparkSession, data_dir: str, *, capacity: int = 5, pace: int = 2
+) -> DataFrame:
+    """What becomes of each signal in a queue of its symbol, under either strategy for overflow."""
+    data = Dataset(spark, data_dir)
+    store, schema = new_store(data), SCHEMAS["signal_feed"]
+
+    def outcomes(strategy: str) -> DataFrame:
+        sink, folder = queues.topic_sink(strategy), f"{store.root}/replay-{strategy}"
+        throttle = queues.BoundedQueues(store, strategy, sink, capacity, pace, strategy)
+        stream = None
+        for stream in replay(data["signal_feed"], F.col("received_at"), folder, min_batches=2):
+            runner.drain(throttle.start(stream, BATCHING))
+        if stream is not None:
+            throttle.finish(throttle.start(stream, BATCHING))
+        delivered = store.topic(strategy).read(f"{schema}, {queues.OUTCOME}")
+        settled = delivered.unionByName(throttle.overflow(schema))
+        return settled.withColumns({"strategy": F.lit(strategy), "symbol": F.upper("symbol")})
+
+    both = side_by_side(spark, [partial(outcomes, strategy) for strategy in queues.STRATEGIES])
+    return reduce(DataFrame.union, both).select(
+        "strategy", "seq", "provider", "symbol", "outcome", "settled_at", "queue_size"
+    )
+
+
+def stream_rollup_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every edition in which an hour of the live feed's minute bars was published or restated."""
+    store = _run_job(spark, data_dir, "bar_editions")
+    editions.flush(store)
+    return _contents(store, catalog.BAR_EDITIONS)
+
+
 def stream_provider_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider bars after the live feed, with corrections applied and replays ignored."""
     store = _run_job(spark, data_dir, "provider_bars")
@@ -102,6 +166,12 @@ def stream_signals_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return _contents(store, catalog.SIGNALS)
 
 
+def stream_signals_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signals, each in its last version, after a feed whose repeats never reach a merge."""
+    store = _run_job(spark, data_dir, "signals_without_repeats")
+    return _contents(store, catalog.SIGNALS)
+
+
 def stream_signal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new and changed signals that are passed on, without repeats and identical replays."""
     store = _run_job(spark, data_dir, "signal_changes")
@@ -128,6 +198,12 @@ def stream_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return _contents(store, catalog.HOURLY_BARS)
 
 
+def stream_hourly_bars_from_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly rollup when open hours are kept in state, and only the others are recomputed."""
+    store = _run_job(spark, data_dir, "hourly_bars_from_state")
+    return _contents(store, catalog.HOURLY_BARS)
+
+
 def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's status, counters and heartbeat after the stream of tracker calls."""
     store = _run_job(spark, data_dir, "job_runs")
@@ -149,6 +225,12 @@ def stream_backpressure_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _contents(store, catalog.LEVEL_EVENTS)
 
 
+def stream_backpressure_from_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The back-pressure events when each coordinator's level is kept in Spark's state store."""
+    store = _run_job(spark, data_dir, "backpressure_from_state")
+    return _contents(store, catalog.LEVEL_EVENTS)
+
+
 def stream_publish_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The envelopes in which the valid feedback events are published."""
     data = Dataset(spark, data_dir)
@@ -178,9 +260,9 @@ def _run_job(spark: SparkSession, data_dir: str, name: str) -> Store:
 
 
 def _stream(store: Store, history: DataFrame, arrival: str, job: StreamJob) -> None:
-    batching = replace(BATCHING, max_bytes=None) if job.needs_order else BATCHING
-    for stream in replay(history, F.col(arrival), f"{store.root}/replay", batching):
-        runner.drain(runner.start(store, "replay", stream, job.sinks, batching))
+    arrivals, batching = (WHOLE_DELIVERIES, IN_ORDER) if job.needs_order else (BATCHING, BATCHING)
+    for stream in replay(history, F.col(arrival), f"{store.root}/replay", arrivals):
+        runner.drain(job.start(store, "replay", stream, batching))
 
 
 def _contents(store: Store, spec: TableSpec) -> DataFrame:

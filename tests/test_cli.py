@@ -73,6 +73,20 @@ def test_a_stream_can_write_what_is_there_and_stop(cli, tmp_path):
     assert (totals["batches"], totals["submitted"], totals["inserted"]) == (2, 2, 1)
 
 
+def test_a_throttled_feed_can_be_finished_and_reports_its_overflow(cli, tmp_path):
+    write_lines(tmp_path / "feed/all.json", [signal(seq) for seq in (3, 1, 2)])
+    rules = ("--capacity", 2, "--pace", 1, "--strategy", "drop_oldest")
+    (report,) = cli("throttle", "slow", tmp_path / "feed", *rules, "--format", "json", "--finish")
+    assert report == {"offered": 3, "delivered": 2, "refused": 0, "dropped": 1, "waiting": 0}
+
+
+def test_a_gzip_file_is_streamed_in_its_order_under_a_row_bound(tenant_store, cli, tmp_path):
+    write_lines(tmp_path / "drops/a.ndjson.gz", [bar(volume=volume) for volume in (3, 1, 2)])
+    options = ("--tenant", "one", "--once", "--max-rows", 2)
+    (totals,) = cli("stream-ndjson", "bars", tmp_path / "drops", *options)
+    assert (totals["batches"], values(tenant_store.read(BARS), "volume")) == (2, [2])
+
+
 def test_a_stream_of_ndjson_files_resumes_with_the_new_ones(tenant_store, cli, tmp_path):
     command = ("stream-ndjson", "bars", tmp_path / "drops", "--tenant", "one", "--once")
     write_lines(tmp_path / "drops/b.ndjson", [bar(volume=1), bar(symbol="b"), bar(volume=2)])

@@ -65,7 +65,7 @@ def results(request, spark, data_root, tmp_path_factory):
 
 
 def test_every_plan_is_checked_here():
-    without_sql = {"config_fingerprints", "validate_against_registry"}
+    without_sql = {"config_fingerprints", "stream_bounded_queues", "validate_against_registry"}
     assert set(plans.by_name()) == {*sql.names(), *sql.names("partial"), *without_sql}
 
 
@@ -83,6 +83,18 @@ def test_fixed_columns_equal_their_sql(results, plan):
     assert_same(*([{name: row[name] for name in fixed} for row in side] for side in sides))
 
 
+@pytest.mark.parametrize("plan", ["stream_bounded_queues"])
+def test_queues_settle_their_rows_as_if_offered_one_by_one(results, plan):
+    feed = results.query("SELECT DISTINCT seq, provider, upper(symbol) AS symbol FROM signal_feed")
+    offers, expected = results.query("FROM signal_feed"), []
+    for strategy in "error", "drop_oldest":
+        outcomes = brute_force.queue_outcomes(offers, 5, 2, strategy)
+        for row in feed:
+            settled = zip(("outcome", "settled_at", "queue_size"), outcomes[row["seq"]])
+            expected.append({"strategy": strategy, **row, **dict(settled)})
+    assert_same(results.plan(plan), expected)
+
+
 def test_exactly_the_failed_loads_have_a_message(results):
     for load in results.plan("tracked_provider_loads"):
         message = load["error_message"]
