@@ -3,9 +3,9 @@
 The rows of each source form a tree, and the sources' subroots form another, so a changed source
 alters only its own subroot and the path above it. Levels are built by grouping consecutive nodes,
 and are stored as rows that link each node to its parent and hold its siblings. A recursive query
-then climbs from each leaf to the root, a few links in each step. A step appends the siblings that it
-meets to the proof, as a row of its own, and passes on only the folded digest, so what it shuffles
-does not grow on the way up.
+then climbs from each leaf to the root, a few links in each step. A step appends the siblings that
+it meets to the proof, as a row of its own, and passes on only the folded digest, so what it
+shuffles does not grow on the way up.
 
 Digests are SHA-256. They are stored as bytes, but always hashed and returned as lower-case hex.
 """
@@ -32,7 +32,7 @@ _NODES = (
     "source string, parent long, parent_leaves long, earlier binary, later binary"
 )
 _DIGEST_BYTES = 32
-# A node's id is its first child's plus one, so the ids of leaves leave room for the greatest height.
+# A node's id is its first child's plus one, so those of leaves leave room for any height.
 _HEIGHTS = 128
 # All leaves pass through the top nodes, so a node is joined in one copy for so many of its leaves.
 _LEAVES_PER_COPY = 128
@@ -122,10 +122,10 @@ def verify_documents(
     `earlier` and `later` siblings of each level from the leaf up; `folded_root`, computed from the
     row as it is now and that proof; and `verified`, whether that equals `root`.
 
-    A row takes the place of a leaf that equals it or, if it was altered, of a leaf with its id; null
-    ids are equal, and of several leaves the first is taken. A row with an unknown id has no place,
-    no proof and no `folded_root`, and is not verified. Repeated rows each keep their row, other
-    columns are ignored, and an empty table gives an empty result.
+    A row takes the place of a leaf that equals it or, if it was altered, of a leaf with its id;
+    null ids are equal, and of several leaves the first is taken. A row with an unknown id has no
+    place, no proof and no `folded_root`, and is not verified. Repeated rows each keep their row,
+    other columns are ignored, and an empty table gives an empty result.
     """
     nodes, root = manifest.nodes, F.lit(manifest.root()).cast("string")
     claims = _claims(docs.select(doc_id(), _leaf(columns).alias("leaf")), nodes.where("is_leaf"))
@@ -213,7 +213,7 @@ def _grow(level: DataFrame, arity: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _claims(rows: DataFrame, leaves: DataFrame) -> DataFrame:
-    """Number the distinct `rows` as `claim`, and add the columns of the leaf that each stands for."""
+    """Number the distinct `rows` as `claim`, with the columns of the leaf that each claims."""
     place = F.struct("node", "digest", "is_subroot", "parent", "parent_leaves", "earlier", "later")
     stored = leaves.select("doc_id", F.col("digest").alias("leaf"), place.alias("place"))
     met = checkpointed(

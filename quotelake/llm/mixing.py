@@ -125,8 +125,8 @@ def fit_mixture(
 def apply_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Each row of the `docs` that the mixture was fitted to, `copies` times and unchanged.
 
-    Null and empty texts have no copies, and long ones stay whole. Rows with null or repeated ids are
-    drawn like any other, and each of several equal rows gets its own copies. Other columns pass
+    Null and empty texts have no copies, and long ones stay whole. Rows with null or repeated ids
+    are drawn like any other, and each of several equal rows gets its own copies. Other columns pass
     through, whatever their names, and an empty table stays empty.
     """
     key, copies = unused_name(docs, "row_key"), unused_name(docs, "copies")

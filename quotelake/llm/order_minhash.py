@@ -44,9 +44,9 @@ def with_fingerprint(
 
     A k-mer is `k` adjoining units. These are words, but a word of over 32 characters, as in scripts
     without spaces, is cut into its characters. The text is padded at both ends, so every unit lies
-    in `k` k-mers and the shortest texts have some too. Equal texts get equal fingerprints, and null,
-    empty and blank texts share one. Every row stays, and every column but an earlier `name`; an
-    empty table stays empty. Nothing is shuffled.
+    in `k` k-mers and the shortest texts have some too. Equal texts get equal fingerprints, and
+    null, empty and blank texts share one. Every row stays, and every column but an earlier `name`;
+    an empty table stays empty. Nothing is shuffled.
     """
     if k < 2 or tuple_size < 1 or entries < 1:
         raise ValueError("k must be at least 2, tuple_size and entries at least 1")

@@ -125,7 +125,11 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 1024) -> DataFrame:
-    """`sequence_id`, `n_tokens` and `ids`, padded to `capacity` unless they are a power of two."""
+    """`sequence_id`, `n_tokens` and `ids`, padded to `capacity` unless they are a power of two.
+
+    `pieces` are those of `pack_documents`, each once; their `doc_id`, null or not, and other
+    columns play no part. No group is larger than a sequence, and an empty table gives no sequences.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
     joined = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"),

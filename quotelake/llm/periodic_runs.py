@@ -1,9 +1,9 @@
 """Periodic runs of words, such as the loops of a text generator or a repeated slogan.
 
-In a run of period q, each word equals the one q places on, over a stretch whose least length follows
-from q. So for every q it is enough to try a grid of places that far apart, which for all q together
-makes a harmonic sum of about n log n candidates. Two longest-common-extension queries on the text's
-grammar (see `recompression`) extend a candidate to its exact ends.
+In a run of period q, each word equals the one q places on, over a stretch whose least length
+follows from q. So for every q it is enough to try a grid of places that far apart, which for all q
+together makes a harmonic sum of about n log n candidates. Two longest-common-extension queries on
+the text's grammar (see `recompression`) extend a candidate to its exact ends.
 """
 
 from __future__ import annotations

@@ -75,7 +75,7 @@ class _Words:
         self.hashes = np.add.reduceat(placed, offsets_of(self._lengths)[:-1])
 
     def in_context(self) -> list[np.ndarray]:
-        """For each word of the texts its hash, and that of its pair with the word before, if any."""
+        """For each word of the texts its hash, and that of its pair with the word before."""
         own = self.hashes[self.ids]
         before = np.append(np.uint64(0), own)
         before[self.offsets] = 0

@@ -49,8 +49,8 @@ def test_long_texts_get_the_costs_of_a_brute_force_parse(spark):
     found = identify_languages(documents(spark, list(enumerate(texts))), known).collect()
     for text, row in zip((letters(it).encode() for it in texts), found, strict=True):
         (best, lang), (second, _), *_ = sorted(
-            (greedy_phrases(text, its.encode()) * np.log2(len(its.encode()) + 256) / len(text), lang)
-            for lang, its in known.items()
+            (greedy_phrases(text, it.encode()) * np.log2(len(it.encode()) + 256) / len(text), lang)
+            for lang, it in known.items()
         )
         assert row[1:] == (lang, pytest.approx(1 - best / second), pytest.approx(best))
 

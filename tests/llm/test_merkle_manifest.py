@@ -39,7 +39,8 @@ def tree(digests, arity):
 
 def brute_force(stored, presented, arity=3):
     def order(row):
-        return row[3] is not None, (row[3] or "").encode(), row[0] is not None, row[0], leaf_of(*row)
+        by_source = row[3] is not None, (row[3] or "").encode()
+        return *by_source, row[0] is not None, row[0], leaf_of(*row)
 
     sources = [list(rows) for _, rows in groupby(sorted(stored, key=order), lambda row: row[3])]
     lower = [tree([leaf_of(*row) for row in rows], arity) for rows in sources]
@@ -85,7 +86,8 @@ def test_every_node_but_the_root_links_to_the_hash_of_its_run(manifest):
     assert (root.digest.hex(), root.n_leaves) == (manifest.root(), len(ROWS))
     for it in nodes.values():
         if it is not root:
-            assert nodes[it.parent].digest.hex() == hashed((it.earlier + it.digest + it.later).hex())
+            run = it.earlier + it.digest + it.later
+            assert nodes[it.parent].digest.hex() == hashed(run.hex())
     sizes = {row.source: row.n_leaves for row in manifest.sources().collect()}
     assert sizes == {None: 2, "": 1, "Z": 2, "site": 15, "é": 3, "￮": 4, "🙂": 10}
 

@@ -53,7 +53,7 @@ def test_every_id_is_placed_once_and_one_window_at_most_has_much_room(lengths, l
 
 
 def naive_best_fit(lengths, capacity, limit, padding):
-    """Windows as lists of (document, length); the open ones are kept in the order of last change."""
+    """Windows as lists of (document, length); the open ones lie in the order of last change."""
     closed, still_open = [], []
 
     def free(window):
