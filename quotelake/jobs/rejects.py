@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quotelake.catalog import TableSpec
 from quotelake.functions.json_values import stable_id
 from quotelake.functions.times import instant
-from quotelake.jobs.writes import WriteReport, add_rows, sharing_keys
+from quotelake.jobs.writes import WriteReport, add_rows
 from quotelake.operators.validation import is_valid
 from quotelake.session import checkpointed_with
 from quotelake.sources.store import Store
@@ -68,7 +68,7 @@ def quarantine(store: Store, spec: TableSpec, rejects: DataFrame) -> WriteReport
     snapshot = table.snapshot()
     if snapshot.chunks:
         earlier = table.scan(snapshot.files).where(_among_places_of(rows))
-        new = new.join(sharing_keys(earlier, rows, table.spec), "reject_id", "anti")
+        new = new.join(earlier, "reject_id", "anti")
     return add_rows(snapshot, new, in_ranges=False)
 
 

@@ -15,11 +15,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.catalog import TableSpec
 from quotelake.functions.times import Instant, instant
 from quotelake.operators import merge
 from quotelake.operators.spans import Spans
-from quotelake.session import cached, checkpointed_with, observed, side_by_side
+from quotelake.session import cached, observed, side_by_side
 from quotelake.sources.table import FILE, Mark, Snapshot, Table
 
 
@@ -69,39 +68,23 @@ def rows_near(incoming: DataFrame, *snapshots: Snapshot) -> list[DataFrame]:
 
     These are ranges of time, or else of the key.
     """
-    table = snapshots[0].table
-    if not any(snapshot.chunks for snapshot in snapshots):
-        return [snapshot.table.scan([]) for snapshot in snapshots]
-    column = table.spec.time_column or table.spec.key[0]
-    spans = Spans(incoming, column, table.chunk())
-    covered = spans.cover(column)
-    return [it.table.scan(it.files_in(spans.chunks)).where(covered) for it in snapshots]
+    return _near(incoming, snapshots)[0]
 
 
-def sharing_keys(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
-    """The `stored` rows that have a key of `incoming`, and now and then another of the same hash.
+def stored_matches(incoming: DataFrame, *snapshots: Snapshot) -> list[DataFrame]:
+    """Those `rows_near` a cached batch that have one of its keys, or now and then the hash of one.
 
     Keys are matched by one 64-bit hash. If the batch is small enough, Spark broadcasts its hashes
-    and no stored row is shuffled. If not, and the batch is cached, Spark makes them a runtime Bloom
-    filter, which drops the other stored rows in their scan. Only beyond the size of that filter
-    (see `session`) are all `stored` rows shuffled.
+    and no stored row is shuffled. If not, Spark makes them a runtime Bloom filter, which drops the
+    other stored rows in their scan. Only a batch too large for that filter (see `session`) has all
+    the rows near it shuffled.
     """
-    types = {field.name: field.type for field in spec.stored_fields}
-    typed = ", ".join(f"CAST(`{name}` AS {types[name]})" for name in spec.key)
-    hashes = incoming.selectExpr(f"xxhash64({typed}) AS _key_hash")
-    return stored.join(hashes, F.expr(f"xxhash64({typed}) = _key_hash"), "semi")
-
-
-def stored_matches(incoming: DataFrame, *snapshots: Snapshot) -> list[DataFrame]:
-    """For tables with the same keys and chunks, their rows that share a key with a cached batch."""
-    table = snapshots[0].table
-    column = table.spec.time_column or table.spec.key[0]
-    spans = Spans(incoming, column, table.chunk())
-    covered = spans.cover(column)
-    # This holds for the whole batch, but Spark builds a Bloom filter only from a filtered side.
-    batch = incoming.where(covered)
-    near = (it.table.scan(it.files_in(spans.chunks)).where(covered) for it in snapshots)
-    return [sharing_keys(rows, batch, table.spec) for rows in near]
+    spec, (near, covered) = snapshots[0].table.spec, _near(incoming, snapshots)
+    typed = (f"CAST(`{it.name}` AS {it.type})" for it in spec.stored_fields if it.name in spec.key)
+    key_hash = f"xxhash64({', '.join(typed)})"
+    # The whole batch is covered, but Spark builds a Bloom filter only from a side that is filtered.
+    hashes = incoming.where(covered).selectExpr(f"{key_hash} AS _key_hash")
+    return [rows.join(hashes, F.expr(f"{key_hash} = _key_hash"), "semi") for rows in near]
 
 
 def apply_changes(
@@ -118,20 +101,7 @@ def apply_changes(
     """
     if not snapshot.chunks:
         return add_rows(snapshot, outcomes, mark, are_changes=True)
-    changed, confirms = merge.is_change(), merge.only_confirms() & F.lit(confirmed is not None)
-    outcomes, (inserted, updated, replaced, n_confirms, n_stale, last_seq) = checkpointed_with(
-        outcomes,
-        F.count_if(F.col(merge.ACTION) == merge.INSERT),
-        F.zeroifnull(F.sum(merge.UPDATES)),
-        F.collect_set(F.when(changed, F.col(FILE))),
-        F.count_if(confirms),
-        F.count(merge.STALE if on_stale else F.lit(None)),
-        _greatest_seq(outcomes),
-    )
-    table = snapshot.table
-    if n_stale:
-        stale = outcomes.where(F.isnotnull(merge.STALE))
-        on_stale(stale.select(*table.spec.key, f"{merge.STALE}.*"))
+    table, changed = snapshot.table, merge.is_change()
 
     def write_changes() -> list[str]:
         changes = outcomes.where(changed)
@@ -142,10 +112,25 @@ def apply_changes(
         return snapshot.write(changes) if inserted or replaced else []
 
     def note_confirmations() -> None:
-        confirmed.commit(confirmed.write(outcomes.where(confirms), in_ranges=False))
-
-    writes = [write_changes, note_confirmations] if n_confirms else [write_changes]
-    added, *_ = side_by_side(table.spark, writes)
+        confirmed.commit(confirmed.write(outcomes.where(merge.only_confirms()), in_ranges=False))
+
+    with cached(outcomes):
+        # The files to replace must be known before the write, so this pass fills the cache.
+        _, (replaced, inserted, updated, n_confirms, n_stale, last_seq) = observed(
+            outcomes,
+            lambda rows: rows.write.save(format="noop", mode="append"),
+            F.collect_set(F.when(changed, F.col(FILE))),
+            F.count_if(F.col(merge.ACTION) == merge.INSERT),
+            F.zeroifnull(F.sum(merge.UPDATES)),
+            F.count_if(merge.only_confirms()),
+            F.count(merge.STALE if on_stale else F.lit(None)),
+            _greatest_seq(outcomes),
+        )
+        if n_stale:
+            stale = outcomes.where(F.isnotnull(merge.STALE))
+            on_stale(stale.select(*table.spec.key, f"{merge.STALE}.*"))
+        notes = [note_confirmations] if confirmed and n_confirms else []
+        added, *_ = side_by_side(table.spark, [write_changes, *notes])
     snapshot.commit(added, replaced, mark, last_seq, inserted=inserted, updated=updated)
     return WriteReport(rejected=n_stale, inserted=inserted, updated=updated)
 
@@ -280,5 +265,16 @@ def finish_deletes(deleted: Mapping[str, int], tables: Iterable[Table]) -> Delet
     return DeleteReport({name: count for name, count in deleted.items() if count}, files_left)
 
 
+def _near(incoming: DataFrame, snapshots: Sequence[Snapshot]) -> tuple[list[DataFrame], Column]:
+    """The rows of `rows_near`, and the condition for lying in one of the ranges."""
+    table = snapshots[0].table
+    if not any(snapshot.chunks for snapshot in snapshots):
+        return [snapshot.table.scan([]) for snapshot in snapshots], F.lit(True)
+    column = table.spec.time_column or table.spec.key[0]
+    spans = Spans(incoming, column, table.chunk())
+    covered = spans.cover(column)
+    return [it.table.scan(it.files_in(spans.chunks)).where(covered) for it in snapshots], covered
+
+
 def _greatest_seq(rows: DataFrame) -> Column:
     return F.max("seq" if "seq" in rows.columns else F.lit(None).cast("bigint"))

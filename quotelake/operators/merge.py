@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from datetime import datetime
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -222,10 +222,11 @@ def action_at(write_time: datetime) -> Column:
 
 
 def _with_stored(rows: DataFrame, stored: DataFrame, spec: TableSpec, how: str) -> DataFrame:
-    others = F.struct(*(column for column in stored.columns if column not in spec.key))
-    return rows.join(stored.select(*spec.key, others.alias("stored")), list(spec.key), how)
+    packed = stored.selectExpr(*spec.key, f"struct(* EXCEPT ({', '.join(spec.key)})) AS stored")
+    return rows.join(packed, list(spec.key), how)
 
 
+@cache
 def _has_values_of(other: str, spec: TableSpec, as_spelled: bool = False, own: str = "") -> Column:
     """Whether a row's values equal those in the struct `other`; nulls and NaNs equal themselves."""
     tests = []

@@ -93,14 +93,7 @@ def check_rows(rows: DataFrame, spec: TableSpec, *more_faults: Column) -> DataFr
     gets its JSON, with the values as they were sent, as `line_text`.
     """
     require_columns(rows, spec.columns)
-    given, casts, faults = dict(rows.dtypes), {}, []
-    for field in spec.fields:
-        sent = F.col(field.name)
-        if given[field.name] != field.type.replace(" ", ""):
-            sent = F.col(f"_sent.{field.name}")
-            casts[field.name], fault = _conversion(field, sent, given[field.name])
-            faults.append(fault)
-        faults += _value_faults(field, sent)
+    casts, faults = _typing(spec, tuple(rows.dtypes))
     return (
         normalised(rows.withColumn("_sent", F.struct("*")).withColumns(casts), spec)
         .withColumn("faults", fault_list(*faults, *more_faults))
@@ -159,6 +152,22 @@ def audit(rows: DataFrame, spec: TableSpec, tenants: DataFrame) -> DataFrame:
     return totals.unpivot(["table_name", "row_count"], rules, "rule", "violations")
 
 
+@cache
+def _typing(
+    spec: TableSpec, sent_types: tuple[tuple[str, str], ...]
+) -> tuple[dict[str, Column], list[Column]]:
+    """The casts and faults of rows that also have their values as the struct `_sent`."""
+    given, casts, faults = dict(sent_types), {}, []
+    for field in spec.fields:
+        sent = F.col(field.name)
+        if given[field.name] != field.type.replace(" ", ""):
+            sent = F.col(f"_sent.{field.name}")
+            casts[field.name], fault = _conversion(field, sent, given[field.name])
+            faults.append(fault)
+        faults += _value_faults(field, sent)
+    return casts, faults
+
+
 def _conversion(field: Field, sent: Column, sent_type: str) -> tuple[Column, Column]:
     """A value of another type as the field's, or else null, and the fault that it then has."""
     is_whole = field.type in ("int", "bigint")
