@@ -219,6 +219,8 @@ CONFIRMATIONS = {
         name=f"{spec.name}_confirmed",
         fields=tuple(field for field in spec.fields if field.name in spec.key),
         bookkeeping=(SEQ,),
+        # Their rows are few and narrow, and would make tiny files by the week.
+        chunk_days=91,
     )
     for spec in (PROVIDER_BARS, SIGNALS)
 }

@@ -64,7 +64,7 @@ class DeleteReport(NamedTuple):
 
 
 def rows_near(incoming: DataFrame, *snapshots: Snapshot) -> list[DataFrame]:
-    """For tables with the same chunks, their rows in the ranges that `incoming` touches.
+    """For tables with the same key, their rows in the ranges that `incoming` touches.
 
     These are ranges of time, or else of the key.
     """
@@ -267,13 +267,13 @@ def finish_deletes(deleted: Mapping[str, int], tables: Iterable[Table]) -> Delet
 
 def _near(incoming: DataFrame, snapshots: Sequence[Snapshot]) -> tuple[list[DataFrame], Column]:
     """The rows of `rows_near`, and the condition for lying in one of the ranges."""
-    table = snapshots[0].table
+    spec = snapshots[0].table.spec
     if not any(snapshot.chunks for snapshot in snapshots):
         return [snapshot.table.scan([]) for snapshot in snapshots], F.lit(True)
-    column = table.spec.time_column or table.spec.key[0]
-    spans = Spans(incoming, column, table.chunk())
-    covered = spans.cover(column)
-    return [it.table.scan(it.files_in(spans.chunks)).where(covered) for it in snapshots], covered
+    column = spec.time_column or spec.key[0]
+    spans = Spans(incoming, column, *(snapshot.table.chunk() for snapshot in snapshots))
+    covered, touched = spans.cover(column), zip(snapshots, (spans.chunks, *spans.coarser_chunks))
+    return [it.table.scan(it.files_in(chunks)).where(covered) for it, chunks in touched], covered
 
 
 def _greatest_seq(rows: DataFrame) -> Column:

@@ -113,15 +113,19 @@ class Sequences:
         cuts: Sequence[int],
     ):
         self._spec = spec
-        values = ", ".join(field.name for field in spec.value_fields)
         row = f"struct({', '.join(name for name in deliveries.columns if name not in spec.key)})"
+        same = _has_values_of("before", spec)
+
+        def version(owner: str = "") -> str:
+            names = ("seq", *(field.name for field in spec.value_fields))
+            return f"struct({', '.join(owner + name for name in names)})"
+
         block = block_among(sorted({*cuts, last_seq} - {None}), F.col("seq"))
         in_block = Window.partitionBy(*spec.key, "block").orderBy("seq")
-        differs = (F.col("before.seq") < F.col("seq")) & ~_has_values_of("before", spec)
         self._compared = (
             deliveries.withColumn("block", block)
-            .withColumn("before", F.expr(f"lag(struct(seq, {values}))").over(in_block))
-            .withColumn("differs", differs)
+            .withColumn("before", F.expr(f"lag({version()})").over(in_block))
+            .withColumn("differs", (F.col("before.seq") < F.col("seq")) & ~same)
         )
         blocks = self._compared.groupBy(*spec.key, "block").agg(
             F.expr(f"min_by({row}, seq) AS opening"),
@@ -129,26 +133,27 @@ class Sequences:
             F.expr("count_if(differs) AS n_changes"),
             F.expr("max(seq) AS last_seq"),
         )
+
+        # A new block's first values meet those before it, and an old block's last the stored ones.
         is_old = F.col("stored").isNotNull() & (F.col("last_seq") <= last_seq).eqNullSafe(True)
+        closing = "coalesce(last_change, opening)"
         in_key = Window.partitionBy(*spec.key).orderBy("block")
-        action = (
-            F.when(F.col("is_old"), KEEP)
-            .when(F.expr("before IS NULL AND stored IS NULL"), INSERT)
-            .when(F.col("before").isNull() & _has_values_of("stored", spec), KEEP)
-            .when(F.col("before").isNotNull() & _has_values_of("before", spec), KEEP)
-            .otherwise(UPDATE)
+        before = F.coalesce(
+            F.expr(f"lag(if(is_old, NULL, {version(f'{closing}.')}))").over(in_key),
+            F.expr(f"if(stored IS NULL, NULL, {version('stored.')})"),
         )
-        self._openings = (
+        action = F.when(F.isnull("before"), INSERT).when(same, KEEP).otherwise(UPDATE)
+        self._blocks = (
             _with_stored(blocks, stored, spec, "left")
-            .select("*", "opening.*", is_old.alias("is_old"))
-            .withColumn("closing", F.coalesce("last_change", "opening"))
-            .withColumn("before", F.expr("lag(if(is_old, NULL, closing))").over(in_key))
+            .withColumn("is_old", is_old)
+            .withColumns({"before": before, "own": F.expr(f"if(is_old, {closing}, opening)")})
+            .select("*", "own.*")
             .withColumn(ACTION, action)
         )
 
     def effective(self) -> DataFrame:
         """`seq`, the table's columns and `ACTION` of each delivery that inserts or updates."""
-        spec, fresh = self._spec, self._openings.where("NOT is_old")
+        spec, fresh = self._spec, self._blocks.where("NOT is_old")
         later = self._compared.where("differs").join(fresh, [*spec.key, "block"], "semi")
         both = fresh.where(is_change()), later.withColumn(ACTION, F.lit(UPDATE))
         return reduce(DataFrame.union, (rows.select("seq", *spec.columns, ACTION) for rows in both))
@@ -159,38 +164,36 @@ class Sequences:
         `STALE` holds the last of its deliveries without effect, if that contradicts the stored row.
         A repeat of a key's whole history is therefore no fault.
         """
-        spec, opens = self._spec, f"if({ACTION} = '{KEEP}', NULL, opening)"
-        blocks = self._openings.selectExpr(
-            "*", f"if(is_old, NULL, coalesce(last_change, {opens})) AS effective"
-        )
-        folded = blocks.groupBy(*spec.key).agg(
-            F.expr("max_by(effective, if(effective IS NULL, NULL, block)) AS effective"),
-            F.expr(f"sum(if(is_old, 0, n_changes + int({ACTION} = '{UPDATE}'))) AS {UPDATES}"),
-            F.expr("min_by(received_at, block) AS first_received"),
+        effective = f"if(is_old, NULL, coalesce(last_change, if({ACTION} = '{KEEP}', NULL, own)))"
+        updates = f"{ACTION} = '{UPDATE}'"
+        folded = self._blocks.groupBy(*self._spec.key).agg(
+            F.expr(f"max_by({effective}, if({effective} IS NULL, NULL, block)) AS effective"),
+            F.expr(f"max_by(if({updates}, own, NULL), if(is_old, block, NULL)) AS {STALE}"),
+            F.expr(f"sum(if(is_old, 0, n_changes + int({updates}))) AS {UPDATES}"),
+            F.expr("min_by(coalesce(stored.created_at, received_at), block) AS created_at"),
             F.expr("max(last_seq) AS last_seq"),
             F.expr("max(if(is_old, last_seq, NULL)) AS last_old_seq"),
-            F.expr("max_by(closing, if(is_old, block, NULL)) AS old"),
-            F.expr("first(stored) AS stored"),
+            F.expr("first(zeroifnull(stored.update_count)) AS earlier_updates"),
+            F.expr(f"first(stored.{FILE}) AS {FILE}"),
         )
-        contradicts = F.col("old").isNotNull() & ~_has_values_of("stored", spec, own="old.")
         action = (
-            F.when(F.col("stored").isNull(), INSERT)
+            F.when(F.col(FILE).isNull(), INSERT)
             .when(F.col("effective").isNotNull(), UPDATE)
             .when(F.col("last_seq") == F.col("last_old_seq"), KEEP)
             .otherwise(CONFIRM)
         )
-        return folded.select(
-            *spec.key,
-            "effective.*",
-            "last_seq",
-            action.alias(ACTION),
-            UPDATES,
-            F.expr("coalesce(stored.created_at, first_received) AS created_at"),
-            F.expr("effective.received_at AS updated_at"),
-            F.expr(f"zeroifnull(stored.update_count) + {UPDATES} AS update_count"),
-            f"stored.{FILE}",
-            F.when(contradicts, F.col("old").withField("seq", F.col("last_old_seq"))).alias(STALE),
-        ).selectExpr("* EXCEPT (seq, last_seq)", "last_seq AS seq")
+        return (
+            folded.select(
+                *self._spec.key,
+                *("effective.*", "last_seq", "created_at", UPDATES, FILE),
+                action.alias(ACTION),
+                F.expr("effective.received_at AS updated_at"),
+                F.expr(f"earlier_updates + {UPDATES} AS update_count"),
+                F.col(STALE).withField("seq", F.col("last_old_seq")).alias(STALE),
+            )
+            .selectExpr("* EXCEPT (seq, last_seq)", "last_seq AS seq")
+            .where(f"{ACTION} != '{KEEP}' OR {STALE} IS NOT NULL")
+        )
 
 
 def combined_changes(

@@ -16,16 +16,21 @@ _MOST_RANGES = 8
 
 
 class Spans:
-    """The least and greatest value of `column` in each chunk that `rows` touch."""
+    """The least and greatest value of `column` in each chunk that `rows` touch.
 
-    def __init__(self, rows: DataFrame, column: str, chunk: Column):
+    `chunks` names those, and `coarser_chunks` the ones touched under each of some `coarser` rules.
+    """
+
+    def __init__(self, rows: DataFrame, column: str, chunk: Column, *coarser: Column):
         # Times travel as microseconds, which no time zone, calendar or year limit can alter.
         self._is_time = dict(rows.dtypes)[column] == "timestamp"
         value = F.unix_micros(column) if self._is_time else F.col(column)
-        spans = rows.groupBy(chunk.alias("chunk")).agg(F.min(value), F.max(value))
-        found = spans.withColumn("chunk", F.col("chunk").cast("string")).collect()
-        self.chunks = {name for name, _, _ in found}
-        self._ranges = sorted((least, greatest) for _, least, greatest in found)
+        names = [f"chunk_{number}" for number in range(1 + len(coarser))]
+        groups = rows.groupBy(*(rule.alias(name) for name, rule in zip(names, (chunk, *coarser))))
+        spans = groups.agg(F.min(value), F.max(value))
+        found = spans.withColumns({name: F.col(name).cast("string") for name in names}).collect()
+        self.chunks, *self.coarser_chunks = ({row[name] for row in found} for name in names)
+        self._ranges = sorted(row[-2:] for row in found)
 
     def cover(self, column: str, longer_by: timedelta | None = None) -> Column:
         """A condition that holds at least where `column` lies in a span, both ends included."""
