@@ -4,15 +4,17 @@ Every bucket of `subwords` has a vector, a document is the mean of its features'
 softmax layer turns that mean into the probabilities of the labels 0 and 1.
 
 Training is stochastic gradient descent on the executors. In each pass, every shard of the examples
-improves a copy of the model example by example, and Spark averages the copies block by block
+improves a copy of the model example by example, and Spark averages their changes block by block
 (McDonald, Hall and Mann, 2010). Only the model, whose size is fixed, reaches the driver.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +24,11 @@ from pyspark.sql import functions as F
 from quotelake.llm.batches import slices, to_buffers
 from quotelake.llm.expressions import doc_id, whole_text
 from quotelake.llm.subwords import Subwords
-from quotelake.session import scratch_folder
+from quotelake.session import checkpointed_with, scratch_folder
 
 _LABELS = 2
 _BLOCKS = 16
-_EXAMPLES = "draw long, label int, buckets array<int>, shares array<float>"
+_EXAMPLES = "shard long, label int, buckets array<int>, shares array<float>"
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ class Training:
 
 @dataclass(frozen=True, eq=False)
 class QualityModel:
-    """`weights` has a row per bucket, a row per label, and a last row that starts with the biases."""
+    """`weights` has a row per bucket, one per label, and a last one that starts with the biases."""
 
     subwords: Subwords
     weights: np.ndarray
@@ -79,12 +81,15 @@ def fit_quality_model(labelled: DataFrame, training: Training = Training()) -> Q
     draws = np.random.default_rng(training.seed)
     model.output[:] = draws.normal(0, training.dimensions**-0.5, model.output.shape)
 
-    path = scratch_folder(spark)
-    _examples(labelled, training.subwords).write.parquet(path, compression="zstd")
-    examples = spark.read.schema(_EXAMPLES).parquet(path)
-    shards = math.ceil(examples.count() / training.shard_examples)
-    for number in range(training.passes if shards else 0):
-        model = _after_pass(model, examples, shards, training, number)
+    usable = labelled.where(F.col("label").isin(0, 1))
+    texts = usable.select(F.col("label").cast("int"), whole_text().alias("text")).distinct()
+    texts, (count,) = checkpointed_with(texts, F.count("*"))
+    if not count:
+        return model
+    path, shards = scratch_folder(spark), math.ceil(count / training.shard_examples)
+    _in_shards(texts, shards, training.subwords).write.parquet(path, compression="zstd")
+    for number in range(training.passes):
+        model = _after_pass(model, spark.read.schema(_EXAMPLES).parquet(path), training, number)
     return model
 
 
@@ -130,54 +135,59 @@ def descend(
     model.bias[:] -= rate * errors
 
 
-def _examples(labelled: DataFrame, subwords: Subwords) -> DataFrame:
+def _in_shards(texts: DataFrame, shards: int, subwords: Subwords) -> DataFrame:
+    """The examples' features, shard after shard, so that no pass has to shuffle them."""
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             offsets, *bags = subwords.bags(batch["text"])
             lists = [pa.ListArray.from_arrays(offsets, it) for it in bags]
-            names = ["draw", "label", "buckets", "shares"]
-            yield pa.record_batch([batch["draw"], batch["label"], *lists], names)
+            names = ["shard", "label", "buckets", "shares"]
+            yield pa.record_batch([batch["shard"], batch["label"], *lists], names)
 
+    draw = F.xxhash64("label", "text")
     return (
-        labelled.where(F.col("label").isin(0, 1))
-        .select(F.col("label").cast("int"), whole_text().alias("text"))
-        .distinct()
-        .withColumn("draw", F.xxhash64("label", "text"))
+        texts.withColumn("shard", F.pmod(draw, F.lit(shards)))
+        .repartitionById(shards, F.col("shard").cast("int"))
+        .sortWithinPartitions(draw)
         .mapInArrow(describe, _EXAMPLES)
     )
 
 
 def _after_pass(
-    model: QualityModel, examples: DataFrame, shards: int, training: Training, number: int
+    model: QualityModel, examples: DataFrame, training: Training, number: int
 ) -> QualityModel:
     """The mean of the shards' models. A task that is run again takes exactly the same steps."""
     shared = examples.sparkSession.sparkContext.broadcast(model.weights)
-    steps = training.shard_examples
-    rates = training.learning_rate * (1 - (number + np.arange(steps) / steps) / training.passes)
-
-    def improve(shard: pa.Table) -> pa.Table:
-        own = QualityModel(training.subwords, shared.value.copy())
-        draws = np.random.default_rng([training.seed, number])
-        order = draws.permutation(np.argsort(shard["draw"].to_numpy()))
-        order = np.resize(order, max(steps, len(order)))
-        labels, bags = shard["label"].to_numpy(), (shard["buckets"], shard["shares"])
-        for at, rate in zip(order, np.linspace(rates[0], rates[-1], len(order)).tolist()):
-            descend(own, *(it[at].values.to_numpy() for it in bags), labels[at], rate)
-        blocks = [block.tobytes() for block in np.array_split(own.weights, _BLOCKS)]
-        return pa.table({"block": np.arange(_BLOCKS), "weights": blocks})
-
-    def average(key: tuple, copies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rates = [training.learning_rate * (1 - it / training.passes) for it in (number, number + 1)]
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for shard, label, *bag in zip(*batch.columns):
+                yield shard.as_py(), *(it.values.to_numpy() for it in bag), label.as_py()
+
+    def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, (*shard,) in itertools.groupby(unpacked(batches), itemgetter(0)):
+            own = QualityModel(training.subwords, shared.value.copy())
+            order = np.random.default_rng([training.seed, number]).permutation(len(shard))
+            order = np.resize(order, max(training.shard_examples, len(shard)))
+            for at, rate in zip(order, np.linspace(*rates, len(order), endpoint=False).tolist()):
+                descend(own, *shard[at][1:], rate)
+            change = (own.weights - shared.value).astype(np.float16)
+            blocks = [block.tobytes() for block in np.array_split(change, _BLOCKS)]
+            yield pa.record_batch({"block": np.arange(_BLOCKS), "change": blocks})
+
+    def average(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, count = 0.0, 0
-        for batch in copies:
-            weights = to_buffers(batch["weights"])[1].view(np.float32).reshape(len(batch), -1)
-            total, count = total + weights.sum(axis=0, dtype=np.float64), count + len(batch)
+        for batch in batches:
+            changes = to_buffers(batch["change"])[1].view(np.float16).reshape(len(batch), -1)
+            total, count = total + changes.sum(axis=0, dtype=np.float64), count + len(batch)
         mean = (total / count).astype(np.float32)
-        yield pa.record_batch({"block": [key[0].as_py()], "weights": [mean.tobytes()]})
+        yield pa.record_batch({"block": [key[0].as_py()], "change": [mean.tobytes()]})
 
-    schema = "block long, weights binary"
-    dealt = examples.withColumn("shard", F.pmod(F.xxhash64("draw", F.lit(number)), F.lit(shards)))
-    copies = dealt.groupBy("shard").applyInArrow(improve, schema)
-    blocks = copies.groupBy("block").applyInArrow(average, schema).toArrow().sort_by("block")
+    schema = "block long, change binary"
+    means = examples.mapInArrow(improve, schema).groupBy("block").applyInArrow(average, schema)
+    change = to_buffers(means.toArrow().sort_by("block")["change"].combine_chunks())[1]
     shared.unpersist()
-    weights = to_buffers(blocks["weights"].combine_chunks())[1].view(np.float32)
-    return replace(model, weights=weights.reshape(model.weights.shape))
+    weights = model.weights + change.view(np.float32).reshape(model.weights.shape)
+    return replace(model, weights=weights)
