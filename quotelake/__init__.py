@@ -1,3 +1,3 @@
 """A multi-tenant store and analytics library for market time series, built on PySpark."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -84,7 +84,7 @@ def stream_bounded_batches(
     records.flush()
     names = ("bar_rows", "fundamental_rows", "news_rows", "option_rows")
     return (
-        received.read(spark, buffer.BATCH_SCHEMA)
+        outlets.read_published(spark, received.path, buffer.BATCH_SCHEMA)
         .groupBy("batch_no")
         .agg(
             F.min("line_id").alias("first_line_id"),

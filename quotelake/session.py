@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -46,6 +47,8 @@ _PREFERRED_SETTINGS = {
     "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
     "spark.sql.optimizer.runtime.bloomFilter.numBits": "33554432",
 }
+# Spark refuses the second of two threads that register a data source at the same time.
+_REGISTRATION = threading.Lock()
 
 
 def build_session(
@@ -83,7 +86,8 @@ def activated(spark: SparkSession) -> SparkSession:
 
 def registered(spark: SparkSession, source: type[DataSource]) -> str:
     """The format name of a Python data source, which this thread can now use in `spark`."""
-    activated(spark).dataSource.register(source)
+    with _REGISTRATION:
+        activated(spark).dataSource.register(source)
     return source.name()
 
 

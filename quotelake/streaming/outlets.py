@@ -110,17 +110,18 @@ class ParquetOutlet:
             if file.is_file:
                 self._files.files.delete_file(file.path)
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The rows that have been published."""
-        manifests = Folder(spark, f"{self.path}/commits").read("attempts array<string>", "json")
-        attempts = manifests.select(F.explode("attempts")).collect()
-        paths = [f"{self.path}/files/{attempt}.parquet" for (attempt,) in attempts]
-        return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
-
     def _file(self, attempt: str) -> str:
         return f"{self._files.root}/{attempt}.parquet"
 
 
+def read_published(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows that the `ParquetOutlet` in the folder `path` has published."""
+    manifests = Folder(spark, f"{path}/commits").read("attempts array<string>", "json")
+    attempts = manifests.select(F.explode("attempts")).collect()
+    files = [f"{path}/files/{attempt}.parquet" for (attempt,) in attempts]
+    return spark.read.schema(schema).parquet(*files) if files else no_rows(spark, schema)
+
+
 def deliver(
     store: Store,
     name: str,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.retries import RetryPolicy
 from quotelake.functions.times import SECOND
 from quotelake.streaming import buffer, runner
-from quotelake.streaming.outlets import ParquetOutlet, deliver
+from quotelake.streaming.outlets import ParquetOutlet, deliver, read_published
 from tests.support import arrive, landed, read_parts, records, signal, values
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -53,7 +53,7 @@ def send(store, tmp_path):
 
 
 def published(store, outlet):
-    return values(outlet.read(store.spark, "seq long"), "seq")
+    return values(read_published(store.spark, outlet.path, "seq long"), "seq")
 
 
 def portions(outlet):
@@ -105,7 +105,7 @@ def land(spark, tmp_path):
 
 
 def batches_in(store):
-    received = ParquetOutlet(store.topic("out")).read(store.spark, buffer.BATCH_SCHEMA)
+    received = read_published(store.spark, store.topic("out").path, buffer.BATCH_SCHEMA)
     batches = received.groupBy("batch_no").agg(F.sort_array(F.collect_list("line_id")).alias("ids"))
     return values(batches, "batch_no", "ids")
 

@@ -1,9 +1,15 @@
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 
 from quotelake import session
+from quotelake.functions.retries import RetryPolicy
 from quotelake.sources.rows import from_records
+from quotelake.streaming import outlets, queues
+from quotelake.streaming.row_source import BoundedParquet
 from tests.support import START, values
 
 
@@ -34,6 +40,13 @@ def test_a_prepared_session_keeps_its_own_tuning(spark):
     assert own.conf.get("spark.sql.inMemoryColumnarStorage.compressed") == "true"
 
 
+def test_task_code_can_be_loaded_where_this_package_is_not_installed(store, tmp_path):
+    outlet, queue = outlets.ParquetOutlet(store.topic("out")), queues._Queue(1, 1, 1, True)
+    shipped = cloudpickle.dumps([BoundedParquet, outlets.TwoPhase, outlet, RetryPolicy(), queue])
+    load = "import pickle, sys; sys.modules['quotelake'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
+
+
 def test_records_may_be_dicts_or_objects(spark):
     given = [{"ts": "2025-01-02", "price": 0.125}, None, SimpleNamespace(ts=START)]
     rows = from_records(spark, given, "ts timestamp, price decimal(4,2)", first_seq=5)
