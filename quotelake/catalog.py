@@ -72,6 +72,8 @@ RUN_OUTCOMES = ("success", "failure", "cancelled")
 
 SEQ = Field("seq", "bigint")
 LOAD_ID = Field("load_id", "bigint")
+# The feed whose `seq` a row has; null for the numbers of landed lines.
+NUMBERED_BY = Field("numbered_by")
 RECEIVED_AT = Field("received_at", "timestamp")
 
 _PRICE_TYPE = "decimal(20,8)"
@@ -106,7 +108,7 @@ BARS = TableSpec(
     "bars",
     fields=(_TS, _TENANT, _VENDOR, _SYMBOL, _TIMEFRAME, *_BAR_VALUES),
     key=("ts", "tenant_id", "vendor", "symbol", "timeframe"),
-    bookkeeping=_AUDIT,
+    bookkeeping=(*_AUDIT, NUMBERED_BY),
     time_column="ts",
     chunk_days=7,
     series=("tenant_id", "vendor", "symbol", "timeframe"),

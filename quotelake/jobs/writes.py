@@ -97,7 +97,7 @@ def apply_changes(
     """Commit the result of a merge operator.
 
     Keys that it only confirms are noted in `confirmed`, and its stale deliveries go to `on_stale`.
-    Both happen first, so a batch that stops half way is repeated and finds them done.
+    Both precede the commit, so a batch that stops half way is repeated and finds them done.
     """
     if not snapshot.chunks:
         return add_rows(snapshot, outcomes, mark, are_changes=True)

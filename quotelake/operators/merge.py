@@ -15,7 +15,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.catalog import TableSpec
+from quotelake.catalog import NUMBERED_BY, TableSpec
 from quotelake.functions.json_values import same_json
 from quotelake.operators.ordered import block_among
 from quotelake.sources.table import FILE
@@ -45,14 +45,19 @@ def upsert_changes(
     """Insert new keys and overwrite all values of known ones; `incoming` has each key once.
 
     With `only_changed`, a row whose values are stored already keeps its `updated_at`. With
-    `only_newer`, a row is ignored unless its `seq` is above the stored one, so the outcome does
-    not depend on the order in which batches arrive. A known key keeps its values in the columns
-    `spared`. Rows without effect are left out, except those that `only_confirms` finds.
+    `only_newer`, a row is ignored unless its `seq` is above the stored one, so the outcome does not
+    depend on the order in which batches arrive; between two feeds, the later write wins. A known
+    key keeps its values in the columns `spared`. Rows without effect are left out, except those
+    that `only_confirms` finds.
     """
     paired = _with_stored(incoming, stored, spec, "left")
     action = F.when(F.col("stored").isNull(), INSERT)
     if only_newer:
-        action = action.when(F.col("seq") <= F.col("stored.seq"), KEEP)
+        outdated = F.col("seq") <= F.col("stored.seq")
+        if NUMBERED_BY in spec.bookkeeping:
+            own = NUMBERED_BY.name if NUMBERED_BY.name in incoming.columns else "NULL"
+            outdated &= F.expr(f"{own} <=> stored.{NUMBERED_BY.name}")
+        action = action.when(outdated, KEEP)
     if only_changed and "seq" in incoming.columns:
         is_later = F.coalesce(F.col("seq") > F.col("stored.seq"), F.isnotnull("seq"))
         action = action.when(is_later & _has_values_of("stored", spec, only_newer), CONFIRM)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quotelake.catalog import (
     BARS,
     KINDS,
+    NUMBERED_BY,
     PROVIDER_BARS,
     SIGNALS,
     TENANTS,
@@ -86,9 +87,9 @@ def start_tenant_feed(
 ) -> runner.Running:
     """Stream a provider's numbered bars, from any source, into the bars of a tenant (name or id).
 
-    No batch has more than `max_rows` rows. A bar's greatest `seq` overwrites all its values, so a
-    series should have no second numbered source. A row with a value that its column cannot hold
-    becomes a dead letter as it was sent. The write log has the counts of each batch.
+    No batch has more than `max_rows` rows. A bar's greatest `seq` in this feed overwrites all its
+    values, also those that another feed or a load has written. A row with a value that its column
+    cannot hold becomes a dead letter as it was sent. The write log has the counts of each batch.
     """
     require_columns(feed, [*PROVIDER_BARS.columns, "seq"])
     tenant_id = resolve_tenant(store.read(TENANTS), tenant)
@@ -175,7 +176,8 @@ def _store_tenant_feed(
 ) -> WriteReport:
     def write(valid: DataFrame) -> WriteReport:
         last = keep_last(valid.select(*BARS.columns, "seq"), BARS.key, "seq")
-        return upsert(store.table(BARS), last, only_newer=True, mark=mark)
+        numbered = last.withColumn(NUMBERED_BY.name, F.lit(name))
+        return upsert(store.table(BARS), numbered, only_newer=True, mark=mark)
 
     bars = as_tenant_bars(feed, tenant_id, "seq", F.struct("*").alias("delivery"))
     as_sent = F.when(~is_valid(), json_line("delivery.*"))

@@ -12,11 +12,22 @@ from pyspark.sql import functions as F
 
 from quotelake.catalog import BARS
 from quotelake.jobs import write_log
+from quotelake.jobs.ingest import ingest_lines
 from quotelake.jobs.writes import WriteReport, insert_absent
 from quotelake.sources.dataset import SCHEMAS
 from quotelake.streaming import ingest, runner
 from quotelake.streaming.row_source import RowReader, TaskFolder
-from tests.support import arrive, bar, delivery, frame, read_parts, signal, stop_at_commit, values
+from tests.support import (
+    arrive,
+    bar,
+    delivery,
+    frame,
+    landed,
+    read_parts,
+    signal,
+    stop_at_commit,
+    values,
+)
 
 ONCE = runner.Batching(every=None)
 
@@ -95,7 +106,8 @@ def test_one_large_file_is_followed_in_bounded_batches_and_resumed_midway(spark,
 
 def test_a_feed_reaches_a_tenants_bars_once_across_a_stop(spark, tenant_store, tmp_path):
     store = tenant_store
-    insert_absent(store.table(BARS), frame(spark, BARS, [bar(), bar(tenant_id="t2")]))
+    insert_absent(store.table(BARS), frame(spark, BARS, [bar(tenant_id="t2")]))
+    ingest_lines(store, BARS, landed(spark, [bar()], first_id=1000))
     acme = {"provider": "acme_live_2", "bar_interval": "1min", "symbol": "aaa"}
     feed = [
         delivery(9, **acme, close_price=2.000000005, volume=None),
@@ -118,7 +130,7 @@ def test_a_feed_reaches_a_tenants_bars_once_across_a_stop(spark, tenant_store, t
         ("t1", "p", "1h", Decimal("1.5"), 7, 0),
         ("t2", "acme", "1m", 1, 10, None),
     ]
-    written = write_log.entries(store).where("status = 'success'")
+    written = write_log.entries(store).where("coordinator_id = 'feed' AND status = 'success'")
     counts = values(written, "batch_id", "submitted", "batch_rows", "rejected")
     assert counts == [(0, 2, 1, 1), (1, 2, 1, 1), (2, 1, 1, 0)]
     letters = map(json.loads, read_parts(store.dead_letters("feed").path))
