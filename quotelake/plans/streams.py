@@ -102,7 +102,7 @@ def stream_news_to_outlet(spark: SparkSession, data_dir: str, *, max_rows: int =
     subscriber = outlets.ParquetOutlet(store.topic("news"))
     for stream in replay(data["news"], F.col("updated_at"), f"{store.root}/replay", BATCHING):
         runner.drain(outlets.deliver(store, "news", stream, subscriber, batching))
-    return subscriber.read(spark, SCHEMAS["news"])
+    return outlets.read_published(spark, subscriber.path, SCHEMAS["news"])
 
 
 def stream_feed_to_tenant_bars(

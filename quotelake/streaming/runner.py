@@ -71,7 +71,11 @@ class Batching:
 
 @dataclass(frozen=True)
 class Chain:
-    """Queries of which each feeds the next, handled like a single one."""
+    """Queries of which each feeds the next, handled like a single one.
+
+    A Python source cannot say where what is there ends. So a chain that is to run only `until_idle`
+    is stopped by `awaitTermination`.
+    """
 
     queries: Sequence[StreamingQuery]
     until_idle: bool
@@ -83,6 +87,8 @@ class Chain:
 
     def processAllAvailable(self) -> None:
         for query in self.queries:
+            # The first call may end on a look at the source that began before the input was there.
+            query.processAllAvailable()
             query.processAllAvailable()
 
     def awaitTermination(self) -> None:
