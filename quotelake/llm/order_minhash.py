@@ -6,13 +6,16 @@ entry of the signature takes the few k-mers that are least under one random orde
 into text order, and hashes that tuple. Two texts agree in an entry only if they have the same least
 k-mers in the same order. Everything here is a built-in column expression.
 
-Each entry's order starts with the k-mers whose hashes lie in that entry's own part of the hash
-range, so one sort serves all entries of a long text. The other k-mers follow by a hash seeded with
-the entry's number, which keeps the entries of a short text independent.
+The range of hashes is cut into as many parts as there are entries. An entry's order runs through
+its own part first, and then through the others in a sequence seeded with its number. So one sort
+serves all entries, and yet they are drawn apart even in a short text, which leaves most parts
+empty.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +27,12 @@ from quotelake.llm.expressions import (
     window,
     window_hashes,
     with_position,
+    words,
 )
 from quotelake.llm.frames import staged, unused_name
 
 _ENTRY_DIGITS = 8
-# A word of up to 32 characters, or else a single character.
-_UNIT = r"(?<!\S)\S{1,32}+(?!\S)|\S"
+_LONGEST_WORD = 32
 
 
 def with_fingerprint(
@@ -50,26 +53,23 @@ def with_fingerprint(
     """
     if k < 2 or tuple_size < 1 or entries < 1:
         raise ValueError("k must be at least 2, tuple_size and entries at least 1")
-    padded, ranked, cuts = (unused_name(rows, f"{name}_{it}") for it in ("words", "kmers", "cuts"))
-    units = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_UNIT), 0)
+    padded, ranked = unused_name(rows, f"{name}_words"), unused_name(rows, f"{name}_kmers")
     padding = F.array_repeat(F.lit(""), k - 1)
+    units = bind(words(F.coalesce(text, F.lit(""))), _units)
     rows = staged(rows, padded, F.concat(padding, units, padding))
     rows = staged(rows, ranked, F.sort_array(window_hashes(F.col(padded), k)))
     rows = staged(rows, ranked, F.sort_array(_numbered(F.col(ranked))))
-    origins = constant([(n << 64) // entries - (1 << 63) for n in range(entries)], "array<long>")
-    firsts = F.transform(origins, lambda origin: count_below(F.col(ranked), origin))
-    rows = staged(rows, cuts, F.array_append(firsts, F.size(ranked)))
 
-    def entry(number: Column) -> Column:
-        least = _least(F.col(ranked), F.col(cuts), number, tuple_size)
-        in_text_order = F.sort_array(F.transform(least, position_part))
+    def entry(least: Column) -> Column:
+        in_text_order = F.sort_array(F.slice(least, 1, tuple_size))
         kmers = F.transform(in_text_order, lambda at: F.xxhash64(*window(F.col(padded), at, k)))
         hashed = F.shiftrightunsigned(F.xxhash64(kmers), 64 - 4 * _ENTRY_DIGITS)
         return F.lpad(F.hex(hashed), _ENTRY_DIGITS, "0")
 
-    numbers = F.sequence(F.lit(0), F.lit(entries - 1))
-    signature = F.lower(F.array_join(F.transform(numbers, entry), ""))
-    return staged(rows, name, signature).drop(padded, ranked, cuts)
+    firsts = _firsts_of_parts(F.col(ranked), entries, tuple_size)
+    by_entry = bind(firsts, lambda it: _firsts_of_orders(it, entries, tuple_size))
+    signature = F.lower(F.array_join(F.transform(by_entry, entry), ""))
+    return staged(rows, name, signature).drop(padded, ranked)
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -83,6 +83,23 @@ def likeness(left: Column, right: Column) -> Column:
     )
 
 
+def order_of_parts(entry: int, entries: int) -> list[int]:
+    """The parts of the range of hashes, in the order in which an entry runs through them."""
+    others = (part for part in range(entries) if part != entry)
+    return [entry, *sorted(others, key=lambda it: hashlib.sha256(b"%d:%d" % (entry, it)).digest())]
+
+
+def _units(all_words: Column) -> Column:
+    def is_long(word: Column) -> Column:
+        return (F.octet_length(word) > _LONGEST_WORD) & (F.length(word) > _LONGEST_WORD)
+
+    def units(word: Column) -> Column:
+        return F.when(is_long(word), F.split(word, "")).otherwise(F.array(word))
+
+    cut = F.flatten(F.transform(all_words, units))
+    return F.when(F.exists(all_words, is_long), cut).otherwise(all_words)
+
+
 def _numbered(kmers: Column) -> Column:
     """Sorted k-mers, with each repeat hashed anew together with its occurrence number."""
 
@@ -94,14 +111,29 @@ def _numbered(kmers: Column) -> Column:
     return F.transform(kmers, number)
 
 
-def _least(ranked: Column, cuts: Column, number: Column, count: int) -> Column:
-    """The first `count` k-mers in the order of the entry `number`, whose own lie between `cuts`."""
+def _firsts_of_parts(ranked: Column, parts: int, count: int) -> Column:
+    """For each part of the range of hashes, the positions of its least `count` k-mers, or fewer."""
 
-    def reseeded(kmer: Column) -> Column:
-        return with_position(F.xxhash64(hash_part(kmer), number), position_part(kmer))
+    def firsts(cuts: Column, end: Column, part: Column) -> Column:
+        start = F.coalesce(F.get(cuts, part - 1), F.lit(0))
+        least = F.slice(ranked, start + 1, F.least(end - start, F.lit(count)))
+        return F.transform(least, position_part)
 
-    first, end = cuts[number], cuts[number + 1]
-    own = F.slice(ranked, first + 1, F.least(end - first, F.lit(count)))
-    others = F.concat(F.slice(ranked, F.lit(1), first), F.slice(ranked, end + 1, F.size(ranked)))
-    filling = F.slice(F.sort_array(F.transform(others, reseeded)), F.lit(1), count - (end - first))
-    return F.when(end - first >= count, own).otherwise(F.concat(own, filling))
+    limits = constant([(n << 64) // parts - (1 << 63) for n in range(1, parts)], "array<long>")
+    ends = F.array_append(F.transform(limits, lambda it: count_below(ranked, it)), F.size(ranked))
+    return bind(ends, lambda cuts: F.transform(cuts, lambda end, part: firsts(cuts, end, part)))
+
+
+def _firsts_of_orders(firsts: Column, entries: int, count: int) -> Column:
+    """For each entry, the `firsts` of enough parts in its order to make `count` of them."""
+
+    def enough(own: Column, order: Column, filled: Column) -> Column:
+        parts = F.slice(F.array_intersect(order, filled), 1, count)
+        several = F.flatten(F.transform(parts, lambda part: firsts[part]))
+        return F.when(F.size(own) == count, own).otherwise(several)
+
+    orders = constant([order_of_parts(n, entries) for n in range(entries)], "array<array<int>>")
+    filled = F.filter(orders[0], lambda part: F.size(firsts[part]) > 0)
+    return bind(
+        filled, lambda it: F.zip_with(firsts, orders, lambda own, order: enough(own, order, it))
+    )

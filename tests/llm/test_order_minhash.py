@@ -5,7 +5,7 @@ from collections import Counter
 import xxhash
 from pyspark.sql import functions as F
 
-from quotelake.llm.order_minhash import likeness, with_fingerprint
+from quotelake.llm.order_minhash import likeness, order_of_parts, with_fingerprint
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose, words_of
 
@@ -27,15 +27,10 @@ def brute_force(text, k=5, tuple_size=2, entries=64):
         numbered = chained_hash([struct.pack("<q", kmer), struct.pack("<i", seen[kmer])])
         priorities.append(numbered >> 31 << 31 if seen[kmer] else kmer)
         seen[kmer] += 1
-
-    def rank(priority, number):
-        if (priority + 2**63) * entries >> 64 == number:
-            return 0, priority
-        return 1, chained_hash([struct.pack("<q", priority), struct.pack("<i", number)]) >> 31
-
-    signature = ""
+    signature, parts = "", [(priority + 2**63) * entries >> 64 for priority in priorities]
     for number in range(entries):
-        least = sorted(range(len(kmers)), key=lambda at: rank(priorities[at], number))
+        turns = {part: turn for turn, part in enumerate(order_of_parts(number, entries))}
+        least = sorted(range(len(kmers)), key=lambda at: (turns[parts[at]], priorities[at]))
         entry = chained_hash(struct.pack("<q", kmers[at]) for at in sorted(least[:tuple_size]))
         signature += f"{entry % 2**64 >> 32:08x}"
     return signature
