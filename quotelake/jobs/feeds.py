@@ -132,7 +132,7 @@ def replay_dead_letters(
             .drop("malformed", "item_text")
         )
         write = partial(apply_in_any_order, store, spec, now=now)
-        replay = partial(route, checked, write, partial(quarantine, store, spec))
+        replay = partial(route, checked, write, partial(quarantine, store, spec, from_files=True))
         return ReplayReport(logged(store, spec.name, replay), skipped)
 
 

@@ -264,6 +264,7 @@ def _load(
     spared: Sequence[str] = (),
 ) -> WriteReport:
     write = partial(upsert_last, store.table(spec), order=order, now=now, spared=spared, mark=mark)
-    load = partial(route, checked, write, partial(quarantine, store, spec))
+    set_aside = partial(quarantine, store, spec, from_files="file_path" in order)
+    load = partial(route, checked, write, set_aside)
     # The batches of a stream, which have marks, are logged by the stream.
     return load() if mark else logged(store, kind_of(spec), load)

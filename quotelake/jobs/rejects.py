@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.catalog import TableSpec
 from quotelake.functions.json_values import stable_id
 from quotelake.functions.times import instant
 from quotelake.jobs.writes import WriteReport, add_rows
+from quotelake.operators.ordered import over_preceding
 from quotelake.operators.validation import is_valid
 from quotelake.session import checkpointed_with
 from quotelake.sources.store import Store
 
 _ORIGIN = ("session_tenant", "file_path", "line_id", "item", "line_text")
+# A file may repeat one bad line without end, so its copies are counted in stretches of lines.
+_LINES_PER_BLOCK = 1 << 20
 
 logger = logging.getLogger(__name__)
 
@@ -45,9 +48,14 @@ def route(
     return report
 
 
-def quarantine(store: Store, spec: TableSpec, rejects: DataFrame) -> WriteReport:
+def quarantine(
+    store: Store, spec: TableSpec, rejects: DataFrame, *, from_files: bool = False
+) -> WriteReport:
     """Keep rejected input with its faults. The same input is kept once, however often it comes.
 
+    The `line_id` of a line read straight `from_files` depends on how Spark dealt them to tasks.
+    Such a line is known instead by its file, its text and the number of equal rejects before it.
+
     A load adds few files of its own. Their statistics of paths and line numbers let a later load
     pass over those that cannot hold any of its rejects.
     """
@@ -57,8 +65,8 @@ def quarantine(store: Store, spec: TableSpec, rejects: DataFrame) -> WriteReport
         "file_path": F.lit(None).cast("string"),
         "line_id": (F.col("seq") if "seq" in rejects.columns else F.lit(None)).cast("bigint"),
     }
-    rows = rejects.select(
-        stable_id(*origin).alias("reject_id"),
+    rows = _with_reject_ids(rejects, origin, from_files).select(
+        "reject_id",
         *origin,
         *(value.alias(name) for name, value in place.items() if name not in origin),
         "faults",
@@ -67,13 +75,23 @@ def quarantine(store: Store, spec: TableSpec, rejects: DataFrame) -> WriteReport
     table, new = store.quarantine(spec), rows.dropDuplicates(["reject_id"])
     snapshot = table.snapshot()
     if snapshot.chunks:
-        earlier = table.scan(snapshot.files).where(_among_places_of(rows))
+        lasting = ["file_path"] if from_files else list(place)
+        earlier = table.scan(snapshot.files).where(_among_places_of(rows, lasting))
         new = new.join(earlier, "reject_id", "anti")
     return add_rows(snapshot, new, in_ranges=False)
 
 
-def _among_places_of(rows: DataFrame) -> Column:
-    names, inside = ("file_path", "line_id"), F.lit(True)
+def _with_reject_ids(rejects: DataFrame, origin: Sequence[str], from_files: bool) -> DataFrame:
+    if not from_files:
+        return rejects.withColumn("reject_id", stable_id(*origin))
+    texts = rejects.withColumn("_content", stable_id(*(it for it in origin if it != "line_id")))
+    block = F.expr(f"line_id div {_LINES_PER_BLOCK}")
+    counted = over_preceding(texts, ["_content"], ["line_id"], block, _equals=(F.sum, F.lit(1)))
+    return counted.withColumn("reject_id", stable_id("_content", "_equals"))
+
+
+def _among_places_of(rows: DataFrame, names: Sequence[str]) -> Column:
+    inside = F.lit(True)
     spans = (F.struct(F.every(F.isnotnull(name)), F.min(name), F.max(name)) for name in names)
     for name, (is_known, least, greatest) in zip(names, rows.agg(*spans).first()):
         if is_known:

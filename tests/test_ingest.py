@@ -18,6 +18,7 @@ from quotelake.sources.csv_files import CsvFormat, read_csv_records
 from quotelake.sources.dead_letters import read_dead_letters
 from quotelake.sources.ndjson import FILE_ORDER, read_lines
 from quotelake.sources.rows import from_records
+from quotelake.sources.store import Store
 from tests.support import START, as_line, at, bar, frame, landed, records, values, write_lines
 
 
@@ -214,6 +215,25 @@ def test_a_load_of_many_files_adds_one_file_to_the_quarantine(tenant_store, tmp_
     assert (quarantine.read().count(), len(quarantine.snapshot().files)) == (80, 2)
 
 
+def test_bad_lines_are_kept_once_however_their_file_is_dealt_to_tasks(tenant_store, tmp_path):
+    def load(task_bytes):
+        session = tenant_store.spark.newSession()
+        session.conf.set("spark.sql.files.minPartitionNum", "1")
+        session.conf.set("spark.sql.files.maxPartitionBytes", task_bytes)
+        drops = tmp_path / "drops"
+        ingest.ingest_ndjson(Store(session, tenant_store.root), "bars", drops, "t1")
+        lines = read_lines(session, drops).where("file_path LIKE '%/a.ndjson'")
+        return tuple(values(lines, "line_id"))
+
+    write_lines(tmp_path / "drops/a.ndjson", ["{cut", bar(), "{cut"])
+    alone = load("128m")
+    write_lines(tmp_path / "drops/b.ndjson", [bar(), bar(), "{cut"])
+    behind_a_larger_file, in_splits = load("128m"), load("100")
+    assert len({alone, behind_a_larger_file, in_splits}) == 3
+    kept = values(tenant_store.quarantine(BARS).read(), F.substring_index("file_path", "/", -1))
+    assert kept == ["a.ndjson", "a.ndjson", "b.ndjson"]
+
+
 def test_gzip_under_a_plain_name_is_refused(tenant_store, tmp_path):
     (tmp_path / "bars.ndjson").write_bytes(gzip.compress(as_line(bar()).encode()))
     with pytest.raises(Exception, match="bars.ndjson is gzip"):
