@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotelake.session import computed_once
 
 HOT_KEYS = 4096
+MAX_BROADCAST_ROWS = 3_000_000
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -26,6 +27,11 @@ def staged(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return computed_once(rows.withColumn(name, value), name, F.col(name))
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table of a few numbers a row can go to all tasks, so that no text moves."""
+    return table.count() <= MAX_BROADCAST_ROWS
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left-join `rows` to `table` without gathering the rows of a frequent key in one task.
 

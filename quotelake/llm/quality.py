@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.arrays import constant
 from quotelake.llm.expressions import bind, doc_id, run_lengths, whole_text, words
-from quotelake.llm.frames import look_up, staged
+from quotelake.llm.frames import fits_broadcast, look_up, staged
 from quotelake.llm.text_statistics import STATISTICS, with_statistics
 from quotelake.session import checkpointed
 
@@ -150,13 +150,15 @@ def _weighted(texts: DataFrame, max_copies: int) -> DataFrame:
     """
     sentences = F.filter(F.split("text", r"\."), lambda it: F.octet_length(it) >= 40)
     least = F.array_min(F.transform(sentences, lambda it: F.xxhash64(it)))
-    keys = {"group": F.coalesce(least, F.xxhash64("text")), "row": F.monotonically_increasing_id()}
-    grouped = checkpointed(texts.withColumns(keys))
+    grouped = texts.withColumn("group", F.coalesce(least, F.xxhash64("text")))
     sizes = grouped.groupBy("group").agg(F.count("*").alias("n_rows"))
-    large = sizes.where(F.col("n_rows") > max_copies).withColumn(
-        "weight", F.ceil(_FULL_WEIGHT * max_copies / F.col("n_rows"))
-    )
-    sized = look_up(grouped, checkpointed(large), "group", "row")
+    weight = F.ceil(_FULL_WEIGHT * max_copies / F.col("n_rows"))
+    large = checkpointed(sizes.where(F.col("n_rows") > max_copies).withColumn("weight", weight))
+    if fits_broadcast(large):
+        sized = grouped.join(F.broadcast(large), "group", "left")
+    else:
+        numbered = checkpointed(grouped.withColumn("row", F.monotonically_increasing_id()))
+        sized = look_up(numbered, large, "group", "row")
     return sized.select(*texts.columns, F.coalesce("weight", F.lit(_FULL_WEIGHT)).alias("weight"))
 
 

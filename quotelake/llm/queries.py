@@ -24,6 +24,7 @@ from quotelake.llm import (
     token_counts,
     warc,
 )
+from quotelake.llm.frames import fits_broadcast
 from quotelake.session import scratch_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -35,11 +36,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def trusted_documents(spark: SparkSession, data_dir: str, max_examples: int = 4000) -> DataFrame:
-    """At most `max_examples` documents that are labelled as good, for models to be fitted on."""
-    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
-    examples = good.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    return read_table(spark, data_dir, "documents").join(F.broadcast(examples), "doc_id", "semi")
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents that are labelled as good, for models to be fitted on."""
+    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    ids = F.broadcast(good) if fits_broadcast(good) else good
+    return read_table(spark, data_dir, "documents").join(ids, "doc_id", "semi")
 
 
 def language_classifier(spark: SparkSession, data_dir: str) -> domains.DomainClassifier:

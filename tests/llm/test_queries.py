@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from quotelake.llm import queries
+from quotelake.llm import frames, queries
+from quotelake.llm.quality import language_references
 from tests.llm import test_line_dedup
 from tests.llm.corpus import WORD_BPE, in_any_order, library_ids
 from tests.llm.test_quality import base_counts
@@ -103,3 +104,19 @@ def test_quality_verdicts_have_the_right_counts_and_agree_with_the_labels(spark,
         for quality in (0, 1)
     )
     assert good > 0.98 and junk < 0.15
+
+
+@pytest.mark.parametrize("broadcast_rows", [frames.MAX_BROADCAST_ROWS, 0])
+def test_references_count_every_trusted_document(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)
+    ids = spark.range(6000).toDF("doc_id")
+    text = "if(doc_id < 100, 'copy', concat(if(doc_id < 1100, 'a ', 'the '), doc_id)) AS text"
+    ids.selectExpr("doc_id", text, "'en' AS lang").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = ids.selectExpr("doc_id", "int(doc_id < 5100) AS quality")
+    labels.union(labels).write.parquet(f"{tmp_path}/labels.parquet")
+
+    trusted = queries.trusted_documents(spark, str(tmp_path))
+    assert trusted.count() == 5100
+    (english,) = language_references(trusted)
+    assert english.common == ["the", "a", "copy"]
+    assert english.words == pytest.approx([count / 10_008 for count in (4000, 1000, 8, 5000)])
