@@ -6,12 +6,14 @@ feed: any row that arrives moves the clock of all queues, so a quiet one goes on
 
 The waiting rows are a queue's state in Spark's state store. A row leaves it once, delivered or as
 overflow, and both are committed under their batch's mark, so a stop loses and doubles none.
+
+A call of the state function costs as much as hundreds of rows, and a batch may hold only a few rows
+of each queue. So queues are dealt to shards by their hash, and one call serves a whole shard.
 """
 
 from __future__ import annotations
 
 import json
-import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -32,7 +34,6 @@ from quotelake.functions.times import LOSSLESS_TIMES, MINUTE, micros
 from quotelake.jobs import write_log
 from quotelake.jobs.writes import WriteReport
 from quotelake.operators.validation import require_columns
-from quotelake.session import checkpointed_with
 from quotelake.sources.dead_letters import append_dead_letters
 from quotelake.sources.folders import Folder
 from quotelake.sources.rows import no_rows
@@ -44,10 +45,12 @@ from quotelake.streaming import runner
 STRATEGIES = ("error", "drop_oldest")
 OUTCOME = "outcome string, settled_at timestamp, queue_size int"
 
-_WAITING = ["line_text", "queue_size"]
+# A queue's state is found by its shard, so this must stay the same for the life of a checkpoint.
+_SHARDS = 512
 _SETTLED = "line_text string, queue_size int, outcome string, micros long"
 _STATE = (
-    "tick long, last_micros long, last_seq long, line_text array<string>, queue_size array<int>"
+    "queue array<string>, tick array<long>, last_micros array<long>, last_seq array<long>, "
+    "waiting array<int>, line_text array<string>, queue_size array<int>"
 )
 
 # The code that tasks run travels with the job, so executors need no copy of this package.
@@ -123,9 +126,8 @@ class BoundedQueues:
         spark, checkpoint = self.store.spark, runner.bounded_checkpoint(self.store, self.name)
         if not Folder(spark, f"{checkpoint}/commits").last_name("[0-9]*"):
             return no_rows(spark, "queue string, tick bigint, waiting int")
-        return spark.read.load(checkpoint, "statestore").selectExpr(
-            "key.queue", "value.groupState.tick", "size(value.groupState.line_text) AS waiting"
-        )
+        shards = spark.read.load(checkpoint, "statestore").select("value.groupState.*")
+        return shards.select(F.inline(F.arrays_zip("queue", "tick", "waiting")))
 
     def overflow(self, schema: str) -> DataFrame:
         """The refused or dropped rows, which have `schema`, with the columns of `OUTCOME`."""
@@ -153,8 +155,8 @@ class BoundedQueues:
             F.zeroifnull(F.unix_micros("received_at")).alias("micros"),
             F.zeroifnull("seq").cast("bigint").alias("seq"),
             json_line("*").alias("line_text"),
-            F.explode(F.array("received_at", F.lit(None))).alias("clock"),
-        )
+            F.array("received_at", F.lit(None)).alias("clock"),
+        ).withColumn("clock", F.explode("clock"))
         self._clock().add_text("_clock", "")
         times = feed.sparkSession.readStream.json(self._clock().path, "micros long")
         moved_on = times.select(F.timestamp_micros("micros").alias("clock"))
@@ -163,7 +165,8 @@ class BoundedQueues:
             offers.unionByName(moved_on, allowMissingColumns=True)
             .withWatermark("clock", "0 seconds")
             .where("clock IS NULL")
-            .groupBy("queue")
+            .withColumn("shard", F.pmod(F.xxhash64("queue"), F.lit(_SHARDS)))
+            .groupBy("shard")
             .applyInPandasWithState(
                 queue.serve, _SETTLED, _STATE, "update", GroupStateTimeout.EventTimeTimeout
             )
@@ -171,9 +174,9 @@ class BoundedQueues:
 
     def _hand_on(self, settled: DataFrame, schema: StructType, mark: Mark) -> WriteReport:
         is_delivered, is_stale = (F.col("outcome") == it for it in ("delivered", "stale"))
-        dated = settled.withColumn("settled_at", F.timestamp_micros("micros"))
+        settled = settled.withColumn("settled_at", F.timestamp_micros("micros"))
         counts = F.count("*"), F.count_if(is_delivered), F.count_if(is_stale)
-        settled, (count, delivered, stale) = checkpointed_with(dated, *counts)
+        count, delivered, stale = settled.agg(*counts).first()
         outcome = ("outcome", "settled_at", "queue_size")
         if delivered < count:
             letters = self.store.dead_letters(self.name)
@@ -195,6 +198,26 @@ def topic_sink(name: str) -> runner.Sink:
     return append
 
 
+class _Shard(NamedTuple):
+    """The fields of `_STATE`: five with a value per queue, then the waiting rows queue by queue."""
+
+    queue: np.ndarray
+    tick: np.ndarray
+    last_micros: np.ndarray
+    last_seq: np.ndarray
+    waiting: np.ndarray
+    line_text: np.ndarray
+    queue_size: np.ndarray
+
+
+class _Offers(NamedTuple):
+    """Rows in their order, queue by queue. `owner` is the place of a row's queue in its shard."""
+
+    owner: np.ndarray
+    micros: np.ndarray
+    line_text: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Queue:
     """The rules of a queue. They loop over the ticks that have offers, but never over rows."""
@@ -207,57 +230,106 @@ class _Queue:
     def serve(
         self, key: tuple, parts: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        tick, *last_offer, texts, sizes = state.getOption or (None, -math.inf, 0, [], [])
-        arrived = pd.concat(parts).drop_duplicates("line_text").sort_values(["micros", "seq"])
-        is_tied = (arrived.micros == last_offer[0]) & (arrived.seq >= last_offer[1])
-        in_turn = arrived.is_placed & ((arrived.micros > last_offer[0]) | is_tied)
-        offers = arrived[in_turn & ~(is_tied & (arrived.seq == last_offer[1]))]
-        if not in_turn.all():
-            stale = arrived.loc[~in_turn, ["line_text", "micros"]]
-            yield stale.assign(outcome="stale", queue_size=None)
-        if len(offers):
-            last_offer = int(offers.micros.iloc[-1]), int(offers.seq.iloc[-1])
-            tick = int(offers.micros.iloc[0]) // self.tick_micros if tick is None else tick
-        if tick is None:
-            return
-
-        now = max(tick, last_offer[0] // self.tick_micros)
+        """Move on those queues of a shard that get rows or hold some."""
+        types = (object, np.int64, np.int64, np.int64, np.int64, object, np.int64)
+        shard = _Shard(*map(np.array, state.getOption or [[]] * len(types), types))
+        arrived = pd.concat(parts).drop_duplicates("line_text")
+        shard, offers, stale, is_addressed = self._line_up(shard, arrived)
+
+        now = np.maximum(shard.tick, shard.last_micros // self.tick_micros)
         if watermark_ms := state.getCurrentWatermarkMs():
-            now = max(now, 1000 * watermark_ms // self.tick_micros)
-        waiting = pd.DataFrame({"line_text": texts, "queue_size": np.array(sizes, np.int64)})
-        settled, waiting = self._run(waiting, offers, tick, now)
-        state.update((now, *last_offer, *(waiting[name].tolist() for name in _WAITING)))
-        if len(waiting):
-            next_tick_ms = (now + 1) * self.tick_micros // 1000
+            moves = is_addressed | (shard.waiting > 0)
+            now[moves] = np.maximum(now[moves], 1000 * watermark_ms // self.tick_micros)
+        settled = []
+        if len(now):
+            settled, shard = self._run(shard, offers, now)
+            state.update(tuple(field.tolist() for field in shard))
+        if shard.waiting.any():
+            next_tick_ms = (int(now[shard.waiting > 0].min()) + 1) * self.tick_micros // 1000
             state.setTimeoutTimestamp(max(next_tick_ms - 1, watermark_ms, 1))
-        yield from (rows for rows in settled if len(rows))
-
-    def _run(
-        self, waiting: pd.DataFrame, offers: pd.DataFrame, served: int, now: int
-    ) -> tuple[list[pd.DataFrame], pd.DataFrame]:
-        """The rows that leave after the tick `served` and up to `now`, and those that wait on."""
-        times = np.maximum(offers.micros.to_numpy(np.int64), served * self.tick_micros)
-        ticks, counts = np.unique(times // self.tick_micros, return_counts=True)
-        pauses = np.append(served, ticks)
-        size, found, taken = len(waiting), [], []
-        for length, count in zip(np.diff(pauses, append=now).tolist(), [*counts.tolist(), 0]):
+        for texts, sizes, outcomes, times in (stale, *settled):
+            if len(texts):
+                yield pd.DataFrame(
+                    {"line_text": texts, "queue_size": sizes, "outcome": outcomes, "micros": times}
+                )
+
+    def _line_up(
+        self, shard: _Shard, arrived: pd.DataFrame
+    ) -> tuple[_Shard, _Offers, tuple, np.ndarray]:
+        """The shard with its new queues and last offers, the offers, the stale rows, and whether
+        each queue got a row at all.
+        """
+        names, texts = (arrived[it].to_numpy(object) for it in ("queue", "line_text"))
+        times, seqs = (arrived[it].to_numpy(np.int64) for it in ("micros", "seq"))
+        is_placed, n_known = arrived.is_placed.to_numpy(bool), len(shard.queue)
+        queue = pd.unique(np.append(shard.queue, names[is_placed]))
+        owners = pd.Index(queue, object).get_indexer(names)
+        tick, last_micros, last_seq, waiting = (
+            np.append(field, np.zeros(len(queue) - n_known, np.int64))
+            for field in (shard.tick, shard.last_micros, shard.last_seq, shard.waiting)
+        )
+
+        known = np.flatnonzero(is_placed & (owners < n_known))
+        its_micros, its_seq = last_micros[owners[known]], last_seq[owners[known]]
+        is_tied = times[known] == its_micros
+        is_stale, is_offer = ~is_placed, is_placed.copy()
+        is_stale[known] = (times[known] < its_micros) | (is_tied & (seqs[known] < its_seq))
+        is_offer[known] = (times[known] > its_micros) | (is_tied & (seqs[known] > its_seq))
+        turns = np.lexsort((seqs, times, owners))
+        turns = turns[is_offer[turns]]
+
+        firsts = turns[(np.diff(owners[turns], prepend=-1) != 0) & (owners[turns] >= n_known)]
+        lasts = turns[np.diff(owners[turns], append=-1) != 0]
+        tick[owners[firsts]] = times[firsts] // self.tick_micros
+        last_micros[owners[lasts]], last_seq[owners[lasts]] = times[lasts], seqs[lasts]
+        return (
+            _Shard(queue, tick, last_micros, last_seq, waiting, shard.line_text, shard.queue_size),
+            _Offers(owners[turns], times[turns], texts[turns]),
+            (texts[is_stale], None, "stale", times[is_stale]),
+            np.bincount(owners[owners >= 0], minlength=len(queue)) > 0,
+        )
+
+    def _run(self, shard: _Shard, offers: _Offers, now: np.ndarray) -> tuple[list[tuple], _Shard]:
+        """The rows that leave their queues up to the ticks `now`, and the shard after that."""
+        everyone = np.arange(len(now))
+        times = np.maximum(offers.micros, shard.tick[offers.owner] * self.tick_micros)
+        ticks = times // self.tick_micros
+        firsts = np.flatnonzero(np.diff(offers.owner, prepend=-1) | np.diff(ticks, prepend=0))
+        # A queue pauses at each tick that has offers for it, and last at `now`.
+        ends = np.searchsorted(offers.owner[firsts], everyone, "right")
+        owners = np.insert(offers.owner[firsts], ends, everyone)
+        counts = np.insert(np.diff(firsts, append=len(ticks)), ends, 0)
+        pauses = np.insert(ticks[firsts], ends, now)
+        opens = np.diff(owners, prepend=-1) != 0
+        since = np.where(opens, shard.tick[owners], np.roll(pauses, 1))
+        carried, size, found, taken = iter(shard.waiting.tolist()), 0, [], []
+        for is_new, length, count in zip(*(it.tolist() for it in (opens, pauses - since, counts))):
+            size = next(carried) if is_new else size
             taken.append(min(size, length * self.pace))
             found.append(size - taken[-1])
             size = min(found[-1] + count, self.capacity)
 
-        ahead = np.repeat(np.array(found)[:-1], counts) + _places(counts)
-        is_full = ahead >= self.capacity
-        offered = offers[["line_text"]].assign(queue_size=np.minimum(ahead + 1, self.capacity))
-        deliveries = (np.repeat(pauses, taken) + 1 + _places(taken) // self.pace) * self.tick_micros
-        is_refused = is_full & self.refuses
+        ahead, taken = np.repeat(found, counts) + _places(counts), np.array(taken)
+        sizes, is_full = np.minimum(ahead + 1, self.capacity), ahead >= self.capacity
+        is_refused, drops = is_full & self.refuses, is_full & (not self.refuses)
+        deliveries = (np.repeat(since, taken) + 1 + _places(taken) // self.pace) * self.tick_micros
+        exits = np.append(deliveries, times[drops])
+        exit_owners = np.append(np.repeat(owners, taken), offers.owner[drops])
+        turns = np.lexsort((exits, exit_owners))
+        outcomes = np.array(["dropped", "delivered"], object).take(turns < len(deliveries))
+        refused = offers.line_text[is_refused], sizes[is_refused], "refused", times[is_refused]
+
         # Delivered or dropped, the admitted rows leave in the order in which they entered.
-        admitted = pd.concat([waiting.astype({"line_text": object}), offered[~is_refused]])
-        exits = np.append(deliveries, times[is_full & ~is_refused])
-        turns = np.argsort(exits, kind="stable")
-        outcomes = np.where(turns < len(deliveries), "delivered", "dropped")
-        left = admitted.iloc[: len(exits)].assign(outcome=outcomes, micros=exits[turns])
-        refused = offered[is_refused].assign(outcome="refused", micros=times[is_refused])
-        return [left, refused], admitted.iloc[len(exits) :]
+        admitted = np.append(np.repeat(everyone, shard.waiting), offers.owner[~is_refused])
+        entered = np.argsort(admitted, kind="stable")
+        texts = np.append(shard.line_text, offers.line_text[~is_refused])[entered]
+        sizes = np.append(shard.queue_size, sizes[~is_refused])[entered]
+        n_in, n_out = (np.bincount(it, minlength=len(now)) for it in (admitted, exit_owners))
+        leaves = _places(n_in) < np.repeat(n_out, n_in)
+        left = texts[leaves], sizes[leaves], outcomes, exits[turns]
+        return [left, refused], shard._replace(
+            tick=now, waiting=n_in - n_out, line_text=texts[~leaves], queue_size=sizes[~leaves]
+        )
 
 
 def _places(counts: np.ndarray | list[int]) -> np.ndarray:

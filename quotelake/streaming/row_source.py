@@ -45,7 +45,10 @@ def bounded_rows(
     """
     if max_rows < 1:
         raise ValueError("a batch has room for at least one row")
-    reader = inbox.spark.readStream.format(registered(inbox.spark, BoundedParquet)).schema(schema)
+    # Streams that start together must not share a registration: Spark changes it without a lock.
+    name = f"BoundedParquet_{uuid.uuid5(uuid.NAMESPACE_URL, state.uri()).hex}"
+    source = registered(inbox.spark, type(name, (BoundedParquet,), {}))
+    reader = inbox.spark.readStream.format(source).schema(schema)
     bounds = {"max_rows": max_rows, "max_bytes": max_bytes or math.inf}
     return reader.load(inbox=inbox.uri(), state=state.uri(), **bounds)
 

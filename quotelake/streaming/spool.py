@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.session import cached
 from quotelake.sources.folders import Folder
 
+# One task reads a row group, so a large batch must consist of many.
+_MAX_GROUP_ROWS = 100_000
+
 
 class Spool(Folder):
     """Each arrival is a subfolder of Parquet files that are in order when read by name."""
@@ -19,12 +22,13 @@ class Spool(Folder):
 
     def add_arrival(self, name: str, rows: DataFrame, order: Sequence[str], max_rows: int) -> None:
         """Store `rows` in row groups of at most `max_rows`, unless `name` is there already."""
+        group_rows = min(max_rows, _MAX_GROUP_ROWS)
 
         def write(path: str) -> None:
             # Cached, or the sampling for the sort would read the source a second time.
             with cached(rows):
                 writer = (rows.orderBy(*order) if order else rows).write
-                writer.option("parquet.block.row.count.limit", max_rows).parquet(path)
+                writer.option("parquet.block.row.count.limit", group_rows).parquet(path)
 
         if self.add(name, write):
             self._last_files[name] = f"{name}/{self.last_name(f'{name}/part-*')}"

@@ -5,6 +5,7 @@ import math
 import random
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,6 +13,7 @@ from quotelake.sources.dataset import SCHEMAS
 from quotelake.sources.store import Store
 from quotelake.streaming import runner
 from quotelake.streaming.queues import OUTCOME, STRATEGIES, BoundedQueues, QueueReport, topic_sink
+from quotelake.streaming.spool import Spool
 from tests import brute_force
 from tests.support import arrive, at, frame, read_parts, signal, values
 
@@ -103,3 +105,26 @@ def test_queues_that_cannot_work_are_refused(queues, wrong):
 def test_a_stream_without_rows_ends_with_an_empty_report(queues, offer):
     queues.finish(offer(queues))
     assert queues.report() == QueueReport(0, 0, 0, 0, 0) and outcomes(queues) == []
+
+
+@pytest.mark.parametrize("strategy", STRATEGIES)
+def test_many_queues_are_served_together_and_each_keeps_its_own_rows(queues, offer, strategy):
+    draw = random.Random(3)
+    feed = [
+        signal(seq, received_at=at(seconds=second), symbol=f"S{draw.randrange(1500)}")
+        for seq, second in enumerate(sorted(draw.choices(range(0, 300, 10), k=7000)))
+    ]
+    queues = replace(queues, strategy=strategy)
+    queues.finish(offer(queues, *feed, max_rows=4000))
+    expected = brute_force.queue_outcomes(feed, 2, 1, strategy)
+    assert outcomes(queues) == sorted((seq, *outcome) for seq, outcome in expected.items())
+    assert values(queues.queues(), "waiting") == [0] * len({row["symbol"] for row in feed})
+    checkpoint = runner.bounded_checkpoint(queues.store, "q")
+    assert queues.store.spark.read.load(checkpoint, "statestore").count() <= 512
+
+
+def test_a_large_batch_waits_in_row_groups_for_several_tasks(spark, tmp_path):
+    rows = spark.range(250_000, numPartitions=1)
+    Spool(spark, tmp_path).add_arrival("first", rows, (), runner.USUAL_MAX_ROWS)
+    (file,) = tmp_path.glob("first/part-*")
+    assert pq.read_metadata(file).num_row_groups == 3
