@@ -1,7 +1,7 @@
 """Decide what a batch does to stored rows.
 
 Each operator takes a batch and stored rows, among them all that share a key with the batch. It
-returns a row per key, with its `ACTION`, the `FILE` of the row that it replaces, if any, and its
+returns a row per key, with its `ACTION`, the `FILE` and `ROW` that it replaces, if any, and its
 number of `UPDATES`. Only what `is_change` is written, which is why a replay touches no file.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quotelake.catalog import NUMBERED_BY, TableSpec
 from quotelake.functions.json_values import same_json
 from quotelake.operators.ordered import block_among
-from quotelake.sources.table import FILE
+from quotelake.sources.table import FILE, ROW
 
 UPDATES = "_updates"
 STALE = "stale"
@@ -75,6 +75,7 @@ def upsert_changes(
                 "update_count": F.zeroifnull("stored.update_count") + updates,
                 UPDATES: updates,
                 FILE: F.col(f"stored.{FILE}"),
+                ROW: F.col(f"stored.{ROW}"),
                 **{it: F.when(is_new, F.col(it)).otherwise(F.col(f"stored.{it}")) for it in spared},
             }
         )
@@ -180,6 +181,7 @@ class Sequences:
             F.expr("max(if(is_old, last_seq, NULL)) AS last_old_seq"),
             F.expr("first(zeroifnull(stored.update_count)) AS earlier_updates"),
             F.expr(f"first(stored.{FILE}) AS {FILE}"),
+            F.expr(f"first(stored.{ROW}) AS {ROW}"),
         )
         action = (
             F.when(F.col(FILE).isNull(), INSERT)
@@ -190,7 +192,7 @@ class Sequences:
         return (
             folded.select(
                 *self._spec.key,
-                *("effective.*", "last_seq", "created_at", UPDATES, FILE),
+                *("effective.*", "last_seq", "created_at", UPDATES, FILE, ROW),
                 action.alias(ACTION),
                 F.expr("effective.received_at AS updated_at"),
                 F.expr(f"earlier_updates + {UPDATES} AS update_count"),
@@ -211,6 +213,7 @@ def combined_changes(
         .agg(
             *aggregates,
             F.max(FILE).alias(FILE),
+            F.max_by(ROW, FILE).alias(ROW),
             F.count(FILE).alias(UPDATES),
             F.bool_or(F.col(FILE).isNull()).alias("in_batch"),
         )

@@ -2,14 +2,16 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from quotelake.catalog import BARS, JOB_RUNS, PROVIDER_BARS
 from quotelake.jobs import feeds
 from quotelake.jobs.rejects import route
-from quotelake.jobs.writes import WriteReport, add_rows, insert_absent, stored_matches
+from quotelake.jobs.writes import WriteReport, add_rows, insert_absent, stored_matches, upsert
 from quotelake.session import cached, observed
 from quotelake.sources.store import Store
+from quotelake.sources.table import Snapshot
 from tests.support import at, bar, delivery, frame, jobs_of, values
 
 
@@ -76,3 +78,27 @@ def test_keys_match_whatever_integer_type_a_batch_has(spark, store):
     reports = [insert_absent(runs, spark.sql(f"SELECT {it} AS run_id")) for it in ("1L", "1", "2Y")]
     assert [report.inserted for report in reports] == [1, 0, 1]
     assert values(runs.read(), "run_id") == [1, 2]
+
+
+@pytest.mark.parametrize("files_per_copy", [1, 128])
+def test_a_merge_shuffles_its_changes_but_not_their_neighbours(
+    spark, store, monkeypatch, files_per_copy
+):
+    scattered = {it: F.hash("id", F.lit(it)) for it in ("open_price", "high_price", "low_price")}
+    day = F.make_dt_interval(F.expr("int(id % 2 * 7)"))
+    rows = frame(spark, BARS, [bar()]).crossJoin(spark.range(40_000))
+    rows = rows.withColumns({"symbol": F.expr("string(id)"), "ts": F.col("ts") + day, **scattered})
+    table, deal, dealt = store.table(BARS), Snapshot.deal, []
+    add_rows(table.snapshot(), rows, in_ranges=False)
+
+    def counted_deal(snapshot, rows, in_ranges):
+        dealt.append(rows.count())
+        return deal(snapshot, rows, in_ranges)
+
+    monkeypatch.setattr(Snapshot, "deal", counted_deal)
+    monkeypatch.setattr("quotelake.sources.table._FILES_PER_COPY", files_per_copy)
+    report = upsert(table, rows.where("id % 5 = 0").withColumn("volume", F.lit(11)).drop("id"))
+    assert (report, dealt) == (WriteReport(updated=8000), [8000])
+    assert values(table.read(), "symbol", "volume") == sorted(
+        (str(number), 10 if number % 5 else 11) for number in range(40_000)
+    )
