@@ -29,7 +29,7 @@ from quotelake.catalog import (
 from quotelake.functions.times import Instant, instant
 from quotelake.jobs.rejects import quarantine, route
 from quotelake.jobs.write_log import logged
-from quotelake.jobs.writes import ReplayReport, WriteReport, rows_near, stored_matches, upsert
+from quotelake.jobs.writes import ReplayReport, WriteReport, stored_matches, upsert
 from quotelake.operators import landing, merge, news, validation
 from quotelake.operators.ordered import keep_last
 from quotelake.operators.tenancy import require_tenant, with_known_tenant
@@ -218,7 +218,7 @@ def _last_rows(table: Table, valid: DataFrame, order: Sequence[str]) -> Iterator
         yield rows
         return
     with cached(rows) as stories:
-        yield news.with_row_ids(stories, *rows_near(stories, table.snapshot()))
+        yield news.with_row_ids(stories, *stored_matches(stories, table.snapshot(), on=news.STORY))
 
 
 def _identity(spec: TableSpec) -> tuple[str, ...]:

@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from quotelake.catalog import BARS, JOB_RUNS, PROVIDER_BARS
+from quotelake.catalog import BARS, JOB_RUNS, NEWS, PROVIDER_BARS
 from quotelake.jobs import feeds
+from quotelake.jobs.ingest import upsert_last
 from quotelake.jobs.rejects import route
 from quotelake.jobs.writes import WriteReport, add_rows, insert_absent, stored_matches, upsert
+from quotelake.operators import news
 from quotelake.session import cached, observed
 from quotelake.sources.store import Store
 from quotelake.sources.table import Snapshot
@@ -102,3 +104,19 @@ def test_a_merge_shuffles_its_changes_but_not_their_neighbours(
     assert values(table.read(), "symbol", "volume") == sorted(
         (str(number), 10 if number % 5 else 11) for number in range(40_000)
     )
+
+
+def test_stories_are_compared_only_with_their_own_stored_copies(spark, store, monkeypatch):
+    story = {"published_at": at(), "tenant_id": "t1", "vendor": "acme"}
+    stories = frame(spark, NEWS, [{**story, "title": f"T{number}"} for number in range(200)])
+    table, with_row_ids, compared = store.table(NEWS), news.with_row_ids, []
+    insert_absent(table, stories.where("title != 'T0'").withColumn("id", F.lower("title")))
+
+    def watched(incoming, stored):
+        compared.extend(values(stored, "id"))
+        return with_row_ids(incoming, stored)
+
+    monkeypatch.setattr(news, "with_row_ids", watched)
+    batch = stories.where("title IN ('T0', 'T7')").withColumn("line_id", F.lit(1))
+    assert upsert_last(table, batch, ["line_id"]) == WriteReport(inserted=1, updated=1)
+    assert compared == ["t7"]
