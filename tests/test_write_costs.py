@@ -120,3 +120,18 @@ def test_stories_are_compared_only_with_their_own_stored_copies(spark, store, mo
     batch = stories.where("title IN ('T0', 'T7')").withColumn("line_id", F.lit(1))
     assert upsert_last(table, batch, ["line_id"]) == WriteReport(inserted=1, updated=1)
     assert compared == ["t7"]
+
+
+def test_without_any_filter_of_keys_the_rows_of_other_tenants_are_not_shuffled(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.optimizer.runtime.bloomFilter.enabled", "false")
+    table = Store(session, tmp_path).table(BARS)
+    rows = [bar(tenant_id=f"t{number % 10}", symbol=f"S{number}") for number in range(500)]
+    insert_absent(table, frame(session, BARS, rows))
+
+    with cached(frame(session, BARS, [bar(symbol=it) for it in ("S1", "S11", "S2")])) as batch:
+        (matches,) = stored_matches(batch, table.snapshot())
+        assert sorted(row.symbol for row in matches.collect()) == ["S1", "S11"]
+    plan = spark._jvm.PythonSQLUtils.explainString(matches._jdf.queryExecution(), "formatted")
+    assert re.findall(r"ShuffleQueryStage .*rowCount=(\d+)", plan) == ["50", "3"]
